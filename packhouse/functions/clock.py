@@ -4,7 +4,7 @@ Times in the tables carry no zone. Spark's ``date_trunc``, ``timestampdiff`` and
 literals all pass through a zone, which moves times around daylight saving changes; these don't.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 
+def now() -> datetime:
+    """The time that jobs record when they aren't given one: UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def moment(time: datetime) -> Column:
     """``time`` as a literal without a zone."""
     return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")

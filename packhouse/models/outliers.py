@@ -53,9 +53,8 @@ def employee_outliers(events: DataFrame, employees: DataFrame) -> DataFrame:
         chance = 1 / F.sqrt("events")
         return (F.col(signal) - quartiles[1]) / F.hypot(spread, chance)
 
-    largest = F.greatest(
-        *[F.struct(F.abs(name).alias("size"), F.lit(name).alias("name"), F.col(name).alias("value")) for name in signals]
-    )
+    by_size = [F.struct(F.abs(s).alias("size"), F.lit(s).alias("name"), F.col(s).alias("value")) for s in signals]
+    largest = F.greatest(*by_size)
     mean_square = sum(F.col(signal) ** 2 for signal in signals) / len(signals)
     scored = compared.withColumns({signal: deviation(signal) for signal in signals}).select(
         "employee_id",
@@ -72,8 +71,8 @@ def employee_outliers(events: DataFrame, employees: DataFrame) -> DataFrame:
 
 def _behaviour(events: DataFrame, employees: DataFrame) -> DataFrame:
     """One row per employee with their peer group and signals. Counts enter as logarithms, so ratios matter."""
-    start_hour = F.hour("shift_start")
-    shift = F.when(start_hour.between(4, 11), "morning").when(start_hour.between(12, 19), "afternoon").otherwise("night")
+    starts = F.hour("shift_start")
+    shift = F.when(starts.between(4, 11), "morning").when(starts.between(12, 19), "afternoon").otherwise("night")
     staff = employees.where("is_active").select(
         "employee_id", tidy_label(F.col("role")).alias("role"), shift.alias("shift"), "shift_start", "shift_end"
     )

@@ -31,7 +31,7 @@ _RIDGE = 1e-4
 
 
 def late_shipment_risk(orders: DataFrame, events: DataFrame, first_new_day: date) -> DataFrame:
-    """Orders from ``first_new_day`` on, with a ``late_probability`` that logistic regression learned from earlier ones."""
+    """Orders from ``first_new_day`` on, with a ``late_probability`` from a logistic regression on earlier ones."""
     labelled = materialize(_with_traits(with_ship_time(orders, events), shipped_late().alias("late")))
     is_new = F.col("order_date") >= first_new_day
     learning = labelled.where(~is_new & F.col("late").isNotNull())

@@ -99,46 +99,8 @@ def sequence_errors(events: DataFrame, detected_at: datetime) -> DataFrame:
     return _findings(wrong, "order_id", "SEQUENCE_ERROR", detected_at)
 
 
-def detect_all(orders: DataFrame, events: DataFrame, inventory: DataFrame, detected_at: datetime) -> DataFrame:
-    """The findings of all five detectors, repeats kept."""
-    return union_all(
-        [_order_findings(orders, events, detected_at), _other_findings(events, inventory, detected_at)]
-    )
-
-
-def detect_again(
-    earlier_findings: DataFrame,
-    changed: DataFrame,
-    orders: DataFrame,
-    events: DataFrame,
-    inventory: DataFrame,
-    detected_at: datetime,
-) -> DataFrame:
-    """The same rows as ``detect_all``, examining only the orders whose ``order_id`` is in ``changed``.
-
-    All other orders and their events must be as they were for ``earlier_findings``, which are carried over.
-    """
-    changed_ids = changed.select("order_id").distinct()
-
-    def of_changed_orders(rows: DataFrame) -> DataFrame:
-        return lookup(rows, changed_ids, "order_id", "left_semi")
-
-    carried_over = lookup(
-        earlier_findings.where(F.col("issue_type").isin(*ORDER_ISSUES)),
-        changed_ids.select(F.col("order_id").cast("string").alias("id")),
-        "id",
-        "left_anti",
-    )
-    return union_all(
-        [
-            carried_over.withColumn("detected_at", moment(detected_at)),
-            _order_findings(of_changed_orders(orders), of_changed_orders(events), detected_at),
-            _other_findings(events, inventory, detected_at),
-        ]
-    )
-
-
-def _order_findings(orders: DataFrame, events: DataFrame, detected_at: datetime) -> DataFrame:
+def order_findings(orders: DataFrame, events: DataFrame, detected_at: datetime) -> DataFrame:
+    """The findings of the three detectors of ``ORDER_ISSUES``."""
     return union_all(
         [
             late_shipments(orders, events, detected_at),
@@ -148,10 +110,18 @@ def _order_findings(orders: DataFrame, events: DataFrame, detected_at: datetime)
     )
 
 
-def _other_findings(events: DataFrame, inventory: DataFrame, detected_at: datetime) -> DataFrame:
+def site_findings(events: DataFrame, inventory: DataFrame, detected_at: datetime) -> DataFrame:
+    """The findings of the other two detectors, which look at the workforce and the stock as a whole."""
     return union_all([unusual_workloads(events, detected_at), overreserved_stock(inventory, detected_at)])
 
 
+def still_standing(findings: DataFrame, changed: DataFrame, detected_at: datetime) -> DataFrame:
+    """The earlier order ``findings`` that would be found again, because their ``order_id`` isn't in ``changed``."""
+    changed_ids = changed.select(F.col("order_id").cast("string").alias("id")).distinct()
+    unchanged = lookup(findings.where(F.col("issue_type").isin(*ORDER_ISSUES)), changed_ids, "id", "left_anti")
+    return unchanged.withColumn("detected_at", moment(detected_at))
+
+
 def anomaly_detail(findings: DataFrame, orders: DataFrame, employees: DataFrame) -> DataFrame:
     """One row per issue type and id, with the order's or the active employee's facts for following up.
 

@@ -29,91 +29,77 @@ _SPELLINGS = {
 }
 
 
-def _is_header() -> Column:
+def is_header() -> Column:
     return F.col("position") == 0
 
 
-def _by_entity(entities: Sequence[Entity], value: Callable[[Entity], Column | str | int]) -> Column:
-    return F.coalesce(*[F.when(F.col("entity") == entity.name, value(entity)) for entity in entities])
-
-
-def _with_target(lines: DataFrame, entities: Sequence[Entity], kinds: Sequence[str]) -> DataFrame:
-    """Add the ``entity`` and ``load_kind`` that the file's name announces; null for other files."""
-    prefixes = [
-        (F.col("file_name").startswith(f"{entity.name}_{kind}"), entity.name, kind)
-        for entity in entities
-        for kind in kinds
-    ]
-    return lines.withColumns(
-        {
-            "entity": F.coalesce(*[F.when(matches, name) for matches, name, _ in prefixes]),
-            "load_kind": F.coalesce(*[F.when(matches, kind) for matches, _, kind in prefixes]),
-        }
-    )
+def _load_kind(entity: Entity, kinds: Sequence[str] = LOAD_KINDS) -> Column:
+    """The kind of load that the file's name announces for ``entity``; null for other files."""
+    return F.coalesce(*[F.when(F.col("file_name").startswith(f"{entity.name}_{kind}"), kind) for kind in kinds])
 
 
 def file_listing(lines: DataFrame) -> DataFrame:
     """Per file: its target, its size and whether its header names the expected columns."""
+    is_expected = {entity: F.col("line_text") == DELIMITER.join(entity.columns) for entity in ENTITIES}
     files = lines.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.sum(F.octet_length("line_text") + 1).alias("size_bytes"),
-        *[
-            F.bool_or(_is_header() & (F.col("line_text") == DELIMITER.join(entity.columns))).alias(entity.name)
-            for entity in ENTITIES
-        ],
-    )
-    header_matches = _by_entity(ENTITIES, lambda entity: F.col(entity.name))
-    return _with_target(files, ENTITIES, LOAD_KINDS).select(
-        "file_name", "entity", "load_kind", "line_count", "size_bytes", header_matches.alias("header_matches")
+        *[F.bool_or(is_header() & is_expected[entity]).alias(entity.name) for entity in ENTITIES],
     )
 
+    def of_target(value: Callable[[Entity], Column | str]) -> Column:
+        return F.coalesce(*[F.when(_load_kind(entity).isNotNull(), value(entity)) for entity in ENTITIES])
 
-def _field_text(index: int) -> Column:
-    return empty_as_null(F.get("fields", index))
+    return files.select(
+        "file_name",
+        of_target(lambda entity: entity.name).alias("entity"),
+        of_target(_load_kind).alias("load_kind"),
+        "line_count",
+        "size_bytes",
+        of_target(lambda entity: F.col(entity.name)).alias("header_matches"),
+    )
 
 
-def _field_value(index: int, column: StructField) -> Column:
-    """The field as its column's type; null if it is empty or doesn't convert."""
-    text = _field_text(index)
+def _field_value(text: Column, column: StructField) -> Column:
+    """A field as its column's type; null if it is empty or doesn't convert."""
     if isinstance(column.dataType, StringType):
-        return text
+        return empty_as_null(text)
     return F.when(text.rlike(rf"\A{_SPELLINGS[column.dataType.typeName()]}\z"), text.try_cast(column.dataType))
 
 
-def _record(entity: Entity) -> Column:
-    values = [_field_value(index, column).alias(column.name) for index, column in enumerate(entity.schema)]
-    return F.when(F.col("entity") == entity.name, F.struct(*values))
-
-
-def _first_bad_column(entity: Entity) -> Column:
-    return F.coalesce(
-        *[
-            F.when(F.col(f"{entity.name}.{column.name}").isNull() & _field_text(index).isNotNull(), column.name)
-            for index, column in enumerate(entity.schema)
-            if not isinstance(column.dataType, StringType)
-        ]
-    )
-
-
-def parse_lines(lines: DataFrame, entities: Sequence[Entity], kinds: Sequence[str] = LOAD_KINDS) -> DataFrame:
-    """Type the lines of the given entities' files in one pass, in a batch or a stream.
+def parse_lines(lines: DataFrame, entity: Entity, kinds: Sequence[str] = LOAD_KINDS) -> DataFrame:
+    """Type the lines of an entity's files by its declared schema, in a batch or a stream.
 
     Gives one row per header and per non-empty line. A record's values are in the struct column named after
-    its entity. A bad line has a ``reason`` (``FIELD_COUNT``, or ``BAD_VALUE`` with the leftmost such
+    the entity. A bad line has a ``reason`` (``FIELD_COUNT``, or ``BAD_VALUE`` with the leftmost such
     ``column_name``) and keeps its ``line_text``. Headers stay, so that files without records are seen too.
     """
-    records = (
-        _with_target(lines, entities, kinds)
-        .where(F.col("entity").isNotNull() & (_is_header() | (F.col("line_text") != "")))
-        .withColumns({"is_header": _is_header(), "fields": F.split("line_text", DELIMITER)})
-        .withColumns({entity.name: _record(entity) for entity in entities})
-    )
-    is_record = ~F.col("is_header")
-    is_complete = F.size("fields") == _by_entity(entities, lambda entity: len(entity.columns))
-    reason = F.when(is_record & ~is_complete, "FIELD_COUNT").when(F.col("column_name").isNotNull(), "BAD_VALUE")
+    texts = {column: F.get("fields", index) for index, column in enumerate(entity.schema)}
+    record = F.struct(*[_field_value(text, column).alias(column.name) for column, text in texts.items()])
+    unconverted = [
+        F.when(F.col(entity.name)[column.name].isNull() & (text != ""), column.name)
+        for column, text in texts.items()
+        if not isinstance(column.dataType, StringType)
+    ]
+    is_complete = F.size("fields") == len(entity.columns)
+    reason = F.when(~is_header() & ~is_complete, "FIELD_COUNT").when(F.col("column_name").isNotNull(), "BAD_VALUE")
     return (
-        records.withColumn("column_name", F.when(is_record & is_complete, _by_entity(entities, _first_bad_column)))
+        lines.withColumns({"entity": F.lit(entity.name), "load_kind": _load_kind(entity, kinds)})
+        .where(F.col("load_kind").isNotNull() & (is_header() | (F.col("line_text") != "")))
+        .withColumn("fields", _computed_once(F.split("line_text", DELIMITER)))
+        .withColumn(entity.name, _computed_once(record))
+        .withColumn("column_name", _computed_once(F.when(~is_header() & is_complete, F.coalesce(*unconverted))))
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
         .drop("fields")
     )
+
+
+def _computed_once(value: Column) -> Column:
+    """``value``, which Spark would otherwise copy into a later filter as often as that filter refers to it."""
+    return F.explode_outer(F.array(value))
+
+
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that ``parse_lines`` couldn't type, each with its file and the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_text", "reason", "column_name")

@@ -1,6 +1,6 @@
 """Keyed upserts: what a batch of changes does to a silver table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -43,11 +43,10 @@ def change_rules(entity: Entity, strict: bool = False) -> tuple[Rule, ...]:
     return (*policy.extra_rules, *kept)
 
 
-def changed_rows(
-    entity: Entity, target: DataFrame, changes: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
-) -> DataFrame:
-    """The new rows of every id that the valid ``changes`` touch, as if applied one at a time in ``order``.
+def changed_rows(entity: Entity, target: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new rows of every id that the valid ``changes`` touch, as if applied one by one as they fall due.
 
+    A change that had to wait takes its turn at the start of the load it is ``due_at``.
     However many changes an id has, only two matter: the first supplies a new record, the last supplies
     the updated values. Both come from an aggregation, so a much-changed id is reduced before the shuffle.
     ``target`` is only probed for the changed ids. Changes without an id match nothing and are all inserted.
@@ -55,12 +54,13 @@ def changed_rows(
     key, updated_columns = entity.key, POLICIES[entity].updated_columns
     overwritten = updated_columns or entity.attributes
     kept = [column for column in entity.attributes if column not in overwritten]
+    turn = F.struct("due_at", *ARRIVAL_ORDER)
     net = (
         changes.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(
-            F.min_by(F.struct(*kept, F.col("loaded_at").alias("known_since")), F.struct(*order)).alias("first"),
-            F.max_by(F.struct(*overwritten), F.struct(*order)).alias("last"),
+            F.min_by(F.struct(*kept, F.col("loaded_at").alias("known_since")), turn).alias("first"),
+            F.max_by(F.struct(*overwritten), turn).alias("last"),
         )
     )
     known = (

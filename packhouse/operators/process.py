@@ -1,7 +1,7 @@
 """The process as it really runs: which stage follows which, rework included."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ _PAIR = ["from_stage", "to_stage"]
 def order_steps(events: DataFrame) -> DataFrame:
     """One row per event: the stage before it in its order (or ``start``), its own, and the ``seconds`` between."""
     sort_keys = scan_order()
-    scans = events.select("order_id", *[key.alias(name) for name, key in sort_keys.items()])
+    scans = materialize(events.select("order_id", *[key.alias(name) for name, key in sort_keys.items()]))
     scans = scans.withColumn("scan", F.struct("stage", whole_seconds(F.col("event_time")).alias("second")))
     return with_previous(scans, "order_id", list(sort_keys), "scan").select(
         "order_id",
@@ -80,14 +80,12 @@ def stage_outlook(events: DataFrame) -> DataFrame:
     is_ship = np.array([stage == "ship" for stage in stages], dtype=float)
     until_shipped = onward * (1 - is_ship[:, None])
     identity = np.eye(len(stages))
-    outlook = pd.DataFrame(
+    outlook = pa.table(
         {
-            "stage": stages,
+            "stage": pa.array(stages, pa.string()),
             "transitions": departures,
             "ship_probability": np.linalg.solve(identity - until_shipped, is_ship).clip(0, 1),
             "expected_scans": np.linalg.solve(identity - onward, onward.sum(axis=1)),
         }
     )
-    return events.sparkSession.createDataFrame(
-        outlook, "stage string, transitions bigint, ship_probability double, expected_scans double"
-    )
+    return events.sparkSession.createDataFrame(outlook)

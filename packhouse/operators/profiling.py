@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from packhouse.entities import Entity
 from packhouse.functions.labels import names_where
-from packhouse.operators.joins import union_all
+from packhouse.operators.joins import lookup, union_all
 from packhouse.operators.sketches import distinct_sketch
 from packhouse.session import side_by_side
 
@@ -33,15 +33,17 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def key_conflicts(entity: Entity, rows: DataFrame) -> DataFrame:
     """Ids that come with differing rows, and the columns in which they differ.
 
-    Such rows survive the removal of exact copies and then multiply in joins.
+    Such rows survive the removal of exact copies and then multiply in joins. Most ids occur once,
+    which counting the id column alone shows, so only the rows of the others are compared.
     """
 
     def differs(column: str) -> Column:
         is_partly_null = F.count(column).between(1, F.count("*") - 1)
         return is_partly_null | (F.min(column) != F.max(column))
 
+    repeated = rows.groupBy(entity.key).count().where(F.col("count") > 1)
     return (
-        rows.where(F.col(entity.key).isNotNull())
+        lookup(rows, repeated, entity.key, "left_semi")
         .groupBy(*entity.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(F.lit(entity.name).alias("entity"), F.col(entity.key).alias("id"))

@@ -10,10 +10,10 @@ from packhouse.operators.joins import lookup
 from packhouse.sources.scratch import materialize
 
 # A key with more rows than this is sorted by several tasks.
-MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_ROWS = 100_000
 
 # The median is first narrowed down to a bucket of 2 ** _BUCKET_BITS neighbouring values.
-_BUCKET_BITS = 16
+_BUCKET_BITS = 12
 
 
 def with_previous(
@@ -22,14 +22,14 @@ def with_previous(
     """``rows`` with ``previous``: the last non-null ``value`` among the same ``key``'s earlier rows.
 
     Ordinary keys take a plain window. Keys with more than ``max_group_rows`` rows are cut into slices
-    of about equal size, and each slice hands its last value on to the next. ``key`` must not be null.
+    of about equal size, and each slice hands its last value on to the next. ``key`` must not be null,
+    and since ``rows`` are read several times they should be stored rather than derived.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("rows"))
-    hot_keys = sizes.where(F.col("rows") > max_group_rows).select(key)
+    hot_keys = materialize(sizes.where(F.col("rows") > max_group_rows).select(key))
     previous = _last_before(value, [key], order)
     if hot_keys.isEmpty():
         return rows.withColumn("previous", previous)
-    hot_keys = materialize(hot_keys)
     ordinary = lookup(rows, hot_keys, key, "left_anti").withColumn("previous", previous)
     return ordinary.unionByName(_with_previous_by_slices(lookup(rows, hot_keys, key, "left_semi"), key, order, value))
 
@@ -60,18 +60,13 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     Spark's own ``median`` gathers all of a group's values in one task. This counts them by bucket, finds
     the one or two buckets that hold the middle, and ranks only the distinct values in those.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*group, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_bucket", F.shiftright(value, _BUCKET_BITS))
-    )
+    bucketed = rows.where(F.col(value).isNotNull()).withColumn("_bucket", F.shiftright(value, _BUCKET_BITS))
     whole_group = Window.partitionBy(*group)
     size = F.sum("_rows").over(whole_group)
     holds_middle = (F.col("_before") < F.col("_upper")) & (F.col("_before") + F.col("_rows") >= F.col("_lower"))
     middle_buckets = (
-        counts.groupBy(*group, "_bucket")
-        .agg(F.sum("_rows").alias("_rows"))
+        bucketed.groupBy(*group, "_bucket")
+        .agg(F.count("*").alias("_rows"))
         .withColumns(
             {
                 "_lower": quotient(size + 1, F.lit(2)),
@@ -84,7 +79,9 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     )
     in_bucket = Window.partitionBy(*group, "_bucket").orderBy(value)
     return (
-        lookup(counts, middle_buckets, [*group, "_bucket"], "inner", nulls_match=True)
+        lookup(bucketed, materialize(middle_buckets), [*group, "_bucket"], "inner", nulls_match=True)
+        .groupBy(*middle_buckets.columns, value)
+        .agg(F.count("*").alias("_rows"))
         .withColumn("_before", F.col("_before") + F.sum("_rows").over(in_bucket) - F.col("_rows"))
         .where(holds_middle)
         .groupBy(*group)

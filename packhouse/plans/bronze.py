@@ -4,8 +4,10 @@ A bronze row is a typed record led by its ``file_name``. Rows from increment fil
 and a ``change_id`` that orders them by file name and line; in rows from master files both are null.
 """
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+import json
+import posixpath
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from enum import Enum
 
 from pyspark.sql import DataFrame, Window
@@ -14,8 +16,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from packhouse.entities import ENTITIES, Entity
 from packhouse.functions.arithmetic import total
-from packhouse.functions.clock import moment
-from packhouse.operators.csv_records import INCREMENT, LOAD_KINDS, parse_lines
+from packhouse.functions.clock import moment, now
+from packhouse.operators.csv_records import INCREMENT, LOAD_KINDS, bad_lines, is_header, parse_lines
 from packhouse.operators.joins import lookup, union_all
 from packhouse.session import side_by_side
 from packhouse.sources.landing import Landing
@@ -32,6 +34,9 @@ _FILE_LOG_SCHEMA = (
 )
 _QUARANTINE_SCHEMA = "file_name string, line_text string, reason string, column_name string"
 
+# The folder, under the warehouse root, in which finished loads are announced.
+_NOTICES = "loads"
+
 # The low bits of a change_id hold the line's position, which allows files of up to a terabyte.
 _POSITION_BITS = 40
 
@@ -59,7 +64,11 @@ def master_rows(warehouse: Warehouse, entity: Entity) -> DataFrame:
 
 def increment_rows(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """The records appended since the full load, as changes."""
-    return read_bronze(warehouse, entity).where(F.col("loaded_at").isNotNull()).drop("file_name")
+    return _as_changes(read_bronze(warehouse, entity))
+
+
+def _as_changes(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("loaded_at").isNotNull()).drop("file_name")
 
 
 def quarantined_lines(warehouse: Warehouse) -> DataFrame:
@@ -75,6 +84,12 @@ def _file_log(warehouse: Warehouse) -> Table:
     return warehouse.audit("files")
 
 
+def check_files(warehouse: Warehouse, landing: Landing) -> DataFrame:
+    """Find the bad lines of all delivered files without loading any. Stores them for repair, and returns them."""
+    found = union_all(bad_lines(parse_lines(landing.lines(entity.name), entity)) for entity in ENTITIES)
+    return warehouse.audit("landing_quarantine").replace(found)
+
+
 def load_files(
     warehouse: Warehouse,
     landing: Landing,
@@ -82,68 +97,88 @@ def load_files(
     entities: Sequence[Entity] = ENTITIES,
     *,
     on_bad_line: OnBadLine = OnBadLine.FAIL_FILE,
+    clock: Callable[[], datetime] = now,
     every: str | None = None,
 ) -> None:
-    """Append the files of the given kinds and entities that have arrived since the last run."""
-
-    def handle(batch: DataFrame, step: Step) -> None:
-        with staged(warehouse.spark, batch, "entity") as records:
-            append_files(warehouse, records, entities, on_bad_line, step)
-
-    name = "_".join(["load", *kinds, *(entity.name for entity in entities)])
-    run_stream(warehouse, name, parse_lines(landing.line_stream(), entities, kinds), handle, every=every)
-
-
-def append_files(
-    warehouse: Warehouse, records: DataFrame, entities: Sequence[Entity], on_bad_line: OnBadLine, step: Step
-) -> dict[Entity, DataFrame]:
-    """Store one batch of parsed lines and return the rows that each bronze table gained.
+    """Append the files of the given kinds and entities that have arrived since the last run, as one load.
 
     The verdict on each file is logged first and everything else follows from the log, so a replay reaches
     the same result. A file name that is already logged is passed over; a repaired file needs a new name.
     """
     log = _file_log(warehouse)
-    files = log.append(_verdicts(records, log.read_or_empty(_FILE_LOG_SCHEMA), on_bad_line), step)
-    new_records = lookup(
-        records.where(~F.col("is_header")),
-        files.select("file_name", "status", "file_no", "loaded_at"),
-        "file_name",
-        "inner",
-    )
-    is_change = F.col("load_kind") == INCREMENT
-    change_id = F.shiftleft(F.col("file_no").cast("bigint"), _POSITION_BITS) + F.col("position")
-    accepted = new_records.where(F.col("reason").isNull() & (F.col("status") == LOADED)).withColumns(
-        {"change_id": F.when(is_change, change_id), "loaded_at": F.when(is_change, F.col("loaded_at"))}
-    )
 
-    def append(entity: Entity) -> DataFrame:
-        rows = accepted.where(F.col("entity") == entity.name)
-        return warehouse.bronze(entity).append(
-            rows.select("file_name", "change_id", "loaded_at", f"{entity.name}.*"), step
-        )
+    def handle(batch: DataFrame, step: Step) -> None:
+        with staged(warehouse.spark, batch, "entity") as records:
+            files = log.append(_verdicts(records, log.read_or_empty(_FILE_LOG_SCHEMA), on_bad_line, clock()), step)
+            _append_records(warehouse, records, files, entities, step)
+        if INCREMENT in kinds:
+            _announce_load(warehouse, entities, step)
 
-    bad_lines = new_records.where(F.col("reason").isNotNull())
-    _quarantine(warehouse).append(bad_lines.select("file_name", "line_text", "reason", "column_name"), step)
-    return side_by_side(warehouse.spark, append, entities)
+    name = "_".join(["load", *kinds, *(entity.name for entity in entities)])
+    parsed = union_all(parse_lines(landing.line_stream(entity.name), entity, kinds) for entity in entities)
+    run_stream(warehouse, name, parsed, handle, every=every)
 
 
-def _verdicts(records: DataFrame, logged: DataFrame, on_bad_line: OnBadLine) -> DataFrame:
+def _verdicts(records: DataFrame, logged: DataFrame, on_bad_line: OnBadLine, loaded_at: datetime) -> DataFrame:
     fails = (F.col("bad_records") > 0) & F.lit(on_bad_line is OnBadLine.FAIL_FILE)
     return (
         records.groupBy("file_name", "entity", "load_kind")
-        .agg(F.count_if(~F.col("is_header")).alias("records"), F.count("reason").alias("bad_records"))
+        .agg(F.count_if(~is_header()).alias("records"), F.count("reason").alias("bad_records"))
         .join(logged, "file_name", "left_anti")
         .withColumns(
             {
                 "status": F.when(fails, FAILED).otherwise(LOADED),
                 # One row per file of the batch.
-                "file_no": F.row_number().over(Window.orderBy("file_name")),
-                "loaded_at": moment(datetime.now(UTC).replace(tzinfo=None)),
+                "file_no": F.row_number().over(Window.partitionBy("entity").orderBy("file_name")),
+                "loaded_at": moment(loaded_at),
             }
         )
     )
 
 
+def _append_records(
+    warehouse: Warehouse, records: DataFrame, files: DataFrame, entities: Sequence[Entity], step: Step
+) -> None:
+    """Store the lines of the newly logged ``files``: the bad ones in quarantine, the accepted ones in bronze."""
+    verdicts = files.select("file_name", "status", "file_no", "loaded_at")
+    lines = lookup(records.where(~is_header()), verdicts, "file_name", "inner")
+    is_change = F.col("load_kind") == INCREMENT
+    change_id = F.shiftleft(F.col("file_no").cast("bigint"), _POSITION_BITS) + F.col("position")
+    accepted = lines.where(F.col("reason").isNull() & (F.col("status") == LOADED)).withColumns(
+        {"change_id": F.when(is_change, change_id), "loaded_at": F.when(is_change, F.col("loaded_at"))}
+    )
+    additions = {_quarantine(warehouse): bad_lines(lines)}
+    for entity in entities:
+        rows = accepted.where(F.col("entity") == entity.name)
+        additions[warehouse.bronze(entity)] = rows.select("file_name", "change_id", "loaded_at", f"{entity.name}.*")
+    side_by_side(warehouse.spark, lambda table: table.append(additions[table], step), additions)
+
+
+def _announce_load(warehouse: Warehouse, entities: Sequence[Entity], step: Step) -> None:
+    """Tell consumers of a load only once all its tables have it, so that no child reaches them before its parent."""
+    folders = {entity.name: warehouse.bronze(entity).writers()[step.writer] for entity in entities}
+    load_id = posixpath.basename(_file_log(warehouse).writers()[step.writer])
+    if not warehouse.root.holds(notice := f"{_NOTICES}/{load_id}.json"):
+        warehouse.root.create_text(notice, json.dumps(folders))
+
+
+def load_notices(warehouse: Warehouse) -> DataFrame:
+    """A stream with one row per finished load, naming for each entity the folder of rows that it added."""
+    schema = StructType([StructField(entity.name, StringType()) for entity in ENTITIES])
+    return warehouse.spark.readStream.schema(schema).json(f"{warehouse.root.path}/{_NOTICES}/*.json")
+
+
+def announced_changes(warehouse: Warehouse, notices: DataFrame, entities: Sequence[Entity]) -> dict[Entity, DataFrame]:
+    """The changes that a micro-batch of ``load_notices`` announces. The rest of bronze isn't touched."""
+    loads = notices.collect()
+
+    def changes(entity: Entity) -> DataFrame:
+        paths = [f"{warehouse.root.path}/{load[entity.name]}" for load in loads if load[entity.name]]
+        return _as_changes(warehouse.spark.read.schema(bronze_schema(entity)).parquet(*paths))
+
+    return {entity: changes(entity) for entity in entities}
+
+
 def file_report(warehouse: Warehouse) -> DataFrame:
     """Per file seen so far: its verdict, and how many of its rows the bronze table really holds."""
     stored = union_all(read_bronze(warehouse, entity).select("file_name") for entity in ENTITIES)

@@ -1,21 +1,23 @@
 """Sources of changes for the incremental jobs.
 
 A feed joins the entities' streams into one, so that a single stream position covers them all and a
-micro-batch holds parents together with their children.
+micro-batch holds parents together with their children. Every consumer has a position of its own.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.entities import Entity
-from packhouse.operators.csv_records import INCREMENT, parse_lines
+from packhouse.functions.clock import moment
 from packhouse.operators.joins import union_all
-from packhouse.plans.bronze import OnBadLine, append_files
+from packhouse.plans import bronze
 from packhouse.sources.extract import Extract
-from packhouse.sources.landing import Landing
 from packhouse.sources.scratch import staged
 from packhouse.sources.tables import Step
 from packhouse.sources.warehouse import Warehouse
@@ -25,11 +27,17 @@ Changes = Mapping[Entity, DataFrame]
 
 
 class Feed(Protocol):
+    def raw(self, entity: Entity) -> DataFrame:
+        """The records of the full load, on which the changes build."""
+
+    def changes(self, entity: Entity) -> DataFrame:
+        """All changes so far. Reading them moves no consumer's position."""
+
     def stream(self, entities: Sequence[Entity]) -> DataFrame:
-        """One stream for all ``entities``, with the entity's name in the column ``entity``."""
+        """One stream for all ``entities``."""
 
-    def unpack(self, warehouse: Warehouse, batch: DataFrame, entities: Sequence[Entity], step: Step) -> Changes:
-        """Each entity's changes in a micro-batch of that stream."""
+    def unpack(self, batch: DataFrame, entities: Sequence[Entity]) -> AbstractContextManager[Changes]:
+        """Each entity's changes in a micro-batch of that stream, readable any number of times within the block."""
 
 
 class ExtractFeed:
@@ -38,31 +46,44 @@ class ExtractFeed:
     def __init__(self, extract: Extract):
         self._extract = extract
 
+    def raw(self, entity: Entity) -> DataFrame:
+        return self._extract.raw(entity)
+
+    def changes(self, entity: Entity) -> DataFrame:
+        return self._extract.changes(entity)
+
     def stream(self, entities: Sequence[Entity]) -> DataFrame:
         return union_all(
             self._extract.change_stream(entity).withColumn("entity", F.lit(entity.name)) for entity in entities
         )
 
-    def unpack(self, warehouse: Warehouse, batch: DataFrame, entities: Sequence[Entity], step: Step) -> Changes:
-        return {
-            entity: batch.where(F.col("entity") == entity.name).select(*entity.change_schema.fieldNames())
-            for entity in entities
-        }
+    @contextmanager
+    def unpack(self, batch: DataFrame, entities: Sequence[Entity]) -> Iterator[Changes]:
+        with staged(self._extract.spark, batch, "entity") as rows:
+            yield {
+                entity: rows.where(F.col("entity") == entity.name).select(*entity.change_schema.fieldNames())
+                for entity in entities
+            }
 
 
-class LandingFeed:
-    """Increment CSV files. They are appended to bronze on the way, and each micro-batch is one load."""
+class BronzeFeed:
+    """The rows that increment files add to the bronze tables. Rows from master files are no changes."""
 
-    def __init__(self, landing: Landing, on_bad_line: OnBadLine = OnBadLine.FAIL_FILE):
-        self._landing = landing
-        self._on_bad_line = on_bad_line
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+
+    def raw(self, entity: Entity) -> DataFrame:
+        return bronze.master_rows(self._warehouse, entity)
+
+    def changes(self, entity: Entity) -> DataFrame:
+        return bronze.increment_rows(self._warehouse, entity)
 
     def stream(self, entities: Sequence[Entity]) -> DataFrame:
-        return parse_lines(self._landing.line_stream(), entities, [INCREMENT])
+        return bronze.load_notices(self._warehouse)
 
-    def unpack(self, warehouse: Warehouse, batch: DataFrame, entities: Sequence[Entity], step: Step) -> Changes:
-        appended = append_files(warehouse, batch, entities, self._on_bad_line, step)
-        return {entity: rows.drop("file_name") for entity, rows in appended.items()}
+    @contextmanager
+    def unpack(self, batch: DataFrame, entities: Sequence[Entity]) -> Iterator[Changes]:
+        yield bronze.announced_changes(self._warehouse, batch, entities)
 
 
 def consume(
@@ -76,8 +97,8 @@ def consume(
     """Pass the changes beyond the position of the consumer ``name`` to ``handle``, batch by batch."""
 
     def on_batch(batch: DataFrame, step: Step) -> None:
-        with staged(warehouse.spark, batch, "entity") as rows:
-            handle(feed.unpack(warehouse, rows, entities, step), step)
+        with feed.unpack(batch, entities) as changes:
+            handle(changes, step)
 
     run_stream(warehouse, name, feed.stream(entities), on_batch, every=every)
 
@@ -85,3 +106,34 @@ def consume(
 def loads_in(changes: Changes) -> DataFrame:
     """The distinct ``loaded_at`` times of a batch."""
     return union_all(rows.select("loaded_at") for rows in changes.values()).distinct()
+
+
+@dataclass(frozen=True)
+class Pass:
+    """Consecutive loads of a batch that are stored together, under a step of their own."""
+
+    step: Step
+    previous_load: datetime | None
+    last_load: datetime
+    is_final: bool
+
+    def share(self, changes: Changes, time_column: str = "loaded_at") -> Changes:
+        """The changes that fall to this pass. The passes of a batch leave none out."""
+        time = F.col(time_column)
+        after_start = F.lit(True) if self.previous_load is None else time > moment(self.previous_load)
+        by_end = F.lit(True) if self.is_final else time <= moment(self.last_load)
+        return {entity: rows.where(after_start & by_end) for entity, rows in changes.items()}
+
+
+def plan_passes(warehouse: Warehouse, name: str, changes: Changes, step: Step, load_by_load: bool) -> list[Pass]:
+    """Divide a batch of the consumer ``name`` into one pass per load, or one for all its loads.
+
+    The division is stored, so a restart resumes the same passes whatever ``load_by_load`` is by then.
+    """
+    loads = loads_in(changes)
+    last_loads = loads if load_by_load else loads.agg(F.max("loaded_at").alias("loaded_at")).dropna()
+    ends = sorted(row.loaded_at for row in warehouse.audit(f"{name}_passes").replace(last_loads, step).collect())
+    return [
+        Pass(step.part(number), previous_load, last_load, is_final=last_load == ends[-1])
+        for number, (previous_load, last_load) in enumerate(zip([None, *ends], ends))
+    ]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,12 @@ from pyspark.sql import functions as F
 from packhouse.entities import EVENTS, INVENTORY, ORDERS, Entity
 from packhouse.functions.arithmetic import money_total
 from packhouse.operators import anomalies
-from packhouse.operators.history import DIMENSIONS, Dimension
 from packhouse.operators.joins import union_all
 from packhouse.operators.lifecycle import order_lifecycle
-from packhouse.plans.dimensions import load_dimension
+from packhouse.plans.dimensions import load_dimensions
 from packhouse.plans.silver import read_silver
-from packhouse.session import side_by_side
-from packhouse.sources.tables import Step
+from packhouse.sources.scratch import staged
+from packhouse.sources.tables import Step, Table
 from packhouse.sources.warehouse import Warehouse
 
 # The gold tables that show a silver table as it stood when last published.
@@ -31,15 +31,10 @@ _LANDMARKS = {
     "order_lifecycle": ("order_id", "order_date"),
 }
 
-# The row counts of a gold summary, each with the table it counts.
-_SUMMARY_COUNTS = {
-    "orders": "fact_orders",
-    "events": "fact_events",
-    "inventory_rows": "dim_inventory",
-    "customer_versions": "dim_customers",
-    "employee_versions": "dim_employees",
-    "anomalies": "anomalies",
-}
+
+def snapshot(warehouse: Warehouse, entity: Entity) -> Table:
+    """The fact table or stock snapshot that shows ``entity``."""
+    return warehouse.gold(SNAPSHOTS[entity])
 
 
 def publish_snapshots(warehouse: Warehouse, entities: Sequence[Entity] = tuple(SNAPSHOTS)) -> None:
@@ -49,23 +44,15 @@ def publish_snapshots(warehouse: Warehouse, entities: Sequence[Entity] = tuple(S
     stay invisible until the next publication.
     """
     for entity in entities:
-        warehouse.gold(SNAPSHOTS[entity]).mirror(warehouse.silver(entity), entity.schema)
+        snapshot(warehouse, entity).mirror(warehouse.silver(entity), entity.schema)
 
 
 def build_gold(warehouse: Warehouse, load_date: date) -> None:
     """Publish the star schema from silver, with first versions that take effect on ``load_date``."""
-
-    def load(dimension: Dimension) -> None:
-        load_dimension(warehouse, dimension, read_silver(warehouse, dimension.entity), load_date)
-
-    side_by_side(warehouse.spark, load, DIMENSIONS)
+    load_dimensions(warehouse, partial(read_silver, warehouse), load_date)
     publish_snapshots(warehouse)
 
 
-def _snapshots(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {entity.name: warehouse.gold(name).read() for entity, name in SNAPSHOTS.items()}
-
-
 def record_findings(warehouse: Warehouse, findings: DataFrame) -> DataFrame:
     """Append one detector's findings to the anomaly table. Returns them as stored."""
     return warehouse.gold("anomalies").append(findings)
@@ -73,8 +60,8 @@ def record_findings(warehouse: Warehouse, findings: DataFrame) -> DataFrame:
 
 def rebuild_anomalies(warehouse: Warehouse, detected_at: datetime, step: Step | None = None) -> DataFrame:
     """Run all five detectors over gold and replace the anomaly table in one write."""
-    findings = anomalies.detect_all(**_snapshots(warehouse), detected_at=detected_at)
-    return warehouse.gold("anomalies").replace(findings, step)
+    orders, events = (snapshot(warehouse, entity).read() for entity in (ORDERS, EVENTS))
+    return _replace_anomalies(warehouse, anomalies.order_findings(orders, events, detected_at), detected_at, step)
 
 
 def refresh_anomalies(warehouse: Warehouse, changed: DataFrame, detected_at: datetime, step: Step) -> DataFrame:
@@ -85,9 +72,19 @@ def refresh_anomalies(warehouse: Warehouse, changed: DataFrame, detected_at: dat
     table = warehouse.gold("anomalies")
     if step.writer not in table.writers():
         return rebuild_anomalies(warehouse, detected_at, step)
-    earlier = table.last_written_by(step.writer)
-    findings = anomalies.detect_again(earlier, changed, **_snapshots(warehouse), detected_at=detected_at)
-    return table.replace(findings, step)
+    standing = anomalies.still_standing(table.last_written_by(step.writer), changed, detected_at)
+    orders, events = (snapshot(warehouse, entity).read_matching(changed, "order_id") for entity in (ORDERS, EVENTS))
+    with staged(warehouse.spark, events) as changed_events:
+        order_findings = standing.unionByName(anomalies.order_findings(orders, changed_events, detected_at))
+        return _replace_anomalies(warehouse, order_findings, detected_at, step)
+
+
+def _replace_anomalies(
+    warehouse: Warehouse, order_findings: DataFrame, detected_at: datetime, step: Step | None
+) -> DataFrame:
+    events, inventory = (snapshot(warehouse, entity).read() for entity in (EVENTS, INVENTORY))
+    findings = order_findings.unionByName(anomalies.site_findings(events, inventory, detected_at))
+    return warehouse.gold("anomalies").replace(findings, step)
 
 
 def gold_report(warehouse: Warehouse) -> DataFrame:
@@ -109,9 +106,18 @@ def gold_report(warehouse: Warehouse) -> DataFrame:
 def gold_summary(warehouse: Warehouse) -> DataFrame:
     """One row with the size of each gold table and the revenue of all orders."""
 
-    def tagged(name: str) -> DataFrame:
-        values = ["order_value"] if name == "fact_orders" else []
-        return warehouse.gold(name).read().select(F.lit(name).alias("table"), *values)
-
-    counts = [F.count_if(F.col("table") == name).alias(count) for count, name in _SUMMARY_COUNTS.items()]
-    return union_all(map(tagged, _SUMMARY_COUNTS.values())).agg(*counts, money_total("order_value").alias("revenue"))
+    def marked(name: str, mark: str, *columns: str) -> DataFrame:
+        return warehouse.gold(name).read().select(F.lit(True).alias(mark), *columns)
+
+    rows = union_all(
+        [
+            marked("fact_orders", "orders", "order_value"),
+            marked("fact_events", "events"),
+            marked("dim_inventory", "inventory_rows"),
+            marked("dim_customers", "customer_versions"),
+            marked("dim_employees", "employee_versions"),
+            marked("anomalies", "anomalies"),
+        ]
+    )
+    *sizes, findings = (F.count(mark).alias(mark) for mark in rows.drop("order_value").columns)
+    return rows.agg(*sizes, money_total("order_value").alias("revenue"), findings)

@@ -14,12 +14,11 @@ from packhouse.operators.joins import union_all
 from packhouse.plans.feeds import Changes, Feed, consume
 from packhouse.plans.silver import change_log, read_change_log
 from packhouse.session import side_by_side
-from packhouse.sources.scratch import staged
-from packhouse.sources.tables import Step, Table
+from packhouse.sources.tables import Draft, Step, Table
 from packhouse.sources.warehouse import Warehouse
 
 # Entities of one generation don't depend on each other, only on earlier generations.
-GENERATIONS = ((CUSTOMERS, EMPLOYEES, INVENTORY), (ORDERS,), (EVENTS,))
+_GENERATIONS = ((CUSTOMERS, EMPLOYEES, INVENTORY), (ORDERS,), (EVENTS,))
 
 
 @dataclass(frozen=True)
@@ -41,19 +40,22 @@ def run_merges(
 
     A backlog of many loads takes one pass per table and gives the same tables as merging load by load.
     """
+    parents_first = sorted(entities, key=ENTITIES.index)
 
     def handle(changes: Changes, step: Step) -> None:
-        checked = check_and_log(warehouse, changes, options, step)
-        for generation in GENERATIONS:
-            merge_generation(warehouse, generation, checked, options, step)
+        due = admit(warehouse, changes, options, step)
+        drafts = side_by_side(warehouse.spark, lambda entity: draft_merge(warehouse, entity, due, step), parents_first)
+        for draft in drafts.values():
+            draft.commit()
 
-    consume(warehouse, "merges", feed, entities, handle, every)
+    consume(warehouse, "merges", feed, parents_first, handle, every)
 
 
-def check_and_log(warehouse: Warehouse, changes: Changes, options: MergeOptions, step: Step) -> Changes:
-    """Append a batch to the change logs, each change with the rules it breaks, and return it as logged.
+def admit(warehouse: Warehouse, changes: Changes, options: MergeOptions, step: Step) -> Changes:
+    """Log a batch, each change with the rules it breaks, and return those to merge, with the load they're ``due_at``.
 
-    A parent counts if silver holds it or if a valid change of this batch brings it in time.
+    A parent counts if silver holds it or if a valid change of this batch brings it in time. A replay gets the
+    logged verdicts, although silver may have moved on.
     """
     checked: dict[Entity, DataFrame] = {}
 
@@ -65,34 +67,28 @@ def check_and_log(warehouse: Warehouse, changes: Changes, options: MergeOptions,
 
     def check(entity: Entity) -> DataFrame:
         log = change_log(warehouse, entity)
-        if others := log.writers() - {step.writer}:
+        if others := log.writers().keys() - {step.writer}:
             raise RuntimeError(f"{entity.name} are merged by {others}; a second stream would repeat its changes")
         rules = merge.change_rules(entity, options.strict)
         return log.append(quality.check_changes(changes[entity], rules, parents), step)
 
-    for generation in GENERATIONS:
+    for generation in _GENERATIONS:
         checked |= side_by_side(warehouse.spark, check, [entity for entity in generation if entity in changes])
-    return checked
 
+    due = {
+        entity: rows.where(quality.is_valid()).withColumn("due_at", F.col("loaded_at"))
+        for entity, rows in checked.items()
+    }
+    if EVENTS in checked and (options.hold_orphans or _orphans_table(warehouse).has_taken(step)):
+        released = _retry_orphans(warehouse, checked[EVENTS], parents, step)
+        due[EVENTS] = union_all([due[EVENTS], released.withColumnRenamed("released_at", "due_at")])
+    return due
 
-def merge_generation(
-    warehouse: Warehouse, generation: Sequence[Entity], checked: Changes, options: MergeOptions, step: Step
-) -> dict[Entity, DataFrame]:
-    """Upsert the valid ones of the ``checked`` changes of one generation. Returns the silver rows written."""
 
-    def merge_entity(entity: Entity) -> DataFrame:
-        if entity == EVENTS and options.hold_orphans:
-            return _merge_events_holding_orphans(warehouse, checked[EVENTS], step)
-        return _upsert(warehouse, entity, checked[entity].where(quality.is_valid()), step)
-
-    return side_by_side(warehouse.spark, merge_entity, [entity for entity in generation if entity in checked])
-
-
-def _upsert(
-    warehouse: Warehouse, entity: Entity, valid: DataFrame, step: Step, order: Sequence[str] = merge.ARRIVAL_ORDER
-) -> DataFrame:
+def draft_merge(warehouse: Warehouse, entity: Entity, due: Changes, step: Step) -> Draft:
+    """The silver rows that the changes from ``admit`` insert or update."""
     table = warehouse.silver(entity)
-    return table.upsert(merge.changed_rows(entity, table.read(), valid, order), [entity.key], step)
+    return table.draft_upsert(merge.changed_rows(entity, table.read(), due[entity]), [entity.key], step)
 
 
 def _orphans_table(warehouse: Warehouse) -> Table:
@@ -105,12 +101,8 @@ def held_events(warehouse: Warehouse) -> DataFrame:
     return _orphans_table(warehouse).read_or_empty(schema)
 
 
-def _merge_events_holding_orphans(warehouse: Warehouse, checked: DataFrame, step: Step) -> DataFrame:
-    """Merge valid and newly released events, then record who waits.
-
-    A released change takes its turn at the start of the load that freed it. The record of waiting changes
-    is written last, so a replay still finds those that the first attempt released.
-    """
+def _retry_orphans(warehouse: Warehouse, checked: DataFrame, parents: quality.RowsOf, step: Step) -> DataFrame:
+    """Store the orphans among the ``checked`` events, and return all held ones whose parents have now arrived."""
     is_released = F.col("released_at").isNotNull()
     waiting = union_all(
         [
@@ -118,13 +110,8 @@ def _merge_events_holding_orphans(warehouse: Warehouse, checked: DataFrame, step
             merge.orphans(checked).withColumn("is_new", F.lit(True)),
         ]
     )
-    retried = merge.with_release_time(waiting, lambda parent: warehouse.silver(parent).read())
-    with staged(warehouse.spark, retried.where(is_released | F.col("is_new")).drop("is_new")) as news:
-        due = union_all([checked.where(quality.is_valid()), news.where(is_released)])
-        due = due.withColumn("due_at", F.coalesce("released_at", "loaded_at"))
-        written = _upsert(warehouse, EVENTS, due, step, order=("due_at", *merge.ARRIVAL_ORDER))
-        _orphans_table(warehouse).upsert(news, merge.ARRIVAL_ORDER, step)
-    return written
+    news = merge.with_release_time(waiting, parents).where(is_released | F.col("is_new")).drop("is_new")
+    return _orphans_table(warehouse).upsert(news, merge.ARRIVAL_ORDER, step).where(is_released)
 
 
 def consumed_through(warehouse: Warehouse, entity: Entity) -> datetime:
@@ -164,3 +151,21 @@ def merge_report(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) ->
             (accepted - inserted).alias("updated"),
         )
     )
+
+
+def refusal_report(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Per entity, load and rule: how many changes broke it on arrival, and how many distinct ids they concern."""
+
+    def refusals(entity: Entity) -> DataFrame:
+        return read_change_log(warehouse, entity).select(
+            F.lit(entity.name).alias("entity"),
+            "loaded_at",
+            F.explode("failed_rules").alias("rule_name"),
+            F.col(entity.key).alias("id"),
+        )
+
+    return (
+        union_all(map(refusals, entities))
+        .groupBy("entity", "loaded_at", "rule_name")
+        .agg(F.count("*").alias("changes"), F.count_distinct("id").alias("ids"))
+    )

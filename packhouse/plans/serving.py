@@ -64,6 +64,8 @@ DASHBOARDS = {
     "customer_segments": Derived(dashboards.customer_segments, (_CUSTOMERS, _ORDERS)),
     "inventory_insights": Derived(stock.inventory_insights, (_STOCK,)),
     "throughput_trend": Derived(dashboards.throughput_trend, (_EVENTS,)),
+    "hourly_throughput": Derived(kpis.hourly_throughput, (_EVENTS,)),
+    "employee_productivity": Derived(kpis.productivity, (_EVENTS, _EMPLOYEES)),
     "productivity_leaders": Derived(_productivity_leaders, (_EVENTS, _EMPLOYEES)),
     "order_funnel": Derived(_order_funnel, (_ORDERS, _EVENTS)),
     "anomaly_detail": Derived(anomalies.anomaly_detail, (_FINDINGS, _ORDERS, _EMPLOYEES)),
@@ -71,18 +73,24 @@ DASHBOARDS = {
 
 
 def offer_views(warehouse: Warehouse) -> list[str]:
-    """Name the present gold tables, and the views over them, in the session's SQL. Returns the names.
+    """Name the gold tables, and the ``VIEWS`` over them, in the session's SQL. Returns the names.
 
-    ``dim_customers`` is offered as the session's role may see it. Jobs that change gold call this again,
-    which keeps their session's names current; other sessions call it when they want to catch up.
+    From then on the names follow every write made through ``warehouse``. To catch up with the writes of
+    another application, call this again. ``dim_customers`` is offered as the session's role may see it.
     """
+    warehouse.on_commit = lambda table: _offer(warehouse, {table})
+    return _offer(warehouse, {table.name for table in warehouse.tables("gold")})
+
+
+def _offer(warehouse: Warehouse, changed: set[str]) -> list[str]:
+    """Point the names that depend on the ``changed`` tables at their present rows."""
     read = cache(warehouse.read)
-    offered = {table.name.removeprefix("gold/"): read(table.name) for table in warehouse.tables("gold")}
-    if "dim_customers" in offered:
+    offered = {table.removeprefix("gold/"): read(table) for table in changed if table.startswith("gold/")}
+    if _CUSTOMERS in changed:
         role = warehouse.spark.conf.get(ROLE_SETTING, None)
-        offered["dim_customers"] = CUSTOMER_POLICY.apply(offered["dim_customers"], role)
+        offered["dim_customers"] = CUSTOMER_POLICY.apply(read(_CUSTOMERS), role)
     for name, view in VIEWS.items():
-        if all(warehouse.table(table).exists() for table in view.inputs):
+        if changed.intersection(view.inputs) and all(warehouse.table(table).exists() for table in view.inputs):
             offered[name] = view.over(read)
     for name, rows in offered.items():
         rows.createOrReplaceTempView(name)
@@ -109,6 +117,26 @@ def publish_dashboard(warehouse: Warehouse, name: str) -> DataFrame:
     return publish(warehouse, name, DASHBOARDS[name].over(warehouse.read))
 
 
-def publish_dashboards(warehouse: Warehouse) -> None:
-    """Recompute all ``DASHBOARDS``."""
-    side_by_side(warehouse.spark, lambda name: publish_dashboard(warehouse, name), DASHBOARDS)
+def publish_dashboards(warehouse: Warehouse, catalog_schema: str | None = None) -> None:
+    """Recompute all ``DASHBOARDS``.
+
+    Given an existing schema of the session's catalog, they also become tables of it, which any tool that
+    shares the catalog can read without this library.
+    """
+
+    def refresh(name: str) -> None:
+        rows = publish_dashboard(warehouse, name)
+        if catalog_schema:
+            (folder,) = warehouse.gold(name).folders()
+            _point_catalog_table(rows, f"{catalog_schema}.{name}", f"{warehouse.root.path}/{folder}")
+
+    side_by_side(warehouse.spark, refresh, DASHBOARDS)
+
+
+def _point_catalog_table(rows: DataFrame, name: str, path: str) -> None:
+    """Moving an external table to a finished folder swaps its content in one step, and deletes nothing."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name):
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": name, "path": path})
+    else:
+        spark.catalog.createTable(name, path, "parquet", rows.schema)

@@ -58,7 +58,7 @@ def anomalies_sql(orders: str, events: str) -> str:
 def detect_sla_breach(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Record the orders that were shipped after the start of their promised day."""
     inputs = Inputs(spark, sf_dir)
-    findings = anomalies.late_shipments(inputs.clean(ORDERS), inputs.clean(EVENTS), RUN_TIME)
+    findings = anomalies.late_shipments(inputs.valid(ORDERS), inputs.scans(), RUN_TIME)
     return record_findings(Warehouse.temporary(spark), findings)
 
 

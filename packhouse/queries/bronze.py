@@ -85,9 +85,7 @@ FROM csv_lines GROUP BY file_name
 
 def csv_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line that can't be loaded, with the reason, so that its file can be repaired."""
-    warehouse = Warehouse.temporary(spark)
-    bronze.load_files(warehouse, LineArchive(spark, landing_path(sf_dir)))
-    return bronze.quarantined_lines(warehouse)
+    return bronze.check_files(Warehouse.temporary(spark), LineArchive(spark, landing_path(sf_dir)))
 
 
 CSV_QUARANTINE_SQL = f"SELECT * FROM ({_VERDICTS_SQL}) WHERE reason IS NOT NULL"

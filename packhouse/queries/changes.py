@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from packhouse.entities import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, INVENTORY, ORDERS, Entity
 from packhouse.operators import merge
 from packhouse.plans import gold
-from packhouse.plans.merges import MergeOptions, held_events, merge_report
+from packhouse.plans.merges import MergeOptions, held_events, merge_report, refusal_report
 from packhouse.plans.silver import read_silver
 from packhouse.queries.inputs import Inputs
 from packhouse.queries.silver import (
@@ -103,8 +103,9 @@ _VALID_ORDERS_SQL = _valid_orders_sql(_FIRST_CUSTOMERS_SQL)
 _VALID_EVENTS_SQL = _valid_events_sql(_VALID_ORDERS_SQL, _FIRST_EMPLOYEES_SQL)
 
 # Orders and events when customers and employees take their changes too.
-CURRENT_ORDERS_SQL = _merged_orders_sql(_valid_orders_sql(_ALL_CUSTOMERS_SQL))
-CURRENT_EVENTS_SQL = _merged_events_sql(_valid_events_sql(_valid_orders_sql(_ALL_CUSTOMERS_SQL), _ALL_EMPLOYEES_SQL))
+_CURRENT_VALID_ORDERS_SQL = _valid_orders_sql(_ALL_CUSTOMERS_SQL)
+CURRENT_ORDERS_SQL = _merged_orders_sql(_CURRENT_VALID_ORDERS_SQL)
+CURRENT_EVENTS_SQL = _merged_events_sql(_valid_events_sql(_CURRENT_VALID_ORDERS_SQL, _ALL_EMPLOYEES_SQL))
 
 
 def customers_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -127,7 +128,7 @@ def inventory_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold stock snapshot, republished after each changed record took its latest valid levels."""
     warehouse = Inputs(spark, sf_dir).merged(INVENTORY)
     gold.publish_snapshots(warehouse, [INVENTORY])
-    return warehouse.gold(gold.SNAPSHOTS[INVENTORY]).read()
+    return gold.snapshot(warehouse, INVENTORY).read()
 
 
 INVENTORY_MERGE_SQL = _replaced_sql(INVENTORY, SILVER_INVENTORY_SQL, _VALID_STOCK_CHANGES_SQL)
@@ -148,7 +149,7 @@ def orders_merge_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 ORDERS_MERGE_STRICT_SQL = _merged_orders_sql(
-    f"{_valid_orders_sql(_ALL_CUSTOMERS_SQL)} AND order_id IS NOT NULL AND order_date <= promised_ship_date"
+    f"{_CURRENT_VALID_ORDERS_SQL} AND order_id IS NOT NULL AND order_date <= promised_ship_date"
 )
 
 
@@ -187,6 +188,39 @@ UNION ALL {_merge_report_sql(EVENTS, SILVER_EVENTS_SQL, _VALID_EVENTS_SQL)}
 """
 
 
+def refused_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge all five feeds, and report per load and rule what was refused, so that a broken delivery is noticed."""
+    return refusal_report(Inputs(spark, sf_dir).merged(*ENTITIES))
+
+
+def _has_arrived_sql(key: str, arrivals: str) -> str:
+    return f"EXISTS (FROM ({arrivals}) parent WHERE parent.{key} = offered.{key} AND since <= offered.loaded_at)"
+
+
+_ALL_ORDERS_SQL = _arrivals_sql("order_id", SILVER_ORDERS_SQL, _CURRENT_VALID_ORDERS_SQL)
+
+REFUSED_CHANGES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{entity.name}' AS entity, loaded_at, '{rule}' AS rule_name, count(*) AS changes,
+           count(DISTINCT {entity.key}) AS ids
+    FROM {entity.name}_inc offered WHERE ({holds}) IS NOT TRUE GROUP BY loaded_at
+    """
+    for entity, rule, holds in (
+        (CUSTOMERS, "customer_id", "customer_id IS NOT NULL"),
+        (EMPLOYEES, "employee_id", "employee_id IS NOT NULL"),
+        (EMPLOYEES, "shift", "shift_start <= shift_end"),
+        (INVENTORY, "inventory_id", "inventory_id IS NOT NULL"),
+        (INVENTORY, "reserved", "reserved_qty <= on_hand_qty"),
+        (ORDERS, "customer", _has_arrived_sql("customer_id", _ALL_CUSTOMERS_SQL)),
+        (ORDERS, "order_value", "order_value >= 0"),
+        (ORDERS, "item_count", "item_count >= 1"),
+        (EVENTS, "order", _has_arrived_sql("order_id", _ALL_ORDERS_SQL)),
+        (EVENTS, "employee", _has_arrived_sql("employee_id", _ALL_EMPLOYEES_SQL)),
+        (EVENTS, "event_type", f"event_type IN {STAGES_SQL}"),
+    )
+)
+
+
 def orphan_events_retry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Event changes that came before their order or employee, and when they could be merged after all."""
     warehouse = Inputs(spark, sf_dir).merged(EMPLOYEES, ORDERS, EVENTS, options=MergeOptions(hold_orphans=True))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packhouse.entities import EMPLOYEES, EVENTS, INVENTORY, ORDERS
+from packhouse.entities import EVENTS, INVENTORY, ORDERS
 from packhouse.operators import dashboards, stock
 from packhouse.operators.history import CUSTOMER_HISTORY, EMPLOYEE_HISTORY
-from packhouse.plans.dimensions import load_dimension
+from packhouse.plans.dimensions import load_dimensions
 from packhouse.plans.gold import rebuild_anomalies
 from packhouse.plans.serving import publish, publish_dashboard
 from packhouse.queries.anomalies import ANOMALIES_REBUILD_SQL
@@ -141,7 +141,7 @@ def anomaly_detail(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each flagged order or employee with the facts needed to follow up."""
     inputs = Inputs(spark, sf_dir)
     warehouse = inputs.built(ORDERS, EVENTS, INVENTORY)
-    load_dimension(warehouse, EMPLOYEE_HISTORY, inputs.clean(EMPLOYEES), RUN_TIME.date())
+    load_dimensions(warehouse, inputs.valid, RUN_TIME.date(), [EMPLOYEE_HISTORY])
     rebuild_anomalies(warehouse, RUN_TIME)
     return publish_dashboard(warehouse, "anomaly_detail")
 

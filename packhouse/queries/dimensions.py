@@ -6,7 +6,7 @@ from packhouse.entities import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS, Entity
 from packhouse.operators import history
 from packhouse.operators.history import CUSTOMER_HISTORY, DIMENSIONS, EMPLOYEE_HISTORY, Dimension
 from packhouse.operators.joins import union_all
-from packhouse.plans.dimensions import load_dimension, read_dimension, run_history
+from packhouse.plans.dimensions import load_dimensions, read_dimension, run_history
 from packhouse.plans.feeds import ExtractFeed
 from packhouse.plans.silver import read_silver
 from packhouse.queries.changes import (
@@ -22,8 +22,7 @@ from packhouse.sources.warehouse import Warehouse
 
 def _first_loaded(inputs: Inputs, *dimensions: Dimension) -> Warehouse:
     warehouse = Warehouse.temporary(inputs.spark)
-    for dimension in dimensions:
-        load_dimension(warehouse, dimension, inputs.clean(dimension.entity), RUN_TIME.date())
+    load_dimensions(warehouse, inputs.valid, RUN_TIME.date(), dimensions)
     return warehouse
 
 

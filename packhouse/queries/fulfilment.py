@@ -81,7 +81,7 @@ def stage_outlook(spark: SparkSession, sf_dir: str) -> DataFrame:
 def overdue_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders past their promise that haven't shipped, which no late-shipment finding shows."""
     inputs = Inputs(spark, sf_dir)
-    return lifecycle.overdue_orders(inputs.clean(ORDERS), inputs.clean(EVENTS), RUN_TIME)
+    return lifecycle.overdue_orders(inputs.clean(ORDERS), inputs.scans(), RUN_TIME)
 
 
 OVERDUE_ORDERS_SQL = f"""
@@ -123,7 +123,7 @@ GROUP BY backlog_date
 def sla_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """On-time shipping by month, channel and priority, with all subtotals."""
     inputs = Inputs(spark, sf_dir)
-    return lifecycle.sla_breakdown(inputs.clean(ORDERS), inputs.clean(EVENTS))
+    return lifecycle.sla_breakdown(inputs.clean(ORDERS), inputs.scans())
 
 
 SHIPPED_ORDERS_SQL = f"""

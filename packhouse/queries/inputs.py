@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.entities import EVENTS, ORDERS, Entity
 from packhouse.operators import history, quality
@@ -12,6 +12,7 @@ from packhouse.plans import gold
 from packhouse.plans.feeds import ExtractFeed
 from packhouse.plans.merges import MergeOptions, run_merges
 from packhouse.plans.silver import build_silver
+from packhouse.session import HOT_KEY_SETTINGS, fill_in_settings
 from packhouse.sources.extract import Extract
 from packhouse.sources.warehouse import Warehouse
 
@@ -24,18 +25,30 @@ RUN_TIME = datetime(2024, 7, 1)
 class Inputs(Extract):
     """An extract with the tables derived from it. Those returned as DataFrames are computed on the fly."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        fill_in_settings(spark, HOT_KEY_SETTINGS)
+        super().__init__(spark, folder)
+
     def clean(self, entity: Entity) -> DataFrame:
         """The silver table of the full load."""
         return quality.clean(entity, self.raw)
 
+    def valid(self, entity: Entity) -> DataFrame:
+        """``clean`` with the exact copies left in, which spares a shuffle where copies can't alter the result."""
+        return quality.keep_valid(self.raw(entity), quality.RULES[entity], self.raw)
+
+    def scans(self) -> DataFrame:
+        """``valid`` events for looking up the first or last scans of clean orders, which leaves out unknown orders."""
+        rules = [rule for rule in quality.RULES[EVENTS] if rule.name != "order"]
+        return quality.keep_valid(self.raw(EVENTS), rules, self.raw)
+
     def lifecycle(self) -> DataFrame:
         """The stage times of the orders of the full load."""
-        return order_lifecycle(self.clean(ORDERS), self.clean(EVENTS))
+        return order_lifecycle(self.valid(ORDERS), self.scans())
 
     def first_versions(self, dimension: Dimension) -> DataFrame:
         """A dimension as first loaded."""
-        valid = quality.keep_valid(self.raw(dimension.entity), quality.RULES[dimension.entity], self.raw)
-        return history.first_versions(dimension, valid, RUN_TIME.date())
+        return history.first_versions(dimension, self.valid(dimension.entity), RUN_TIME.date())
 
     def all_versions(self, dimension: Dimension) -> DataFrame:
         """A dimension after all changes."""

@@ -16,13 +16,13 @@ FORECAST_START = datetime(2024, 6, 17)
 def late_shipment_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The risk that each new order ships after its promised date, beside what really happened."""
     inputs = Inputs(spark, sf_dir)
-    return shipping.late_shipment_risk(inputs.clean(ORDERS), inputs.clean(EVENTS), FIRST_NEW_ORDER_DAY)
+    return shipping.late_shipment_risk(inputs.clean(ORDERS), inputs.scans(), FIRST_NEW_ORDER_DAY)
 
 
 def ship_time_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hours each new order is expected to take until shipment, beside the hours it took."""
     inputs = Inputs(spark, sf_dir)
-    return shipping.hours_to_ship(inputs.clean(ORDERS), inputs.clean(EVENTS), FIRST_NEW_ORDER_DAY)
+    return shipping.hours_to_ship(inputs.clean(ORDERS), inputs.scans(), FIRST_NEW_ORDER_DAY)
 
 
 def throughput_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:

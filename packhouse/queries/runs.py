@@ -2,13 +2,15 @@
 
 from contextlib import suppress
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.entities import ENTITIES
-from packhouse.plans import first_build, gold
+from packhouse.operators.csv_records import INCREMENT
+from packhouse.plans import bronze, first_build, gold
 from packhouse.plans.cycle import Cycle, CycleStopped, cycle_log
-from packhouse.plans.feeds import ExtractFeed
+from packhouse.plans.feeds import BronzeFeed, ExtractFeed, loads_in
 from packhouse.plans.serving import offer_views
 from packhouse.queries.anomalies import ANOMALIES_REBUILD_SQL, anomalies_sql
 from packhouse.queries.bronze import good_files_sql, landing_path
@@ -24,9 +26,13 @@ from packhouse.queries.fulfilment import ORDER_LIFECYCLE_SQL
 from packhouse.queries.inputs import RUN_TIME, Inputs
 from packhouse.queries.kpis import KPI_ANOMALY_RATE_SQL, KPI_INVENTORY_SQL, KPI_SLA_SQL
 from packhouse.queries.silver import SILVER_EVENTS_SQL, SILVER_INVENTORY_SQL, SILVER_ORDERS_SQL
+from packhouse.sources.landing import LineArchive
 from packhouse.sources.scratch import scratch_folder
 from packhouse.sources.warehouse import Warehouse
 
+# When ``cycle_from_files`` loads the increment files.
+INCREMENT_TIME = datetime(2024, 8, 1)
+
 
 def _star_schema(inputs: Inputs) -> Warehouse:
     warehouse = inputs.built(*ENTITIES)
@@ -110,15 +116,18 @@ FROM ({anomalies_sql(CURRENT_ORDERS_SQL, CURRENT_EVENTS_SQL)})
 
 
 def cycle_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A recovery drill: stop the cycle between a load's orders and events, resume it, and report each load."""
+    """A recovery drill: stop the cycle between the middle load's orders and events, resume it, report each load."""
     inputs = Inputs(spark, sf_dir)
+    loads = sorted(row.loaded_at for row in loads_in({each: inputs.changes(each) for each in ENTITIES}).collect())
+
+    def is_halfway(phase: str, loaded_at: datetime) -> bool:
+        return phase == "merge_events" and loaded_at == loads[len(loads) // 2]
+
     cycle = Cycle(_star_schema(inputs), ExtractFeed(inputs), load_by_load=True)
     with suppress(CycleStopped):
-        replace(cycle, should_stop=lambda phase, loaded_at: phase == "merge_events").run()
+        replace(cycle, should_stop=is_halfway).run()
     cycle.run()
-    return cycle_log(cycle.warehouse).select(
-        "loaded_at", "orders", "events", "inventory_rows", "customer_versions", "employee_versions", "revenue", "anomalies"
-    )
+    return cycle_log(cycle.warehouse)
 
 
 # Gold once all changes are taken. Over the changes up to any one load, it is that load's row of the cycle log.
@@ -132,3 +141,26 @@ SELECT count(*) AS orders,
        (SELECT count(*) FROM ({SCHEDULED_CYCLE_SQL})) AS anomalies
 FROM ({CURRENT_ORDERS_SQL})
 """
+
+
+def cycle_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """After the first build from master files, take the increment files through bronze and one cycle to gold."""
+    warehouse = first_build.build_from_files(spark, landing_path(sf_dir), scratch_folder(spark).path, RUN_TIME)
+    bronze.load_files(warehouse, LineArchive(spark, landing_path(sf_dir)), [INCREMENT], clock=lambda: INCREMENT_TIME)
+    Cycle(warehouse, BronzeFeed(warehouse)).run()
+    return gold.gold_summary(warehouse)
+
+
+# Stands in for the change feeds: the records of the increment files that load, by file name and line.
+_INCREMENT_TABLES_SQL = ", ".join(
+    f"""
+    {entity.name}_inc AS (
+        SELECT row_number() OVER (ORDER BY file_name, line_no) AS change_id,
+               TIMESTAMP '{INCREMENT_TIME}' AS loaded_at, * EXCLUDE (file_name, line_no)
+        FROM ({good_files_sql(entity)}) WHERE starts_with(file_name, '{entity.name}_inc')
+    )
+    """
+    for entity in ENTITIES
+)
+
+CYCLE_FROM_FILES_SQL = f"WITH {_MASTER_TABLES_SQL}, {_INCREMENT_TABLES_SQL} {GOLD_SUMMARY_SQL}"

@@ -1,10 +1,11 @@
 """The streaming monitors, each run until it has taken all records that are there."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.entities import EVENTS, INVENTORY, ORDERS
 from packhouse.operators.history import EMPLOYEE_HISTORY
-from packhouse.operators.joins import union_all
 from packhouse.queries.anomalies import FAILED_CHECK_SQL
 from packhouse.queries.dimensions import FIRST_EMPLOYEE_VERSIONS_SQL
 from packhouse.queries.inputs import Inputs
@@ -17,9 +18,7 @@ _SCANS_SQL = f"SELECT DISTINCT * FROM events_raw WHERE event_time IS NOT NULL AN
 
 def stream_events_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct event of the full load and the change feed, passed on once."""
-    inputs = Inputs(spark, sf_dir)
-    events = union_all([inputs.raw_stream(EVENTS), inputs.change_stream(EVENTS)])
-    return dedup.keep_distinct_events(Warehouse.temporary(spark), events)
+    return dedup.keep_distinct_events(Warehouse.temporary(spark), Inputs(spark, sf_dir).record_stream(EVENTS))
 
 
 STREAM_EVENTS_DEDUP_SQL = "SELECT * FROM events_raw UNION SELECT * EXCLUDE (change_id, loaded_at) FROM events_inc"
@@ -39,7 +38,7 @@ FROM ({_SCANS_SQL}) GROUP BY ALL
 def stream_mispick_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Failed checks per hub over a day that slides by six hours, with an alert where too many fail."""
     inputs = Inputs(spark, sf_dir)
-    employees = inputs.first_versions(EMPLOYEE_HISTORY)
+    employees = partial(inputs.first_versions, EMPLOYEE_HISTORY)
     return rates.track_mispick_rate(Warehouse.temporary(spark), inputs.raw_stream(EVENTS), employees)
 
 

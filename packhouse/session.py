@@ -1,4 +1,7 @@
-"""Spark session settings, and running independent jobs side by side."""
+"""Spark session settings, and running independent jobs side by side.
+
+No result depends on these settings; they decide how evenly and how fast the work runs.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,11 +14,20 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results don't depend on these; they decide how evenly and how fast the work runs.
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Split the partition of a hot join key as soon as it is twice the usual size, even if that costs a shuffle.
+HOT_KEY_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+START_SETTINGS = {
+    # A recurring job runs the same few hundred stages every time; these let it keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A write is split into five folders at most, which needs no sort if that many files may be open.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,25 +36,31 @@ SETTINGS = {
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
-    return SparkSession.builder.appName("packhouse").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("packhouse").config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    fill_in_settings(spark, HOT_KEY_SETTINGS)
+    return spark
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session's owner hasn't chosen."""
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session's owner hasn't chosen. Returns their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``fill_in_settings`` for the duration of the block."""
+    filled_in = fill_in_settings(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in filled_in:
             spark.conf.unset(name)
 
 
-def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Submit ``job`` for all items at once, so that small tables don't leave the cluster idle.
 
     Waits for all of them, then raises the first failure, if any.

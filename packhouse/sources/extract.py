@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from packhouse.entities import Entity
+from packhouse.sources.folders import Folder
 
 
 class Extract:
@@ -21,17 +22,26 @@ class Extract:
     def changes(self, entity: Entity) -> DataFrame:
         return self.spark.read.schema(entity.change_schema).parquet(self._path(entity, "inc"))
 
+    def records(self, entity: Entity) -> DataFrame:
+        """The records of the full load and of all changes alike."""
+        return self.raw(entity).union(self.changes(entity).select(*entity.columns))
+
     def raw_stream(self, entity: Entity) -> DataFrame:
         return parquet_stream(self.spark, self._path(entity, "raw"), entity.schema)
 
     def change_stream(self, entity: Entity) -> DataFrame:
         return parquet_stream(self.spark, self._path(entity, "inc"), entity.change_schema)
 
+    def record_stream(self, entity: Entity) -> DataFrame:
+        return self.raw_stream(entity).union(self.change_stream(entity).select(*entity.columns))
+
     def _path(self, entity: Entity, kind: str) -> str:
         return f"{self.folder}/{entity.name}_{kind}.parquet"
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Stream a Parquet folder or single file. Spark streams a single file only when a glob names it."""
-    parent, name = posixpath.split(path.rstrip("/"))
-    return spark.readStream.schema(schema).parquet(posixpath.join(parent, f"{{{name}}}"))
+    parent, name = posixpath.split(Folder(spark, path).path)
+    if not Folder(spark, parent).holds(name):
+        raise FileNotFoundError(f"there is nothing at {path}")
+    return spark.readStream.schema(schema).parquet(f"{parent}/{{{name}}}")

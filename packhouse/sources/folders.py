@@ -9,9 +9,10 @@ class Folder:
     """A folder on a Hadoop-compatible file system. Names passed to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(given).toString().rstrip("/")
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -25,6 +26,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(subfolder)))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:
@@ -35,7 +40,7 @@ class Folder:
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         target = self._locate(name)
-        draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+        draft = self._hadoop_path(target.getParent(), f"_{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

@@ -17,11 +17,11 @@ from packhouse.sources.extract import parquet_stream
 class Landing(Protocol):
     """A place where CSV files arrive, each one whole."""
 
-    def lines(self) -> DataFrame:
-        """The lines of all files that are there now."""
+    def lines(self, prefix: str = "") -> DataFrame:
+        """The lines of the files that are there now and whose name starts with ``prefix``."""
 
-    def line_stream(self) -> DataFrame:
-        """The lines of files as they arrive."""
+    def line_stream(self, prefix: str = "") -> DataFrame:
+        """The lines of such files as they arrive."""
 
 
 class CsvFolder:
@@ -31,11 +31,11 @@ class CsvFolder:
         self._spark = spark
         self._path = path
 
-    def lines(self) -> DataFrame:
-        return _numbered(self._spark.read.text(self._path))
+    def lines(self, prefix: str = "") -> DataFrame:
+        return _numbered(self._spark.read.text(self._path, pathGlobFilter=f"{prefix}*"))
 
-    def line_stream(self) -> DataFrame:
-        return _numbered(self._spark.readStream.text(self._path))
+    def line_stream(self, prefix: str = "") -> DataFrame:
+        return _numbered(self._spark.readStream.text(self._path, pathGlobFilter=f"{prefix}*"))
 
 
 class LineArchive:
@@ -47,14 +47,15 @@ class LineArchive:
         self._spark = spark
         self._path = path
 
-    def lines(self) -> DataFrame:
-        return self._renumbered(self._spark.read.schema(self.SCHEMA).parquet(self._path))
+    def lines(self, prefix: str = "") -> DataFrame:
+        return self._of_files(self._spark.read.schema(self.SCHEMA).parquet(self._path), prefix)
 
-    def line_stream(self) -> DataFrame:
-        return self._renumbered(parquet_stream(self._spark, self._path, self.SCHEMA))
+    def line_stream(self, prefix: str = "") -> DataFrame:
+        return self._of_files(parquet_stream(self._spark, self._path, self.SCHEMA), prefix)
 
     @staticmethod
-    def _renumbered(lines: DataFrame) -> DataFrame:
+    def _of_files(archive: DataFrame, prefix: str) -> DataFrame:
+        lines = archive.where(F.col("file_name").startswith(prefix))
         return lines.select("file_name", (F.col("line_no") - 1).alias("position"), "line_text")
 
 

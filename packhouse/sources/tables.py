@@ -1,4 +1,4 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables that change all at once or not at all, which Spark's own overwrite and append don't.
 
 Spark writes each change into a new folder. A small numbered JSON file, written afterwards, lists the
 folders that make up the table. Readers follow the highest number, so they never see half a write,
@@ -10,18 +10,20 @@ import dataclasses
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from packhouse.operators.joins import lookup
+from packhouse.operators.joins import having_key_in, lookup
 from packhouse.sources.folders import Folder
 
-# Once a table has this many patches, the next upsert first folds them into one.
+# Once a table has this many patches, the next upsert folds them into one. If they have grown to this share
+# of the table's size, it folds them into the table itself.
 MAX_PATCHES = 24
+MAX_PATCH_SHARE = 0.25
 
 _PATCH_NO = "_patch_no"
 
@@ -38,6 +40,14 @@ class Step:
         return Step(self.writer, (*self.position, number))
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written, but that their table shows only after ``commit``."""
+
+    rows: DataFrame
+    commit: Callable[[], None]
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -49,18 +59,26 @@ class _Version:
     # For each writer, the position of its latest step and the folder that step wrote.
     steps: dict[str, dict] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
     def has_taken(self, step: Step | None) -> bool:
         latest = self.steps.get(step.writer) if step else None
         return latest is not None and tuple(latest["position"]) >= step.position
 
+    def steps_after(self, step: Step | None, folder: str) -> dict[str, dict]:
+        return self.steps | ({step.writer: {"position": step.position, "folder": folder}} if step else {})
+
 
 class Table:
-    """The table ``name`` under the folder ``root``."""
+    """The table ``name`` under the folder ``root``. ``on_commit`` is told the name after every change."""
 
-    def __init__(self, spark: SparkSession, root: Folder, name: str):
+    def __init__(self, spark: SparkSession, root: Folder, name: str, on_commit: Callable[[str], None] | None = None):
         self.name = name
         self._spark = spark
         self._root = root
+        self._on_commit = on_commit
 
     def exists(self) -> bool:
         return self._root.holds(self._version_file(1))
@@ -68,31 +86,29 @@ class Table:
     def has_taken(self, step: Step) -> bool:
         return self._latest().has_taken(step)
 
-    def writers(self) -> set[str]:
-        """The streams that have written to the table."""
-        return set(self._latest().steps)
+    def writers(self) -> dict[str, str]:
+        """The streams that have written to the table, each with the folder of its latest step."""
+        return {writer: step["folder"] for writer, step in self._latest().steps.items()}
 
-    def folders_in_use(self) -> set[str]:
+    def folders(self) -> list[str]:
+        """The folders that hold the table's present rows, relative to the root."""
         version = self._latest()
-        return {*version.folders, *version.patches, *(step["folder"] for step in version.steps.values())}
+        return [*version.folders, *version.patches]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
-        version = self._latest_existing()
-        rows = self._scan(version.folders, StructType.fromJson(version.schema))
-        if not version.patches:
-            return rows
-        patches = self._scan_patches(version)
-        layers = rows.withColumn(_PATCH_NO, F.lit(0)).unionByName(patches)
-        return _drop_superseded(layers, patches, version.key).drop(_PATCH_NO)
+        return self._read(self._latest_existing())
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         return self.read() if self.exists() else self._scan([], schema)
 
+    def read_matching(self, others: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` occurs in ``others``. Only these are checked against the patches."""
+        return self._read(self._latest_existing(), lambda rows: having_key_in(rows, others, column))
+
     def last_written_by(self, writer: str) -> DataFrame:
         """The rows that a stream's latest step wrote."""
-        version = self._latest()
-        return self._scan([version.steps[writer]["folder"]], StructType.fromJson(version.schema))
+        return self._scan([self.writers()[writer]], self._latest().columns)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content. Returns them as stored."""
@@ -100,7 +116,7 @@ class Table:
         if version.has_taken(step):
             return self.last_written_by(step.writer)
         folder = self._write(rows)
-        self._commit(version, rows.schema, step, folder, folders=[folder], patches=[])
+        self._commit(version, rows.schema, folders=[folder], patches=[], steps=version.steps_after(step, folder))
         return self._scan([folder], rows.schema)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
@@ -112,7 +128,7 @@ class Table:
             raise ValueError(f"{self.name} is kept by upserts and can't be appended to")
         self._check_columns(rows, version)
         folder = self._write(rows)
-        self._commit(version, rows.schema, step, folder, folders=[*version.folders, folder])
+        self._commit(version, rows.schema, folders=[*version.folders, folder], steps=version.steps_after(step, folder))
         return self._scan([folder], rows.schema)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], step: Step | None = None) -> DataFrame:
@@ -121,19 +137,23 @@ class Table:
         Only ``rows`` are written, however large the table is. Rows whose key is entirely null
         have no identity: they are added and never superseded.
         """
-        version = self._latest()
-        if version.number == 0:
+        if not self.exists():
             return self.replace(rows, step)
+        draft = self.draft_upsert(rows, key, step)
+        draft.commit()
+        return draft.rows
+
+    def draft_upsert(self, rows: DataFrame, key: Sequence[str], step: Step | None = None) -> Draft:
+        """The writing of an ``upsert``. Several tables can be drafted at once and then committed in order."""
+        version = self._latest_existing()
         if version.has_taken(step):
-            return self.last_written_by(step.writer)
+            return Draft(self.last_written_by(step.writer), commit=lambda: None)
         self._check_columns(rows, version)
-        patches = version.patches
-        if len(patches) >= MAX_PATCHES:
-            patched = self._scan_patches(version)
-            patches = [self._write(_drop_superseded(patched, patched, key))]
+        if len(version.patches) >= MAX_PATCHES:
+            version = self._fold_patches(version)
         folder = self._write(rows.withColumn(_PATCH_NO, F.lit(version.number + 1)))
-        self._commit(version, rows.schema, step, folder, patches=[*patches, folder], key=list(key))
-        return self._scan([folder], rows.schema)
+        changed = {"patches": [*version.patches, folder], "key": list(key), "steps": version.steps_after(step, folder)}
+        return Draft(self._scan([folder], rows.schema), lambda: self._commit(version, rows.schema, **changed))
 
     def mirror(self, source: "Table", schema: StructType) -> None:
         """Show the present rows of ``source``, cut down to ``schema``, by sharing its files."""
@@ -144,8 +164,7 @@ class Table:
         """Rewrite a table that has grown by appends or upserts as one folder, to speed up reading."""
         version = self._latest()
         if len(version.folders) + len(version.patches) > 1:
-            rows = self.read()
-            self._commit(version, rows.schema, folders=[self._write(rows)], patches=[])
+            self._commit(version, version.columns, folders=[self._write(self._read(version))], patches=[])
 
     @staticmethod
     def replace_each(rows: DataFrame, column: str, targets: Sequence[tuple["Table", StructType]]) -> None:
@@ -165,12 +184,28 @@ class Table:
         return self._spark.read.schema(schema).parquet(*[f"{self._root.path}/{name}" for name in folders])
 
     def _scan_patches(self, version: _Version) -> DataFrame:
-        return self._scan(version.patches, StructType.fromJson(version.schema).add(_PATCH_NO, "integer"))
+        return self._scan(version.patches, version.columns.add(_PATCH_NO, "integer"))
+
+    def _read(self, version: _Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        rows = self._scan(version.folders, version.columns)
+        if not version.patches:
+            return narrow(rows)
+        patches = self._scan_patches(version)
+        layers = rows.withColumn(_PATCH_NO, F.lit(0)).unionByName(patches)
+        return _drop_superseded(narrow(layers), patches, version.key).drop(_PATCH_NO)
+
+    def _fold_patches(self, version: _Version) -> _Version:
+        """The same rows as ``version`` in fewer folders."""
+        patch_bytes, table_bytes = (sum(map(self._root.size, names)) for names in (version.patches, version.folders))
+        if patch_bytes >= table_bytes * MAX_PATCH_SHARE:
+            return dataclasses.replace(version, folders=[self._write(self._read(version))], patches=[])
+        patches = self._scan_patches(version)
+        return dataclasses.replace(version, patches=[self._write(_drop_superseded(patches, patches, version.key))])
 
     def _check_columns(self, rows: DataFrame, version: _Version) -> None:
         if version.number == 0:
             return
-        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(version.schema)}
+        stored = {column.name: column.dataType.simpleString() for column in version.columns}
         if stored != dict(rows.dtypes):
             raise ValueError(f"{self.name} has the columns {stored}, not {dict(rows.dtypes)}")
 
@@ -195,19 +230,11 @@ class Table:
             raise FileNotFoundError(f"there is no table {self.name} in {self._root.path}")
         return version
 
-    def _commit(
-        self,
-        previous: _Version,
-        schema: StructType,
-        step: Step | None = None,
-        step_folder: str | None = None,
-        **content: list[str],
-    ) -> None:
-        taken = {step.writer: {"position": step.position, "folder": step_folder}} if step else {}
-        version = dataclasses.replace(
-            previous, number=previous.number + 1, schema=schema.jsonValue(), steps=previous.steps | taken, **content
-        )
+    def _commit(self, previous: _Version, schema: StructType, **changed: list | dict) -> None:
+        version = dataclasses.replace(previous, number=previous.number + 1, schema=schema.jsonValue(), **changed)
         self._root.create_text(self._version_file(version.number), json.dumps(dataclasses.asdict(version)))
+        if self._on_commit:
+            self._on_commit(self.name)
 
 
 def _drop_superseded(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,8 +1,11 @@
 """The layout of a warehouse: which table lives where under its root folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.entities import Entity
+from packhouse.session import HOT_KEY_SETTINGS, fill_in_settings
 from packhouse.sources.folders import Folder
 from packhouse.sources.scratch import scratch_folder
 from packhouse.sources.tables import Table
@@ -14,8 +17,11 @@ class Warehouse:
     """All tables and stream positions of one site. It keeps no state outside ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        fill_in_settings(spark, HOT_KEY_SETTINGS)
         self.spark = spark
         self.root = Folder(spark, root)
+        # Told the full name of every table that changes through this object.
+        self.on_commit: Callable[[str], None] | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -24,7 +30,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A table by its full name, such as ``silver/orders``."""
-        return Table(self.spark, self.root, name)
+        return Table(self.spark, self.root, name, self.on_commit)
 
     def read(self, name: str) -> DataFrame:
         """The present rows of a table, by its full name."""
@@ -62,7 +68,9 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Data folders that no table needs any more. They can be removed while no job or reader runs."""
         tables = self.tables()
-        in_use = {"/".join(folder.split("/")[:3]) for table in tables for folder in table.folders_in_use()}
+        needed = (folder for table in tables for folder in (*table.folders(), *table.writers().values()))
+        # A folder is ``layer/table/id``, and stays as long as any subfolder of it is needed.
+        in_use = {"/".join(folder.split("/")[:3]) for folder in needed}
         stored = (
             f"{table.name}/{name}"
             for table in tables

@@ -4,6 +4,8 @@ Scanner clocks say 1970 or run a year ahead, so a watermark on event time would
 used: an event updates its window however late it comes, and a batch writes only the windows it touched.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,16 +47,17 @@ def track_throughput(warehouse: Warehouse, events: DataFrame, every: str | None
 
 
 def track_mispick_rate(
-    warehouse: Warehouse, events: DataFrame, employees: DataFrame, every: str | None = None
+    warehouse: Warehouse, events: DataFrame, employees: Callable[[], DataFrame], every: str | None = None
 ) -> DataFrame:
     """Keep ``live/mispick_rate``, the failed checks per hub over a sliding day, current. Returns that table.
 
-    A check belongs to the hub of its employee's active version in ``employees``; others are left out.
+    A check belongs to the hub of its employee's active version; others are left out. ``employees`` reads that
+    dimension anew for every batch, so a running monitor learns of new staff.
     """
     table = warehouse.live("mispick_rate")
-    hubs = employees.where("is_active").select("employee_id", "hub_id")
 
     def handle(batch: DataFrame, step: Step) -> None:
+        hubs = employees().where("is_active").select("employee_id", "hub_id")
         hourly = batch.groupBy("employee_id", full_hour(F.col("event_time")).alias("hour")).agg(
             F.count("*").alias("checks"), F.count_if(is_failed_check()).alias("failed_checks")
         )

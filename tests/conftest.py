@@ -15,7 +15,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # The tests run thousands of tiny stages, on which the JVM's optimising compiler doesn't pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # A zone with daylight saving time, so that any result that depends on the zone shows up.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -32,6 +34,11 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return Source(tmp_path_factory.mktemp("empty")).folder
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """A few hundred rows that are as awkward as the schemas allow."""
