@@ -11,11 +11,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from packhouse.entities import ENTITIES, Entity
+from packhouse.sources.warehouse import Warehouse
 
 LINES_SCHEMA = StructType().add("file_name", "string").add("line_no", "long").add("line_text", "string")
 
@@ -130,6 +132,16 @@ class Source:
     def add_changes(self, entity: Entity, records: Iterable[dict]) -> None:
         self._add(f"{entity.name}_inc", records, entity.change_schema)
 
+    def copy_full_load(self, folder: str) -> None:
+        for entity in ENTITIES:
+            self.add_raw(entity, records_of(folder, f"{entity.name}_raw"))
+
+    def copy_loads(self, folder: str, loads: Sequence[datetime]) -> None:
+        """Deliver the given loads of all five feeds of another source."""
+        for entity in ENTITIES:
+            changes = records_of(folder, f"{entity.name}_inc")
+            self.add_changes(entity, [change for change in changes if change["loaded_at"] in loads])
+
     def add_files(self, files: Mapping[str, Sequence[str]]) -> None:
         """Add CSV files, given by their lines, to the line archive."""
         lines = (
@@ -142,7 +154,9 @@ class Source:
     def _add(self, table: str, records: Iterable[dict], schema: StructType) -> None:
         folder = Path(self.folder) / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow_table(records, schema), folder / f"part-{next(self._file_numbers)}.parquet")
+        # A running stream must not see half a file.
+        pq.write_table(_arrow_table(records, schema), folder / "_unfinished")
+        (folder / "_unfinished").rename(folder / f"part-{next(self._file_numbers)}.parquet")
 
 
 def csv_line(record: dict) -> str:
@@ -154,6 +168,14 @@ def csv_file(entity: Entity, *records: dict | str) -> list[str]:
     return [",".join(entity.columns), *(line if isinstance(line, str) else csv_line(line) for line in records)]
 
 
+def deliver(folder: Path, files: Mapping[str, Sequence[str]]) -> Path:
+    """Write CSV files, given by their lines, into a landing folder."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return folder
+
+
 def records_of(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
@@ -211,3 +233,23 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Crash(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def crash_after_writing(warehouse: Warehouse, table: str) -> Iterator[None]:
+    """The job in the block must write to ``table``, and dies as soon as that write has taken effect."""
+
+    def die(written: str) -> None:
+        if written == table:
+            raise Crash(table)
+
+    warehouse.on_commit = die
+    try:
+        with pytest.raises(Crash):
+            yield
+    finally:
+        warehouse.on_commit = None

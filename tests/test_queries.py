@@ -1,5 +1,7 @@
 """Every query against the SQL that states its result: on sample data, on odd data and on empty tables."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pkgutil import iter_modules
 
@@ -7,7 +9,7 @@ import pytest
 
 from packhouse import queries
 from packhouse.queries import dimensions, runs
-from tests.support import assert_same_rows, run_sql, values
+from tests.support import assert_same_rows, records, run_sql
 
 MODULES = [import_module(f"{queries.__name__}.{found.name}") for found in iter_modules(queries.__path__)]
 
@@ -19,38 +21,53 @@ STATED = [
 ]
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir", pytest.param("empty_dir", marks=pytest.mark.thorough)])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", pytest.param("empty_dir", marks=pytest.mark.thorough)])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, folder, request) -> Iterator[Callable[[Callable], list[dict]]]:
+    """Runs the queries of all selected tests side by side, since on small data one alone leaves most cores idle."""
+    tests = (test for test in request.session.items if "result_of" in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+
+    def run(query: Callable) -> list[dict]:
+        return records(query(spark.newSession(), folder))
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    futures = {query: pool.submit(run, query) for query in selected}
+    yield lambda query: futures[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", [runs.cycle_restart])
+def test_restarted_cycle_reports_gold_as_it_is_after_each_load(result_of, folder, query):
+    expected = [
+        load | run_sql(folder, runs.GOLD_SUMMARY_SQL, changes_up_to=load["loaded_at"])[0]
+        for load in run_sql(folder, runs.LOADS_SQL)
+    ]
+    assert_same_rows(result_of(query), expected)
+
+
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_matches_its_sql(spark, folder, query, sql):
-    assert_same_rows(query(spark, folder), run_sql(folder, sql))
+def test_query_matches_its_sql(result_of, folder, query, sql):
+    assert_same_rows(result_of(query), run_sql(folder, sql))
 
 
 @pytest.mark.parametrize(
-    ("query", "sql"),
+    ("query", "sql", "surrogate_key"),
     [
-        pytest.param(dimensions.dim_customers_initial, dimensions.FIRST_CUSTOMER_VERSIONS_SQL, id="first_customers"),
-        pytest.param(dimensions.dim_employees_initial, dimensions.FIRST_EMPLOYEE_VERSIONS_SQL, id="first_employees"),
-        pytest.param(dimensions.dim_customers_scd2, dimensions.CUSTOMER_VERSIONS_SQL, id="customer_history"),
-        pytest.param(dimensions.dim_employees_scd2, dimensions.EMPLOYEE_VERSIONS_SQL, id="employee_history"),
+        (dimensions.dim_customers_initial, dimensions.FIRST_CUSTOMER_VERSIONS_SQL, "customer_sk"),
+        (dimensions.dim_employees_initial, dimensions.FIRST_EMPLOYEE_VERSIONS_SQL, "employee_sk"),
+        (dimensions.dim_customers_scd2, dimensions.CUSTOMER_VERSIONS_SQL, "customer_sk"),
+        (dimensions.dim_employees_scd2, dimensions.EMPLOYEE_VERSIONS_SQL, "employee_sk"),
     ],
+    ids=["first_customers", "first_employees", "customer_history", "employee_history"],
 )
-def test_dimension_matches_its_sql_and_has_unique_surrogate_keys(spark, folder, query, sql):
-    versions = query(spark, folder)
-    surrogate_keys = values(versions, versions.columns[0])
+def test_dimension_matches_its_sql_and_has_unique_surrogate_keys(result_of, folder, query, sql, surrogate_key):
+    versions = result_of(query)
+    surrogate_keys = [version.pop(surrogate_key) for version in versions]
     assert None not in surrogate_keys
     assert len(set(surrogate_keys)) == len(surrogate_keys)
-    assert_same_rows(versions.drop(versions.columns[0]), run_sql(folder, sql))
-
-
-@pytest.mark.parametrize("data", ["odd_dir", "empty_dir", pytest.param("sample_dir", marks=pytest.mark.thorough)])
-def test_restarted_cycle_reports_gold_as_it_is_after_each_load(spark, request, data):
-    folder = request.getfixturevalue(data)
-    expected = [
-        load | run_sql(folder, runs.GOLD_SUMMARY_SQL, changes_up_to=load["loaded_at"])[0]
-        for load in run_sql(folder, runs.LOADS_SQL)
-    ]
-    assert_same_rows(runs.cycle_restart(spark, folder), expected)
+    assert_same_rows(versions, run_sql(folder, sql))
