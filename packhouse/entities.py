@@ -43,6 +43,16 @@ class Entity:
         """A whole new or changed record, led by its number and the time of the load that brought it."""
         return StructType([*_schema(change_id=LongType(), loaded_at=TimestampNTZType()), *self.schema])
 
+    @property
+    def bronze_schema(self) -> StructType:
+        """A change led by the name of its file. Records of the full load have no number and no time."""
+        return StructType([*_schema(file_name=StringType()), *self.change_schema])
+
+    @property
+    def silver_schema(self) -> StructType:
+        """A record and ``known_since``: the load that first brought its id, null for the full load."""
+        return StructType([*self.schema, *_schema(known_since=TimestampNTZType())])
+
 
 CUSTOMERS = Entity(
     "customers",

@@ -3,11 +3,12 @@
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.clock import moment
-from packhouse.functions.scans import STAGES, is_failed_check, is_stage, scan_order
+from packhouse.functions.scans import is_failed_check
+from packhouse.operators.conformance import broken_sequences
 from packhouse.operators.joins import lookup, union_all
 from packhouse.operators.lifecycle import LIFECYCLE_KEY, shipped_late, with_ship_time
 
@@ -66,37 +67,8 @@ def overreserved_stock(inventory: DataFrame, detected_at: datetime) -> DataFrame
 
 
 def sequence_errors(events: DataFrame, detected_at: datetime) -> DataFrame:
-    """Orders that don't start with a pick followed, with anything in between, by a pack, a qc and a ship.
-
-    That is the same as: the first scan is a pick, and some check lies between the first pack and the last
-    ship. So minima and maxima decide it, and no order's events are ever gathered or sorted in one place.
-    Only orders with checks on both sides of that span need a second look at the checks in the middle.
-    """
-    position = F.struct(*[key.alias(name) for name, key in scan_order().items()])
-    scans = events.select("order_id", "event_type", position.alias("position"))
-
-    def position_of(stage: str) -> Column:
-        return F.when(is_stage(stage), F.col("position"))
-
-    def in_span(check: str) -> Column:
-        return (F.col("first_pack") < F.col(check)) & (F.col(check) < F.col("last_ship"))
-
-    landmarks = scans.groupBy("order_id").agg(
-        F.min("position").alias("first_scan"),
-        F.min(position_of("pack")).alias("first_pack"),
-        F.min(position_of("qc")).alias("first_check"),
-        F.max(position_of("qc")).alias("last_check"),
-        F.max(position_of("ship")).alias("last_ship"),
-    )
-    starts_right = F.col("first_scan.stage") == STAGES.index("pick")
-    plainly_right = starts_right & (in_span("first_check") | in_span("last_check"))
-    suspects = landmarks.where(~plainly_right.eqNullSafe(True))
-    undecided = suspects.where(
-        starts_right & (F.col("first_check") < F.col("first_pack")) & (F.col("last_check") > F.col("last_ship"))
-    ).select("order_id", "first_pack", "last_ship")
-    cleared = lookup(scans.where(is_stage("qc")), undecided, "order_id", "left_semi", condition=in_span("position"))
-    wrong = suspects.join(cleared.select("order_id").distinct(), "order_id", "left_anti")
-    return _findings(wrong, "order_id", "SEQUENCE_ERROR", detected_at)
+    """Orders that don't start with a pick followed, with anything in between, by a pack, a qc and a ship."""
+    return _findings(broken_sequences(events), "order_id", "SEQUENCE_ERROR", detected_at)
 
 
 def order_findings(orders: DataFrame, events: DataFrame, detected_at: datetime) -> DataFrame:

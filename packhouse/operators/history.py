@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from packhouse.entities import CUSTOMERS, EMPLOYEES, Entity
 from packhouse.functions.arithmetic import total
 from packhouse.functions.labels import empty_as_null, names_where
-from packhouse.operators.joins import having_key_in, lookup, union_all
+from packhouse.operators.joins import lookup, union_all
 from packhouse.operators.quality import RULES, meets_value_rules
 
 # Surrogate keys are handed out in this many independent, interleaved series.
@@ -103,12 +103,14 @@ def extend(dimension: Dimension, active: DataFrame, changes: DataFrame) -> DataF
     )
 
 
-def revise(dimension: Dimension, versions: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows to upsert into a stored dimension: versions that ``changes`` close, and those they open."""
+def revise(dimension: Dimension, versions: DataFrame, changes: DataFrame, highest_key: Column) -> DataFrame:
+    """The rows to upsert into a stored dimension: ``versions`` that ``changes`` close, and those they open.
+
+    Closed versions keep their surrogate keys. Opened ones get keys above the dimension's ``highest_key``.
+    """
     surrogate_key = F.col(dimension.surrogate_key)
-    concerned = having_key_in(versions.where("is_active"), changes, dimension.entity.key)
-    revised = extend(dimension, concerned, changes).where(surrogate_key.isNull() | ~F.col("is_active"))
-    highest_key = versions.agg(F.coalesce(F.max(surrogate_key), F.lit(0))).scalar()
+    is_altered = surrogate_key.isNull() | ~F.col("is_active")
+    revised = extend(dimension, versions.where("is_active"), changes).where(is_altered)
     return revised.withColumn(dimension.surrogate_key, F.coalesce(surrogate_key, highest_key + _serial(dimension)))
 
 
@@ -128,9 +130,7 @@ def _serial(dimension: Dimension) -> Column:
     return (place.cast("bigint") - 1) * KEY_SERIES + series + 1
 
 
-def as_of(
-    facts: DataFrame, versions: DataFrame, key: str, date_column: str, columns: Sequence[str]
-) -> DataFrame:
+def as_of(facts: DataFrame, versions: DataFrame, key: str, date_column: str, columns: Sequence[str]) -> DataFrame:
     """``facts`` with ``columns`` of the version that held on their date.
 
     The first version also stands for all earlier and for unknown dates. Exactly one version matches, so no

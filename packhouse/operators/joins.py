@@ -25,10 +25,9 @@ def lookup(
     the join shuffles of its own.
     """
     renamed = {key: f"_entry_{key}" for key in ([on] if isinstance(on, str) else on)}
-    conditions = [] if condition is None else [condition]
-    for key, entry_key in renamed.items():
-        left, right = F.greatest(key, key), F.greatest(entry_key, entry_key)
-        conditions.append(left.eqNullSafe(right) if nulls_match else left == right)
+    equals = "<=>" if nulls_match else "="
+    same_key = (f"greatest(`{own}`, `{own}`) {equals} greatest(`{other}`, `{other}`)" for own, other in renamed.items())
+    conditions = [F.expr(" AND ".join(same_key)), *([] if condition is None else [condition])]
     return rows.join(entries.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from packhouse.entities import CUSTOMERS, EMPLOYEES, EVENTS, INVENTORY, ORDERS, Entity
 from packhouse.functions.arithmetic import total
 from packhouse.functions.clock import moment
-from packhouse.operators.joins import having_key_in, lookup, union_all
+from packhouse.operators.joins import lookup, union_all
 from packhouse.operators.quality import RULES, RowsOf, Rule, ValueRule, known_ids
 
 ARRIVAL_ORDER = ("loaded_at", "change_id")
@@ -43,41 +43,41 @@ def change_rules(entity: Entity, strict: bool = False) -> tuple[Rule, ...]:
     return (*policy.extra_rules, *kept)
 
 
-def changed_rows(entity: Entity, target: DataFrame, changes: DataFrame) -> DataFrame:
+def changed_rows(entity: Entity, stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The new rows of every id that the valid ``changes`` touch, as if applied one by one as they fall due.
 
-    A change that had to wait takes its turn at the start of the load it is ``due_at``.
+    ``stored`` holds the present silver rows of just those ids. A change that had to wait takes its turn at
+    the start of the load it is ``due_at``. Changes without an id match nothing and are all inserted.
+
     However many changes an id has, only two matter: the first supplies a new record, the last supplies
     the updated values. Both come from an aggregation, so a much-changed id is reduced before the shuffle.
-    ``target`` is only probed for the changed ids. Changes without an id match nothing and are all inserted.
     """
     key, updated_columns = entity.key, POLICIES[entity].updated_columns
     overwritten = updated_columns or entity.attributes
     kept = [column for column in entity.attributes if column not in overwritten]
-    turn = F.struct("due_at", *ARRIVAL_ORDER)
-    net = (
-        changes.where(F.col(key).isNotNull())
+    keyless = changes.where(F.isnull(key)).withColumnRenamed("loaded_at", "known_since")
+    keyed = changes.where(F.isnotnull(key)).withColumn("turn", F.struct("due_at", *ARRIVAL_ORDER))
+
+    last = F.max_by(F.struct(*overwritten), "turn").alias("last")
+    # Stored rows take no turn. They only show that their id is known, and since when.
+    is_known = F.bool_or(F.isnull("turn"))
+    records = (
+        union_all([keyed, stored.select(key, "known_since")])
         .groupBy(key)
         .agg(
-            F.min_by(F.struct(*kept, F.col("loaded_at").alias("known_since")), turn).alias("first"),
-            F.max_by(F.struct(*overwritten), turn).alias("last"),
+            F.min_by(F.struct(key, *kept), "turn").alias("first"),
+            last,
+            is_known.alias("is_known"),
+            F.when(is_known, F.min("known_since")).otherwise(F.min_by("loaded_at", "turn")).alias("known_since"),
         )
-    )
-    known = (
-        having_key_in(target, changes, key)
-        .groupBy(key)
-        .agg(F.min("known_since").alias("known_since"), F.lit(True).alias("is_known"))
+        .select("first.*", "last.*", "is_known", "known_since")
     )
     if updated_columns is None:
-        since = F.when(F.col("is_known"), F.col("known_since")).otherwise(F.col("first.known_since"))
-        keyed = [net.join(known, key, "left").select(key, "last.*", since.alias("known_since"))]
+        parts = [records, keyless]
     else:
-        keyed = [
-            lookup(target, net, key, "inner").select(key, *kept, "known_since", "last.*"),
-            net.join(known, key, "left_anti").select(key, "first.*", "last.*"),
-        ]
-    keyless = changes.where(F.col(key).isNull()).select(*entity.columns, F.col("loaded_at").alias("known_since"))
-    return union_all([*keyed, keyless]).select(*entity.columns, "known_since")
+        updated = lookup(stored.drop(*overwritten), keyed.groupBy(key).agg(last).select(key, "last.*"), key, "inner")
+        parts = [records.where("NOT is_known"), updated, keyless]
+    return union_all(part.to(entity.silver_schema) for part in parts)
 
 
 def orphans(checked_events: DataFrame) -> DataFrame:

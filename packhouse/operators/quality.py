@@ -64,7 +64,7 @@ def meets_value_rules(rules: Sequence[Rule]) -> Column:
 
 
 def is_valid() -> Column:
-    """True for rows from ``check`` or ``check_changes`` that break no rule."""
+    """True for checked rows that break no rule."""
     return F.size("failed_rules") == 0
 
 
@@ -84,11 +84,16 @@ def clean(entity: Entity, raw: RowsOf) -> DataFrame:
 
 def check(entity: Entity, raw: RowsOf) -> DataFrame:
     """The distinct records of a full load, each with the names of the rules it breaks in ``failed_rules``."""
+    return check_rows(raw(entity).distinct(), RULES[entity], raw)
+
+
+def check_rows(rows: DataFrame, rules: Sequence[Rule], parents: RowsOf) -> DataFrame:
+    """``rows`` with ``failed_rules``: the names of the ``rules`` they break, in the given order."""
 
     def parent_ids(parent: Entity, column: str) -> DataFrame:
-        return raw(parent).select(parent.key).distinct().withColumn(column, F.lit(True))
+        return parents(parent).select(parent.key).distinct().withColumn(column, F.lit(True))
 
-    return _with_failed_rules(raw(entity).distinct(), RULES[entity], parent_ids, lambda found: found)
+    return _with_failed_rules(rows, rules, parent_ids, lambda found: found)
 
 
 def check_changes(changes: DataFrame, rules: Sequence[Rule], parents: RowsOf) -> DataFrame:
@@ -100,7 +105,7 @@ def check_changes(changes: DataFrame, rules: Sequence[Rule], parents: RowsOf) ->
     def parent_ids(parent: Entity, column: str) -> DataFrame:
         return known_ids(parents(parent), changes, parent.key).withColumnRenamed("known_since", column)
 
-    return _with_failed_rules(changes, rules, parent_ids, lambda since: since <= F.col("loaded_at"))
+    return _with_failed_rules(changes, rules, parent_ids, lambda since: f"{since} <= loaded_at")
 
 
 def known_ids(records: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -117,24 +122,27 @@ def _with_failed_rules(
     rows: DataFrame,
     rules: Sequence[Rule],
     parent_ids: Callable[[Entity, str], DataFrame],
-    accepts_parent: Callable[[Column], Column],
+    parent_condition: Callable[[str], str],
 ) -> DataFrame:
     joined, broken = rows, {}
     for rule in rules:
         if isinstance(rule, ParentRule):
             evidence = f"_{rule.name}"
             joined = lookup(joined, parent_ids(rule.parent, evidence), rule.parent.key)
-            holds = accepts_parent(F.col(evidence))
+            condition = parent_condition(evidence)
         else:
-            holds = F.expr(rule.condition)
-        broken[rule.name] = ~holds.eqNullSafe(True)
-    return joined.select(*rows.columns, names_where(broken).alias("failed_rules"))
+            condition = rule.condition
+        broken[rule.name] = f"({condition}) IS NOT TRUE"
+    names = names_where({name: F.expr(condition) for name, condition in broken.items()})
+    # Most rows break no rule, and share one constant instead of assembling an empty list each.
+    failed_rules = F.when(F.expr(" OR ".join(broken.values())), names).otherwise(F.array())
+    return joined.select(rows["*"], failed_rules.alias("failed_rules"))
 
 
-def rule_report(entity: Entity, checked: DataFrame) -> DataFrame:
-    """Per rule of ``entity``, how many ``checked`` rows break it and how many break it alone."""
+def rule_report(checked: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per rule, how many ``checked`` rows break it and how many break it alone."""
     per_rule = []
-    for rule in RULES[entity]:
+    for rule in rules:
         breaks = F.array_contains("failed_rules", rule.name)
         per_rule.append(
             F.struct(
@@ -144,5 +152,4 @@ def rule_report(entity: Entity, checked: DataFrame) -> DataFrame:
                 F.count_if(breaks & (F.size("failed_rules") == 1)).alias("sole_failures"),
             )
         )
-    counted = checked.agg(F.array(*per_rule).alias("rules"))
-    return counted.select(F.lit(entity.name).alias("entity"), F.inline("rules"))
+    return checked.agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))

@@ -26,10 +26,10 @@ def with_previous(
     and since ``rows`` are read several times they should be stored rather than derived.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("rows"))
-    hot_keys = materialize(sizes.where(F.col("rows") > max_group_rows).select(key))
     previous = _last_before(value, [key], order)
-    if hot_keys.isEmpty():
+    if (sizes.agg(F.max("rows")).first()[0] or 0) <= max_group_rows:
         return rows.withColumn("previous", previous)
+    hot_keys = materialize(sizes.where(F.col("rows") > max_group_rows).select(key))
     ordinary = lookup(rows, hot_keys, key, "left_anti").withColumn("previous", previous)
     return ordinary.unionByName(_with_previous_by_slices(lookup(rows, hot_keys, key, "left_semi"), key, order, value))
 

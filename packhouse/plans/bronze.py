@@ -48,23 +48,14 @@ class OnBadLine(Enum):
     SKIP_LINE = "skip-line"
 
 
-def bronze_schema(entity: Entity) -> StructType:
-    return StructType([StructField("file_name", StringType()), *entity.change_schema])
-
-
-def read_bronze(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """All rows loaded for ``entity`` so far."""
-    return warehouse.bronze(entity).read_or_empty(bronze_schema(entity))
-
-
 def master_rows(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """The records of the full load."""
-    return read_bronze(warehouse, entity).where(F.col("loaded_at").isNull()).select(*entity.columns)
+    return warehouse.bronze(entity).read().where(F.col("loaded_at").isNull()).select(*entity.columns)
 
 
 def increment_rows(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """The records appended since the full load, as changes."""
-    return _as_changes(read_bronze(warehouse, entity))
+    return _as_changes(warehouse.bronze(entity).read())
 
 
 def _as_changes(rows: DataFrame) -> DataFrame:
@@ -73,15 +64,15 @@ def _as_changes(rows: DataFrame) -> DataFrame:
 
 def quarantined_lines(warehouse: Warehouse) -> DataFrame:
     """Every line that couldn't be typed, with the reason."""
-    return _quarantine(warehouse).read_or_empty(_QUARANTINE_SCHEMA)
+    return _quarantine(warehouse).read()
 
 
 def _quarantine(warehouse: Warehouse) -> Table:
-    return warehouse.audit("quarantined_lines")
+    return warehouse.audit("quarantined_lines", _QUARANTINE_SCHEMA)
 
 
 def _file_log(warehouse: Warehouse) -> Table:
-    return warehouse.audit("files")
+    return warehouse.audit("files", _FILE_LOG_SCHEMA)
 
 
 def check_files(warehouse: Warehouse, landing: Landing) -> DataFrame:
@@ -109,7 +100,7 @@ def load_files(
 
     def handle(batch: DataFrame, step: Step) -> None:
         with staged(warehouse.spark, batch, "entity") as records:
-            files = log.append(_verdicts(records, log.read_or_empty(_FILE_LOG_SCHEMA), on_bad_line, clock()), step)
+            files = log.append(_verdicts(records, log.read(), on_bad_line, clock()), step)
             _append_records(warehouse, records, files, entities, step)
         if INCREMENT in kinds:
             _announce_load(warehouse, entities, step)
@@ -174,17 +165,17 @@ def announced_changes(warehouse: Warehouse, notices: DataFrame, entities: Sequen
 
     def changes(entity: Entity) -> DataFrame:
         paths = [f"{warehouse.root.path}/{load[entity.name]}" for load in loads if load[entity.name]]
-        return _as_changes(warehouse.spark.read.schema(bronze_schema(entity)).parquet(*paths))
+        return _as_changes(warehouse.spark.read.schema(entity.bronze_schema).parquet(*paths))
 
     return {entity: changes(entity) for entity in entities}
 
 
 def file_report(warehouse: Warehouse) -> DataFrame:
     """Per file seen so far: its verdict, and how many of its rows the bronze table really holds."""
-    stored = union_all(read_bronze(warehouse, entity).select("file_name") for entity in ENTITIES)
+    stored = union_all(warehouse.bronze(entity).read().select("file_name") for entity in ENTITIES)
     return (
         _file_log(warehouse)
-        .read_or_empty(_FILE_LOG_SCHEMA)
+        .read()
         .join(stored.groupBy("file_name").agg(F.count("*").alias("rows_loaded")), "file_name", "left")
         .select("file_name", "entity", "load_kind", "records", "bad_records", "status", "rows_loaded")
         .fillna({"rows_loaded": 0})
@@ -211,7 +202,7 @@ def increment_report(warehouse: Warehouse) -> DataFrame:
 
 def store_full_load(warehouse: Warehouse, entity: Entity, records: DataFrame) -> None:
     """Make records that are already typed, such as an extract's, the content of a bronze table."""
-    warehouse.bronze(entity).replace(records.to(bronze_schema(entity)))
+    warehouse.bronze(entity).replace(records.to(entity.bronze_schema))
 
 
 def replay_delivery(warehouse: Warehouse, entity: Entity) -> DataFrame:

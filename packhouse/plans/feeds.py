@@ -53,17 +53,16 @@ class ExtractFeed:
         return self._extract.changes(entity)
 
     def stream(self, entities: Sequence[Entity]) -> DataFrame:
-        return union_all(
-            self._extract.change_stream(entity).withColumn("entity", F.lit(entity.name)) for entity in entities
-        )
+        def labelled(entity: Entity) -> DataFrame:
+            changes = self._extract.change_stream(entity)
+            return changes.select(F.lit(entity.name).alias("entity"), F.struct("*").alias(entity.name))
+
+        return union_all(map(labelled, entities))
 
     @contextmanager
     def unpack(self, batch: DataFrame, entities: Sequence[Entity]) -> Iterator[Changes]:
         with staged(self._extract.spark, batch, "entity") as rows:
-            yield {
-                entity: rows.where(F.col("entity") == entity.name).select(*entity.change_schema.fieldNames())
-                for entity in entities
-            }
+            yield {each: rows.where(F.col("entity") == each.name).select(f"{each.name}.*") for each in entities}
 
 
 class BronzeFeed:

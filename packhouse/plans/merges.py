@@ -12,7 +12,7 @@ from packhouse.functions.arithmetic import total
 from packhouse.operators import merge, quality
 from packhouse.operators.joins import union_all
 from packhouse.plans.feeds import Changes, Feed, consume
-from packhouse.plans.silver import change_log, read_change_log
+from packhouse.plans.silver import change_log
 from packhouse.session import side_by_side
 from packhouse.sources.tables import Draft, Step, Table
 from packhouse.sources.warehouse import Warehouse
@@ -60,7 +60,7 @@ def admit(warehouse: Warehouse, changes: Changes, options: MergeOptions, step: S
     checked: dict[Entity, DataFrame] = {}
 
     def parents(entity: Entity) -> DataFrame:
-        stored = warehouse.silver(entity).read().select(entity.key, "known_since")
+        stored = warehouse.silver(entity).read_with_superseded().select(entity.key, "known_since")
         if entity not in checked:
             return stored
         return stored.union(checked[entity].where(quality.is_valid()).select(entity.key, "loaded_at"))
@@ -88,17 +88,18 @@ def admit(warehouse: Warehouse, changes: Changes, options: MergeOptions, step: S
 def draft_merge(warehouse: Warehouse, entity: Entity, due: Changes, step: Step) -> Draft:
     """The silver rows that the changes from ``admit`` insert or update."""
     table = warehouse.silver(entity)
-    return table.draft_upsert(merge.changed_rows(entity, table.read(), due[entity]), [entity.key], step)
+    changed = merge.changed_rows(entity, table.read_matching(due[entity], entity.key), due[entity])
+    return table.draft_upsert(changed, [entity.key], step)
 
 
 def _orphans_table(warehouse: Warehouse) -> Table:
-    return warehouse.audit("orphan_events")
+    schema = f"{EVENTS.change_schema.toDDL()}, missing string, released_at timestamp_ntz"
+    return warehouse.audit("orphan_events", schema)
 
 
 def held_events(warehouse: Warehouse) -> DataFrame:
     """Event changes that had to wait for a parent; ``released_at`` is null in those that still do."""
-    schema = f"{EVENTS.change_schema.toDDL()}, missing string, released_at timestamp_ntz"
-    return _orphans_table(warehouse).read_or_empty(schema)
+    return _orphans_table(warehouse).read()
 
 
 def _retry_orphans(warehouse: Warehouse, checked: DataFrame, parents: quality.RowsOf, step: Step) -> DataFrame:
@@ -116,7 +117,7 @@ def _retry_orphans(warehouse: Warehouse, checked: DataFrame, parents: quality.Ro
 
 def consumed_through(warehouse: Warehouse, entity: Entity) -> datetime:
     """The time of the newest load taken for ``entity``; the earliest possible time if there is none."""
-    return read_change_log(warehouse, entity).agg(F.max("loaded_at")).first()[0] or datetime.min
+    return change_log(warehouse, entity).read().agg(F.max("loaded_at")).first()[0] or datetime.min
 
 
 def merge_report(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -128,11 +129,10 @@ def merge_report(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) ->
 
     def tallies(entity: Entity) -> DataFrame:
         one = F.lit(1)
+        offered = change_log(warehouse, entity).read()
         inserted = warehouse.silver(entity).read().where(F.col("known_since").isNotNull())
         parts = [
-            read_change_log(warehouse, entity).select(
-                "loaded_at", one.alias("received"), quality.is_valid().cast("int").alias("accepted")
-            ),
+            offered.select("loaded_at", one.alias("received"), quality.is_valid().cast("int").alias("accepted")),
             inserted.select(F.col("known_since").alias("loaded_at"), one.alias("inserted")),
         ]
         if entity == EVENTS:
@@ -157,7 +157,8 @@ def refusal_report(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES)
     """Per entity, load and rule: how many changes broke it on arrival, and how many distinct ids they concern."""
 
     def refusals(entity: Entity) -> DataFrame:
-        return read_change_log(warehouse, entity).select(
+        offered = change_log(warehouse, entity).read()
+        return offered.select(
             F.lit(entity.name).alias("entity"),
             "loaded_at",
             F.explode("failed_rules").alias("rule_name"),

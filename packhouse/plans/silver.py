@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from packhouse.entities import ENTITIES, Entity
 from packhouse.operators import quality
@@ -15,11 +14,6 @@ from packhouse.sources.tables import Table
 from packhouse.sources.warehouse import Warehouse
 
 
-def silver_schema(entity: Entity) -> StructType:
-    """The entity's columns and ``known_since``: the load that brought the id, null for the full load."""
-    return StructType([*entity.schema, StructField("known_since", TimestampNTZType())])
-
-
 def rejects_table(warehouse: Warehouse, entity: Entity) -> Table:
     """Records of the full load that cleaning dropped, with ``failed_rules``."""
     return warehouse.audit(f"{entity.name}_rejects")
@@ -27,12 +21,7 @@ def rejects_table(warehouse: Warehouse, entity: Entity) -> Table:
 
 def change_log(warehouse: Warehouse, entity: Entity) -> Table:
     """Every change that was offered to silver, with ``failed_rules``."""
-    return warehouse.audit(f"{entity.name}_changes")
-
-
-def read_change_log(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    schema = f"{entity.change_schema.toDDL()}, failed_rules array<string>"
-    return change_log(warehouse, entity).read_or_empty(schema)
+    return warehouse.audit(f"{entity.name}_changes", f"{entity.change_schema.toDDL()}, failed_rules array<string>")
 
 
 def read_silver(warehouse: Warehouse, entity: Entity) -> DataFrame:
@@ -52,7 +41,7 @@ def build_silver(warehouse: Warehouse, raw: RowsOf, entities: Sequence[Entity] =
     def build(entity: Entity) -> None:
         checked = quality.check(entity, raw)
         targets = [
-            (warehouse.silver(entity), silver_schema(entity)),
+            (warehouse.silver(entity), entity.silver_schema),
             (rejects_table(warehouse, entity), checked.schema),
         ]
         Table.replace_each(checked.withColumn("rejected", (~quality.is_valid()).cast("int")), "rejected", targets)

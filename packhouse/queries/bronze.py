@@ -21,7 +21,7 @@ def landing_path(sf_dir: str) -> str:
 def _loaded_records(spark: SparkSession, sf_dir: str, entity: Entity, on_bad_line: OnBadLine) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     bronze.load_files(warehouse, LineArchive(spark, landing_path(sf_dir)), entities=[entity], on_bad_line=on_bad_line)
-    return bronze.read_bronze(warehouse, entity).select("file_name", *entity.columns)
+    return warehouse.bronze(entity).read().select("file_name", *entity.columns)
 
 
 def _value_sql(number: int, column: StructField) -> str:

@@ -12,7 +12,7 @@ from packhouse.plans import gold
 from packhouse.plans.feeds import ExtractFeed
 from packhouse.plans.merges import MergeOptions, run_merges
 from packhouse.plans.silver import build_silver
-from packhouse.session import HOT_KEY_SETTINGS, fill_in_settings
+from packhouse.session import RUNTIME_SETTINGS, fill_in_settings
 from packhouse.sources.extract import Extract
 from packhouse.sources.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ class Inputs(Extract):
     """An extract with the tables derived from it. Those returned as DataFrames are computed on the fly."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        fill_in_settings(spark, HOT_KEY_SETTINGS)
+        fill_in_settings(spark, RUNTIME_SETTINGS)
         super().__init__(spark, folder)
 
     def clean(self, entity: Entity) -> DataFrame:

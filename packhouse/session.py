@@ -14,11 +14,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Split the partition of a hot join key as soon as it is twice the usual size, even if that costs a shuffle.
-HOT_KEY_SETTINGS = {
+# Settings that any session can take on while it runs.
+RUNTIME_SETTINGS = {
+    # Split the partition of a hot join key as soon as it is twice the usual size, even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A write is split into five folders at most, which needs no sort if that many files may be open.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 START_SETTINGS = {
@@ -26,8 +29,6 @@ START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    # A write is split into five folders at most, which needs no sort if that many files may be open.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,7 +38,7 @@ START_SETTINGS = {
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
     spark = SparkSession.builder.appName("packhouse").config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    fill_in_settings(spark, HOT_KEY_SETTINGS)
+    fill_in_settings(spark, RUNTIME_SETTINGS)
     return spark
 
 

@@ -3,6 +3,7 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from packhouse.entities import Entity
@@ -39,9 +40,14 @@ class Extract:
         return f"{self.folder}/{entity.name}_{kind}.parquet"
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader for file streams. By default Spark skips a new file that is dated a week before the newest one."""
+    return spark.readStream.option("maxFileAge", "100000d")
+
+
 def parquet_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Stream a Parquet folder or single file. Spark streams a single file only when a glob names it."""
     parent, name = posixpath.split(Folder(spark, path).path)
     if not Folder(spark, parent).holds(name):
         raise FileNotFoundError(f"there is nothing at {path}")
-    return spark.readStream.schema(schema).parquet(f"{parent}/{{{name}}}")
+    return arriving_files(spark).schema(schema).parquet(f"{parent}/{{{name}}}")

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packhouse.sources.extract import parquet_stream
+from packhouse.sources.extract import arriving_files, parquet_stream
 
 
 class Landing(Protocol):
@@ -35,7 +35,7 @@ class CsvFolder:
         return _numbered(self._spark.read.text(self._path, pathGlobFilter=f"{prefix}*"))
 
     def line_stream(self, prefix: str = "") -> DataFrame:
-        return _numbered(self._spark.readStream.text(self._path, pathGlobFilter=f"{prefix}*"))
+        return _numbered(arriving_files(self._spark).text(self._path, pathGlobFilter=f"{prefix}*"))
 
 
 class LineArchive:

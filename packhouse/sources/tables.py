@@ -72,12 +72,23 @@ class _Version:
 
 
 class Table:
-    """The table ``name`` under the folder ``root``. ``on_commit`` is told the name after every change."""
-
-    def __init__(self, spark: SparkSession, root: Folder, name: str, on_commit: Callable[[str], None] | None = None):
+    """The table ``name`` under the folder ``root``. ``on_commit`` is told the name after every change.
+
+    With a declared ``schema`` it reads as empty until it is first written; without, that is an error.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: Folder,
+        name: str,
+        schema: StructType | str | None = None,
+        on_commit: Callable[[str], None] | None = None,
+    ):
         self.name = name
         self._spark = spark
         self._root = root
+        self._declared = schema
         self._on_commit = on_commit
 
     def exists(self) -> bool:
@@ -97,18 +108,24 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
-        return self._read(self._latest_existing())
-
-    def read_or_empty(self, schema: StructType | str) -> DataFrame:
-        return self.read() if self.exists() else self._scan([], schema)
+        return self._read(self._latest_readable())
 
     def read_matching(self, others: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` occurs in ``others``. Only these are checked against the patches."""
-        return self._read(self._latest_existing(), lambda rows: having_key_in(rows, others, column))
+        """The rows whose ``column`` occurs in ``others``. Only these are checked against the patches.
+
+        ``column`` must be one that upserts leave as it is, such as the key.
+        """
+        return self._read(self._latest_readable(), lambda rows: having_key_in(rows, others, column))
+
+    def read_with_superseded(self) -> DataFrame:
+        """The present rows and some earlier ones. A plain scan, which is enough to learn which keys there are."""
+        version = self._latest_readable()
+        return self._scan([*version.folders, *version.patches], version.columns)
 
     def last_written_by(self, writer: str) -> DataFrame:
         """The rows that a stream's latest step wrote."""
-        return self._scan([self.writers()[writer]], self._latest().columns)
+        version = self._latest()
+        return self._scan([version.steps[writer]["folder"]], version.columns)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content. Returns them as stored."""
@@ -145,7 +162,7 @@ class Table:
 
     def draft_upsert(self, rows: DataFrame, key: Sequence[str], step: Step | None = None) -> Draft:
         """The writing of an ``upsert``. Several tables can be drafted at once and then committed in order."""
-        version = self._latest_existing()
+        version = self._latest_readable()
         if version.has_taken(step):
             return Draft(self.last_written_by(step.writer), commit=lambda: None)
         self._check_columns(rows, version)
@@ -157,7 +174,7 @@ class Table:
 
     def mirror(self, source: "Table", schema: StructType) -> None:
         """Show the present rows of ``source``, cut down to ``schema``, by sharing its files."""
-        shown = source._latest_existing()
+        shown = source._latest_readable()
         self._commit(self._latest(), schema, folders=shown.folders, patches=shown.patches, key=shown.key)
 
     def compact(self) -> None:
@@ -187,12 +204,12 @@ class Table:
         return self._scan(version.patches, version.columns.add(_PATCH_NO, "integer"))
 
     def _read(self, version: _Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        rows = self._scan(version.folders, version.columns)
+        rows = narrow(self._scan(version.folders, version.columns))
         if not version.patches:
-            return narrow(rows)
-        patches = self._scan_patches(version)
+            return rows
+        patches = narrow(self._scan_patches(version))
         layers = rows.withColumn(_PATCH_NO, F.lit(0)).unionByName(patches)
-        return _drop_superseded(narrow(layers), patches, version.key).drop(_PATCH_NO)
+        return _drop_superseded(layers, patches, version.key).drop(_PATCH_NO)
 
     def _fold_patches(self, version: _Version) -> _Version:
         """The same rows as ``version`` in fewer folders."""
@@ -224,11 +241,13 @@ class Table:
         number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
         return _Version(**json.loads(self._root.read_text(self._version_file(number)))) if number else _Version()
 
-    def _latest_existing(self) -> _Version:
+    def _latest_readable(self) -> _Version:
         version = self._latest()
-        if version.number == 0:
+        if version.number:
+            return version
+        if self._declared is None:
             raise FileNotFoundError(f"there is no table {self.name} in {self._root.path}")
-        return version
+        return _Version(schema=self._scan([], self._declared).schema.jsonValue())
 
     def _commit(self, previous: _Version, schema: StructType, **changed: list | dict) -> None:
         version = dataclasses.replace(previous, number=previous.number + 1, schema=schema.jsonValue(), **changed)
@@ -239,5 +258,5 @@ class Table:
 
 def _drop_superseded(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
     newest = patches.dropna(how="all", subset=list(key)).groupBy(*key).agg(F.max(_PATCH_NO).alias("_newest"))
-    is_older = F.col(_PATCH_NO) < F.col("_newest")
+    is_older = F.expr(f"{_PATCH_NO} < _newest")
     return lookup(rows, newest, key, "left_anti", condition=is_older, nulls_match=len(key) > 1)

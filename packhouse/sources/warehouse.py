@@ -3,21 +3,22 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from packhouse.entities import Entity
-from packhouse.session import HOT_KEY_SETTINGS, fill_in_settings
+from packhouse.session import RUNTIME_SETTINGS, fill_in_settings
 from packhouse.sources.folders import Folder
 from packhouse.sources.scratch import scratch_folder
 from packhouse.sources.tables import Table
 
-LAYERS = ("bronze", "silver", "gold", "audit", "live")
+LAYERS = ("bronze", "silver", "gold", "audit", "live", "reports")
 
 
 class Warehouse:
     """All tables and stream positions of one site. It keeps no state outside ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        fill_in_settings(spark, HOT_KEY_SETTINGS)
+        fill_in_settings(spark, RUNTIME_SETTINGS)
         self.spark = spark
         self.root = Folder(spark, root)
         # Told the full name of every table that changes through this object.
@@ -28,9 +29,9 @@ class Warehouse:
         """An empty warehouse on shared storage that lasts as long as the application."""
         return cls(spark, scratch_folder(spark).path)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, schema: StructType | str | None = None) -> Table:
         """A table by its full name, such as ``silver/orders``."""
-        return Table(self.spark, self.root, name, self.on_commit)
+        return Table(self.spark, self.root, name, schema, self.on_commit)
 
     def read(self, name: str) -> DataFrame:
         """The present rows of a table, by its full name."""
@@ -38,7 +39,7 @@ class Warehouse:
 
     def bronze(self, entity: Entity) -> Table:
         """Typed records as they were delivered."""
-        return self.table(f"bronze/{entity.name}")
+        return self.table(f"bronze/{entity.name}", entity.bronze_schema)
 
     def silver(self, entity: Entity) -> Table:
         """Valid records, with changes merged in."""
@@ -48,13 +49,17 @@ class Warehouse:
         """Facts, dimensions, anomalies and dashboard tables."""
         return self.table(f"gold/{name}")
 
-    def audit(self, name: str) -> Table:
+    def audit(self, name: str, schema: str | None = None) -> Table:
         """What was loaded, refused or held back, and why."""
-        return self.table(f"audit/{name}")
+        return self.table(f"audit/{name}", schema)
 
-    def live(self, name: str) -> Table:
+    def live(self, name: str, schema: StructType | str) -> Table:
         """Tables that the streaming monitors keep current."""
-        return self.table(f"live/{name}")
+        return self.table(f"live/{name}", schema)
+
+    def report(self, name: str) -> Table:
+        """The latest result of an analysis or model."""
+        return self.table(f"reports/{name}")
 
     def checkpoint(self, stream_name: str) -> str:
         """The folder in which a stream keeps its position and state."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.clock import hour_boundaries, midnight
 from packhouse.functions.scans import is_stage
-from packhouse.operators.joins import having_key_in, lookup, union_all
+from packhouse.operators.joins import lookup, union_all
 from packhouse.operators.lifecycle import shipped_late
 from packhouse.operators.merge import ARRIVAL_ORDER
 from packhouse.operators.sequences import with_previous
@@ -41,17 +41,19 @@ def raise_sla_alerts(
     Either side may come first, however late. Both are reduced to their distinct promises and shipments,
     which are stored; a batch compares only its new ones with those stored, so no alert comes twice.
     """
-    seen, alerts = warehouse.live("promises_and_shipments"), warehouse.live("sla_alerts")
+    promises = orders.select("order_id", "promised_ship_date").dropna()
+    shipments = events.where(is_stage("ship")).select("order_id", F.col("event_time").alias("ship_time")).dropna()
+    facts = without_copies(union_all([promises, shipments]))
+    seen = warehouse.live("promises_and_shipments", facts.schema)
+    alerts = warehouse.live("sla_alerts", _SLA_ALERT_SCHEMA)
 
     def handle(batch: DataFrame, step: Step) -> None:
         fresh = store_batch(seen, batch, step)
-        known = having_key_in(seen.read(), fresh, "order_id")
+        known = seen.read_matching(fresh, "order_id")
         alerts.append(_broken_promises(fresh, known).union(_broken_promises(known, fresh)).distinct(), step)
 
-    promises = orders.select("order_id", "promised_ship_date").dropna()
-    shipments = events.where(is_stage("ship")).select("order_id", F.col("event_time").alias("ship_time")).dropna()
-    run_stream(warehouse, "sla_alerts", without_copies(union_all([promises, shipments])), handle, every=every)
-    return alerts.read_or_empty(_SLA_ALERT_SCHEMA)
+    run_stream(warehouse, "sla_alerts", facts, handle, every=every)
+    return alerts.read()
 
 
 def _broken_promises(promises: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -79,14 +81,15 @@ def raise_low_stock_alerts(warehouse: Warehouse, changes: DataFrame, every: str
     A record alerts again only after it has recovered. Its last state is stored, after the alerts so that a
     replay still sees the state before; changes no newer than that state are passed over. Returns the alerts.
     """
-    states, alerts = warehouse.live("stock_states"), warehouse.live("low_stock_alerts")
+    readings = changes.select(*_STOCK_ALERT_COLUMNS).dropna(subset=["inventory_id", "on_hand_qty", "reorder_level"])
+    states = warehouse.live("stock_states", _STOCK_STATE_SCHEMA)
+    alerts = warehouse.live("low_stock_alerts", readings.schema)
     arrival = F.struct(*ARRIVAL_ORDER)
 
     def handle(batch: DataFrame, step: Step) -> None:
         with staged(warehouse.spark, batch) as arrived:
-            last_states = having_key_in(states.read_or_empty(_STOCK_STATE_SCHEMA), arrived, "inventory_id")
             levels = (
-                lookup(arrived, last_states, "inventory_id")
+                lookup(arrived, states.read_matching(arrived, "inventory_id"), "inventory_id")
                 .where(F.col("seen").isNull() | (arrival > F.col("seen")))
                 .withColumn("is_low", F.col("on_hand_qty") < F.col("reorder_level"))
             )
@@ -98,6 +101,5 @@ def raise_low_stock_alerts(warehouse: Warehouse, changes: DataFrame, every: str
             )
             states.upsert(new_states, ["inventory_id"], step)
 
-    readings = changes.select(*_STOCK_ALERT_COLUMNS).dropna(subset=["inventory_id", "on_hand_qty", "reorder_level"])
     run_stream(warehouse, "low_stock_alerts", readings, handle, every=every)
-    return alerts.read_or_empty(readings.schema)
+    return alerts.read()

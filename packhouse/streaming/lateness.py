@@ -26,16 +26,16 @@ def track_late_events(
     arrival are clock errors and don't move it. It follows loads, unlike Spark's own watermark, which follows
     micro-batches, so the counts don't depend on how often the job runs.
     """
-    table = warehouse.live("late_events")
+    table = warehouse.live("late_events", _SCHEMA)
 
     def handle(batch: DataFrame, step: Step) -> None:
         with staged(warehouse.spark, batch) as arrivals:
-            table.append(_measure(arrivals, table.read_or_empty(_SCHEMA), wait), step)
+            table.append(_measure(arrivals, table.read(), wait), step)
 
     run_stream(warehouse, "late_events", changes.select("loaded_at", "event_time"), handle, every=every)
     # A load that was delivered in several batches has a stored row for each.
     return (
-        table.read_or_empty(_SCHEMA)
+        table.read()
         .groupBy("loaded_at")
         .agg(F.max("watermark").alias("watermark"), *[F.sum(name).alias(name) for name in _COUNTS])
     )

@@ -28,7 +28,7 @@ def track_order_progress(
     An order can get another event at any time, so the table itself is the state: a batch combines its
     events with the stored rows of the orders it names, and writes only those.
     """
-    table = warehouse.live("order_progress")
+    table = warehouse.live("order_progress", _SCHEMA)
 
     def handle(batch: DataFrame, step: Step) -> None:
         with staged(warehouse.spark, batch) as scans:
@@ -36,12 +36,12 @@ def track_order_progress(
             def named_parents(parent: Entity) -> DataFrame:
                 return having_key_in(parents(parent), scans, parent.key)
 
-            stored = having_key_in(table.read_or_empty(_SCHEMA), scans, "order_id")
+            stored = table.read_matching(scans, "order_id")
             table.upsert(_advance(stored, keep_valid(scans, RULES[EVENTS], named_parents)), ["order_id"], step)
 
     scans = events.where(is_timed_scan()).select("order_id", "employee_id", "event_type", "event_time")
     run_stream(warehouse, "order_progress", scans, handle, every=every)
-    return table.read_or_empty(_SCHEMA)
+    return table.read()
 
 
 def _advance(stored: DataFrame, scans: DataFrame) -> DataFrame:

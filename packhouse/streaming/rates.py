@@ -32,18 +32,18 @@ _MISPICK_SCHEMA = "hub_id string, window_start timestamp_ntz, checks bigint, fai
 
 def track_throughput(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> DataFrame:
     """Keep ``live/throughput``, the distinct scans per hour and stage, current. Returns that table."""
-    table = warehouse.live("throughput")
     counts = (
         without_copies(events.select(*EVENTS.columns).where(is_timed_scan()))
         .groupBy(full_hour(F.col("event_time")).alias("hour"), "event_type")
         .agg(F.count("*").alias("events"))
     )
+    table = warehouse.live("throughput", counts.schema)
 
     def handle(batch: DataFrame, step: Step) -> None:
         store_batch(table, batch, step, key=("hour", "event_type"))
 
     run_stream(warehouse, "throughput", counts, handle, every=every, output_mode="update")
-    return table.read_or_empty(counts.schema)
+    return table.read()
 
 
 def track_mispick_rate(
@@ -54,7 +54,7 @@ def track_mispick_rate(
     A check belongs to the hub of its employee's active version; others are left out. ``employees`` reads that
     dimension anew for every batch, so a running monitor learns of new staff.
     """
-    table = warehouse.live("mispick_rate")
+    table = warehouse.live("mispick_rate", _MISPICK_SCHEMA)
 
     def handle(batch: DataFrame, step: Step) -> None:
         hubs = employees().where("is_active").select("employee_id", "hub_id")
@@ -63,11 +63,11 @@ def track_mispick_rate(
         )
         with staged(warehouse.spark, hourly) as fresh:
             by_hub = lookup(fresh, hubs, "employee_id", "inner")
-            table.upsert(_add_to_windows(table.read_or_empty(_MISPICK_SCHEMA), by_hub), _MISPICK_KEY, step)
+            table.upsert(_add_to_windows(table.read(), by_hub), _MISPICK_KEY, step)
 
     checks = without_copies(events.select(*EVENTS.columns).where(is_stage("qc") & is_timed_scan()))
     run_stream(warehouse, "mispick_rate", checks, handle, every=every)
-    return table.read_or_empty(_MISPICK_SCHEMA)
+    return table.read()
 
 
 def _add_to_windows(windows: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ _SCHEMA = "employee_id bigint, session_start timestamp_ntz, session_end timestam
 
 def work_sessions(warehouse: Warehouse) -> DataFrame:
     """The stored sessions. A session that another one has absorbed is marked by having no events."""
-    return warehouse.live("work_sessions").read_or_empty(_SCHEMA).where(F.col("events") > 0)
+    return warehouse.live("work_sessions", _SCHEMA).read().where(F.col("events") > 0)
 
 
 def track_work_sessions(
@@ -37,7 +37,7 @@ def track_work_sessions(
     def handle(batch: DataFrame, step: Step) -> None:
         with staged(warehouse.spark, _bursts(batch, max_gap)) as bursts:
             changed = _changed_sessions(work_sessions(warehouse), bursts, max_gap)
-            warehouse.live("work_sessions").upsert(changed, _KEY, step)
+            warehouse.live("work_sessions", _SCHEMA).upsert(changed, _KEY, step)
 
     scans = events.select(*EVENTS.columns).where(is_timed_scan() & F.col("employee_id").isNotNull())
     run_stream(warehouse, "work_sessions", without_copies(scans), handle, every=every)
@@ -75,10 +75,13 @@ def _changed_sessions(stored: DataFrame, bursts: DataFrame, max_gap: timedelta)
         .withColumn("opening", F.when(worked_until.isNull() | (start > worked_until + gap), start))
         .withColumn("joint_start", F.max("opening").over(timeline))
     )
-    extended = (
-        pieces.groupBy("employee_id", F.col("joint_start").alias("session_start"))
+    share = F.struct(F.col("joint_start").alias("session_start"), end, "events", "is_news")
+    emptied = F.struct(start, end, F.lit(0).cast("bigint").alias("events"), F.lit(True).alias("is_news"))
+    is_absorbed = ~F.col("is_news") & (start != F.col("joint_start"))
+    return (
+        pieces.select("employee_id", F.inline(F.when(is_absorbed, F.array(share, emptied)).otherwise(F.array(share))))
+        .groupBy(*_KEY)
         .agg(F.max(end).alias("session_end"), F.sum("events").alias("events"), F.bool_or("is_news").alias("is_news"))
         .where("is_news")
+        .drop("is_news")
     )
-    absorbed = pieces.where(~F.col("is_news") & (start != F.col("joint_start"))).withColumn("events", F.lit(0))
-    return union_all([extended, absorbed]).select(*_KEY, "session_end", "events")

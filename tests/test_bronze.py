@@ -1,6 +1,7 @@
 """Loading real CSV files. The corrupted lines are made up for the tests."""
 
 import gzip
+import os
 from pathlib import Path
 from random import Random
 
@@ -114,3 +115,12 @@ def test_a_file_that_is_offered_again_is_passed_over(spark, warehouse, source):
         source.add_files({"orders_master.csv": csv_file(ORDERS, order(1), order(1))})
         bronze.load_files(warehouse, archive, entities=[ORDERS])
     assert values(bronze.master_rows(warehouse, ORDERS), "order_id") == [1, 1]
+
+
+def test_a_file_loads_however_old_its_date_is(warehouse, inbox, landing):
+    deliver(inbox, {"orders_master_1.csv": csv_file(ORDERS, order(1))})
+    bronze.load_files(warehouse, landing, entities=[ORDERS])
+    deliver(inbox, {"orders_master_2.csv": csv_file(ORDERS, order(2))})
+    os.utime(inbox / "orders_master_2.csv", (1, 1))
+    bronze.load_files(warehouse, landing, entities=[ORDERS])
+    assert values(bronze.master_rows(warehouse, ORDERS), "order_id") == [1, 2]

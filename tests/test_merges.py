@@ -7,7 +7,7 @@ import pytest
 from packhouse.entities import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, ORDERS
 from packhouse.plans.feeds import ExtractFeed
 from packhouse.plans.merges import MergeOptions, consumed_through, held_events, merge_report, run_merges
-from packhouse.plans.silver import build_silver, read_change_log, read_silver
+from packhouse.plans.silver import build_silver, change_log, read_silver
 from packhouse.sources.extract import Extract
 from tests.odd_data import LOADS
 from tests.one_by_one import merge_all_changes
@@ -60,7 +60,7 @@ def test_a_change_updates_every_row_of_its_order_but_only_three_columns(warehous
     run_merges(warehouse, feed, [ORDERS], MergeOptions(strict=True))
 
     assert_same_rows(read_silver(warehouse, ORDERS), [order(1, item_count=count, **update) for count in (1, 2)])
-    assert values(read_change_log(warehouse, ORDERS), "failed_rules") == [[], ["customer", "dates"], ["order_id"]]
+    assert values(change_log(warehouse, ORDERS).read(), "failed_rules") == [[], ["customer", "dates"], ["order_id"]]
     assert consumed_through(warehouse, ORDERS) == at("07-06 02:00")
     with pytest.raises(RuntimeError, match="already merged"):
         build_silver(warehouse, feed.raw)

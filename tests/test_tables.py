@@ -28,10 +28,10 @@ def rows(spark):
     return of
 
 
-def test_a_table_that_was_never_written_says_so(table):
+def test_a_table_that_was_never_written_is_empty_only_if_its_schema_is_declared(warehouse, table):
     with pytest.raises(FileNotFoundError, match="gold/numbers"):
         table.read()
-    assert table.read_or_empty("key int").collect() == []
+    assert warehouse.table(table.name, "key int").read().collect() == []
 
 
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
@@ -70,6 +70,7 @@ def test_upserts_supersede_by_key_also_when_folded(table, rows, monkeypatch, max
         expected = [(key, value) for key, value in expected if key is None or key not in dict(batch)] + batch
     assert_same_rows(table.read(), [{"key": key, "value": value} for key, value in expected])
     assert len(table.folders()) <= 3
+    assert_same_rows(table.read_matching(rows((0, 0), (0, 0), (6, 0)), "key"), table.read().where("key IN (0, 6)"))
 
 
 def test_of_two_jobs_that_write_at_once_the_later_fails(table, rows):
