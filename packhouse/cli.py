@@ -12,7 +12,7 @@ from packhouse.functions.clock import now
 from packhouse.operators.csv_records import file_listing
 from packhouse.operators.history import EMPLOYEE_HISTORY
 from packhouse.operators.merge import pending_changes
-from packhouse.plans import bronze, first_build, gold, merges, serving
+from packhouse.plans import bronze, first_build, gold, merges, reports, serving
 from packhouse.plans.cycle import DEFAULT_INTERVAL, Cycle, cycle_log
 from packhouse.plans.dimensions import read_dimension, run_history
 from packhouse.plans.feeds import BronzeFeed, ExtractFeed, Feed
@@ -57,7 +57,8 @@ _OPTIONS = {
     "--catalog-schema": {"help": "also register the tables in this schema of the Spark catalog"},
     "--role": {"help": "the reader's role (default: a restricted one)"},
     "statement": {"help": "a SELECT statement"},
-    "monitor": {"choices": _MONITORS},
+    "report": {"choices": reports.reports(now()), "metavar": "report", "help": "one of %(choices)s"},
+    "monitor": {"choices": _MONITORS, "metavar": "monitor", "help": "one of %(choices)s"},
     "extract": {"help": "a folder of typed Parquet tables"},
 }
 
@@ -123,6 +124,11 @@ def dashboards(warehouse: Warehouse, given: Namespace) -> None:
     serving.publish_dashboards(warehouse, given.catalog_schema)
 
 
+def report(warehouse: Warehouse, given: Namespace) -> DataFrame:
+    """Run an analysis or model on the gold tables, and store its result."""
+    return reports.run_report(warehouse, given.report, given.run_time or now())
+
+
 def sql(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Query the gold tables and views by name, with customers as the given role may see them."""
     if given.role:
@@ -154,6 +160,7 @@ _JOBS: dict[Job, tuple[str, ...]] = {
     history: ("--extract", "--load-by-load", "--every"),
     anomalies: ("--run-time",),
     dashboards: ("--catalog-schema",),
+    report: ("report", "--run-time"),
     sql: ("statement", "--role"),
     watch: ("monitor", "extract", "--every"),
     compact: (),
@@ -175,6 +182,6 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
-    report = given.job(Warehouse(start_session(), given.warehouse), given)
-    if report is not None:
-        report.show(given.rows, truncate=False)
+    result = given.job(Warehouse(start_session(), given.warehouse), given)
+    if result is not None:
+        result.show(given.rows, truncate=False)

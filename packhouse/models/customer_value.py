@@ -29,7 +29,9 @@ def value_clusters(orders: DataFrame, as_of: date, clusters: int = 5, seed: int
     passes, so the starts are tried on a coarse grid, and only the best is refined on the customers themselves.
     """
     customers = materialize(
-        orders.groupBy("customer_id").agg(
+        orders.dropna(subset="order_date")
+        .groupBy("customer_id")
+        .agg(
             F.greatest(F.datediff(F.lit(as_of), F.max("order_date")), F.lit(0)).alias("recency_days"),
             F.count("*").alias("orders"),
             money_total("order_value").alias("revenue"),

@@ -52,13 +52,15 @@ def with_ship_time(orders: DataFrame, events: DataFrame) -> DataFrame:
     return lookup(orders, shipments, "order_id")
 
 
+def leg_seconds(leg: str) -> Column:
+    """How long a lifecycle row spent on one of the ``LEGS``; null if either end is missing."""
+    start, end = LEGS[leg]
+    return seconds_between(F.col(start).cast("timestamp_ntz"), F.col(end))
+
+
 def stage_durations(lifecycle: DataFrame) -> DataFrame:
     """The seconds each order spent on each leg. Negative ones stay: they point to wrong clocks."""
-    legs = [
-        seconds_between(F.col(start).cast("timestamp_ntz"), F.col(end)).alias(leg)
-        for leg, (start, end) in LEGS.items()
-    ]
-    return lifecycle.select(*LIFECYCLE_KEY, *legs)
+    return lifecycle.select(*LIFECYCLE_KEY, *[leg_seconds(leg).alias(leg) for leg in LEGS])
 
 
 def overdue_orders(orders: DataFrame, events: DataFrame, report_time: datetime) -> DataFrame:

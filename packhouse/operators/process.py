@@ -1,12 +1,13 @@
-"""The process as it really runs: which stage follows which, rework included."""
+"""The process as it really runs: which stage follows which, rework included, and where time is lost."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.functions.clock import whole_seconds
+from packhouse.functions.clock import SECONDS_PER_HOUR, whole_seconds
 from packhouse.functions.scans import scan_order, stage_name
+from packhouse.operators.lifecycle import leg_seconds, shipped_late
 from packhouse.operators.sequences import exact_median, with_previous
 from packhouse.sources.scratch import materialize
 
@@ -14,6 +15,8 @@ START, END = "start", "end"
 
 _PAIR = ["from_stage", "to_stage"]
 
+_CONSECUTIVE_LEGS = ["to_pick", "pick_to_pack", "pack_to_qc", "qc_to_ship"]
+
 
 def order_steps(events: DataFrame) -> DataFrame:
     """One row per event: the stage before it in its order (or ``start``), its own, and the ``seconds`` between."""
@@ -89,3 +92,33 @@ def stage_outlook(events: DataFrame) -> DataFrame:
         }
     )
     return events.sparkSession.createDataFrame(outlook)
+
+
+def bottlenecks(lifecycle: DataFrame) -> DataFrame:
+    """Per order month and leg: how many late orders lost the most time there, and how many hours they lost.
+
+    Time lost on a leg is what exceeds that leg's median among the orders shipped in time. Only orders that
+    passed all stages in their proper order are compared.
+    """
+    journeys = materialize(
+        lifecycle.select(
+            F.trunc("order_date", "month").alias("order_month"),
+            shipped_late().alias("late"),
+            *[leg_seconds(leg).alias(leg) for leg in _CONSECUTIVE_LEGS],
+        ).where(" AND ".join(f"{leg} >= 0" for leg in _CONSECUTIVE_LEGS))
+    )
+    punctual_legs = journeys.where("NOT late").unpivot([], _CONSECUTIVE_LEGS, "leg", "seconds")
+    medians = [F.max(F.when(F.col("leg") == leg, F.col("median"))).alias(leg) for leg in _CONSECUTIVE_LEGS]
+    usual = exact_median(punctual_legs, ["leg"], "seconds").agg(F.struct(*medians)).scalar()
+    losses = [
+        F.struct((F.col(leg) - F.col("usual")[leg]).alias("seconds"), F.lit(leg).alias("leg"))
+        for leg in _CONSECUTIVE_LEGS
+    ]
+    return (
+        journeys.where("late")
+        .withColumn("usual", usual)
+        .withColumn("worst", F.greatest(*losses))
+        .where("worst.seconds > 0")
+        .groupBy("order_month", "worst.leg")
+        .agg(F.count("*").alias("late_orders"), (F.sum("worst.seconds") / SECONDS_PER_HOUR).alias("hours_lost"))
+    )

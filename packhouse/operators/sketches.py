@@ -24,8 +24,10 @@ def active_customers(orders: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
 
     Orders are read once into a sketch per day; only those sketches are repeated for the days they count towards.
     """
-    daily = orders.groupBy("order_date").agg(
-        F.count("*").alias("orders"), distinct_sketch("customer_id").alias("buyers")
+    daily = (
+        orders.dropna(subset="order_date")
+        .groupBy("order_date")
+        .agg(F.count("*").alias("orders"), distinct_sketch("customer_id").alias("buyers"))
     )
     age = F.col("age")
     estimates = [

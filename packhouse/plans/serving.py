@@ -1,8 +1,7 @@
 """What dashboards read: gold tables by name, views over them, and stored aggregates."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
@@ -14,61 +13,56 @@ from packhouse.sources.warehouse import Warehouse
 # The session setting that names the reader's role. A session without it is restricted.
 ROLE_SETTING = "spark.packhouse.role"
 
-_ORDERS = "gold/fact_orders"
-_EVENTS = "gold/fact_events"
-_STOCK = "gold/dim_inventory"
-_CUSTOMERS = "gold/dim_customers"
-_EMPLOYEES = "gold/dim_employees"
-_FINDINGS = "gold/anomalies"
-_REJECTED_STOCK = "audit/inventory_rejects"
+FACT_ORDERS = "gold/fact_orders"
+FACT_EVENTS = "gold/fact_events"
+DIM_INVENTORY = "gold/dim_inventory"
+DIM_CUSTOMERS = "gold/dim_customers"
+DIM_EMPLOYEES = "gold/dim_employees"
+FINDINGS = "gold/anomalies"
+REJECTED_STOCK = "audit/inventory_rejects"
 
 
-@dataclass(frozen=True)
 class Derived:
-    """An operator, and the warehouse tables that are its arguments."""
+    """An operator and its arguments, each the full name of a warehouse table or itself ``Derived``."""
 
-    operator: Callable[..., DataFrame]
-    inputs: tuple[str, ...]
+    def __init__(self, operator: Callable[..., DataFrame], *inputs: "str | Derived", **parameters: object):
+        self._operator = partial(operator, **parameters)
+        self._inputs = inputs
 
-    def over(self, read: Callable[[str], DataFrame]) -> DataFrame:
-        return self.operator(*map(read, self.inputs))
-
-
-def _throughput_by_hour(events: DataFrame) -> DataFrame:
-    return kpis.hourly_throughput(events).orderBy("hour")
-
-
-def _order_funnel(orders: DataFrame, events: DataFrame) -> DataFrame:
-    return dashboards.order_funnel(lifecycle.order_lifecycle(orders, events))
+    def tables(self) -> set[str]:
+        return set().union(*({each} if isinstance(each, str) else each.tables() for each in self._inputs))
 
+    def over(self, read: Callable[[str], DataFrame]) -> DataFrame:
+        return self._operator(*(read(each) if isinstance(each, str) else each.over(read) for each in self._inputs))
 
-def _productivity_leaders(events: DataFrame, employees: DataFrame) -> DataFrame:
-    return workforce.productivity_leaders(kpis.productivity(events, employees))
 
+LIFECYCLE = Derived(lifecycle.order_lifecycle, FACT_ORDERS, FACT_EVENTS)
+_THROUGHPUT = Derived(kpis.hourly_throughput, FACT_EVENTS)
+_PRODUCTIVITY = Derived(kpis.productivity, FACT_EVENTS, DIM_EMPLOYEES)
 
 # Computed whenever they are read.
 VIEWS = {
-    "order_lifecycle": Derived(lifecycle.order_lifecycle, (_ORDERS, _EVENTS)),
-    "kpi_sla": Derived(kpis.sla_score, (_ORDERS, _EVENTS)),
-    "kpi_throughput": Derived(_throughput_by_hour, (_EVENTS,)),
-    "kpi_productivity": Derived(kpis.productivity, (_EVENTS, _EMPLOYEES)),
-    "kpi_inventory": Derived(kpis.inventory_scores, (_STOCK, _REJECTED_STOCK)),
-    "kpi_anomaly_rate": Derived(kpis.anomaly_rates, (_FINDINGS, _ORDERS)),
+    "order_lifecycle": LIFECYCLE,
+    "kpi_sla": Derived(kpis.sla_score, FACT_ORDERS, FACT_EVENTS),
+    "kpi_throughput": Derived(lambda hours: hours.orderBy("hour"), _THROUGHPUT),
+    "kpi_productivity": _PRODUCTIVITY,
+    "kpi_inventory": Derived(kpis.inventory_scores, DIM_INVENTORY, REJECTED_STOCK),
+    "kpi_anomaly_rate": Derived(kpis.anomaly_rates, FINDINGS, FACT_ORDERS),
 }
 
 # Computed when they are published, and stored as gold tables.
 DASHBOARDS = {
-    "executive_kpi_cards": Derived(kpis.headline_figures, (_ORDERS, _EVENTS, _STOCK, _FINDINGS)),
-    "order_trend": Derived(dashboards.order_trend, (_ORDERS,)),
-    "event_distribution": Derived(dashboards.event_distribution, (_EVENTS,)),
-    "customer_segments": Derived(dashboards.customer_segments, (_CUSTOMERS, _ORDERS)),
-    "inventory_insights": Derived(stock.inventory_insights, (_STOCK,)),
-    "throughput_trend": Derived(dashboards.throughput_trend, (_EVENTS,)),
-    "hourly_throughput": Derived(kpis.hourly_throughput, (_EVENTS,)),
-    "employee_productivity": Derived(kpis.productivity, (_EVENTS, _EMPLOYEES)),
-    "productivity_leaders": Derived(_productivity_leaders, (_EVENTS, _EMPLOYEES)),
-    "order_funnel": Derived(_order_funnel, (_ORDERS, _EVENTS)),
-    "anomaly_detail": Derived(anomalies.anomaly_detail, (_FINDINGS, _ORDERS, _EMPLOYEES)),
+    "executive_kpi_cards": Derived(kpis.headline_figures, FACT_ORDERS, FACT_EVENTS, DIM_INVENTORY, FINDINGS),
+    "order_trend": Derived(dashboards.order_trend, FACT_ORDERS),
+    "event_distribution": Derived(dashboards.event_distribution, FACT_EVENTS),
+    "customer_segments": Derived(dashboards.customer_segments, DIM_CUSTOMERS, FACT_ORDERS),
+    "inventory_insights": Derived(stock.inventory_insights, DIM_INVENTORY),
+    "throughput_trend": Derived(dashboards.throughput_trend, FACT_EVENTS),
+    "hourly_throughput": _THROUGHPUT,
+    "employee_productivity": _PRODUCTIVITY,
+    "productivity_leaders": Derived(workforce.productivity_leaders, _PRODUCTIVITY),
+    "order_funnel": Derived(dashboards.order_funnel, LIFECYCLE),
+    "anomaly_detail": Derived(anomalies.anomaly_detail, FINDINGS, FACT_ORDERS, DIM_EMPLOYEES),
 }
 
 
@@ -86,11 +80,11 @@ def _offer(warehouse: Warehouse, changed: set[str]) -> list[str]:
     """Point the names that depend on the ``changed`` tables at their present rows."""
     read = cache(warehouse.read)
     offered = {table.removeprefix("gold/"): read(table) for table in changed if table.startswith("gold/")}
-    if _CUSTOMERS in changed:
+    if DIM_CUSTOMERS in changed:
         role = warehouse.spark.conf.get(ROLE_SETTING, None)
-        offered["dim_customers"] = CUSTOMER_POLICY.apply(read(_CUSTOMERS), role)
+        offered["dim_customers"] = CUSTOMER_POLICY.apply(read(DIM_CUSTOMERS), role)
     for name, view in VIEWS.items():
-        if changed.intersection(view.inputs) and all(warehouse.table(table).exists() for table in view.inputs):
+        if changed & view.tables() and all(warehouse.table(table).exists() for table in view.tables()):
             offered[name] = view.over(read)
     for name, rows in offered.items():
         rows.createOrReplaceTempView(name)

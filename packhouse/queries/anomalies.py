@@ -1,9 +1,9 @@
-"""The detectors, one by one and together."""
+"""The detectors, one by one and together, and the lists for following their findings up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.entities import EVENTS, INVENTORY, ORDERS
-from packhouse.operators import anomalies
+from packhouse.operators import anomalies, conformance
 from packhouse.plans.gold import rebuild_anomalies, record_findings
 from packhouse.queries.fulfilment import SCAN_ORDER_SQL, lifecycle_sql
 from packhouse.queries.inputs import RUN_TIME, Inputs
@@ -85,7 +85,7 @@ DETECT_PRODUCTIVITY_ISSUE_SQL = _workloads_sql(SILVER_EVENTS_SQL)
 
 def detect_sequence_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Record the orders whose events don't run pick, pack, quality check, ship."""
-    findings = anomalies.sequence_errors(Inputs(spark, sf_dir).clean(EVENTS), RUN_TIME)
+    findings = anomalies.sequence_errors(Inputs(spark, sf_dir).valid(EVENTS), RUN_TIME)
     return record_findings(Warehouse.temporary(spark), findings)
 
 
@@ -109,3 +109,41 @@ def anomalies_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 ANOMALIES_REBUILD_SQL = anomalies_sql(SILVER_ORDERS_SQL, SILVER_EVENTS_SQL)
+
+
+def sequence_error_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why each order's sequence was flagged, which separates orders still under way from faulty handling."""
+    return conformance.broken_sequences(Inputs(spark, sf_dir).valid(EVENTS))
+
+
+SEQUENCE_ERROR_REASONS_SQL = f"""
+SELECT order_id,
+       CASE array_to_string(missing_stages, ' ')
+            WHEN '' THEN 'out_of_order'
+            WHEN 'ship' THEN 'unfinished' WHEN 'qc ship' THEN 'unfinished' WHEN 'pack qc ship' THEN 'unfinished'
+            ELSE 'skipped_stage' END AS reason,
+       missing_stages
+FROM (
+    SELECT order_id, [stage FOR stage IN ['pick', 'pack', 'qc', 'ship'] IF stage NOT IN seen] AS missing_stages
+    FROM (SELECT order_id, list(event_type) AS seen FROM ({SILVER_EVENTS_SQL}) GROUP BY order_id)
+)
+WHERE order_id::VARCHAR IN (SELECT id FROM ({DETECT_SEQUENCE_ERROR_SQL}))
+"""
+
+
+def unchecked_shipments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders that left without a passed quality check: the failures that reached a customer."""
+    return conformance.unchecked_shipments(Inputs(spark, sf_dir).valid(EVENTS))
+
+
+UNCHECKED_SHIPMENTS_SQL = f"""
+WITH scans AS ({SILVER_EVENTS_SQL}),
+shipments AS (SELECT order_id, min(event_time) AS ship_time FROM scans WHERE event_type = 'ship' GROUP BY ALL),
+checks AS (
+    SELECT order_id, event_time AS last_check_time, count(*) FILTER ({FAILED_CHECK_SQL}) AS failures
+    FROM scans WHERE event_type = 'qc' GROUP BY ALL
+)
+SELECT shipments.*, last_check_time, if(failures IS NULL, 'no_check', 'failed_check') AS reason
+FROM shipments ASOF LEFT JOIN checks ON shipments.order_id = checks.order_id AND ship_time >= last_check_time
+WHERE failures IS DISTINCT FROM 0
+"""

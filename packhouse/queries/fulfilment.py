@@ -73,6 +73,33 @@ GROUP BY ALL
 """
 
 
+def late_shipment_bottlenecks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per month, the legs on which late orders lost the most time, to show where capacity is short."""
+    return process.bottlenecks(Inputs(spark, sf_dir).lifecycle())
+
+
+LATE_SHIPMENT_BOTTLENECKS_SQL = f"""
+WITH legs AS (
+    UNPIVOT (
+        SELECT *, ship_time > promised_ship_date AS late
+        FROM ({STAGE_DURATIONS_SQL}) NATURAL JOIN ({ORDER_LIFECYCLE_SQL})
+        WHERE to_pick >= 0 AND pick_to_pack >= 0 AND pack_to_qc >= 0 AND qc_to_ship >= 0
+    ) ON to_pick, pick_to_pack, pack_to_qc, qc_to_ship INTO NAME leg VALUE spent
+),
+worst AS (
+    SELECT order_date, leg, spent - usual AS lost
+    FROM legs JOIN (SELECT leg, median(spent) AS usual FROM legs WHERE NOT late GROUP BY leg) USING (leg)
+    WHERE late
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, customer_id, order_date, promised_ship_date ORDER BY lost DESC, leg DESC
+    ) = 1
+)
+SELECT date_trunc('month', order_date)::DATE AS order_month, leg, count(*) AS late_orders,
+       sum(lost) / 3600 AS hours_lost
+FROM worst WHERE lost > 0 GROUP BY ALL
+"""
+
+
 def stage_outlook(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From each stage, the chance of reaching shipment and the number of scans still to come."""
     return process.stage_outlook(Inputs(spark, sf_dir).clean(EVENTS))

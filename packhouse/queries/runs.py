@@ -11,6 +11,7 @@ from packhouse.operators.csv_records import INCREMENT
 from packhouse.plans import bronze, first_build, gold
 from packhouse.plans.cycle import Cycle, CycleStopped, cycle_log
 from packhouse.plans.feeds import BronzeFeed, ExtractFeed, loads_in
+from packhouse.plans.reports import run_report
 from packhouse.plans.serving import offer_views
 from packhouse.queries.anomalies import ANOMALIES_REBUILD_SQL, anomalies_sql
 from packhouse.queries.bronze import good_files_sql, landing_path
@@ -25,7 +26,7 @@ from packhouse.queries.dimensions import (
 from packhouse.queries.fulfilment import ORDER_LIFECYCLE_SQL
 from packhouse.queries.inputs import RUN_TIME, Inputs
 from packhouse.queries.kpis import KPI_ANOMALY_RATE_SQL, KPI_INVENTORY_SQL, KPI_SLA_SQL
-from packhouse.queries.silver import SILVER_EVENTS_SQL, SILVER_INVENTORY_SQL, SILVER_ORDERS_SQL
+from packhouse.queries.silver import SILVER_EVENTS_SQL, SILVER_INVENTORY_SQL, SILVER_ORDERS_SQL, STAGES_SQL
 from packhouse.sources.landing import LineArchive
 from packhouse.sources.scratch import scratch_folder
 from packhouse.sources.warehouse import Warehouse
@@ -114,6 +115,60 @@ FROM ({anomalies_sql(CURRENT_ORDERS_SQL, CURRENT_EVENTS_SQL)})
 """
 
 
+def gold_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """After a cycle: how many facts lack a parent or break a cleaning rule, and whether the histories are sound."""
+    inputs = Inputs(spark, sf_dir)
+    warehouse = _star_schema(inputs)
+    Cycle(warehouse, ExtractFeed(inputs)).run()
+    return run_report(warehouse, "integrity_audit", RUN_TIME)
+
+
+def _audit_sql(entity: str, rows: str, rules: dict[str, str]) -> str:
+    broken = ", ".join(f"(({holds}) IS NOT TRUE)::INTEGER" for holds in rules.values())
+    return f"""
+    SELECT '{entity}' AS entity, rule_name, count(broken) AS checked_rows,
+           count(*) FILTER (broken[rule_no] = 1) AS failed_rows,
+           count(*) FILTER (broken[rule_no] = 1 AND list_sum(broken) = 1) AS sole_failures
+    FROM (SELECT unnest({list(rules)}) AS rule_name, unnest(generate_series(1, {len(rules)})) AS rule_no)
+    LEFT JOIN (SELECT [{broken}] AS broken FROM {rows}) ON true
+    GROUP BY rule_name
+    """
+
+
+def _history_audit_sql(entity: str, key: str) -> str:
+    rules = {
+        "surrogate_key": "true",
+        "only_last_active": f"is_active = (version_no = max(version_no) OVER (PARTITION BY {key}))",
+        "no_gap": f"end_date IS NOT DISTINCT FROM lead(effective_date) OVER (PARTITION BY {key} ORDER BY version_no)",
+        "dates": "effective_date <= coalesce(end_date, effective_date)",
+    }
+    return _audit_sql(entity, f"dim_{entity}", rules)
+
+
+_ORDER_AUDIT_RULES_SQL = {
+    "order_id": "order_id IS NOT NULL",
+    "customer": "customer_id IN (SELECT customer_id FROM dim_customers)",
+    "order_value": "order_value >= 0",
+    "item_count": "item_count >= 1",
+    "dates": "order_date <= promised_ship_date",
+}
+_EVENT_AUDIT_RULES_SQL = {
+    "order": "order_id IN (SELECT order_id FROM fact_orders)",
+    "employee": "employee_id IN (SELECT employee_id FROM dim_employees)",
+    "event_type": f"event_type IN {STAGES_SQL}",
+    "event_time": "event_time IS NOT NULL",
+}
+
+GOLD_INTEGRITY_AUDIT_SQL = f"""
+WITH fact_orders AS ({CURRENT_ORDERS_SQL}), fact_events AS ({CURRENT_EVENTS_SQL}),
+     dim_customers AS ({CUSTOMER_VERSIONS_SQL}), dim_employees AS ({EMPLOYEE_VERSIONS_SQL})
+{_audit_sql("orders", "fact_orders", _ORDER_AUDIT_RULES_SQL)}
+UNION ALL {_audit_sql("events", "fact_events", _EVENT_AUDIT_RULES_SQL)}
+UNION ALL {_history_audit_sql("customers", "customer_id")}
+UNION ALL {_history_audit_sql("employees", "employee_id")}
+"""
+
+
 def cycle_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A recovery drill: stop the cycle between the middle load's orders and events, resume it, report each load."""
     inputs = Inputs(spark, sf_dir)

@@ -55,6 +55,7 @@ def test_files_reach_gold_through_the_first_build_and_the_recurring_jobs(run, tm
     assert run("sql", "SELECT sum(order_value) FROM fact_orders") == [["15.00"]]
     findings = run("sql", "SELECT id, issue_type FROM anomalies ORDER BY id")
     assert findings == [["1", "SLA_BREACH"], ["2", "SEQUENCE_ERROR"]]
+    assert run("report", "broken_sequences") == [["2", "skipped_stage", "[pick, qc, ship]"]]
     cities = "SELECT city, phone FROM dim_customers WHERE customer_id < 3 ORDER BY customer_id, version_no"
     assert run("sql", cities) == [["Northtown", "XXXXXX"], ["Southtown", "XXXXXX"]]
     assert [phone for _, phone in run("sql", cities, "--role", "SYSADMIN")] == ["555-1", "555-1", "555-2"]
