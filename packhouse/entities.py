@@ -3,6 +3,7 @@
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -50,8 +51,11 @@ class Entity:
 
     @property
     def silver_schema(self) -> StructType:
-        """A record and ``known_since``: the load that first brought its id, null for the full load."""
-        return StructType([*self.schema, *_schema(known_since=TimestampNTZType())])
+        """A record, the load that first brought its id, and whether its last merge found that id stored.
+
+        Both are null in records that are still as the full load brought them.
+        """
+        return StructType([*self.schema, *_schema(known_since=TimestampNTZType(), is_update=BooleanType())])
 
 
 CUSTOMERS = Entity(

@@ -45,16 +45,25 @@ def mispicks(events: DataFrame, detected_at: datetime) -> DataFrame:
     return _findings(events.where(is_failed_check()), "order_id", "MIS_PICK", detected_at)
 
 
+def count_workloads(events: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
+    """The number of ``events`` of each employee who has any, added to the workloads counted ``so_far``."""
+    counts = events.select("employee_id", F.lit(1).alias("events"))
+    if so_far is not None:
+        counts = counts.unionByName(so_far)
+    return counts.groupBy("employee_id").agg(F.sum("events").alias("events"))
+
+
 def unusual_workloads(
-    events: DataFrame, detected_at: datetime, low: Decimal = Decimal("0.5"), high: Decimal = Decimal(2)
+    workloads: DataFrame, detected_at: datetime, low: Decimal = Decimal("0.5"), high: Decimal = Decimal(2)
 ) -> DataFrame:
     """Employees with fewer than ``low`` or more than ``high`` times the mean number of events.
 
-    The mean is over employees that have events. It is never divided out, so the thresholds are exact.
+    The mean is never divided out, so the thresholds are exact. ``workloads`` should be stored rather than
+    derived: they are read twice, and Spark doesn't split hot keys when it repeats a join for a subquery.
     """
-    workloads = events.groupBy("employee_id").agg(F.count("*").cast("decimal(18,0)").alias("events"))
-    overall = workloads.agg(F.struct(F.sum("events").alias("events"), F.count("*").alias("employees")))
-    scaled = F.col("events") * F.col("overall.employees")
+    events = F.col("events").cast("decimal(18,0)")
+    overall = workloads.agg(F.struct(F.sum(events).alias("events"), F.count("*").alias("employees")))
+    scaled = events * F.col("overall.employees")
     is_usual = scaled.between(F.col("overall.events") * low, F.col("overall.events") * high)
     unusual = workloads.withColumn("overall", overall.scalar()).where(~is_usual)
     return _findings(unusual, "employee_id", "PRODUCTIVITY", detected_at)
@@ -82,9 +91,9 @@ def order_findings(orders: DataFrame, events: DataFrame, detected_at: datetime)
     )
 
 
-def site_findings(events: DataFrame, inventory: DataFrame, detected_at: datetime) -> DataFrame:
+def site_findings(workloads: DataFrame, inventory: DataFrame, detected_at: datetime) -> DataFrame:
     """The findings of the other two detectors, which look at the workforce and the stock as a whole."""
-    return union_all([unusual_workloads(events, detected_at), overreserved_stock(inventory, detected_at)])
+    return union_all([unusual_workloads(workloads, detected_at), overreserved_stock(inventory, detected_at)])
 
 
 def still_standing(findings: DataFrame, changed: DataFrame, detected_at: datetime) -> DataFrame:

@@ -55,7 +55,7 @@ def changed_rows(entity: Entity, stored: DataFrame, changes: DataFrame) -> DataF
     key, updated_columns = entity.key, POLICIES[entity].updated_columns
     overwritten = updated_columns or entity.attributes
     kept = [column for column in entity.attributes if column not in overwritten]
-    keyless = changes.where(F.isnull(key)).withColumnRenamed("loaded_at", "known_since")
+    keyless = changes.where(F.isnull(key)).withColumns({"known_since": F.col("loaded_at"), "is_update": F.lit(False)})
     keyed = changes.where(F.isnotnull(key)).withColumn("turn", F.struct("due_at", *ARRIVAL_ORDER))
 
     last = F.max_by(F.struct(*overwritten), "turn").alias("last")
@@ -67,16 +67,17 @@ def changed_rows(entity: Entity, stored: DataFrame, changes: DataFrame) -> DataF
         .agg(
             F.min_by(F.struct(key, *kept), "turn").alias("first"),
             last,
-            is_known.alias("is_known"),
             F.when(is_known, F.min("known_since")).otherwise(F.min_by("loaded_at", "turn")).alias("known_since"),
+            is_known.alias("is_update"),
         )
-        .select("first.*", "last.*", "is_known", "known_since")
+        .select("first.*", "last.*", "known_since", "is_update")
     )
     if updated_columns is None:
         parts = [records, keyless]
     else:
-        updated = lookup(stored.drop(*overwritten), keyed.groupBy(key).agg(last).select(key, "last.*"), key, "inner")
-        parts = [records.where("NOT is_known"), updated, keyless]
+        updates = keyed.groupBy(key).agg(last).select(key, "last.*")
+        updated = lookup(stored.drop(*overwritten), updates, key, "inner").withColumn("is_update", F.lit(True))
+        parts = [records.where("NOT is_update"), updated, keyless]
     return union_all(part.to(entity.silver_schema) for part in parts)
 
 

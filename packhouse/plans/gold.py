@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.entities import EVENTS, INVENTORY, ORDERS, Entity
-from packhouse.functions.arithmetic import money_total
+from packhouse.functions.arithmetic import money_total, total
 from packhouse.operators import anomalies
 from packhouse.operators.joins import union_all
 from packhouse.operators.lifecycle import order_lifecycle
+from packhouse.operators.quality import RowsOf
 from packhouse.plans.dimensions import load_dimensions
 from packhouse.plans.silver import read_silver
 from packhouse.sources.scratch import staged
@@ -58,21 +59,33 @@ def record_findings(warehouse: Warehouse, findings: DataFrame) -> DataFrame:
     return warehouse.gold("anomalies").append(findings)
 
 
+def recount_workloads(warehouse: Warehouse, events: DataFrame, step: Step | None = None) -> DataFrame:
+    """Replace the table of events per employee. Returns it as stored."""
+    return warehouse.gold("workloads").replace(anomalies.count_workloads(events), step)
+
+
 def rebuild_anomalies(warehouse: Warehouse, detected_at: datetime, step: Step | None = None) -> DataFrame:
     """Run all five detectors over gold and replace the anomaly table in one write."""
     orders, events = (snapshot(warehouse, entity).read() for entity in (ORDERS, EVENTS))
+    recount_workloads(warehouse, events, step)
     return _replace_anomalies(warehouse, anomalies.order_findings(orders, events, detected_at), detected_at, step)
 
 
-def refresh_anomalies(warehouse: Warehouse, changed: DataFrame, detected_at: datetime, step: Step) -> DataFrame:
-    """``rebuild_anomalies`` for less: only the orders whose id is in ``changed`` differ from the last step.
+def refresh_anomalies(warehouse: Warehouse, merged: RowsOf, detected_at: datetime, step: Step) -> DataFrame:
+    """``rebuild_anomalies`` for less, given that gold differs from the last step only by the ``merged`` rows.
 
-    A stream's first step can't know what the stored findings were based on, so it examines everything.
+    Only the orders that those rows concern are examined again. Merges neither delete an event nor give it
+    to another employee, so workloads just grow by the inserted ones. A stream's first step can't know what
+    the stored findings were based on, so it examines everything.
     """
-    table = warehouse.gold("anomalies")
-    if step.writer not in table.writers():
+    findings, workloads = warehouse.gold("anomalies"), warehouse.gold("workloads")
+    if step.writer not in findings.writers():
         return rebuild_anomalies(warehouse, detected_at, step)
-    standing = anomalies.still_standing(table.last_written_by(step.writer), changed, detected_at)
+    inserted = merged(EVENTS).where("NOT is_update")
+    workloads.replace(anomalies.count_workloads(inserted, workloads.last_written_by(step.writer)), step)
+
+    changed = union_all(merged(entity).select("order_id") for entity in (ORDERS, EVENTS))
+    standing = anomalies.still_standing(findings.last_written_by(step.writer), changed, detected_at)
     orders, events = (snapshot(warehouse, entity).read_matching(changed, "order_id") for entity in (ORDERS, EVENTS))
     with staged(warehouse.spark, events) as changed_events:
         order_findings = standing.unionByName(anomalies.order_findings(orders, changed_events, detected_at))
@@ -82,8 +95,8 @@ def refresh_anomalies(warehouse: Warehouse, changed: DataFrame, detected_at: dat
 def _replace_anomalies(
     warehouse: Warehouse, order_findings: DataFrame, detected_at: datetime, step: Step | None
 ) -> DataFrame:
-    events, inventory = (snapshot(warehouse, entity).read() for entity in (EVENTS, INVENTORY))
-    findings = order_findings.unionByName(anomalies.site_findings(events, inventory, detected_at))
+    workloads, inventory = warehouse.gold("workloads").read(), snapshot(warehouse, INVENTORY).read()
+    findings = order_findings.unionByName(anomalies.site_findings(workloads, inventory, detected_at))
     return warehouse.gold("anomalies").replace(findings, step)
 
 
@@ -104,20 +117,18 @@ def gold_report(warehouse: Warehouse) -> DataFrame:
 
 
 def gold_summary(warehouse: Warehouse) -> DataFrame:
-    """One row with the size of each gold table and the revenue of all orders."""
-
-    def marked(name: str, mark: str, *columns: str) -> DataFrame:
-        return warehouse.gold(name).read().select(F.lit(True).alias(mark), *columns)
-
-    rows = union_all(
-        [
-            marked("fact_orders", "orders", "order_value"),
-            marked("fact_events", "events"),
-            marked("dim_inventory", "inventory_rows"),
-            marked("dim_customers", "customer_versions"),
-            marked("dim_employees", "employee_versions"),
-            marked("anomalies", "anomalies"),
-        ]
-    )
-    *sizes, findings = (F.count(mark).alias(mark) for mark in rows.drop("order_value").columns)
+    """One row with the size of each gold table and the revenue of all orders, once the anomalies are current.
+
+    The workloads have then counted every event, so the largest table isn't read again.
+    """
+    tallies = {
+        "fact_orders": ("1 AS orders", "order_value"),
+        "workloads": ("events",),
+        "dim_inventory": ("1 AS inventory_rows",),
+        "dim_customers": ("1 AS customer_versions",),
+        "dim_employees": ("1 AS employee_versions",),
+        "anomalies": ("1 AS anomalies",),
+    }
+    rows = union_all(warehouse.gold(name).read().selectExpr(*columns) for name, columns in tallies.items())
+    *sizes, findings = (total(name).alias(name) for name in rows.columns if name != "order_value")
     return rows.agg(*sizes, money_total("order_value").alias("revenue"), findings)

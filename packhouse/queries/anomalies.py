@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.entities import EVENTS, INVENTORY, ORDERS
 from packhouse.operators import anomalies, conformance
-from packhouse.plans.gold import rebuild_anomalies, record_findings
+from packhouse.plans.gold import rebuild_anomalies, record_findings, recount_workloads
 from packhouse.queries.fulfilment import SCAN_ORDER_SQL, lifecycle_sql
 from packhouse.queries.inputs import RUN_TIME, Inputs
 from packhouse.queries.silver import SILVER_EVENTS_SQL, SILVER_ORDERS_SQL
@@ -76,8 +76,9 @@ DETECT_MISPICK_SQL = _mispicks_sql(SILVER_EVENTS_SQL)
 
 def detect_productivity_issue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Record the employees with less than half or more than twice the mean number of events."""
-    findings = anomalies.unusual_workloads(Inputs(spark, sf_dir).clean(EVENTS), RUN_TIME)
-    return record_findings(Warehouse.temporary(spark), findings)
+    warehouse = Warehouse.temporary(spark)
+    workloads = recount_workloads(warehouse, Inputs(spark, sf_dir).clean(EVENTS))
+    return record_findings(warehouse, anomalies.unusual_workloads(workloads, RUN_TIME))
 
 
 DETECT_PRODUCTIVITY_ISSUE_SQL = _workloads_sql(SILVER_EVENTS_SQL)

@@ -208,8 +208,9 @@ class Table:
         if not version.patches:
             return rows
         patches = narrow(self._scan_patches(version))
-        layers = rows.withColumn(_PATCH_NO, F.lit(0)).unionByName(patches)
-        return _drop_superseded(layers, patches, version.key).drop(_PATCH_NO)
+        untouched = _drop_superseded(rows.withColumn(_PATCH_NO, F.lit(0)), patches, version.key)
+        upserted = _drop_superseded(patches, patches, version.key) if len(version.patches) > 1 else patches
+        return untouched.unionByName(upserted).drop(_PATCH_NO)
 
     def _fold_patches(self, version: _Version) -> _Version:
         """The same rows as ``version`` in fewer folders."""

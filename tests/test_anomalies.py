@@ -68,7 +68,8 @@ def test_a_failure_is_found_anywhere_in_the_remarks_of_a_check(spark):
 )
 def test_exactly_half_or_twice_the_mean_workload_is_still_usual(spark, workloads, flagged):
     events = [event(scan, employee_id=number) for number, scans in enumerate(workloads) for scan in range(scans)]
-    assert values(anomalies.unusual_workloads(frame(spark, EVENTS, events), NOW), "id") == flagged
+    counted = anomalies.count_workloads(frame(spark, EVENTS, events))
+    assert values(anomalies.unusual_workloads(counted, NOW), "id") == flagged
 
 
 def test_a_shift_lasts_as_many_hours_as_it_crosses_full_hours(spark):
