@@ -1,5 +1,6 @@
 """The command line: one subcommand per job, each working on a warehouse folder."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -13,7 +14,7 @@ from packhouse.operators.csv_records import file_listing
 from packhouse.operators.history import EMPLOYEE_HISTORY
 from packhouse.operators.merge import pending_changes
 from packhouse.plans import bronze, first_build, gold, merges, reports, serving
-from packhouse.plans.cycle import DEFAULT_INTERVAL, Cycle, cycle_log
+from packhouse.plans.cycle import DEFAULT_INTERVAL, Cycle, CycleStopped, cycle_log
 from packhouse.plans.dimensions import read_dimension, run_history
 from packhouse.plans.feeds import BronzeFeed, ExtractFeed, Feed
 from packhouse.session import start_session
@@ -25,6 +26,11 @@ from packhouse.streaming import alerts, dedup, lateness, progress, rates, sessio
 # A job returns the report to print, if it has one. Its docstring is its help text.
 Job = Callable[[Warehouse, Namespace], DataFrame | None]
 
+# While the warehouse folder holds a file of this name, a cycle ends instead of entering its next phase.
+STOP_FILE = "STOP"
+
+_logger = logging.getLogger(__package__)
+
 # Each monitor, with the streams and lookups that it takes from a warehouse and an extract.
 _MONITORS = {
     "distinct_events": (dedup.keep_distinct_events, lambda _, source: [source.record_stream(EVENTS)]),
@@ -96,8 +102,11 @@ def pending(warehouse: Warehouse, given: Namespace) -> DataFrame:
 
 def cycle(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Merge new changes, update both histories, republish gold and rebuild the anomalies."""
-    options = merges.MergeOptions(given.strict, given.hold_orphans)
-    Cycle(warehouse, _feed(warehouse, given), options, given.load_by_load).run(given.every)
+    feed, options = _feed(warehouse, given), merges.MergeOptions(given.strict, given.hold_orphans)
+    try:
+        Cycle(warehouse, feed, options, given.load_by_load, lambda *_: warehouse.root.holds(STOP_FILE)).run(given.every)
+    except CycleStopped as stop:
+        _logger.warning("%s; remove the file %s to carry on", stop, STOP_FILE)
     return cycle_log(warehouse).orderBy("loaded_at", ascending=False)
 
 
@@ -182,6 +191,8 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    _logger.setLevel(logging.INFO)
     result = given.job(Warehouse(start_session(), given.warehouse), given)
     if result is not None:
         result.show(given.rows, truncate=False)

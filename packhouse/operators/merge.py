@@ -96,8 +96,7 @@ def with_release_time(waiting: DataFrame, parents: RowsOf) -> DataFrame:
     """``waiting`` event changes with ``released_at``: when both parents were first known, null if not yet."""
     found = waiting
     for parent in (ORDERS, EMPLOYEES):
-        ids = known_ids(parents(parent), waiting, parent.key)
-        found = lookup(found, ids.withColumnRenamed("known_since", f"{parent.name}_since"), parent.key)
+        found = lookup(found, known_ids(parents(parent), parent.key, f"{parent.name}_since"), parent.key)
     order_since, employee_since = F.col("orders_since"), F.col("employees_since")
     both_known = order_since.isNotNull() & employee_since.isNotNull()
     released_at = F.when(both_known, F.greatest(order_since, employee_since, F.col("loaded_at")))

@@ -103,19 +103,17 @@ def check_changes(changes: DataFrame, rules: Sequence[Rule], parents: RowsOf) ->
     """
 
     def parent_ids(parent: Entity, column: str) -> DataFrame:
-        return known_ids(parents(parent), changes, parent.key).withColumnRenamed("known_since", column)
+        return known_ids(parents(parent), parent.key, column)
 
     return _with_failed_rules(changes, rules, parent_ids, lambda since: f"{since} <= loaded_at")
 
 
-def known_ids(records: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """For each ``key`` of ``wanted`` that ``records`` hold, the load that first brought it.
+def known_ids(records: DataFrame, key: str, column: str) -> DataFrame:
+    """Each ``key`` of ``records`` and, in ``column``, the load that first brought it.
 
-    ``known_since`` is null in records of the full load, which count as known at all times. Narrowing
-    ``records`` to the wanted ids first keeps a large table out of the shuffle.
+    ``known_since`` is null in records of the full load, which count as known at all times.
     """
-    since = F.coalesce("known_since", moment(datetime.min))
-    return having_key_in(records, wanted, key).groupBy(key).agg(F.min(since).alias("known_since"))
+    return records.groupBy(key).agg(F.min(F.coalesce("known_since", moment(datetime.min))).alias(column))
 
 
 def _with_failed_rules(

@@ -59,17 +59,11 @@ def admit(warehouse: Warehouse, changes: Changes, options: MergeOptions, step: S
     """
     checked: dict[Entity, DataFrame] = {}
 
-    def parents(entity: Entity) -> DataFrame:
-        stored = warehouse.silver(entity).read_with_superseded().select(entity.key, "known_since")
-        if entity not in checked:
-            return stored
-        return stored.union(checked[entity].where(quality.is_valid()).select(entity.key, "loaded_at"))
-
     def check(entity: Entity) -> DataFrame:
         log = change_log(warehouse, entity)
         if others := log.writers().keys() - {step.writer}:
             raise RuntimeError(f"{entity.name} are merged by {others}; a second stream would repeat its changes")
-        rules = merge.change_rules(entity, options.strict)
+        rules, parents = merge.change_rules(entity, options.strict), _parents_of(changes[entity], warehouse, checked)
         return log.append(quality.check_changes(changes[entity], rules, parents), step)
 
     for generation in _GENERATIONS:
@@ -80,11 +74,23 @@ def admit(warehouse: Warehouse, changes: Changes, options: MergeOptions, step: S
         for entity, rows in checked.items()
     }
     if EVENTS in checked and (options.hold_orphans or _orphans_table(warehouse).has_taken(step)):
-        released = _retry_orphans(warehouse, checked[EVENTS], parents, step)
+        released = _retry_orphans(warehouse, checked, step)
         due[EVENTS] = union_all([due[EVENTS], released.withColumnRenamed("released_at", "due_at")])
     return due
 
 
+def _parents_of(children: DataFrame, warehouse: Warehouse, checked: Changes) -> quality.RowsOf:
+    """Parents' ids with ``known_since``: those in silver that ``children`` name, and the valid ``checked`` ones."""
+
+    def parents(entity: Entity) -> DataFrame:
+        stored = warehouse.silver(entity).read_matching(children, entity.key).select(entity.key, "known_since")
+        if entity not in checked:
+            return stored
+        return stored.union(checked[entity].where(quality.is_valid()).select(entity.key, "loaded_at"))
+
+    return parents
+
+
 def draft_merge(warehouse: Warehouse, entity: Entity, due: Changes, step: Step) -> Draft:
     """The silver rows that the changes from ``admit`` insert or update."""
     table = warehouse.silver(entity)
@@ -102,16 +108,17 @@ def held_events(warehouse: Warehouse) -> DataFrame:
     return _orphans_table(warehouse).read()
 
 
-def _retry_orphans(warehouse: Warehouse, checked: DataFrame, parents: quality.RowsOf, step: Step) -> DataFrame:
+def _retry_orphans(warehouse: Warehouse, checked: Changes, step: Step) -> DataFrame:
     """Store the orphans among the ``checked`` events, and return all held ones whose parents have now arrived."""
     is_released = F.col("released_at").isNotNull()
     waiting = union_all(
         [
             held_events(warehouse).where(~is_released).drop("released_at").withColumn("is_new", F.lit(False)),
-            merge.orphans(checked).withColumn("is_new", F.lit(True)),
+            merge.orphans(checked[EVENTS]).withColumn("is_new", F.lit(True)),
         ]
     )
-    news = merge.with_release_time(waiting, parents).where(is_released | F.col("is_new")).drop("is_new")
+    retried = merge.with_release_time(waiting, _parents_of(waiting, warehouse, checked))
+    news = retried.where(is_released | F.col("is_new")).drop("is_new")
     return _orphans_table(warehouse).upsert(news, merge.ARRIVAL_ORDER, step).where(is_released)
 
 

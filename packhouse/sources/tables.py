@@ -8,6 +8,7 @@ A table has one writing job at a time.
 
 import dataclasses
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from packhouse.operators.joins import having_key_in, lookup
+from packhouse.operators.joins import having_key_in, lookup, sift
 from packhouse.sources.folders import Folder
 
 # Once a table has this many patches, the next upsert folds them into one. If they have grown to this share
@@ -25,8 +26,13 @@ from packhouse.sources.folders import Folder
 MAX_PATCHES = 24
 MAX_PATCH_SHARE = 0.25
 
+# A search in a table of more bytes than this sifts it first, so that the table isn't shuffled whole.
+MAX_UNSIFTED_BYTES = 2**30
+
 _PATCH_NO = "_patch_no"
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Step:
@@ -115,7 +121,13 @@ class Table:
 
         ``column`` must be one that upserts leave as it is, such as the key.
         """
-        return self._read(self._latest_readable(), lambda rows: having_key_in(rows, others, column))
+        version = self._latest_readable()
+        is_large = self._size([*version.folders, *version.patches]) > MAX_UNSIFTED_BYTES
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return having_key_in(sift(rows, others, column) if is_large else rows, others, column)
+
+        return self._read(version, narrow)
 
     def read_with_superseded(self) -> DataFrame:
         """The present rows and some earlier ones. A plain scan, which is enough to learn which keys there are."""
@@ -200,6 +212,9 @@ class Table:
     def _scan(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*[f"{self._root.path}/{name}" for name in folders])
 
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(map(self._root.size, folders))
+
     def _scan_patches(self, version: _Version) -> DataFrame:
         return self._scan(version.patches, version.columns.add(_PATCH_NO, "integer"))
 
@@ -214,8 +229,7 @@ class Table:
 
     def _fold_patches(self, version: _Version) -> _Version:
         """The same rows as ``version`` in fewer folders."""
-        patch_bytes, table_bytes = (sum(map(self._root.size, names)) for names in (version.patches, version.folders))
-        if patch_bytes >= table_bytes * MAX_PATCH_SHARE:
+        if self._size(version.patches) >= self._size(version.folders) * MAX_PATCH_SHARE:
             return dataclasses.replace(version, folders=[self._write(self._read(version))], patches=[])
         patches = self._scan_patches(version)
         return dataclasses.replace(version, patches=[self._write(_drop_superseded(patches, patches, version.key))])
@@ -253,6 +267,7 @@ class Table:
     def _commit(self, previous: _Version, schema: StructType, **changed: list | dict) -> None:
         version = dataclasses.replace(previous, number=previous.number + 1, schema=schema.jsonValue(), **changed)
         self._root.create_text(self._version_file(version.number), json.dumps(dataclasses.asdict(version)))
+        _logger.info("%s is at version %d", self.name, version.number)
         if self._on_commit:
             self._on_commit(self.name)
 

@@ -1,5 +1,7 @@
 """Running a stream into warehouse tables, exactly once."""
 
+import logging
+import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 
@@ -19,6 +21,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_logger = logging.getLogger(__name__)
+
 
 def run_stream(
     warehouse: Warehouse,
@@ -39,11 +43,13 @@ def run_stream(
     failures: list[Exception] = []
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         try:
             handle(batch, Step(stream_id.result(), (batch_id,)))
         except Exception as failure:
             failures.append(failure)
             raise
+        _logger.info("%s finished batch %d in %.1f s", name, batch_id, time.monotonic() - started)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)

@@ -23,7 +23,7 @@ def wrongly_sequenced(events: list[dict]) -> list[str]:
     journeys: dict[int, str] = {}
     for scan in sorted(events, key=place):
         journeys[scan["order_id"]] = journeys.get(scan["order_id"], "") + scan["event_type"]
-    return sorted(str(order_id) for order_id, stages in journeys.items() if not re.match("pick.*pack.*qc.*ship", stages))
+    return sorted(str(number) for number, stages in journeys.items() if not re.match("pick.*pack.*qc.*ship", stages))
 
 
 def test_every_sequence_of_up_to_seven_scans_is_judged_rightly(spark):

@@ -48,7 +48,7 @@ def test_a_folder_of_files_reads_like_its_line_archive(spark, warehouse, source,
 
 
 def test_records_come_back_exactly_whatever_the_header_line_ending_or_compression(warehouse, inbox, landing):
-    sent = [customer(-(2**63), customer_name=' "Änn" \U0001f4e6\\'), customer(None, city=None), customer(1), customer(1)]
+    sent = [customer(-(2**63), customer_name=' "Änn" \U0001f4e6\\'), customer(None, city=None)] * 2
     text = "\r\n".join(["SOME,OTHER,NAMES", "", *map(csv_line, sent)])
     (inbox / "customers_master.csv.gz").write_bytes(gzip.compress(text.encode()))
     bronze.load_files(warehouse, landing, entities=[CUSTOMERS])
@@ -91,7 +91,8 @@ def test_each_file_loads_once_and_wholly_across_a_crash(warehouse, inbox, landin
     def load(time: str) -> None:
         bronze.load_files(warehouse, landing, entities=[ORDERS], clock=lambda: at(time))
 
-    deliver(inbox, {"orders_inc_1.csv": csv_file(ORDERS, order(1)), "orders_inc_2.csv": csv_file(ORDERS, order(2), "?")})
+    good, broken = csv_file(ORDERS, order(1)), csv_file(ORDERS, order(2), "?")
+    deliver(inbox, {"orders_inc_1.csv": good, "orders_inc_2.csv": broken})
     with crash_after_writing(warehouse, last_write):
         load("07-01 00:00")
     deliver(inbox, {"orders_inc_3.csv": csv_file(ORDERS, order(3)), "orders_inc_4.csv": csv_file(ORDERS)})

@@ -61,6 +61,15 @@ def test_files_reach_gold_through_the_first_build_and_the_recurring_jobs(run, tm
     assert [phone for _, phone in run("sql", cities, "--role", "SYSADMIN")] == ["555-1", "555-1", "555-2"]
 
 
+@pytest.mark.thorough
+def test_a_stop_file_ends_the_cycle_before_it_alters_silver(run, warehouse, source, tmp_path):
+    run("build", "--extract", source.folder)
+    source.add_changes(CUSTOMERS, load("07-06 02:00", customer(1)))
+    (tmp_path / "warehouse" / cli.STOP_FILE).touch()
+    assert run("cycle", "--extract", source.folder) == []
+    assert warehouse.silver(CUSTOMERS).read().isEmpty()
+
+
 def test_check_lists_files_with_their_bad_lines(run, tmp_path):
     files = {"orders_master.csv": csv_file(ORDERS, order(1), "a line made up to be bad"), "notes.txt": ["hello"]}
     listed = run("check", "--landing", deliver(tmp_path / "inbox", files))

@@ -11,9 +11,10 @@ from packhouse.entities import EMPLOYEES, EVENTS, ORDERS
 from packhouse.functions.scans import STAGES
 from packhouse.operators import conformance, kpis, quality, workforce
 from packhouse.operators.history import EMPLOYEE_HISTORY
-from packhouse.operators.joins import lookup
+from packhouse.operators.joins import lookup, sift
 from packhouse.queries.inputs import Inputs
-from tests.support import Source, assert_same_rows, at, employee, event, order, records, settings
+from packhouse.sources import tables
+from tests.support import Source, assert_same_rows, at, employee, event, order, records, settings, values
 
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -75,6 +76,24 @@ def test_every_join_of_events_is_split_and_the_result_stays_whole(spark, inputs,
         assert set(re.findall(r"\w+Join\S*|CartesianProduct", plan_of(rows, capsys))) == {"SortMergeJoin(skew=true)"}
 
 
+def test_a_full_sieve_keeps_every_wanted_key_and_few_others(spark):
+    wanted = spark.range(-(2**62), -(2**62) + 7000)
+    kept = values(sift(wanted.union(spark.range(50_000)), wanted, "id", words=1000), "id")
+    assert kept[:7000] == values(wanted, "id")
+    assert len(kept) - 7000 < 0.05 * 50_000
+
+
+def test_a_large_table_is_sifted_before_its_first_shuffle(spark, warehouse, inputs, capsys, monkeypatch):
+    table = warehouse.silver(EVENTS)
+    stored = table.replace(inputs.raw(EVENTS))
+    monkeypatch.setattr(tables, "MAX_UNSIFTED_BYTES", 0)
+    with settings(spark, LIKE_A_CLUSTER):
+        found = table.read_matching(spark.range(5, 9).toDF("order_id"), "order_id")
+        assert_same_rows(found, stored.where("order_id BETWEEN 5 AND 8"))
+        from_the_top = re.findall(r"\w+Join|\bExchange|FileScan", plan_of(found, capsys))
+    assert from_the_top[:4] == ["SortMergeJoin", "Exchange", "BroadcastHashJoin", "FileScan"]
+
+
 def test_the_on_time_share_reads_only_the_shipments_and_three_of_their_columns(inputs, capsys):
     plan = plan_of(kpis.sla_score(inputs.raw(ORDERS), inputs.raw(EVENTS)), capsys, "formatted")
     assert "EqualTo(event_type,ship)" in plan

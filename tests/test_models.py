@@ -177,8 +177,8 @@ def test_outlier_ranks_follow_the_scores(spark, request, data):
 
 def test_wordings_of_one_cause_are_counted_together(spark):
     # The remarks are made up for the test.
-    remarks = ["FAIL - seal broken", "Seal  broken (fail)", "qc failed: seal broken!", "." * 30_000 + "fail: wrong size"]
-    remarks += ["failed: smells odd", "no failure found", "FAIL", "seal broken"]
+    remarks = ["FAIL - seal broken", "Seal  broken (fail)", "qc failed: seal broken!", "failed: smells odd"]
+    remarks += ["." * 30_000 + "fail: wrong size", "no failure found", "FAIL", "seal broken"]
     checks = frame(spark, EVENTS, [event(1, "qc", remarks=text) for text in remarks])
     assert values(themes.failure_causes(checks, staff(spark, [employee(1)])), "theme", "cause", "failed_checks") == [
         ("damage", "seal broken", 3),

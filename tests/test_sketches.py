@@ -61,4 +61,5 @@ def test_percentiles_are_real_durations_of_nearly_the_right_rank(spark, folder):
         assert row.durations == len(exact)
         for share, estimate in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
             assert estimate in exact
-            assert bisect_left(exact, estimate) + 1 - slack <= share * len(exact) <= bisect_right(exact, estimate) + slack
+            first_place, last_place = bisect_left(exact, estimate) + 1, bisect_right(exact, estimate)
+            assert first_place - slack <= share * len(exact) <= last_place + slack
