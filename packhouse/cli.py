@@ -17,6 +17,7 @@ from packhouse.plans import bronze, first_build, gold, merges, reports, serving
 from packhouse.plans.cycle import DEFAULT_INTERVAL, Cycle, CycleStopped, cycle_log
 from packhouse.plans.dimensions import read_dimension, run_history
 from packhouse.plans.feeds import BronzeFeed, ExtractFeed, Feed
+from packhouse.plans.profiles import PROFILES
 from packhouse.session import start_session
 from packhouse.sources.extract import Extract
 from packhouse.sources.landing import open_landing
@@ -63,6 +64,7 @@ _OPTIONS = {
     "--catalog-schema": {"help": "also register the tables in this schema of the Spark catalog"},
     "--role": {"help": "the reader's role (default: a restricted one)"},
     "statement": {"help": "a SELECT statement"},
+    "profile": {"choices": PROFILES, "metavar": "profile", "help": "one of %(choices)s"},
     "report": {"choices": reports.reports(now()), "metavar": "report", "help": "one of %(choices)s"},
     "monitor": {"choices": _MONITORS, "metavar": "monitor", "help": "one of %(choices)s"},
     "extract": {"help": "a folder of typed Parquet tables"},
@@ -84,7 +86,12 @@ def load(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Append the CSV files that have arrived to bronze, each one once."""
     landing = open_landing(warehouse.spark, given.landing)
     bronze.load_files(warehouse, landing, on_bad_line=given.on_bad_line, every=given.every)
-    return bronze.increment_report(warehouse).orderBy("entity")
+    return bronze.file_log(warehouse).read().orderBy("loaded_at", "status", "file_name", ascending=[False, True, True])
+
+
+def profile(warehouse: Warehouse, given: Namespace) -> DataFrame:
+    """Examine the full load before it is cleaned, and store the result."""
+    return warehouse.report(given.profile).replace(PROFILES[given.profile](_feed(warehouse, given).raw))
 
 
 def build(warehouse: Warehouse, given: Namespace) -> DataFrame:
@@ -117,6 +124,11 @@ def merge(warehouse: Warehouse, given: Namespace) -> DataFrame:
     return merges.merge_report(warehouse).orderBy("loaded_at", "entity", ascending=[False, True])
 
 
+def refusals(warehouse: Warehouse, given: Namespace) -> DataFrame:
+    """Count the changes that were refused, by load and rule."""
+    return merges.refusal_report(warehouse).orderBy("loaded_at", "changes", ascending=False)
+
+
 def history(warehouse: Warehouse, given: Namespace) -> None:
     """Only bring customer and employee history up to date."""
     run_history(warehouse, _feed(warehouse, given), load_by_load=given.load_by_load, every=given.every)
@@ -162,12 +174,14 @@ def compact(warehouse: Warehouse, given: Namespace) -> None:
 _JOBS: dict[Job, tuple[str, ...]] = {
     check: ("--landing",),
     load: ("--landing", "--on-bad-line", "--every"),
+    profile: ("profile", "--extract"),
     build: ("--extract", "--run-time"),
     pending: ("--extract",),
     cycle: ("--extract", "--strict", "--hold-orphans", "--load-by-load", "--every"),
     merge: ("--extract", "--strict", "--hold-orphans", "--every"),
     history: ("--extract", "--load-by-load", "--every"),
     anomalies: ("--run-time",),
+    refusals: (),
     dashboards: ("--catalog-schema",),
     report: ("report", "--run-time"),
     sql: ("statement", "--role"),

@@ -57,18 +57,14 @@ def anomaly_rates(findings: DataFrame, orders: DataFrame) -> DataFrame:
 
     In ``anomaly_rate``, order 5 and employee 5 are one id; ``by_type_rate`` counts an id once per issue type.
     """
-    flagged = findings.agg(
-        F.count_distinct("id").alias("ids"), F.count_distinct("issue_type", "id").alias("typed_ids")
-    )
+    flagged = findings.agg(F.count_distinct("id").alias("ids"), F.count_distinct("issue_type", "id").alias("typed_ids"))
     return flagged.withColumn("orders", orders.agg(F.count("*")).scalar()).select(
         rounded_percent(F.col("ids"), F.col("orders")).alias("anomaly_rate"),
         rounded_percent(F.col("typed_ids"), F.col("orders")).alias("by_type_rate"),
     )
 
 
-def headline_figures(
-    orders: DataFrame, events: DataFrame, inventory: DataFrame, findings: DataFrame
-) -> DataFrame:
+def headline_figures(orders: DataFrame, events: DataFrame, inventory: DataFrame, findings: DataFrame) -> DataFrame:
     """One row with orders, revenue, on-time share, stock utilisation and anomaly rate."""
     sales = orders.agg(F.count("*").alias("total_orders"), money_total("order_value").alias("revenue"))
     return sales.withColumns(

@@ -71,7 +71,8 @@ def _quarantine(warehouse: Warehouse) -> Table:
     return warehouse.audit("quarantined_lines", _QUARANTINE_SCHEMA)
 
 
-def _file_log(warehouse: Warehouse) -> Table:
+def file_log(warehouse: Warehouse) -> Table:
+    """Every file that was offered, with its verdict and the time of its load."""
     return warehouse.audit("files", _FILE_LOG_SCHEMA)
 
 
@@ -96,7 +97,7 @@ def load_files(
     The verdict on each file is logged first and everything else follows from the log, so a replay reaches
     the same result. A file name that is already logged is passed over; a repaired file needs a new name.
     """
-    log = _file_log(warehouse)
+    log = file_log(warehouse)
 
     def handle(batch: DataFrame, step: Step) -> None:
         with staged(warehouse.spark, batch, "entity") as records:
@@ -148,7 +149,7 @@ def _append_records(
 def _announce_load(warehouse: Warehouse, entities: Sequence[Entity], step: Step) -> None:
     """Tell consumers of a load only once all its tables have it, so that no child reaches them before its parent."""
     folders = {entity.name: warehouse.bronze(entity).writers()[step.writer] for entity in entities}
-    load_id = posixpath.basename(_file_log(warehouse).writers()[step.writer])
+    load_id = posixpath.basename(file_log(warehouse).writers()[step.writer])
     if not warehouse.root.holds(notice := f"{_NOTICES}/{load_id}.json"):
         warehouse.root.create_text(notice, json.dumps(folders))
 
@@ -174,7 +175,7 @@ def file_report(warehouse: Warehouse) -> DataFrame:
     """Per file seen so far: its verdict, and how many of its rows the bronze table really holds."""
     stored = union_all(warehouse.bronze(entity).read().select("file_name") for entity in ENTITIES)
     return (
-        _file_log(warehouse)
+        file_log(warehouse)
         .read()
         .join(stored.groupBy("file_name").agg(F.count("*").alias("rows_loaded")), "file_name", "left")
         .select("file_name", "entity", "load_kind", "records", "bad_records", "status", "rows_loaded")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from packhouse.models import customer_value, forecast, outliers, shipping, themes
 from packhouse.operators import (
+    anomalies,
     conformance,
     history,
     identity,
@@ -27,6 +28,7 @@ from packhouse.plans.serving import (
     FACT_EVENTS,
     FACT_ORDERS,
     LIFECYCLE,
+    REJECTED_STOCK,
     Derived,
 )
 from packhouse.sources.warehouse import Warehouse
@@ -59,6 +61,7 @@ def reports(run_time: datetime) -> dict[str, Derived]:
         "picker_error_rates": Derived(workforce.picker_error_rates, FACT_EVENTS),
         "work_by_role": Derived(history.work_by_role_of_the_day, FACT_EVENTS, DIM_EMPLOYEES),
         "reorder_list": Derived(stock.reorder_list, DIM_INVENTORY),
+        "overreserved_stock": Derived(anomalies.overreserved_stock, REJECTED_STOCK, detected_at=run_time),
         "orders_with_customer": Derived(history.orders_with_customer_of_the_day, FACT_ORDERS, DIM_CUSTOMERS),
         "segment_moves": Derived(history.segment_moves, DIM_CUSTOMERS),
         "identity_groups": Derived(identity.identity_groups, DIM_CUSTOMERS),

@@ -1,33 +1,22 @@
 """Profiles of the raw tables: what a load looks like before any rule is applied."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from packhouse.entities import ENTITIES, EVENTS, ORDERS, Entity
-from packhouse.operators import profiling
-from packhouse.operators.joins import union_all
+from packhouse.entities import ENTITIES, Entity
+from packhouse.plans import profiles
+from packhouse.plans.profiles import HOT_SHARE, WATCHED_KEYS
 from packhouse.queries.inputs import Inputs
 from packhouse.queries.silver import names_where_sql
 
-# The join keys in which shared logins, test orders and bulk buyers show, and the share that makes one hot.
-WATCHED_KEYS = ((EVENTS, "employee_id"), (EVENTS, "order_id"), (ORDERS, "customer_id"))
-HOT_SHARE = 0.003
-
 
 def approx_bronze_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, blank text and about how many distinct values each raw column has."""
-    raw = Inputs(spark, sf_dir).raw
-    return union_all(
-        profiling.column_profile(raw(entity)).select(F.lit(f"{entity.name}_raw").alias("table_name"), "*")
-        for entity in ENTITIES
-    )
+    return profiles.columns(Inputs(spark, sf_dir).raw)
 
 
 def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Employees, orders and customers that hold a large enough share of the rows to distort the indicators."""
-    raw = Inputs(spark, sf_dir).raw
-    keys = {f"{entity.name}_raw.{column}": raw(entity).select(column) for entity, column in WATCHED_KEYS}
-    return profiling.hot_keys(keys, HOT_SHARE)
+    """Shared logins, test orders and bulk buyers, found by their large share of the rows."""
+    return profiles.hot_keys(Inputs(spark, sf_dir).raw)
 
 
 APPROX_HOT_KEYS_SQL = " UNION ALL ".join(
@@ -43,8 +32,7 @@ APPROX_HOT_KEYS_SQL = " UNION ALL ".join(
 
 def key_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ids of all five entities that come with differing rows, and the columns in which they differ."""
-    raw = Inputs(spark, sf_dir).raw
-    return union_all(profiling.key_conflicts(entity, raw(entity)) for entity in ENTITIES)
+    return profiles.key_conflicts(Inputs(spark, sf_dir).raw)
 
 
 def _conflicts_sql(entity: Entity) -> str:

@@ -1,11 +1,9 @@
 """Cleaning the full load, and accounting for what cleaning removes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from packhouse.entities import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, INVENTORY, ORDERS
-from packhouse.operators import quality
-from packhouse.operators.joins import union_all
+from packhouse.plans import profiles
 from packhouse.plans.silver import read_silver, rejects_table, silver_report
 from packhouse.queries.inputs import Inputs
 
@@ -127,11 +125,7 @@ REJECTS_EVENTS_SQL = _rejects_sql("events")
 
 def quality_rule_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per cleaning rule, how many distinct rows break it, and how many of those break no other."""
-    raw = Inputs(spark, sf_dir).raw
-    return union_all(
-        quality.rule_report(quality.check(entity, raw), rules).select(F.lit(entity.name).alias("entity"), "*")
-        for entity, rules in quality.RULES.items()
-    )
+    return profiles.broken_rules(Inputs(spark, sf_dir).raw)
 
 
 QUALITY_RULE_REPORT_SQL = " UNION ALL ".join(

@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 from packhouse.entities import Entity
 from packhouse.sources.folders import Folder
 
+# A full load is streamed in micro-batches of about this many bytes, so that a restart doesn't begin it anew.
+# Changes get no such limit, as it could part a load's children from their parents.
+RAW_BATCH_BYTES = 2**38
+
 
 class Extract:
     """A folder with ``<entity>_raw.parquet`` and ``<entity>_inc.parquet``, each a file or a folder of files."""
@@ -28,7 +32,7 @@ class Extract:
         return self.raw(entity).union(self.changes(entity).select(*entity.columns))
 
     def raw_stream(self, entity: Entity) -> DataFrame:
-        return parquet_stream(self.spark, self._path(entity, "raw"), entity.schema)
+        return parquet_stream(self.spark, self._path(entity, "raw"), entity.schema, maxBytesPerTrigger=RAW_BATCH_BYTES)
 
     def change_stream(self, entity: Entity) -> DataFrame:
         return parquet_stream(self.spark, self._path(entity, "inc"), entity.change_schema)
@@ -45,9 +49,9 @@ def arriving_files(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "100000d")
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: StructType | str, **options: int) -> DataFrame:
     """Stream a Parquet folder or single file. Spark streams a single file only when a glob names it."""
     parent, name = posixpath.split(Folder(spark, path).path)
     if not Folder(spark, parent).holds(name):
         raise FileNotFoundError(f"there is nothing at {path}")
-    return arriving_files(spark).schema(schema).parquet(f"{parent}/{{{name}}}")
+    return arriving_files(spark).options(**options).schema(schema).parquet(f"{parent}/{{{name}}}")

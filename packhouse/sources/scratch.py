@@ -38,9 +38,7 @@ def staged(spark: SparkSession, batch: DataFrame, *partition_by: str) -> Iterato
         yield _write_and_read(spark, batch, folder, *partition_by)
 
 
-def _write_and_read(
-    spark: SparkSession, rows: DataFrame, folder: TemporaryFolder, *partition_by: str
-) -> DataFrame:
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: TemporaryFolder, *partition_by: str) -> DataFrame:
     path = f"{folder.path}/rows"
     rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)

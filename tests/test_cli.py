@@ -36,13 +36,14 @@ def test_files_reach_gold_through_the_first_build_and_the_recurring_jobs(run, tm
         "events_master.csv": csv_file(EVENTS, *(event(n, stage) for n, stage in enumerate(STAGES[:3]))),
     }
     inbox = deliver(tmp_path / "inbox", master)
-    run("load", "--landing", inbox)
+    assert [row[0] for row in run("load", "--landing", inbox)] == sorted(master)
     summary = run("build", "--run-time", "2024-07-01")
     assert summary == [["1", "3", "1", "2", "1", "1", "10.00", "0.0", "100.0", "100.0"]]
 
+    unpriced = order(3, order_value=None)
     increments = {
         "customers_inc.csv": csv_file(CUSTOMERS, customer(1, city="Southtown"), customer(3, state="ZN")),
-        "orders_inc.csv": csv_file(ORDERS, order(2, customer_id=3), order(2, order_value=Decimal(5))),
+        "orders_inc.csv": csv_file(ORDERS, order(2, customer_id=3), order(2, order_value=Decimal(5)), unpriced),
         "events_inc.csv": csv_file(EVENTS, event(3, "ship", at("03-04 10:00")), event(4, "pack", order_id=2)),
     }
     run("load", "--landing", deliver(inbox, increments))
@@ -50,6 +51,7 @@ def test_files_reach_gold_through_the_first_build_and_the_recurring_jobs(run, tm
     for job in jobs:
         run(job)
     assert run("pending") == []
+    assert [(row[0], row[2]) for row in run("refusals")] == [("orders", "order_value")]
     run("compact")
 
     assert run("sql", "SELECT sum(order_value) FROM fact_orders") == [["15.00"]]
@@ -79,6 +81,11 @@ def test_check_lists_files_with_their_bad_lines(run, tmp_path):
     ]
 
 
+def test_profile_examines_the_full_load(run, source):
+    source.add_raw(ORDERS, [order(1), order(1), order(1, status=None), order(2), order(2)])
+    assert run("profile", "key_conflicts", "--extract", source.folder) == [["orders", "1", "3", "2", "[status]"]]
+
+
 def test_watch_prints_the_live_table(run, source):
     source.add_changes(INVENTORY, load("07-06 02:00", stock(1), stock(2, on_hand_qty=3)))
     assert [row[2:] for row in run("watch", "low_stock_alerts", source.folder)] == [["2", "SKU-1", "WH-1", "3", "10"]]

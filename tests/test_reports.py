@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from packhouse.entities import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
+from packhouse.entities import CUSTOMERS, EMPLOYEES, EVENTS, INVENTORY, ORDERS
 from packhouse.operators import history, integrity, merge, quality
 from packhouse.operators.history import CUSTOMER_HISTORY, DIMENSIONS, EMPLOYEE_HISTORY
 from packhouse.plans import gold
 from packhouse.plans.reports import reports, run_report
+from packhouse.plans.silver import build_silver
 from packhouse.queries.inputs import RUN_TIME, Inputs
 from packhouse.session import side_by_side
 from tests.support import customer, day, employee, event, frame, order, values
@@ -16,6 +17,7 @@ from tests.support import customer, day, employee, event, frame, order, values
 @pytest.mark.thorough
 def test_every_report_runs_on_odd_gold_tables(spark, warehouse, odd_dir):
     inputs = Inputs(spark, odd_dir)
+    build_silver(warehouse, inputs.raw, [INVENTORY])
     for entity in gold.SNAPSHOTS:
         admitted = quality.keep_valid(inputs.records(entity), merge.change_rules(entity), inputs.records)
         gold.snapshot(warehouse, entity).replace(admitted)

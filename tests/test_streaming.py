@@ -10,6 +10,7 @@ from packhouse.entities import EMPLOYEES, EVENTS, INVENTORY, ORDERS
 from packhouse.operators.history import EMPLOYEE_HISTORY
 from packhouse.queries import streams
 from packhouse.queries.inputs import Inputs
+from packhouse.sources import extract
 from packhouse.streaming import alerts, dedup, lateness, progress, rates, sessions
 from tests.odd_data import LOADS
 from tests.support import assert_same_rows, at, crash_after_writing, event, load, records_of, run_sql, stock, values
@@ -90,6 +91,16 @@ def test_a_late_event_joins_two_sessions_across_exactly_thirty_minutes(warehouse
     assert sessions_after("10:30", "10:00") == [("10:00", 3), ("11:30", 1)]
 
 
+def test_a_large_full_load_is_taken_whole_in_several_batches(warehouse, source, inputs, monkeypatch):
+    monkeypatch.setattr(extract, "RAW_BATCH_BYTES", 1)
+    written: list[str] = []
+    warehouse.on_commit = written.append
+    source.add_raw(EVENTS, [event(1), event(2)])
+    source.add_raw(EVENTS, [event(2), event(3)])
+    assert values(rates.track_throughput(warehouse, inputs.raw_stream(EVENTS)), "events") == [3]
+    assert len(written) > 1
+
+
 def test_a_monitor_with_an_interval_keeps_taking_deliveries_until_stopped(spark, warehouse, source, inputs):
     written: Queue[str] = Queue()
     warehouse.on_commit = written.put
