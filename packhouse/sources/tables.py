@@ -69,6 +69,10 @@ class _Version:
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def all_folders(self) -> list[str]:
+        return [*self.folders, *self.patches]
+
     def has_taken(self, step: Step | None) -> bool:
         latest = self.steps.get(step.writer) if step else None
         return latest is not None and tuple(latest["position"]) >= step.position
@@ -109,8 +113,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the table's present rows, relative to the root."""
-        version = self._latest()
-        return [*version.folders, *version.patches]
+        return self._latest().all_folders
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
@@ -122,7 +125,7 @@ class Table:
         ``column`` must be one that upserts leave as it is, such as the key.
         """
         version = self._latest_readable()
-        is_large = self._size([*version.folders, *version.patches]) > MAX_UNSIFTED_BYTES
+        is_large = self._size(version.all_folders) > MAX_UNSIFTED_BYTES
 
         def narrow(rows: DataFrame) -> DataFrame:
             return having_key_in(sift(rows, others, column) if is_large else rows, others, column)
@@ -132,7 +135,7 @@ class Table:
     def read_with_superseded(self) -> DataFrame:
         """The present rows and some earlier ones. A plain scan, which is enough to learn which keys there are."""
         version = self._latest_readable()
-        return self._scan([*version.folders, *version.patches], version.columns)
+        return self._scan(version.all_folders, version.columns)
 
     def last_written_by(self, writer: str) -> DataFrame:
         """The rows that a stream's latest step wrote."""
@@ -192,7 +195,7 @@ class Table:
     def compact(self) -> None:
         """Rewrite a table that has grown by appends or upserts as one folder, to speed up reading."""
         version = self._latest()
-        if len(version.folders) + len(version.patches) > 1:
+        if len(version.all_folders) > 1:
             self._commit(version, version.columns, folders=[self._write(self._read(version))], patches=[])
 
     @staticmethod
@@ -215,23 +218,22 @@ class Table:
     def _size(self, folders: Sequence[str]) -> int:
         return sum(map(self._root.size, folders))
 
-    def _scan_patches(self, version: _Version) -> DataFrame:
-        return self._scan(version.patches, version.columns.add(_PATCH_NO, "integer"))
+    def _scan_numbered(self, folders: Sequence[str], version: _Version) -> DataFrame:
+        """Rows with the number of their patch, which is null outside patches."""
+        return self._scan(folders, version.columns.add(_PATCH_NO, "integer"))
 
     def _read(self, version: _Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        rows = narrow(self._scan(version.folders, version.columns))
         if not version.patches:
-            return rows
-        patches = narrow(self._scan_patches(version))
-        untouched = _drop_superseded(rows.withColumn(_PATCH_NO, F.lit(0)), patches, version.key)
-        upserted = _drop_superseded(patches, patches, version.key) if len(version.patches) > 1 else patches
-        return untouched.unionByName(upserted).drop(_PATCH_NO)
+            return narrow(self._scan(version.folders, version.columns))
+        rows = narrow(self._scan_numbered(version.all_folders, version))
+        patches = narrow(self._scan_numbered(version.patches, version))
+        return _drop_superseded(rows, patches, version.key).drop(_PATCH_NO)
 
     def _fold_patches(self, version: _Version) -> _Version:
         """The same rows as ``version`` in fewer folders."""
         if self._size(version.patches) >= self._size(version.folders) * MAX_PATCH_SHARE:
             return dataclasses.replace(version, folders=[self._write(self._read(version))], patches=[])
-        patches = self._scan_patches(version)
+        patches = self._scan_numbered(version.patches, version)
         return dataclasses.replace(version, patches=[self._write(_drop_superseded(patches, patches, version.key))])
 
     def _check_columns(self, rows: DataFrame, version: _Version) -> None:
@@ -274,5 +276,5 @@ class Table:
 
 def _drop_superseded(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
     newest = patches.dropna(how="all", subset=list(key)).groupBy(*key).agg(F.max(_PATCH_NO).alias("_newest"))
-    is_older = F.expr(f"{_PATCH_NO} < _newest")
+    is_older = F.expr(f"coalesce({_PATCH_NO}, 0) < _newest")
     return lookup(rows, newest, key, "left_anti", condition=is_older, nulls_match=len(key) > 1)
