@@ -24,6 +24,9 @@ LIKE_A_CLUSTER = {
     "spark.sql.files.minPartitionNum": "8",
 }
 
+# A join whose hot keys were split, and one between two tables that have a single row per key.
+SPLIT, PER_KEY = "SortMergeJoin(skew=true)", "SortMergeJoin"
+
 
 @pytest.fixture(scope="module")
 def inputs(spark, tmp_path_factory) -> Inputs:
@@ -56,24 +59,25 @@ def test_a_lookup_in_an_aggregate_spreads_the_hot_key_over_tasks(spark, inputs):
     assert len(tasks) >= 3
 
 
+def hub_scorecard(inputs: Inputs) -> DataFrame:
+    return workforce.hub_scorecard(inputs.raw(EVENTS), inputs.first_versions(EMPLOYEE_HISTORY))
+
+
 @pytest.mark.parametrize(
-    "job",
+    ("job", "joins"),
     [
-        pytest.param(lambda inputs: quality.check(EVENTS, inputs.raw), id="cleaning"),
-        pytest.param(lambda inputs: conformance.broken_sequences(inputs.raw(EVENTS)), id="sequences"),
-        pytest.param(lambda inputs: conformance.unchecked_shipments(inputs.raw(EVENTS)), id="shipments"),
-        pytest.param(
-            lambda inputs: workforce.hub_scorecard(inputs.raw(EVENTS), inputs.first_versions(EMPLOYEE_HISTORY)),
-            id="hubs",
-        ),
+        pytest.param(lambda inputs: quality.check(EVENTS, inputs.raw), [SPLIT, SPLIT], id="cleaning"),
+        pytest.param(lambda inputs: conformance.broken_sequences(inputs.raw(EVENTS)), [PER_KEY, SPLIT], id="sequences"),
+        pytest.param(lambda inputs: conformance.unchecked_shipments(inputs.raw(EVENTS)), [SPLIT], id="shipments"),
+        pytest.param(hub_scorecard, [SPLIT], id="hubs"),
     ],
 )
-def test_every_join_of_events_is_split_and_the_result_stays_whole(spark, inputs, capsys, job):
+def test_every_join_of_events_is_split_and_the_result_stays_whole(spark, inputs, capsys, job, joins):
     expected = records(job(inputs))
     with settings(spark, LIKE_A_CLUSTER):
         rows = job(inputs)
         assert_same_rows(rows, expected)
-        assert set(re.findall(r"\w+Join\S*|CartesianProduct", plan_of(rows, capsys))) == {"SortMergeJoin(skew=true)"}
+        assert re.findall(r"\w+Join\S*|CartesianProduct", plan_of(rows, capsys)) == joins
 
 
 def test_a_full_sieve_keeps_every_wanted_key_and_few_others(spark):
