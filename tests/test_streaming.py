@@ -91,6 +91,12 @@ def test_a_late_event_joins_two_sessions_across_exactly_thirty_minutes(warehouse
     assert sessions_after("10:30", "10:00") == [("10:00", 3), ("11:30", 1)]
 
 
+def test_a_flood_of_copies_passes_once_and_near_copies_stay_apart(warehouse, source, inputs):
+    distinct = [event(1, remarks=None), event(1, remarks=""), event(1, remarks=" "), dict.fromkeys(EVENTS.columns)]
+    source.add_raw(EVENTS, distinct * 10_000)
+    assert_same_rows(dedup.keep_distinct_events(warehouse, inputs.raw_stream(EVENTS)), distinct)
+
+
 def test_a_large_full_load_is_taken_whole_in_several_batches(warehouse, source, inputs, monkeypatch):
     monkeypatch.setattr(extract, "RAW_BATCH_BYTES", 1)
     written: list[str] = []
