@@ -5,8 +5,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packhouse.operators.components import connected_groups
 from packhouse.operators.joins import lookup, union_all
-from packhouse.sources.scratch import materialize
+from packhouse.sources.scratch import Workspace, materialize
 
 # A contact that more accounts than this share is a placeholder, such as a shop's own number.
 MAX_ACCOUNTS_PER_CONTACT = 20
@@ -14,7 +15,9 @@ MAX_ACCOUNTS_PER_CONTACT = 20
 
 def identity_groups(customers: DataFrame, max_accounts: int = MAX_ACCOUNTS_PER_CONTACT) -> DataFrame:
     """Per customer id, the least id and the size of the group that chains of shared contacts connect it to."""
-    members = connected_groups(_contact_links(customers, max_accounts)).toDF("customer_id", "group_id")
+    with Workspace(customers.sparkSession) as space:
+        stars = connected_groups(_contact_links(customers, max_accounts), space)
+        members = materialize(stars.toDF("customer_id", "group_id"))
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     linked = union_all([lookup(members, sizes, "group_id"), sizes.withColumn("customer_id", F.col("group_id"))])
     return (
@@ -46,40 +49,3 @@ def _contact_links(customers: DataFrame, max_accounts: int) -> DataFrame:
     )
     links = lookup(holders, shared, ["kind", "contact"], "inner").select(F.col("customer_id").alias("high"), "low")
     return links.where(F.col("high") > F.col("low"))
-
-
-def connected_groups(links: DataFrame) -> DataFrame:
-    """Rewire ``links`` (``high`` > ``low``) until every node but a group's least points straight at that least.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). Chains about halve with each pass and the number of links never grows. Neighbourhoods are
-    reduced by ``min``, so a node with very many links is never held by one task.
-    """
-    links = materialize(links.select("high", "low").distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
-
-
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of every link on to that end's own least neighbour."""
-    onward = lookup(links, _least_neighbours(links).withColumnRenamed("high", "low"), "low")
-    return onward.select("high", F.coalesce("least", "low").alias("low"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every node, and all its lower neighbours, to the least of these."""
-    rewired = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = lookup(links, _least_neighbours(links), "high", "inner")
-    return joined.select(rewired.alias("high"), F.col("least").alias("low")).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """True if no node that has a lower neighbour has any other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("is_high").alias("is_high"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()

@@ -38,12 +38,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         target = self._locate(name)
         draft = self._hadoop_path(target.getParent(), f"_{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
@@ -59,9 +62,12 @@ class TemporaryFolder(Folder):
         self._files.mkdirs(self._created)
         self._files.deleteOnExit(self._created)
 
+    def remove(self) -> None:
+        self._files.delete(self._created, True)
+        self._files.cancelDeleteOnExit(self._created)
+
     def __enter__(self) -> "TemporaryFolder":
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._files.delete(self._created, True)
-        self._files.cancelDeleteOnExit(self._created)
+        self.remove()

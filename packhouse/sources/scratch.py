@@ -14,19 +14,46 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="packhouse-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{tempfile.gettempdir()}"
     return TemporaryFolder(spark, shared)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back: cuts the lineage and tells Spark their true size."""
+    """Compute ``rows`` once and read them back: cuts the lineage and tells Spark their true size.
+
+    The copy lasts until the application ends. Steps on the way to a result belong in a ``Workspace``.
+    """
     spark = rows.sparkSession
     return _write_and_read(spark, rows, scratch_folder(spark))
 
 
+class Workspace:
+    """``materialize`` for results that are needed only within a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(self._spark)
+        copy = _write_and_read(self._spark, rows, folder)
+        self._folders[copy] = folder
+        return copy
+
+    def release(self, copy: DataFrame) -> None:
+        """Free a result of ``keep`` before the block ends."""
+        self._folders.pop(copy).remove()
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        for copy in list(self._folders):
+            self.release(copy)
+
+
 @contextmanager
 def staged(spark: SparkSession, batch: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """``materialize`` for a micro-batch, valid within the block.
