@@ -19,7 +19,6 @@ _STARTS = 12
 
 # The centres count as settled once no coordinate moves further than this, in standard deviations.
 _SETTLED = 0.005
-_MAX_ITERATIONS = 50
 
 
 def value_clusters(orders: DataFrame, as_of: date, clusters: int = 5, seed: int = 0) -> DataFrame:
@@ -41,12 +40,12 @@ def value_clusters(orders: DataFrame, as_of: date, clusters: int = 5, seed: int
         return customers.withColumn("cluster", F.lit(0))
     points = _standardised(customers)
     centres = _best_start(*_group_means(points, F.col("cell")), clusters, np.random.default_rng(seed))
-    for _ in range(_MAX_ITERATIONS):
+    # No step raises the sum of squared distances, and there are finitely many groupings, so the centres do settle.
+    has_settled = False
+    while not has_settled:
         moved, _sizes = _group_means(points, _nearest(centres))
         has_settled = moved.shape == centres.shape and np.abs(moved - centres).max() < _SETTLED
         centres = moved
-        if has_settled:
-            break
     by_revenue = centres[np.argsort(centres[:, MEASURES.index("revenue")], kind="stable")]
     return points.select(*customers.columns, _nearest(by_revenue).alias("cluster"))
 
@@ -105,7 +104,7 @@ def _best_start(cells: np.ndarray, sizes: np.ndarray, clusters: int, random: np.
         for _ in range(clusters):
             centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
             odds = sizes * squared_distances(centres).min(axis=1)
-        for _ in range(_MAX_ITERATIONS):
+        while True:
             weights = np.eye(clusters)[squared_distances(centres).argmin(axis=1)].T * sizes
             if not weights.any(axis=1).all():
                 break

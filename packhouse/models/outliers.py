@@ -9,8 +9,8 @@ from packhouse.functions.scans import STAGES, is_failed_check, is_stage
 from packhouse.operators.joins import lookup
 from packhouse.sources.scratch import materialize
 
-# A group with fewer members says too little; they are compared with the whole workforce instead.
-MIN_PEERS = 5
+# A group's norms are blended with those of its whole role, which weigh as much as this many members.
+ROLE_WEIGHT = 5
 
 _PEER_GROUP = ["role", "shift"]
 
@@ -32,7 +32,8 @@ def employee_outliers(events: DataFrame, employees: DataFrame) -> DataFrame:
     """Rank the active employees that have events by how far they depart from their peers.
 
     Usual behaviour is learned as each signal's median and interquartile range within the peer group, which
-    the outliers themselves can't shift. ``outlier_score`` is the root mean square of an employee's deviations,
+    the outliers themselves can't shift. The smaller a group, the more its norms are those of its role on all
+    shifts. ``outlier_score`` is the root mean square of an employee's deviations,
     ``main_signal`` names the largest and ``main_deviation`` gives it with its sign. Rank 1 is the most unusual.
     """
     behaviour = materialize(_behaviour(events, employees))
@@ -41,13 +42,14 @@ def employee_outliers(events: DataFrame, employees: DataFrame) -> DataFrame:
         F.count("*").alias("peers"),
         *[F.percentile_approx(signal, [0.25, 0.5, 0.75]).alias(signal) for signal in signals],
     )
-    group_norms = behaviour.groupBy(*_PEER_GROUP).agg(norms.alias("usual")).where(F.col("usual.peers") >= MIN_PEERS)
-    compared = lookup(behaviour, group_norms, _PEER_GROUP, nulls_match=True).withColumn(
-        "usual", F.coalesce("usual", behaviour.agg(norms).scalar())
-    )
+    group_norms = behaviour.groupBy(*_PEER_GROUP).agg(norms.alias("of_group"))
+    role_norms = behaviour.groupBy("role").agg(norms.alias("of_role"))
+    compared = lookup(behaviour, lookup(group_norms, role_norms, "role", nulls_match=True), _PEER_GROUP, nulls_match=True)
+    own_share = F.col("of_group.peers") / (F.col("of_group.peers") + ROLE_WEIGHT)
 
     def deviation(signal: str) -> Column:
-        quartiles = F.col("usual")[signal]
+        of_group, of_role = F.col("of_group")[signal], F.col("of_role")[signal]
+        quartiles = [own_share * of_group[index] + (1 - own_share) * of_role[index] for index in range(3)]
         spread = (quartiles[2] - quartiles[0]) / _IQR_PER_DEVIATION
         # With few scans, any signal varies by chance alone, and by about this much.
         chance = 1 / F.sqrt("events")
@@ -59,7 +61,7 @@ def employee_outliers(events: DataFrame, employees: DataFrame) -> DataFrame:
     scored = compared.withColumns({signal: deviation(signal) for signal in signals}).select(
         "employee_id",
         *_PEER_GROUP,
-        "usual.peers",
+        "of_group.peers",
         "events",
         "active_days",
         F.round(F.sqrt(mean_square), 2).alias("outlier_score"),

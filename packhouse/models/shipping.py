@@ -1,8 +1,8 @@
 """How long a new order will take to ship, and how likely it is to miss its promise.
 
-Both models use only what is known when the order is placed. Those traits are few and discrete, so Spark
-first sums up the learning orders per combination of traits. The fit then iterates over that summary, whose
-size doesn't depend on the number of orders, and gives what a fit on the single orders would.
+Both models use only what is known when the order is placed. Those traits are discrete, so Spark first sums up the
+learning orders per combination of traits. The fit then iterates over that summary, and gives what a fit on the
+single orders would. Channels, of which there may be any number, each get an effect that is joined to the orders.
 """
 
 from datetime import date
@@ -14,104 +14,112 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.clock import SECONDS_PER_HOUR, midnight
 from packhouse.functions.labels import tidy_label
+from packhouse.operators.joins import lookup
 from packhouse.operators.lifecycle import shipped_late, with_ship_time
-from packhouse.sources.scratch import materialize
+from packhouse.sources.scratch import materialize, staged
 
 # Longer times from order to shipment are taken for clock errors.
 MAX_HOURS_TO_SHIP = 720
 
-# Promises further out than this many days are all alike.
-_MAX_LEAD_DAYS = 8
-
-# The most common channels get a coefficient of their own; all others, unseen ones too, share the intercept.
-_MAX_CHANNELS = 20
+# A channel's effect is drawn towards none by so many imagined orders, so rare and unseen channels count as usual.
+_CHANNEL_SMOOTHING = 2
 
 # Just enough of a penalty to settle the coefficients of traits that are rare or always go together.
 _RIDGE = 1e-4
 
 
 def late_shipment_risk(orders: DataFrame, events: DataFrame, first_new_day: date) -> DataFrame:
-    """Orders from ``first_new_day`` on, with a ``late_probability`` from a logistic regression on earlier ones."""
-    labelled = materialize(_with_traits(with_ship_time(orders, events), shipped_late().alias("late")))
-    is_new = F.col("order_date") >= first_new_day
-    learning = labelled.where(~is_new & F.col("late").isNotNull())
+    """Orders from ``first_new_day`` on, with a ``late_probability`` from a logistic regression on earlier ones.
 
-    lead_days, weekday = F.col("lead_days"), F.col("weekday")
+    Its main predictor is the margin between the time that was promised and the time that such orders take.
+    """
+    is_new = F.col("order_date") >= first_new_day
+    timed = _with_expected_time(_with_traits(orders, events), ~is_new & (F.col("hours") >= 0))
+    lead_days = F.greatest(F.datediff("promised_ship_date", "order_date"), F.lit(0))
+    log_lead = F.log1p(lead_days * 24)
+    margin = F.round(log_lead - F.col("log_hours"), 2)
     features = [
-        *_handling_features(learning),
-        *[lead_days == days for days in range(_MAX_LEAD_DAYS + 1)],
-        *[(weekday + lead_days) % 7 == day for day in range(7)],
-        F.col("is_rush").cast("int") * lead_days,
+        *_handling_features(),
+        *[(F.col("weekday") + lead_days) % 7 == day for day in range(7)],
+        log_lead,
+        F.col("is_rush").cast("int") * log_lead,
+        margin,
+        F.tanh(2 * margin),
     ]
-    log_odds = _fit(learning, F.col("late").cast("int"), features, "binomial")
+    log_odds = _fit(timed.where(~is_new & F.col("late").isNotNull()), F.col("late").cast("int"), features, "binomial")
     probability = F.round(1 / (1 + F.exp(-log_odds)), 6)
-    return labelled.where(is_new).select(
+    return timed.where(is_new).select(
         "order_id", "order_date", "promised_ship_date", "late", probability.alias("late_probability")
     )
 
 
 def hours_to_ship(orders: DataFrame, events: DataFrame, first_new_day: date) -> DataFrame:
-    """Orders from ``first_new_day`` on, with the ``predicted_hours`` from the start of their day to shipment.
+    """Orders from ``first_new_day`` on, with the ``predicted_hours`` from the start of their day to shipment."""
+    is_new, is_plausible = F.col("order_date") >= first_new_day, F.col("hours").between(0, MAX_HOURS_TO_SHIP)
+    timed = _with_expected_time(_with_traits(orders, events), ~is_new & is_plausible)
+    predicted = F.greatest(F.lit(0.0), F.least(F.round(F.expm1("log_hours"), 3), F.lit(float(MAX_HOURS_TO_SHIP))))
+    actual = F.when(is_plausible, F.col("hours"))
+    return timed.where(is_new).select(
+        "order_id", "order_date", actual.alias("actual_hours"), predicted.alias("predicted_hours")
+    )
 
-    The regression is on the logarithm of the hours. That makes delays multiply, and it aims at the typical
-    order rather than at a mean that a few stuck ones pull up.
-    """
+
+def _with_traits(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Orders with their outcomes ``late`` and ``hours``, and their traits, of which only ``channel`` can be null."""
     elapsed = F.col("ship_time") - midnight(F.col("order_date"))
-    hours = elapsed.cast("decimal(20,6)").cast("double") / SECONDS_PER_HOUR
-    actual_hours = F.when(hours.between(0, MAX_HOURS_TO_SHIP), hours).alias("actual_hours")
-    labelled = materialize(_with_traits(with_ship_time(orders, events), actual_hours))
-    is_new = F.col("order_date") >= first_new_day
-    learning = labelled.where(~is_new & F.col("actual_hours").isNotNull())
-
-    log_hours = _fit(learning, F.log1p("actual_hours"), _handling_features(learning), "gaussian")
-    predicted = F.greatest(F.lit(0.0), F.least(F.round(F.expm1(log_hours), 3), F.lit(float(MAX_HOURS_TO_SHIP))))
-    return labelled.where(is_new).select("order_id", "order_date", "actual_hours", predicted.alias("predicted_hours"))
-
-
-def _with_traits(orders: DataFrame, outcome: Column) -> DataFrame:
-    """Orders with their ``outcome`` and their traits, of which only ``channel`` can be null."""
-    lead_days = F.least(F.datediff("promised_ship_date", "order_date"), F.lit(_MAX_LEAD_DAYS))
-    return orders.where(F.col("order_date").isNotNull()).select(
-        "order_id",
-        "order_date",
-        "promised_ship_date",
-        outcome,
-        F.weekday("order_date").alias("weekday"),
-        F.col("priority_flag").eqNullSafe(1).alias("is_rush"),
-        tidy_label(F.col("order_channel")).alias("channel"),
-        F.floor(F.log2(F.greatest("item_count", F.lit(1)))).alias("size_class"),
-        F.greatest(lead_days, F.lit(0)).alias("lead_days"),
+    return materialize(
+        with_ship_time(orders.where(F.col("order_date").isNotNull()), events).select(
+            "order_id",
+            "order_date",
+            "promised_ship_date",
+            shipped_late().alias("late"),
+            (elapsed.cast("decimal(20,6)").cast("double") / SECONDS_PER_HOUR).alias("hours"),
+            F.weekday("order_date").alias("weekday"),
+            F.col("priority_flag").eqNullSafe(1).alias("is_rush"),
+            tidy_label(F.col("order_channel")).alias("channel"),
+            F.floor(F.log2(F.greatest("item_count", F.lit(1)))).alias("size_class"),
+        )
     )
 
 
-def _handling_features(learning: DataFrame) -> list[Column]:
-    """What makes an order quick or slow to handle: weekday, urgency, channel and size."""
-    common = learning.dropna(subset="channel").groupBy("channel").count().orderBy(F.desc("count"), "channel")
+def _with_expected_time(orders: DataFrame, is_learning: Column) -> DataFrame:
+    """Add ``log_hours``: a regression on the traits plus the channel's effect, each fitted to what the other leaves.
+
+    On a logarithmic scale delays multiply, and the fit aims at the typical order rather than at a mean that a few
+    stuck ones pull up.
+    """
+    actual, placed = F.log1p("hours"), orders.withColumn("effect", F.lit(0.0))
+    for _ in range(2):
+        by_traits = _fit(placed.where(is_learning), actual - F.col("effect"), _handling_features(), "gaussian")
+        effect = F.sum(_exact(actual - by_traits)).cast("double") / (F.count("*") + _CHANNEL_SMOOTHING)
+        effects = materialize(orders.where(is_learning).groupBy("channel").agg(effect.alias("effect")))
+        placed = lookup(orders, effects, "channel", nulls_match=True)
+    return placed.withColumn("log_hours", by_traits + F.zeroifnull("effect"))
+
+
+def _handling_features() -> list[Column]:
+    """What makes an order quick or slow to handle, besides its channel: weekday, urgency and size."""
     on_weekday = [F.col("weekday") == day for day in range(7)]
     size_class = F.col("size_class")
-    return [
-        *on_weekday,
-        *[on_day & F.col("is_rush") for on_day in on_weekday],
-        *[F.col("channel").eqNullSafe(row.channel) for row in common.take(_MAX_CHANNELS)],
-        size_class,
-        size_class * size_class,
-    ]
+    return [*on_weekday, *[on_day & F.col("is_rush") for on_day in on_weekday], size_class, size_class * size_class]
+
+
+def _exact(value: Column) -> Column:
+    """Decimals add up exactly, so the same orders give the same sums however they are partitioned."""
+    return value.cast("decimal(18,9)")
 
 
 def _fit(learning: DataFrame, label: Column, features: list[Column], family: str) -> Column:
     """Fit a generalised linear model and return its linear predictor; 0 if there is nothing to learn from."""
     features = [feature.cast("double") for feature in features]
-    # Decimals add up exactly, so the same orders give the same summary however they are partitioned.
-    mean_label = F.avg(label.cast("decimal(18,9)")).cast("double")
-    summary = materialize(
-        learning.groupBy(F.array(*features).alias("traits"))
-        .agg(mean_label.alias("label"), F.count("*").alias("orders"))
-        .repartition(1)
-        .sortWithinPartitions("traits")
+    per_traits = learning.groupBy(F.array(*features).alias("traits")).agg(
+        F.avg(_exact(label)).cast("double").alias("label"), F.count("*").alias("orders")
     )
-    if summary.isEmpty():
-        return F.lit(0.0)
-    regression = GeneralizedLinearRegression(family=family, weightCol="orders", regParam=_RIDGE, tol=1e-4)
-    model = regression.fit(summary.withColumn("features", array_to_vector(F.col("traits"))))
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
-    return sum(terms, F.lit(model.intercept))
+    with staged(learning.sparkSession, per_traits.sortWithinPartitions("traits")) as summary:
+        if summary.isEmpty():
+            return F.lit(0.0)
+        regression = GeneralizedLinearRegression(family=family, weightCol="orders", regParam=_RIDGE, tol=1e-4)
+        model = regression.fit(summary.withColumn("features", array_to_vector(F.col("traits"))))
+    # Rounding hides the last bits, which depend on the order in which tasks report their sums.
+    terms = (feature * round(float(weight), 6) for feature, weight in zip(features, model.coefficients, strict=True))
+    return sum(terms, F.lit(round(model.intercept, 6)))
