@@ -1,69 +1,91 @@
-"""Why quality checks fail, read from the inspectors' free-text remarks."""
+"""Why quality checks fail, learned from the inspectors' free-text remarks without any list of causes.
+
+Words that name a cause keep each other's company, whereas filler words go with everything. So pairs of nearby words
+are rated by how often, and how exclusively, they occur together. Each word takes its best pair, and each remark the
+pair of its best word. Remarks with the same pair are one theme, which is named by its most common wording.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.labels import empty_as_null
 from packhouse.functions.scans import FAILURE_WORD, is_failed_check
+from packhouse.operators.joins import lookup
 from packhouse.operators.workforce import with_hub_and_week
+from packhouse.sources.scratch import Workspace, materialize
 
-# Themes, each with the beginnings of words that signal it in a cause. The first theme that matches wins.
-THEMES = {
-    "no_defect": ("no fail", "not fail", "without fail", "passed"),
-    "equipment": ("device", "scanner", "rescan", "printer", "conveyor"),
-    "labelling": ("label", "barcode", "address"),
-    "wrong_item": ("wrong", "mismatch", "swapped"),
-    "quantity": ("short", "missing", "extra", "too many", "too few"),
-    "damage": ("damage", "crush", "broken", "crack", "dent", "torn", "leak"),
-    "expiry": ("expir", "past its date", "out of date"),
-    "weight": ("weight", "overweight", "underweight"),
-}
-
-OTHER_THEME = "other"
 NO_CAUSE = "unspecified"
 
 _CLAUSE_BREAK = r"[:;,.!?()\[\]]|\s-+\s"
-_VERDICT_WORDS = rf"\b(\p{{L}}*{FAILURE_WORD}\p{{L}}*|check|qc)\b"
-_OWN_FAILURE = rf"{FAILURE_WORD}ure|\b(no|not|without) {FAILURE_WORD}"
 
+# Words are compared by their first letters, so that "leaks" is "leaking", and paired up to so many places apart.
+_STEM_LETTERS = 4
+_REACH = 4
 
-def _words(text: Column) -> Column:
-    """Only the words of a text, one blank apart; null if there are none."""
-    return empty_as_null(F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}]+", " ")))
+_NAME_WORDS = 8
 
 
-def cause_of(remarks: Column) -> Column:
+def wording_of(remarks: Column) -> Column:
     """What a remark says besides its verdict: "FAIL - seal broken" and "seal broken (fail)" give "seal broken".
 
-    Clauses that state the verdict are dropped. If that leaves nothing, only the verdict's own words are,
-    unless the remark is about a failure or its absence, as in "no failure found".
+    Clauses that state the verdict are dropped, unless that leaves nothing.
     """
     text = F.lower(remarks)
     other_clauses = F.filter(F.split(text, _CLAUSE_BREAK), lambda clause: ~clause.contains(FAILURE_WORD))
-    return F.coalesce(
-        _words(F.array_join(other_clauses, " ")),
-        _words(F.when(text.rlike(_OWN_FAILURE), text).otherwise(F.regexp_replace(text, _VERDICT_WORDS, " "))),
-        F.lit(NO_CAUSE),
+    return F.coalesce(_words(F.array_join(other_clauses, " ")), _words(text))
+
+
+def failure_causes(events: DataFrame, employees: DataFrame) -> DataFrame:
+    """One row per hub, week and ``theme``, with its ``failed_checks`` and the number of their ``wordings``."""
+    failed = with_hub_and_week(events.where(is_failed_check()), employees)
+    counted = materialize(failed.groupBy("hub_id", "week_start", wording_of(F.col("remarks")).alias("wording")).count())
+    themes = learn_themes(counted.groupBy("wording").agg(F.sum("count").alias("checks")))
+    return (
+        lookup(counted, themes, "wording")
+        .groupBy("hub_id", "week_start", F.coalesce("theme", F.lit(NO_CAUSE)).alias("theme"))
+        .agg(F.sum("count").alias("failed_checks"), F.count("*").alias("wordings"))
     )
 
 
-def theme_of(cause: Column) -> Column:
-    """The first of the ``THEMES`` that a cause mentions."""
-    matches = [F.when(cause.rlike(rf"\b({'|'.join(signals)})"), theme) for theme, signals in THEMES.items()]
-    return F.coalesce(*matches, F.lit(OTHER_THEME))
+def learn_themes(wordings: DataFrame) -> DataFrame:
+    """The ``theme`` of each distinct ``wording``, weighted by its ``checks``, that says more than a verdict."""
+    words = F.filter(F.split("wording", " "), lambda word: ~word.contains(FAILURE_WORD))
+    stems = F.array_distinct(F.transform(words, lambda word: F.left(word, F.lit(_STEM_LETTERS))))
+    with Workspace(wordings.sparkSession) as space:
+        stemmed = space.keep(wordings.withColumns({"number": F.monotonically_increasing_id(), "stems": stems}))
+        best = F.max(F.struct("strength", "pair")).alias("best")
+        of_stems = _rated_pairs(stemmed).withColumn("stem", F.explode("pair")).groupBy("stem").agg(best)
+        rated = lookup(stemmed.select("number", F.explode("stems").alias("stem")), of_stems, "stem", "inner")
+        placed = space.keep(stemmed.join(rated.groupBy("number").agg(F.max("best")["pair"].alias("pair")), "number"))
+        commonest = F.min_by("wording", F.struct(-F.col("checks"), F.length("wording"), "wording"))
+        names = placed.groupBy("pair").agg(F.substring_index(commonest, " ", _NAME_WORDS).alias("theme"))
+        return materialize(lookup(placed, names, "pair", "inner").select("wording", "theme"))
 
 
-def failure_causes(events: DataFrame, employees: DataFrame) -> DataFrame:
-    """Failed checks per hub, week and cause.
+def _rated_pairs(stemmed: DataFrame) -> DataFrame:
+    """Each ``pair`` of nearby stems with its ``strength``: squared normalised mutual information by log frequency.
 
-    Causes come from the remarks themselves, so a new one shows up by its own words, under ``OTHER_THEME``
-    until ``THEMES`` names it. Remarks are counted first, so a stock phrase is read once per hub and week.
+    A stem also pairs with itself, more weakly, which gathers the remarks that share only one telling word.
     """
-    return (
-        with_hub_and_week(events.where(is_failed_check()), employees)
-        .groupBy("hub_id", "week_start", "remarks")
-        .agg(F.count("*").alias("failed_checks"))
-        .groupBy("hub_id", "week_start", cause_of(F.col("remarks")).alias("cause"))
-        .agg(F.sum("failed_checks").alias("failed_checks"), F.count("*").alias("wordings"))
-        .select("hub_id", "week_start", theme_of(F.col("cause")).alias("theme"), "cause", "failed_checks", "wordings")
-    )
+    stems = F.col("stems")
+
+    def paired(stem: Column, place: Column) -> Column:
+        return F.transform(F.slice(stems, place + 1, _REACH + 1), lambda other: F.sort_array(F.array(stem, other)))
+
+    occurrences = stemmed.select("checks", F.explode(F.flatten(F.transform(stems, paired))).alias("pair"))
+    pairs = occurrences.groupBy("pair").agg(F.sum("checks").alias("both"))
+    alone = stemmed.select("checks", F.explode(stems).alias("stem")).groupBy("stem").agg(F.sum("checks"))
+    for side in (0, 1):
+        counts = alone.toDF("stem", f"with_{side}")
+        pairs = lookup(pairs.withColumn("stem", F.col("pair")[side]), counts, "stem", "inner").drop("stem")
+    all_checks = (stemmed.agg(F.sum("checks")).first()[0] or 0) + 2.0
+    rarity = F.log(all_checks / F.col("both"))
+    association = F.log(all_checks * F.col("both") / F.col("with_0") / F.col("with_1")) / rarity
+    is_single = F.col("pair")[0] == F.col("pair")[1]
+    weight = F.when(is_single, rarity / F.log(F.lit(all_checks)) / 2).otherwise(association * F.abs(association))
+    return pairs.select("pair", F.round(weight * F.log("both"), 9).alias("strength"))
+
+
+def _words(text: Column) -> Column:
+    """Only the words of a text, one blank apart; null if there are none."""
+    return empty_as_null(F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}]+", " ")))

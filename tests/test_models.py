@@ -18,7 +18,7 @@ from packhouse.queries.kpis import KPI_THROUGHPUT_SQL
 from packhouse.queries.models import FIRST_NEW_ORDER_DAY, FORECAST_START
 from packhouse.queries.operations import HUB_SCORECARD_SQL
 from packhouse.queries.silver import SILVER_ORDERS_SQL
-from tests.support import assert_same_rows, at, day, employee, event, frame, records, run_sql, values
+from tests.support import assert_same_rows, at, day, employee, event, frame, order, records, run_sql, values
 
 HOUR = timedelta(hours=1)
 
@@ -59,6 +59,27 @@ def test_predicted_hours_beat_the_median(spark, sample_dir):
     assert np.mean(abs(predicted - actual)) <= 0.92 * np.mean(abs(usual - actual))
 
 
+@pytest.mark.parametrize(("leads", "channels"), [(range(8, 21), 1), (range(12, 17), 200)], ids=["long_leads", "many_channels"])
+def test_the_models_keep_their_quality_with_long_leads_and_many_channels(spark, leads, channels):
+    random, orders, shipments, past = Random(0), [], [], []
+    usual_hours = [330 * random.lognormvariate(0, 0.3 * (channels > 1)) for _ in range(channels)]
+    for number in range(4000):
+        placed, channel, lead = at("01-01") + timedelta(days=number % 180), random.randrange(channels), random.choice(leads)
+        hours = usual_hours[channel] * random.lognormvariate(0, 0.1)
+        dates = {"order_date": placed.date(), "promised_ship_date": placed.date() + timedelta(days=lead)}
+        orders.append(order(number, order_channel=f"shop {channel}", **dates))
+        shipments.append(event(number, "ship", placed + hours * HOUR, order_id=number))
+        past += [(hours > 24 * lead, hours)] * (placed.date() < FIRST_NEW_ORDER_DAY)
+    tables, (past_late, past_hours) = (frame(spark, ORDERS, orders), frame(spark, EVENTS, shipments)), np.array(past).T
+
+    late, risk = known(records(shipping.late_shipment_risk(*tables, FIRST_NEW_ORDER_DAY)), "late", "late_probability")
+    assert np.mean((risk - late) ** 2) <= 0.5 * np.mean((past_late.mean() - late) ** 2)
+    if channels > 1:
+        predictions = records(shipping.hours_to_ship(*tables, FIRST_NEW_ORDER_DAY))
+        actual, predicted = known(predictions, "actual_hours", "predicted_hours")
+        assert np.mean(abs(predicted - actual)) <= 0.5 * np.mean(abs(np.median(past_hours) - actual))
+
+
 @pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "highest"), [(models.late_shipment_model, 1), (models.ship_time_model, 720)])
 def test_every_new_order_gets_a_prediction_in_range(spark, request, data, query, highest):
@@ -146,9 +167,12 @@ def staff(spark, records: list[dict]):
 
 
 def test_planted_outliers_rank_first_although_their_volume_is_usual(spark):
-    """Picker 0 scans at night and packer 20 does the shipping. All packers scan thrice as much as pickers."""
+    """Picker 0 scans at night and packer 20 does the shipping. All packers scan thrice as much as pickers.
+
+    The two shippers are few, but only do their job.
+    """
     random, scans = Random(0), []
-    roles = {number: "picker" if number < 20 else " Packer" for number in range(40)}
+    roles = {number: "picker" if number < 20 else " Packer" for number in range(40)} | {40: "shipper", 41: "shipper"}
     for number, role in roles.items():
         stage = "ship" if number == 20 else role.strip().lower()[:4]
         first_hour = at("03-01 20:00" if number == 0 else "03-01 07:00")
@@ -159,7 +183,7 @@ def test_planted_outliers_rank_first_although_their_volume_is_usual(spark):
 
     ranked = outliers.employee_outliers(frame(spark, EVENTS, scans), employees).orderBy("outlier_rank").collect()
 
-    assert len(ranked) == 40
+    assert len(ranked) == 42
     signals = {row.employee_id: row.main_signal for row in ranked[:2]}
     assert signals[0] == "off_shift_share"
     assert signals[20] in ("ship_share", "pack_share")
@@ -175,18 +199,20 @@ def test_outlier_ranks_follow_the_scores(spark, request, data):
         assert row.outlier_rank == 1 + sum(other.outlier_score > row.outlier_score for other in ranked)
 
 
-def test_wordings_of_one_cause_are_counted_together(spark):
+def test_paraphrases_of_a_cause_become_one_theme_in_any_words(spark):
     # The remarks are made up for the test.
-    remarks = ["FAIL - seal broken", "Seal  broken (fail)", "qc failed: seal broken!", "failed: smells odd"]
-    remarks += ["." * 30_000 + "fail: wrong size", "no failure found", "FAIL", "seal broken"]
+    paraphrases = {
+        "gasket split": ["FAIL - gasket split", "Gasket  split (fail)", "qc failed: the gasket is split!", "split gaskets; fail"],
+        "smells of smoke": ["failed: smells of smoke"] * 2 + ["the smell is smoky, fail", "." * 30_000 + "fail: smoke smell"],
+        "deckel verbeult": ["fail: Deckel verbeult"] * 2 + ["fail: verbeulter Deckel", "der Deckel ist verbeult (fail)"],
+        "mouldy": ["fail: mouldy", "fail: mould on the lining", "fail: it is mouldy"],
+        "no failure found": ["no failure found"] * 3,
+        themes.NO_CAUSE: ["FAIL"],
+    }
+    remarks = [*(text for texts in paraphrases.values() for text in texts), "gasket split"]
     checks = frame(spark, EVENTS, [event(1, "qc", remarks=text) for text in remarks])
-    assert values(themes.failure_causes(checks, staff(spark, [employee(1)])), "theme", "cause", "failed_checks") == [
-        ("damage", "seal broken", 3),
-        ("no_defect", "no failure found", 1),
-        ("other", "smells odd", 1),
-        ("other", "unspecified", 1),
-        ("wrong_item", "wrong size", 1),
-    ]
+    found = values(themes.failure_causes(checks, staff(spark, [employee(1)])), "theme", "failed_checks")
+    assert found == sorted((theme, len(texts)) for theme, texts in paraphrases.items())
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
