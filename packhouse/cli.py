@@ -8,13 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from packhouse.entities import ENTITIES, EVENTS, INVENTORY, ORDERS
+from packhouse.entities import ENTITIES
 from packhouse.functions.clock import now
 from packhouse.operators.csv_records import file_listing
 from packhouse.operators.history import EMPLOYEE_HISTORY
 from packhouse.operators.merge import pending_changes
-from packhouse.plans import bronze, first_build, gold, merges, reports, serving
-from packhouse.plans.cycle import DEFAULT_INTERVAL, Cycle, CycleStopped, cycle_log
+from packhouse.plans import bronze, first_build, gold, merges, reports, serving, views
+from packhouse.plans.cycle import DEFAULT_INTERVAL, FOLLOW_UPS, Cycle, CycleStopped, cycle_log, refresh_dashboards
 from packhouse.plans.dimensions import read_dimension, run_history
 from packhouse.plans.feeds import BronzeFeed, ExtractFeed, Feed
 from packhouse.plans.profiles import PROFILES
@@ -22,7 +22,7 @@ from packhouse.session import start_session
 from packhouse.sources.extract import Extract
 from packhouse.sources.landing import open_landing
 from packhouse.sources.warehouse import Warehouse
-from packhouse.streaming import alerts, dedup, lateness, progress, rates, sessions
+from packhouse.streaming.monitors import MONITORS, run_monitor
 
 # A job returns the report to print, if it has one. Its docstring is its help text.
 Job = Callable[[Warehouse, Namespace], DataFrame | None]
@@ -32,24 +32,10 @@ STOP_FILE = "STOP"
 
 _logger = logging.getLogger(__package__)
 
-# Each monitor, with the streams and lookups that it takes from a warehouse and an extract.
-_MONITORS = {
-    "distinct_events": (dedup.keep_distinct_events, lambda _, source: [source.record_stream(EVENTS)]),
-    "throughput": (rates.track_throughput, lambda _, source: [source.record_stream(EVENTS)]),
-    "work_sessions": (sessions.track_work_sessions, lambda _, source: [source.record_stream(EVENTS)]),
-    "order_progress": (progress.track_order_progress, lambda _, source: [source.record_stream(EVENTS), source.records]),
-    "mispick_rate": (
-        rates.track_mispick_rate,
-        lambda site, source: [source.record_stream(EVENTS), partial(read_dimension, site, EMPLOYEE_HISTORY)],
-    ),
-    "late_events": (lateness.track_late_events, lambda _, source: [source.change_stream(EVENTS)]),
-    "sla_alerts": (alerts.raise_sla_alerts, lambda _, source: map(source.change_stream, (ORDERS, EVENTS))),
-    "low_stock_alerts": (alerts.raise_low_stock_alerts, lambda _, source: [source.change_stream(INVENTORY)]),
-}
-
 _OPTIONS = {
     "--landing": {"required": True, "help": "the folder in which CSV files arrive"},
     "--extract": {"help": "a folder of typed Parquet tables, to read instead of bronze"},
+    "--finished": {"action": "store_true", "help": "all loads of the extract are whole, so wait for no manifest"},
     "--on-bad-line": {
         "type": bronze.OnBadLine,
         "default": bronze.OnBadLine.FAIL_FILE,
@@ -61,18 +47,21 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "hold changes to all rules of the full load"},
     "--hold-orphans": {"action": "store_true", "help": "keep events until their order and employee arrive"},
     "--load-by-load": {"action": "store_true", "help": "store the tables after each waiting load"},
+    "--no-dashboards": {"action": "store_true", "help": "leave the dashboards, which read all of gold, to their own job"},
     "--catalog-schema": {"help": "also register the tables in this schema of the Spark catalog"},
     "--role": {"help": "the reader's role (default: a restricted one)"},
     "statement": {"help": "a SELECT statement"},
     "profile": {"choices": PROFILES, "metavar": "profile", "help": "one of %(choices)s"},
     "report": {"choices": reports.reports(now()), "metavar": "report", "help": "one of %(choices)s"},
-    "monitor": {"choices": _MONITORS, "metavar": "monitor", "help": "one of %(choices)s"},
-    "extract": {"help": "a folder of typed Parquet tables"},
+    "monitor": {"choices": MONITORS, "metavar": "monitor", "help": "one of %(choices)s"},
 }
 
 
 def _feed(warehouse: Warehouse, given: Namespace) -> Feed:
-    return ExtractFeed(Extract(warehouse.spark, given.extract)) if given.extract else BronzeFeed(warehouse)
+    finished = getattr(given, "finished", False)
+    if finished and given.every:
+        raise SystemExit("a finished extract gets no further loads; leave out --every or --finished")
+    return ExtractFeed(Extract(warehouse.spark, given.extract, finished)) if given.extract else BronzeFeed(warehouse)
 
 
 def check(warehouse: Warehouse, given: Namespace) -> DataFrame:
@@ -108,10 +97,15 @@ def pending(warehouse: Warehouse, given: Namespace) -> DataFrame:
 
 
 def cycle(warehouse: Warehouse, given: Namespace) -> DataFrame:
-    """Merge new changes, update both histories, republish gold and rebuild the anomalies."""
+    """Merge new changes, update both histories, republish gold, and renew the anomalies and dashboards."""
     feed, options = _feed(warehouse, given), merges.MergeOptions(given.strict, given.hold_orphans)
+    follow_ups = [each for each in FOLLOW_UPS if each is not refresh_dashboards or not given.no_dashboards]
+
+    def should_stop(phase: str, loaded_at: datetime) -> bool:
+        return warehouse.root.holds(STOP_FILE)
+
     try:
-        Cycle(warehouse, feed, options, given.load_by_load, lambda *_: warehouse.root.holds(STOP_FILE)).run(given.every)
+        Cycle(warehouse, feed, options, given.load_by_load, should_stop, follow_ups, given.catalog_schema).run(given.every)
     except CycleStopped as stop:
         _logger.warning("%s; remove the file %s to carry on", stop, STOP_FILE)
     return cycle_log(warehouse).orderBy("loaded_at", ascending=False)
@@ -152,40 +146,41 @@ def report(warehouse: Warehouse, given: Namespace) -> DataFrame:
 
 def sql(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Query the gold tables and views by name, with customers as the given role may see them."""
-    if given.role:
-        warehouse.spark.conf.set(serving.ROLE_SETTING, given.role)
-    serving.offer_views(warehouse)
+    views.set_role(warehouse.spark, given.role)
+    views.offer_views(warehouse)
     return warehouse.spark.sql(given.statement)
 
 
 def watch(warehouse: Warehouse, given: Namespace) -> DataFrame:
-    """Keep one of the live tables current with the records of an extract."""
-    monitor, inputs = _MONITORS[given.monitor]
-    return monitor(warehouse, *inputs(warehouse, Extract(warehouse.spark, given.extract)), every=given.every)
+    """Keep one of the live tables current with the records of bronze or an extract."""
+    employees = partial(read_dimension, warehouse, EMPLOYEE_HISTORY)
+    return run_monitor(given.monitor, warehouse, _feed(warehouse, given), employees, given.every)
 
 
 def compact(warehouse: Warehouse, given: Namespace) -> None:
     """Rewrite tables that have grown piecemeal, and print the folders that are no longer needed."""
-    for table in warehouse.tables("silver", "audit", "live"):
+    for table in warehouse.tables("bronze", "silver", "audit", "live"):
         table.compact()
     print(*warehouse.unused_folders(), sep="\n")
 
 
+_FOLLOWING = ("--extract", "--finished", "--every")
+
 _JOBS: dict[Job, tuple[str, ...]] = {
     check: ("--landing",),
     load: ("--landing", "--on-bad-line", "--every"),
     profile: ("profile", "--extract"),
     build: ("--extract", "--run-time"),
     pending: ("--extract",),
-    cycle: ("--extract", "--strict", "--hold-orphans", "--load-by-load", "--every"),
-    merge: ("--extract", "--strict", "--hold-orphans", "--every"),
-    history: ("--extract", "--load-by-load", "--every"),
+    cycle: (*_FOLLOWING, "--strict", "--hold-orphans", "--load-by-load", "--no-dashboards", "--catalog-schema"),
+    merge: (*_FOLLOWING, "--strict", "--hold-orphans"),
+    history: (*_FOLLOWING, "--load-by-load"),
     anomalies: ("--run-time",),
     refusals: (),
     dashboards: ("--catalog-schema",),
     report: ("report", "--run-time"),
     sql: ("statement", "--role"),
-    watch: ("monitor", "extract", "--every"),
+    watch: ("monitor", *_FOLLOWING),
     compact: (),
 }
 

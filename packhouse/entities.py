@@ -46,8 +46,8 @@ class Entity:
 
     @property
     def bronze_schema(self) -> StructType:
-        """A change led by the name of its file. Records of the full load have no number and no time."""
-        return StructType([*_schema(file_name=StringType()), *self.change_schema])
+        """A change led by its load and file. Records of the full load have no ``change_id`` and no time."""
+        return StructType([*_schema(load_no=LongType(), file_name=StringType()), *self.change_schema])
 
     @property
     def silver_schema(self) -> StructType:

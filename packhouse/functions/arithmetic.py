@@ -9,19 +9,17 @@ def quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def rounded_ratio(numerator: Column, denominator: Column, times: int = 1) -> Column:
-    """``times * numerator / denominator`` to two decimals, halves away from zero; null when dividing by 0.
+def rounded_ratio(numerator: str, denominator: str, times: int = 1) -> str:
+    """SQL for ``times * numerator / denominator`` to two decimals, halves away from zero; null when dividing by 0.
 
     Works on whole numbers throughout, because a double can land on the wrong side of a half.
     """
-    top = F.abs(numerator.cast("decimal(25,0)")) * (100 * times)
-    bottom = F.when(denominator != 0, F.abs(denominator.cast("decimal(25,0)")))
-    hundredths = quotient(top * 2 + bottom, bottom * 2)
-    return F.when((numerator < 0) == (denominator < 0), hundredths).otherwise(-hundredths) / 100.0
+    thousandths = f"CAST({numerator} AS decimal(25,0)) * {1000 * times} div nullif({denominator}, 0)"
+    return f"double(round(({thousandths}) * 0.001, 2))"
 
 
-def rounded_percent(part: Column, whole: Column) -> Column:
-    """A percentage to two decimals; null if ``whole`` is 0."""
+def rounded_percent(part: str, whole: str) -> str:
+    """SQL for a percentage to two decimals; null if ``whole`` is 0."""
     return rounded_ratio(part, whole, times=100)
 
 

@@ -9,8 +9,6 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from packhouse.functions.arithmetic import quotient
-
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
@@ -30,9 +28,13 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
-def full_hour(time: Column) -> Column:
+def full_hour_sql(time: str) -> str:
     """A time cut down to the full hour."""
-    return F.timestamp_add("HOUR", F.hour(time), midnight(time.cast("date")))
+    return f"timestampadd(HOUR, hour({time}), CAST(date({time}) AS timestamp_ntz))"
+
+
+def full_hour(time: str) -> Column:
+    return F.expr(full_hour_sql(time))
 
 
 def whole_seconds(time: Column) -> Column:
@@ -45,7 +47,10 @@ def seconds_between(start: Column, end: Column) -> Column:
     return whole_seconds(end) - whole_seconds(start)
 
 
-def hour_boundaries(start: Column, end: Column) -> Column:
+def hour_boundaries_sql(start: str, end: str) -> str:
     """How often the clock passes a full hour: twice from 08:59 to 10:01, never from 08:00 to 08:59."""
-    hour = F.lit(SECONDS_PER_HOUR)
-    return quotient(whole_seconds(end), hour) - quotient(whole_seconds(start), hour)
+    return f"bigint({full_hour_sql(end)} - {full_hour_sql(start)}) div {SECONDS_PER_HOUR}"
+
+
+def hour_boundaries(start: str, end: str) -> Column:
+    return F.expr(hour_boundaries_sql(start, end))

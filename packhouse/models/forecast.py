@@ -29,7 +29,7 @@ def forecast_throughput(
     learning_hours = int((start - learn_from).total_seconds() // 3600)
     calendar = events.sparkSession.range(-learning_hours, hours, numPartitions=1).toDF("offset")
     counts = hourly_throughput(events).select(
-        hour_boundaries(moment(start), F.col("hour")).alias("offset"), "events_per_hour"
+        hour_boundaries(f"TIMESTAMP_NTZ '{start}'", "hour").alias("offset"), "events_per_hour"
     )
     # From here on there is one row per hour of the calendar, whatever the number of events.
     series = materialize(

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.clock import moment
-from packhouse.functions.scans import is_failed_check
-from packhouse.operators.conformance import broken_sequences
+from packhouse.functions.scans import is_failed_check, is_stage
+from packhouse.operators.conformance import broken_sequences, out_of_sequence, sequence_summary
 from packhouse.operators.joins import lookup, union_all
 from packhouse.operators.lifecycle import LIFECYCLE_KEY, shipped_late, with_ship_time
+from packhouse.sources.scratch import Keep
 
 # The issue types, with the description that dashboards show for each.
 ISSUES = {
@@ -24,6 +25,16 @@ ISSUES = {
 # Issues whose id is an order's, and which depend on nothing but that order and its events.
 ORDER_ISSUES = ("SLA_BREACH", "MIS_PICK", "SEQUENCE_ERROR")
 
+# The anomaly table as readers see it. A stored row without an issue type only clears its subject, and a finding
+# that no change has touched is not rewritten: it stands as of the time when the table was last renewed.
+STANDING_FINDINGS = """
+SELECT id, issue_type, description, greatest(detected_at, CAST(renewed_at AS timestamp_ntz)) AS detected_at
+FROM {stored} WHERE issue_type IS NOT NULL
+"""
+
+# The failed checks of one order are written out so many at a time, each lot by any task.
+_FINDINGS_PER_LOT = 2**16
+
 
 def _findings(flagged: DataFrame, id_column: str, issue_type: str, detected_at: datetime) -> DataFrame:
     return flagged.select(
@@ -80,27 +91,32 @@ def sequence_errors(events: DataFrame, detected_at: datetime) -> DataFrame:
     return _findings(broken_sequences(events), "order_id", "SEQUENCE_ERROR", detected_at)
 
 
-def order_findings(orders: DataFrame, events: DataFrame, detected_at: datetime) -> DataFrame:
-    """The findings of the three detectors of ``ORDER_ISSUES``."""
-    return union_all(
-        [
-            late_shipments(orders, events, detected_at),
-            mispicks(events, detected_at),
-            sequence_errors(events, detected_at),
-        ]
-    )
+def order_findings(orders: DataFrame, events: DataFrame, detected_at: datetime, keep: Keep) -> DataFrame:
+    """The findings of the three detectors of ``ORDER_ISSUES``, all from one stored row per order."""
+    ship_time = F.min(F.when(is_stage("ship"), F.col("event_time"))).alias("ship_time")
+    summary = keep(sequence_summary(events, ship_time, F.count_if(is_failed_check()).alias("failed_checks")))
+    shipped = lookup(orders, summary.select("order_id", "ship_time"), "order_id", "inner")
+    lots = F.explode(F.sequence("failed_checks", F.lit(1), F.lit(-_FINDINGS_PER_LOT))).alias("remaining")
+    failures = summary.where("failed_checks > 0").select("order_id", lots).repartition("order_id", "remaining")
+    one_per_check = F.array_repeat("order_id", F.least("remaining", F.lit(_FINDINGS_PER_LOT)).cast("int"))
+    flagged = {
+        "SLA_BREACH": shipped.where(shipped_late()).select(*LIFECYCLE_KEY).distinct(),
+        "MIS_PICK": failures.select(F.explode(one_per_check).alias("order_id")),
+        "SEQUENCE_ERROR": out_of_sequence(summary, events, keep),
+    }
+    return union_all(_findings(rows, "order_id", issue_type, detected_at) for issue_type, rows in flagged.items())
 
 
 def site_findings(workloads: DataFrame, inventory: DataFrame, detected_at: datetime) -> DataFrame:
-    """The findings of the other two detectors, which look at the workforce and the stock as a whole."""
+    """The findings of the other two detectors, which look at the workforce and the stock."""
     return union_all([unusual_workloads(workloads, detected_at), overreserved_stock(inventory, detected_at)])
 
 
-def still_standing(findings: DataFrame, changed: DataFrame, detected_at: datetime) -> DataFrame:
-    """The earlier order ``findings`` that would be found again, because their ``order_id`` isn't in ``changed``."""
-    changed_ids = changed.select(F.col("order_id").cast("string").alias("id")).distinct()
-    unchanged = lookup(findings.where(F.col("issue_type").isin(*ORDER_ISSUES)), changed_ids, "id", "left_anti")
-    return unchanged.withColumn("detected_at", moment(detected_at))
+def with_subject(findings: DataFrame) -> DataFrame:
+    """Add what is examined as one, and whose findings are renewed together: an order, a stock id or the workforce."""
+    is_workforce = F.col("issue_type") == "PRODUCTIVITY"
+    subject = F.when(F.col("issue_type").isin(*ORDER_ISSUES), "order").when(is_workforce, "workforce").otherwise("stock")
+    return findings.withColumns({"subject": subject, "subject_id": F.when(~is_workforce, F.col("id").cast("bigint"))})
 
 
 def anomaly_detail(findings: DataFrame, orders: DataFrame, employees: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The policy applies on reading. The stored dimension stays whole, since history c
 filtered view; its folder must therefore be closed to restricted readers by the file system.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,11 +19,20 @@ class AccessPolicy:
     visible_rows: str
     masks: Mapping[str, str]
 
+    def sql(self, rows: str, columns: Sequence[str], role: str) -> str:
+        """The statement for ``rows`` as seen by the role that the SQL expression ``role`` gives when it is run.
+
+        A mask also covers nulls, so it doesn't reveal what is missing.
+        """
+        sees_all = f"{role} <=> '{self.privileged_role}'"
+        shown = (
+            f"if({sees_all}, {name}, '{self.masks[name]}') AS {name}" if name in self.masks else name for name in columns
+        )
+        return f"SELECT {', '.join(shown)} FROM {rows} WHERE {sees_all} OR ({self.visible_rows})"
+
     def apply(self, rows: DataFrame, role: str | None) -> DataFrame:
-        """``rows`` as ``role`` sees them. A mask also covers nulls, so it doesn't reveal what is missing."""
-        if role == self.privileged_role:
-            return rows
-        return rows.where(self.visible_rows).withColumns({name: F.lit(mask) for name, mask in self.masks.items()})
+        """``rows`` as ``role`` sees them."""
+        return rows.sparkSession.sql(self.sql("{rows}", rows.columns, ":role"), {"role": role or ""}, rows=rows)
 
 
 # The administrator's role, the one state that others may see, and what they see in place of contacts.

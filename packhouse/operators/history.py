@@ -19,6 +19,7 @@ from packhouse.operators.quality import RULES, meets_value_rules
 
 # Surrogate keys are handed out in this many independent, interleaved series.
 KEY_SERIES = 65_536
+KEYS_PER_REVISION = 2**40
 
 
 @dataclass(frozen=True)
@@ -103,15 +104,18 @@ def extend(dimension: Dimension, active: DataFrame, changes: DataFrame) -> DataF
     )
 
 
-def revise(dimension: Dimension, versions: DataFrame, changes: DataFrame, highest_key: Column) -> DataFrame:
+def revise(dimension: Dimension, versions: DataFrame, changes: DataFrame, revision: int) -> DataFrame:
     """The rows to upsert into a stored dimension: ``versions`` that ``changes`` close, and those they open.
 
-    Closed versions keep their surrogate keys. Opened ones get keys above the dimension's ``highest_key``.
+    Closed versions keep their surrogate keys. Opened ones get keys from a block that belongs to this ``revision``
+    of the dimension alone, so the keys in use needn't be looked up.
     """
     surrogate_key = F.col(dimension.surrogate_key)
     is_altered = surrogate_key.isNull() | ~F.col("is_active")
     revised = extend(dimension, versions.where("is_active"), changes).where(is_altered)
-    return revised.withColumn(dimension.surrogate_key, F.coalesce(surrogate_key, highest_key + _serial(dimension)))
+    serial = _serial(dimension)
+    checked = F.when(serial < KEYS_PER_REVISION, serial).otherwise(F.raise_error("too many versions for one revision"))
+    return revised.withColumn(dimension.surrogate_key, F.coalesce(surrogate_key, revision * KEYS_PER_REVISION + checked))
 
 
 def with_surrogate_keys(dimension: Dimension, versions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins and unions that stay balanced when one key holds a large share of the rows."""
+"""Joins, sorts and unions that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,9 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A sieve has at most this many 64-bit words. Built from 30 million keys, it lets about 4% of the others through.
-SIEVE_WORDS = 2**22
-
 
 def lookup(
     rows: DataFrame,
@@ -39,18 +36,11 @@ def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, "left_semi")
 
 
-def sift(rows: DataFrame, others: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
-    """All rows whose ``key`` occurs in ``others`` and a few more, found without shuffling ``rows``.
-
-    The sieve is a blocked Bloom filter (Putze et al., 2007): each key sets three bits in one of the ``words``.
-    So it is safe to broadcast however many keys there are, and an exact join need only move what is left.
-    """
-    hashed = f"xxhash64(`{key}`)"
-    word = F.expr(f"shiftrightunsigned({hashed}, 18) % {words}")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (0, 6, 12)))
-    sieve = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(sieve), may_occur, "left_semi")
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort ``rows`` across partitions. Ties are parted by the partition they came from, so that none is too large."""
+    origin = "_origin" + "_" * max(map(len, rows.columns))
+    ranges = rows.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin)
+    return ranges.drop(origin).sortWithinPartitions(*order)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

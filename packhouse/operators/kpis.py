@@ -1,55 +1,66 @@
-"""The performance indicators. A ratio over nothing is null rather than an error."""
+"""The performance indicators. A ratio over nothing is null rather than an error.
+
+Those that are also offered as views are SQL statements with a placeholder for each table.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.functions.arithmetic import money_total, rounded_percent, rounded_ratio
-from packhouse.functions.clock import full_hour, hour_boundaries
-from packhouse.operators.lifecycle import LIFECYCLE_KEY, shipped_late, with_ship_time
+from packhouse.functions.clock import full_hour_sql, hour_boundaries_sql
+from packhouse.operators.lifecycle import SHIPPED_LATE, lifecycle_sql
+
+SLA_SCORE = f"""
+SELECT {rounded_percent(f"count_if(NOT {SHIPPED_LATE})", "count(*)")} AS sla_score FROM ({lifecycle_sql("ship")})
+"""
+
+HOURLY_THROUGHPUT = f"SELECT {full_hour_sql('event_time')} AS hour, count(*) AS events_per_hour FROM {{events}} GROUP BY 1"
+
+PRODUCTIVITY = f"""
+SELECT employee_id, role, total_events, shift_hours,
+       {rounded_ratio("total_events", "shift_hours")} AS productivity_index
+FROM (SELECT employee_id, count(*) AS total_events FROM {{events}} GROUP BY employee_id)
+JOIN (
+    SELECT employee_id, role, {hour_boundaries_sql("shift_start", "shift_end")} AS shift_hours
+    FROM {{employees}} WHERE is_active
+) USING (employee_id)
+"""
+
+# The percentage of stock records that cover their reservations: of clean ones, which is 100, and of all so far.
+INVENTORY_SCORES = f"""
+SELECT {rounded_percent("count_if(on_hand_qty >= reserved_qty)", "count(*)")} AS inventory_score,
+       (SELECT max_by(raw_inventory_score, records) FROM {{raw_scores}}) AS raw_inventory_score
+FROM {{inventory}}
+"""
+
+ANOMALY_RATES = f"""
+SELECT {rounded_percent("ids", "orders")} AS anomaly_rate, {rounded_percent("typed_ids", "orders")} AS by_type_rate
+FROM (
+    SELECT count(DISTINCT id) AS ids, count(DISTINCT issue_type, id) AS typed_ids,
+           (SELECT count(*) FROM {{orders}}) AS orders
+    FROM {{findings}}
+)
+"""
 
 
 def sla_score(orders: DataFrame, events: DataFrame) -> DataFrame:
     """The percentage of lifecycle rows shipped in time. Unshipped orders count against it."""
-    shipped = with_ship_time(orders.select(*LIFECYCLE_KEY).distinct(), events)
-    return shipped.agg(rounded_percent(F.count_if(~shipped_late()), F.count("*")).alias("sla_score"))
+    return orders.sparkSession.sql(SLA_SCORE, orders=orders, events=events)
 
 
 def hourly_throughput(events: DataFrame) -> DataFrame:
     """The number of events in each clock hour that has any."""
-    hour = full_hour(F.col("event_time")).alias("hour")
-    return events.groupBy(hour).agg(F.count("*").alias("events_per_hour"))
+    return events.sparkSession.sql(HOURLY_THROUGHPUT, events=events)
 
 
 def productivity(events: DataFrame, employees: DataFrame) -> DataFrame:
     """Each employee's events per hour of the shift in their active version."""
-    workloads = events.groupBy("employee_id").agg(F.count("*").alias("total_events"))
-    shift_hours = hour_boundaries(F.col("shift_start"), F.col("shift_end"))
-    shifts = employees.where("is_active").select("employee_id", "role", shift_hours.alias("shift_hours"))
-    return workloads.join(shifts, "employee_id").select(
-        "employee_id",
-        "role",
-        "total_events",
-        "shift_hours",
-        rounded_ratio(F.col("total_events"), F.col("shift_hours")).alias("productivity_index"),
-    )
-
-
-def inventory_score(inventory: DataFrame) -> DataFrame:
-    """The percentage of stock records whose stock covers their reservations."""
-    covered = F.count_if(F.col("on_hand_qty") >= F.col("reserved_qty"))
-    return inventory.agg(rounded_percent(covered, F.count("*")).alias("inventory_score"))
-
-
-def inventory_scores(inventory: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The score of clean stock, which cleaning makes 100, beside the score with the rejected records put back."""
-    uncleaned = inventory.unionByName(rejected.select(*inventory.columns))
-    return inventory_score(inventory).withColumn("raw_inventory_score", inventory_score(uncleaned).scalar())
+    return events.sparkSession.sql(PRODUCTIVITY, events=events, employees=employees)
 
 
 def inventory_utilisation(inventory: DataFrame) -> DataFrame:
     """Reserved units as a percentage of the units on hand."""
-    utilisation = rounded_percent(F.sum("reserved_qty"), F.sum("on_hand_qty"))
-    return inventory.agg(utilisation.alias("inventory_utilisation"))
+    return inventory.selectExpr(f"{rounded_percent('sum(reserved_qty)', 'sum(on_hand_qty)')} AS inventory_utilisation")
 
 
 def anomaly_rates(findings: DataFrame, orders: DataFrame) -> DataFrame:
@@ -57,11 +68,7 @@ def anomaly_rates(findings: DataFrame, orders: DataFrame) -> DataFrame:
 
     In ``anomaly_rate``, order 5 and employee 5 are one id; ``by_type_rate`` counts an id once per issue type.
     """
-    flagged = findings.agg(F.count_distinct("id").alias("ids"), F.count_distinct("issue_type", "id").alias("typed_ids"))
-    return flagged.withColumn("orders", orders.agg(F.count("*")).scalar()).select(
-        rounded_percent(F.col("ids"), F.col("orders")).alias("anomaly_rate"),
-        rounded_percent(F.col("typed_ids"), F.col("orders")).alias("by_type_rate"),
-    )
+    return orders.sparkSession.sql(ANOMALY_RATES, findings=findings, orders=orders)
 
 
 def headline_figures(orders: DataFrame, events: DataFrame, inventory: DataFrame, findings: DataFrame) -> DataFrame:

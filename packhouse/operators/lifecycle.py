@@ -23,10 +23,12 @@ LEGS = {
     "pick_to_ship": ("pick_time", "ship_time"),
 }
 
+# A promise runs out at the start of the promised day. Null for orders that haven't shipped.
+SHIPPED_LATE = "ship_time > CAST(promised_ship_date AS timestamp_ntz)"
+
 
 def shipped_late() -> Column:
-    """A promise runs out at the start of the promised day. Null for orders that haven't shipped."""
-    return F.col("ship_time") > midnight(F.col("promised_ship_date"))
+    return F.expr(SHIPPED_LATE)
 
 
 def first_stage_times() -> list[Column]:
@@ -37,13 +39,30 @@ def first_stage_times() -> list[Column]:
     ]
 
 
-def order_lifecycle(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """When each order was first picked, packed, checked and shipped; null where it never was.
+def lifecycle_sql(*stages: str) -> str:
+    """The statement for the first time of ``stages``, over the placeholders ``{orders}`` and ``{events}``.
 
     Events shrink to one row per order before the join, so an order with very many scans costs nothing extra.
+    Orders without an id, which match nothing, are spread over the tasks by their other columns.
     """
-    stage_times = events.groupBy("order_id").agg(*first_stage_times())
-    return lookup(orders.select(*LIFECYCLE_KEY).distinct(), stage_times, "order_id")
+    key = ", ".join(f"orders.{column}" for column in LIFECYCLE_KEY)
+    firsts = ", ".join(f"min(event_time) FILTER (WHERE event_type = '{stage}') AS {stage}_time" for stage in stages)
+    return f"""
+    SELECT {key}, {", ".join(f"{stage}_time" for stage in stages)}
+    FROM (SELECT DISTINCT {key} FROM {{orders}} orders) orders
+    LEFT JOIN (
+        SELECT order_id, {firsts} FROM {{events}}
+        WHERE event_type IN ({", ".join(map(repr, stages))}) GROUP BY order_id
+    ) scans ON coalesce(orders.order_id, xxhash64({key})) = scans.order_id AND orders.order_id IS NOT NULL
+    """
+
+
+ORDER_LIFECYCLE = lifecycle_sql(*STAGES)
+
+
+def order_lifecycle(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """When each order was first picked, packed, checked and shipped; null where it never was."""
+    return orders.sparkSession.sql(ORDER_LIFECYCLE, orders=orders, events=events)
 
 
 def with_ship_time(orders: DataFrame, events: DataFrame) -> DataFrame:

@@ -81,6 +81,15 @@ def changed_rows(entity: Entity, stored: DataFrame, changes: DataFrame) -> DataF
     return union_all(part.to(entity.silver_schema) for part in parts)
 
 
+def refuse_outdated(entity: Entity, checked: DataFrame, applied: DataFrame) -> DataFrame:
+    """Add the rule ``outdated`` to those ``checked`` changes that arrived before an ``applied`` change of their id."""
+    arrival = F.struct(*ARRIVAL_ORDER)
+    latest = applied.groupBy(entity.key).agg(F.max(arrival).alias("latest"))
+    failed_rules = F.when(arrival < F.col("latest"), F.array_append("failed_rules", "outdated"))
+    compared = lookup(checked, latest, entity.key)
+    return compared.withColumn("failed_rules", failed_rules.otherwise(F.col("failed_rules"))).drop("latest")
+
+
 def orphans(checked_events: DataFrame) -> DataFrame:
     """Checked event changes that lack nothing but a parent which may yet arrive; ``missing`` says which."""
     failed = F.col("failed_rules")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.arithmetic import quotient
 from packhouse.operators.joins import lookup
-from packhouse.sources.scratch import materialize
+from packhouse.sources.scratch import Keep, materialize
 
 # A key with more rows than this is sorted by several tasks.
 MAX_GROUP_ROWS = 100_000
@@ -17,7 +17,12 @@ _BUCKET_BITS = 12
 
 
 def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, max_group_rows: int = MAX_GROUP_ROWS
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    max_group_rows: int = MAX_GROUP_ROWS,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """``rows`` with ``previous``: the last non-null ``value`` among the same ``key``'s earlier rows.
 
@@ -29,14 +34,15 @@ def with_previous(
     previous = _last_before(value, [key], order)
     if (sizes.agg(F.max("rows")).first()[0] or 0) <= max_group_rows:
         return rows.withColumn("previous", previous)
-    hot_keys = materialize(sizes.where(F.col("rows") > max_group_rows).select(key))
+    hot_keys = keep(sizes.where(F.col("rows") > max_group_rows).select(key))
     ordinary = lookup(rows, hot_keys, key, "left_anti").withColumn("previous", previous)
-    return ordinary.unionByName(_with_previous_by_slices(lookup(rows, hot_keys, key, "left_semi"), key, order, value))
+    hot = lookup(rows, hot_keys, key, "left_semi")
+    return ordinary.unionByName(_with_previous_by_slices(hot, key, order, value, keep))
 
 
-def _with_previous_by_slices(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+def _with_previous_by_slices(rows: DataFrame, key: str, order: Sequence[str], value: str, keep: Keep) -> DataFrame:
     # Range boundaries come from a sample, so the slices are stored to be the same for both uses below.
-    sliced = materialize(rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = keep(rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()))
     last_value = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
     handed_on = (
         sliced.groupBy(key, "_slice")

@@ -1,25 +1,24 @@
 """Loading delivered CSV files into the bronze tables, each file once.
 
-A bronze row is a typed record led by its ``file_name``. Rows from increment files also have ``loaded_at``
-and a ``change_id`` that orders them by file name and line; in rows from master files both are null.
+A bronze row is a typed record led by its ``load_no`` and ``file_name``. Rows from increment files also have
+``loaded_at`` and a ``change_id`` that orders them by file name and line; in rows from master files both are null.
 """
 
 import json
-import posixpath
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from enum import Enum
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from packhouse.entities import ENTITIES, Entity
 from packhouse.functions.arithmetic import total
 from packhouse.functions.clock import moment, now
-from packhouse.operators.csv_records import INCREMENT, LOAD_KINDS, bad_lines, is_header, parse_lines
+from packhouse.operators.csv_records import INCREMENT, LOAD_KINDS, MASTER, bad_lines, is_header, parse_lines
 from packhouse.operators.joins import lookup, union_all
 from packhouse.session import side_by_side
+from packhouse.sources.extract import arriving_files
 from packhouse.sources.landing import Landing
 from packhouse.sources.scratch import staged
 from packhouse.sources.tables import Step, Table
@@ -36,6 +35,7 @@ _QUARANTINE_SCHEMA = "file_name string, line_text string, reason string, column_
 
 # The folder, under the warehouse root, in which finished loads are announced.
 _NOTICES = "loads"
+_NOTICES_PER_BATCH = 1000
 
 # The low bits of a change_id hold the line's position, which allows files of up to a terabyte.
 _POSITION_BITS = 40
@@ -55,11 +55,12 @@ def master_rows(warehouse: Warehouse, entity: Entity) -> DataFrame:
 
 def increment_rows(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """The records appended since the full load, as changes."""
-    return _as_changes(warehouse.bronze(entity).read())
+    return _as_changes(warehouse.bronze(entity).read(), [INCREMENT])
 
 
-def _as_changes(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("loaded_at").isNotNull()).drop("file_name")
+def _as_changes(rows: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    is_of_kind = {MASTER: "loaded_at IS NULL", INCREMENT: "loaded_at IS NOT NULL"}
+    return rows.where(" OR ".join(is_of_kind[kind] for kind in kinds)).drop("load_no", "file_name")
 
 
 def quarantined_lines(warehouse: Warehouse) -> DataFrame:
@@ -102,9 +103,9 @@ def load_files(
     def handle(batch: DataFrame, step: Step) -> None:
         with staged(warehouse.spark, batch, "entity") as records:
             files = log.append(_verdicts(records, log.read(), on_bad_line, clock()), step)
-            _append_records(warehouse, records, files, entities, step)
-        if INCREMENT in kinds:
-            _announce_load(warehouse, entities, step)
+            load_no = log.change_number(step)
+            _append_records(warehouse, records, files, entities, load_no, step)
+        _announce_load(warehouse, load_no)
 
     name = "_".join(["load", *kinds, *(entity.name for entity in entities)])
     parsed = union_all(parse_lines(landing.line_stream(entity.name), entity, kinds) for entity in entities)
@@ -129,46 +130,44 @@ def _verdicts(records: DataFrame, logged: DataFrame, on_bad_line: OnBadLine, loa
 
 
 def _append_records(
-    warehouse: Warehouse, records: DataFrame, files: DataFrame, entities: Sequence[Entity], step: Step
+    warehouse: Warehouse, records: DataFrame, files: DataFrame, entities: Sequence[Entity], load_no: int, step: Step
 ) -> None:
     """Store the lines of the newly logged ``files``: the bad ones in quarantine, the accepted ones in bronze."""
     verdicts = files.select("file_name", "status", "file_no", "loaded_at")
     lines = lookup(records.where(~is_header()), verdicts, "file_name", "inner")
     is_change = F.col("load_kind") == INCREMENT
-    change_id = F.shiftleft(F.col("file_no").cast("bigint"), _POSITION_BITS) + F.col("position")
+    too_long = F.raise_error(F.concat("file_name", F.lit(" is too large to number its changes; split it")))
+    position = F.when(F.col("position") < 2**_POSITION_BITS, F.col("position")).otherwise(too_long)
+    change_id = F.col("file_no").cast("bigint") * 2**_POSITION_BITS + position
     accepted = lines.where(F.col("reason").isNull() & (F.col("status") == LOADED)).withColumns(
         {"change_id": F.when(is_change, change_id), "loaded_at": F.when(is_change, F.col("loaded_at"))}
     )
     additions = {_quarantine(warehouse): bad_lines(lines)}
     for entity in entities:
-        rows = accepted.where(F.col("entity") == entity.name)
-        additions[warehouse.bronze(entity)] = rows.select("file_name", "change_id", "loaded_at", f"{entity.name}.*")
+        additions[warehouse.bronze(entity)] = accepted.where(F.col("entity") == entity.name).select(
+            F.lit(load_no).cast("bigint").alias("load_no"), "file_name", "change_id", "loaded_at", f"{entity.name}.*"
+        )
     side_by_side(warehouse.spark, lambda table: table.append(additions[table], step), additions)
 
 
-def _announce_load(warehouse: Warehouse, entities: Sequence[Entity], step: Step) -> None:
+def _announce_load(warehouse: Warehouse, load_no: int) -> None:
     """Tell consumers of a load only once all its tables have it, so that no child reaches them before its parent."""
-    folders = {entity.name: warehouse.bronze(entity).writers()[step.writer] for entity in entities}
-    load_id = posixpath.basename(file_log(warehouse).writers()[step.writer])
-    if not warehouse.root.holds(notice := f"{_NOTICES}/{load_id}.json"):
-        warehouse.root.create_text(notice, json.dumps(folders))
+    if not warehouse.root.holds(notice := f"{_NOTICES}/{load_no}.json"):
+        warehouse.root.create_text(notice, json.dumps({"load_no": load_no}))
 
 
 def load_notices(warehouse: Warehouse) -> DataFrame:
-    """A stream with one row per finished load, naming for each entity the folder of rows that it added."""
-    schema = StructType([StructField(entity.name, StringType()) for entity in ENTITIES])
-    return warehouse.spark.readStream.schema(schema).json(f"{warehouse.root.path}/{_NOTICES}/*.json")
-
-
-def announced_changes(warehouse: Warehouse, notices: DataFrame, entities: Sequence[Entity]) -> dict[Entity, DataFrame]:
-    """The changes that a micro-batch of ``load_notices`` announces. The rest of bronze isn't touched."""
-    loads = notices.collect()
+    """A stream with the ``load_no`` of each finished load."""
+    reader = arriving_files(warehouse.spark).option("maxFilesPerTrigger", _NOTICES_PER_BATCH)
+    return reader.schema("load_no bigint").json(f"{warehouse.root.path}/{_NOTICES}/*.json")
 
-    def changes(entity: Entity) -> DataFrame:
-        paths = [f"{warehouse.root.path}/{load[entity.name]}" for load in loads if load[entity.name]]
-        return _as_changes(warehouse.spark.read.schema(entity.bronze_schema).parquet(*paths))
 
-    return {entity: changes(entity) for entity in entities}
+def announced_rows(
+    warehouse: Warehouse, notices: DataFrame, entities: Sequence[Entity], kinds: Sequence[str]
+) -> dict[Entity, DataFrame]:
+    """The rows, as changes, that a micro-batch of ``load_notices`` announces. Parquet skips the rest of bronze."""
+    is_announced = F.col("load_no").isin([notice.load_no for notice in notices.collect()])
+    return {entity: _as_changes(warehouse.bronze(entity).read().where(is_announced), kinds) for entity in entities}
 
 
 def file_report(warehouse: Warehouse) -> DataFrame:

@@ -1,13 +1,16 @@
-"""Sources of changes for the incremental jobs.
+"""Sources of records for the incremental jobs and monitors, which hand on only whole loads.
 
 A feed joins the entities' streams into one, so that a single stream position covers them all and a
 micro-batch holds parents together with their children. Every consumer has a position of its own.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import and_
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from packhouse.entities import Entity
 from packhouse.functions.clock import moment
+from packhouse.operators.csv_records import INCREMENT, MASTER
 from packhouse.operators.joins import union_all
 from packhouse.plans import bronze
 from packhouse.sources.extract import Extract
@@ -25,6 +29,28 @@ from packhouse.streaming.runner import run_stream
 
 Changes = Mapping[Entity, DataFrame]
 
+_logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Consumer:
+    """Who reads a feed, and what. Records of the kind ``MASTER`` come as changes without number and time."""
+
+    warehouse: Warehouse
+    name: str
+    entities: Sequence[Entity]
+    kinds: Sequence[str] = (INCREMENT,)
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The ``changes`` of those entities that have any, and the first and last of their loads."""
+
+    changes: Changes
+    step: Step
+    first_load: datetime | None
+    last_load: datetime | None
+
 
 class Feed(Protocol):
     def raw(self, entity: Entity) -> DataFrame:
@@ -33,15 +59,15 @@ class Feed(Protocol):
     def changes(self, entity: Entity) -> DataFrame:
         """All changes so far. Reading them moves no consumer's position."""
 
-    def stream(self, entities: Sequence[Entity]) -> DataFrame:
-        """One stream for all ``entities``."""
+    def stream(self, consumer: Consumer) -> DataFrame:
+        """One stream for all that ``consumer`` reads."""
 
-    def unpack(self, batch: DataFrame, entities: Sequence[Entity]) -> AbstractContextManager[Changes]:
-        """Each entity's changes in a micro-batch of that stream, readable any number of times within the block."""
+    def unpack(self, consumer: Consumer, batch: DataFrame, step: Step) -> AbstractContextManager[Changes]:
+        """The changes of the loads that a micro-batch completes, readable any number of times within the block."""
 
 
 class ExtractFeed:
-    """The change tables of an extract."""
+    """The tables of an extract. The parts of a load wait in ``audit/<consumer>_waiting`` until it is whole."""
 
     def __init__(self, extract: Extract):
         self._extract = extract
@@ -52,21 +78,49 @@ class ExtractFeed:
     def changes(self, entity: Entity) -> DataFrame:
         return self._extract.changes(entity)
 
-    def stream(self, entities: Sequence[Entity]) -> DataFrame:
-        def labelled(entity: Entity) -> DataFrame:
-            changes = self._extract.change_stream(entity)
-            return changes.select(F.lit(entity.name).alias("entity"), F.struct("*").alias(entity.name))
+    def stream(self, consumer: Consumer) -> DataFrame:
+        def labelled(name: str, rows: DataFrame) -> DataFrame:
+            return rows.select(F.lit(name).alias("entity"), "loaded_at", F.struct("*").alias(name))
 
-        return union_all(map(labelled, entities))
+        streams = {MASTER: self._extract.raw_stream, INCREMENT: self._extract.change_stream}
+        records = [labelled(each.name, streams[kind](each)) for each in consumer.entities for kind in consumer.kinds]
+        manifests = [labelled("manifest", self._extract.manifest_stream())] if INCREMENT in consumer.kinds else []
+        return union_all([*records, *manifests])
 
     @contextmanager
-    def unpack(self, batch: DataFrame, entities: Sequence[Entity]) -> Iterator[Changes]:
-        with staged(self._extract.spark, batch, "entity") as rows:
-            yield {each: rows.where(F.col("entity") == each.name).select(f"{each.name}.*") for each in entities}
+    def unpack(self, consumer: Consumer, batch: DataFrame, step: Step) -> Iterator[Changes]:
+        with staged(self._extract.spark, batch, "entity") as arrived:
+            rows = self._whole_loads(consumer, arrived, step) if INCREMENT in consumer.kinds else arrived
+            yield {each: rows.where(F.col("entity") == each.name).select(f"{each.name}.*") for each in consumer.entities}
+
+    def _whole_loads(self, consumer: Consumer, arrived: DataFrame, step: Step) -> DataFrame:
+        """The waiting and the ``arrived`` rows up to the first load that is incomplete. The others wait on.
+
+        Stragglers of a load that was handed on already are handed on at once, as nothing more will complete them.
+        """
+        waiting = consumer.warehouse.audit(f"{consumer.name}_waiting", arrived.schema)
+        if self._extract.finished and not waiting.exists():
+            return arrived
+        rows, loaded_at = waiting.read_before(step).unionByName(arrived), F.col("loaded_at")
+        if not waiting.has_taken(step):
+            done = datetime.fromisoformat(waiting.notes().get("handed_on", datetime.min.isoformat()))
+            has_all = (
+                F.count(each.name) >= F.zeroifnull(F.max(f"manifest.{each.name}")) for each in consumer.entities
+            )
+            is_whole = F.lit(self._extract.finished) | reduce(and_, has_all, F.count("manifest") > 0)
+            loads = rows.where(loaded_at > moment(done)).groupBy("loaded_at").agg(is_whole.alias("is_whole"))
+            first_open = loads.where("NOT is_whole").agg(F.min(loaded_at)).first()[0] or datetime.max
+            done = loads.where(loaded_at < moment(first_open)).agg(F.max(loaded_at)).first()[0] or done
+            held = rows.where(loaded_at >= moment(first_open))
+            waiting.replace(held, step, first_open=first_open.isoformat(), handed_on=done.isoformat())
+        first_open = datetime.fromisoformat(waiting.notes()["first_open"])
+        if first_open < datetime.max:
+            _logger.warning("%s waits for the rest of the load of %s, or its manifest", consumer.name, first_open)
+        return rows.where(loaded_at.isNull() | (loaded_at < moment(first_open)))
 
 
 class BronzeFeed:
-    """The rows that increment files add to the bronze tables. Rows from master files are no changes."""
+    """The rows that files add to the bronze tables. A load is announced once all its tables have it."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
@@ -77,29 +131,25 @@ class BronzeFeed:
     def changes(self, entity: Entity) -> DataFrame:
         return bronze.increment_rows(self._warehouse, entity)
 
-    def stream(self, entities: Sequence[Entity]) -> DataFrame:
+    def stream(self, consumer: Consumer) -> DataFrame:
         return bronze.load_notices(self._warehouse)
 
     @contextmanager
-    def unpack(self, batch: DataFrame, entities: Sequence[Entity]) -> Iterator[Changes]:
-        yield bronze.announced_changes(self._warehouse, batch, entities)
+    def unpack(self, consumer: Consumer, batch: DataFrame, step: Step) -> Iterator[Changes]:
+        yield bronze.announced_rows(self._warehouse, batch, consumer.entities, consumer.kinds)
 
 
-def consume(
-    warehouse: Warehouse,
-    name: str,
-    feed: Feed,
-    entities: Sequence[Entity],
-    handle: Callable[[Changes, Step], object],
-    every: str | None = None,
-) -> None:
-    """Pass the changes beyond the position of the consumer ``name`` to ``handle``, batch by batch."""
+def consume(consumer: Consumer, feed: Feed, handle: Callable[[Batch], object], every: str | None = None) -> None:
+    """Pass what lies beyond the position of ``consumer`` to ``handle``, in batches that aren't empty."""
 
-    def on_batch(batch: DataFrame, step: Step) -> None:
-        with feed.unpack(batch, entities) as changes:
-            handle(changes, step)
+    def on_batch(rows: DataFrame, step: Step) -> None:
+        with feed.unpack(consumer, rows, step) as changes:
+            loads = union_all(each.select(F.lit(entity.name).alias("entity"), "loaded_at") for entity, each in changes.items())
+            present, first, last = loads.agg(F.collect_set("entity"), F.min("loaded_at"), F.max("loaded_at")).first()
+            if present:
+                handle(Batch({entity: changes[entity] for entity in changes if entity.name in present}, step, first, last))
 
-    run_stream(warehouse, name, feed.stream(entities), on_batch, every=every)
+    run_stream(consumer.warehouse, consumer.name, feed.stream(consumer), on_batch, every=every)
 
 
 def loads_in(changes: Changes) -> DataFrame:
@@ -124,15 +174,16 @@ class Pass:
         return {entity: rows.where(after_start & by_end) for entity, rows in changes.items()}
 
 
-def plan_passes(warehouse: Warehouse, name: str, changes: Changes, step: Step, load_by_load: bool) -> list[Pass]:
-    """Divide a batch of the consumer ``name`` into one pass per load, or one for all its loads.
+def plan_passes(consumer: Consumer, batch: Batch, load_by_load: bool) -> list[Pass]:
+    """Divide a batch into one pass per load, or one for all its loads.
 
     The division is stored, so a restart resumes the same passes whatever ``load_by_load`` is by then.
     """
-    loads = loads_in(changes)
-    last_loads = loads if load_by_load else loads.agg(F.max("loaded_at").alias("loaded_at")).dropna()
-    ends = sorted(row.loaded_at for row in warehouse.audit(f"{name}_passes").replace(last_loads, step).collect())
+    only_last = consumer.warehouse.spark.range(1, numPartitions=1).select(moment(batch.last_load).alias("loaded_at"))
+    division = consumer.warehouse.audit(f"{consumer.name}_passes")
+    stored = division.replace(loads_in(batch.changes) if load_by_load else only_last, batch.step)
+    ends = sorted(row.loaded_at for row in stored.collect())
     return [
-        Pass(step.part(number), previous_load, last_load, is_final=last_load == ends[-1])
+        Pass(batch.step.part(number), previous_load, last_load, is_final=last_load == ends[-1])
         for number, (previous_load, last_load) in enumerate(zip([None, *ends], ends))
     ]

@@ -12,10 +12,10 @@ from packhouse.functions.arithmetic import money_total, total
 from packhouse.operators import anomalies
 from packhouse.operators.joins import union_all
 from packhouse.operators.lifecycle import order_lifecycle
-from packhouse.operators.quality import RowsOf
 from packhouse.plans.dimensions import load_dimensions
 from packhouse.plans.silver import read_silver
-from packhouse.sources.scratch import staged
+from packhouse.session import together
+from packhouse.sources.scratch import Workspace
 from packhouse.sources.tables import Step, Table
 from packhouse.sources.warehouse import Warehouse
 
@@ -32,6 +32,16 @@ _LANDMARKS = {
     "order_lifecycle": ("order_id", "order_date"),
 }
 
+# What each row of a table adds to the summary of gold.
+_TALLIES = {
+    "gold/fact_orders": ("1 AS orders", "order_value AS revenue"),
+    "gold/workloads": ("events",),
+    "gold/dim_inventory": ("1 AS inventory_rows",),
+    "gold/dim_customers": ("1 AS customer_versions",),
+    "gold/dim_employees": ("1 AS employee_versions",),
+    "gold/anomalies": ("int(issue_type IS NOT NULL) AS anomalies",),
+}
+
 
 def snapshot(warehouse: Warehouse, entity: Entity) -> Table:
     """The fact table or stock snapshot that shows ``entity``."""
@@ -54,9 +64,16 @@ def build_gold(warehouse: Warehouse, load_date: date) -> None:
     publish_snapshots(warehouse)
 
 
+def read_anomalies(warehouse: Warehouse) -> DataFrame:
+    """The anomaly table: ``id``, ``issue_type``, ``description`` and ``detected_at``."""
+    table = warehouse.gold("anomalies")
+    stored = table.read().withColumn("renewed_at", F.lit(table.notes().get("renewed_at")))
+    return warehouse.spark.sql(anomalies.STANDING_FINDINGS, stored=stored)
+
+
 def record_findings(warehouse: Warehouse, findings: DataFrame) -> DataFrame:
     """Append one detector's findings to the anomaly table. Returns them as stored."""
-    return warehouse.gold("anomalies").append(findings)
+    return warehouse.gold("anomalies").append(anomalies.with_subject(findings)).select(*findings.columns)
 
 
 def recount_workloads(warehouse: Warehouse, events: DataFrame, step: Step | None = None) -> DataFrame:
@@ -65,39 +82,58 @@ def recount_workloads(warehouse: Warehouse, events: DataFrame, step: Step | None
 
 
 def rebuild_anomalies(warehouse: Warehouse, detected_at: datetime, step: Step | None = None) -> DataFrame:
-    """Run all five detectors over gold and replace the anomaly table in one write."""
-    orders, events = (snapshot(warehouse, entity).read() for entity in (ORDERS, EVENTS))
-    recount_workloads(warehouse, events, step)
-    return _replace_anomalies(warehouse, anomalies.order_findings(orders, events, detected_at), detected_at, step)
+    """Run all five detectors over gold and replace the anomaly table in one write. Returns that table."""
+    orders, events, inventory = (snapshot(warehouse, entity).read() for entity in (ORDERS, EVENTS, INVENTORY))
+    with Workspace(warehouse.spark) as space:
+        of_orders, workloads = together(
+            warehouse.spark,
+            partial(anomalies.order_findings, orders, events, detected_at, space.keep),
+            partial(recount_workloads, warehouse, events, step),
+        )
+        findings = of_orders.unionByName(anomalies.site_findings(workloads, inventory, detected_at))
+        warehouse.gold("anomalies").replace(anomalies.with_subject(findings), step, renewed_at=detected_at.isoformat())
+    return read_anomalies(warehouse)
 
 
-def refresh_anomalies(warehouse: Warehouse, merged: RowsOf, detected_at: datetime, step: Step) -> DataFrame:
-    """``rebuild_anomalies`` for less, given that gold differs from the last step only by the ``merged`` rows.
+def refresh_anomalies(warehouse: Warehouse, detected_at: datetime, step: Step) -> None:
+    """``rebuild_anomalies`` for less, given that gold differs from the last step only by what ``step`` merged.
 
-    Only the orders that those rows concern are examined again. Merges neither delete an event nor give it
-    to another employee, so workloads just grow by the inserted ones. A stream's first step can't know what
-    the stored findings were based on, so it examines everything.
+    Only the orders and stock that those rows concern, and the workloads, are examined and written again. Merges
+    neither delete an event nor give it to another employee, so workloads just grow by the inserted ones. A stream's
+    first step can't know what the stored findings were based on, so it examines everything.
     """
     findings, workloads = warehouse.gold("anomalies"), warehouse.gold("workloads")
+    if findings.has_taken(step):
+        return
     if step.writer not in findings.writers():
-        return rebuild_anomalies(warehouse, detected_at, step)
-    inserted = merged(EVENTS).where("NOT is_update")
-    workloads.replace(anomalies.count_workloads(inserted, workloads.last_written_by(step.writer)), step)
-
-    changed = union_all(merged(entity).select("order_id") for entity in (ORDERS, EVENTS))
-    standing = anomalies.still_standing(findings.last_written_by(step.writer), changed, detected_at)
-    orders, events = (snapshot(warehouse, entity).read_matching(changed, "order_id") for entity in (ORDERS, EVENTS))
-    with staged(warehouse.spark, events) as changed_events:
-        order_findings = standing.unionByName(anomalies.order_findings(orders, changed_events, detected_at))
-        return _replace_anomalies(warehouse, order_findings, detected_at, step)
-
-
-def _replace_anomalies(
-    warehouse: Warehouse, order_findings: DataFrame, detected_at: datetime, step: Step | None
-) -> DataFrame:
-    workloads, inventory = warehouse.gold("workloads").read(), snapshot(warehouse, INVENTORY).read()
-    findings = order_findings.unionByName(anomalies.site_findings(workloads, inventory, detected_at))
-    return warehouse.gold("anomalies").replace(findings, step)
+        rebuild_anomalies(warehouse, detected_at, step)
+        return
+    merged = {entity: warehouse.silver(entity).written_by(step) for entity in SNAPSHOTS}
+    changed = union_all(merged[entity].select("order_id") for entity in (ORDERS, EVENTS))
+    inserted = merged[EVENTS].where("NOT is_update")
+
+    def add_workloads() -> DataFrame:
+        workloads.upsert(anomalies.count_workloads(inserted, workloads.read_matching(inserted, "employee_id")), step)
+        return workloads.read()
+
+    def examine_orders() -> DataFrame:
+        orders, events = (snapshot(warehouse, each).read_matching(changed, "order_id") for each in (ORDERS, EVENTS))
+        return anomalies.order_findings(orders, events, detected_at, space.keep)
+
+    def find_outdated() -> DataFrame:
+        subjects = [
+            changed.selectExpr("order_id AS subject_id", "'order' AS subject"),
+            merged[INVENTORY].selectExpr("inventory_id AS subject_id", "'stock' AS subject"),
+            warehouse.spark.sql("SELECT 'workforce' AS subject"),
+        ]
+        earlier = findings.read_matching(union_all(subjects), "subject_id", "subject").dropna(subset="issue_type")
+        return earlier.select("subject_id", "subject").distinct()
+
+    with Workspace(warehouse.spark) as space:
+        counted, of_orders, cleared = together(warehouse.spark, add_workloads, examine_orders, find_outdated)
+        found = of_orders.unionByName(anomalies.site_findings(counted, merged[INVENTORY], detected_at))
+        renewed = union_all([anomalies.with_subject(found), cleared])
+        findings.upsert(renewed, step, updates="issue_type IS NULL", renewed_at=detected_at.isoformat())
 
 
 def gold_report(warehouse: Warehouse) -> DataFrame:
@@ -121,14 +157,22 @@ def gold_summary(warehouse: Warehouse) -> DataFrame:
 
     The workloads have then counted every event, so the largest table isn't read again.
     """
-    tallies = {
-        "fact_orders": ("1 AS orders", "order_value"),
-        "workloads": ("events",),
-        "dim_inventory": ("1 AS inventory_rows",),
-        "dim_customers": ("1 AS customer_versions",),
-        "dim_employees": ("1 AS employee_versions",),
-        "anomalies": ("1 AS anomalies",),
-    }
-    rows = union_all(warehouse.gold(name).read().selectExpr(*columns) for name, columns in tallies.items())
-    *sizes, findings = (total(name).alias(name) for name in rows.columns if name != "order_value")
-    return rows.agg(*sizes, money_total("order_value").alias("revenue"), findings)
+    counted = (warehouse.read(table).selectExpr(*tally) for table, tally in _TALLIES.items())
+    return _summed(union_all(counted))
+
+
+def summary_after(warehouse: Warehouse, before: DataFrame, step: Step) -> DataFrame:
+    """``gold_summary`` from the one ``before`` a step of the cycle and the rows that the step wrote and superseded."""
+    terms = [before]
+    sources = {f"gold/{name}": warehouse.silver(entity) for entity, name in SNAPSHOTS.items()}
+    for name, tally in _TALLIES.items():
+        table = sources.get(name) or warehouse.table(name)
+        gone = table.superseded_by(step).selectExpr(*tally)
+        terms += [table.written_by(step).selectExpr(*tally), gone.select(*((-gone[c]).alias(c) for c in gone.columns))]
+    return _summed(union_all(terms))
+
+
+def _summed(tallies: DataFrame) -> DataFrame:
+    sizes = ("orders", "events", "inventory_rows", "customer_versions", "employee_versions")
+    revenue, findings = money_total("revenue").alias("revenue"), total("anomalies").alias("anomalies")
+    return tallies.agg(*(total(name).alias(name) for name in sizes), revenue, findings)

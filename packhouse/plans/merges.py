@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from packhouse.entities import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, INVENTORY, ORDERS, Entity
 from packhouse.functions.arithmetic import total
+from packhouse.functions.clock import moment
 from packhouse.operators import merge, quality
 from packhouse.operators.joins import union_all
-from packhouse.plans.feeds import Changes, Feed, consume
-from packhouse.plans.silver import change_log
+from packhouse.plans.feeds import Batch, Changes, Consumer, Feed, consume
+from packhouse.plans.silver import change_log, event_orders
 from packhouse.session import side_by_side
 from packhouse.sources.tables import Draft, Step, Table
 from packhouse.sources.warehouse import Warehouse
@@ -42,29 +43,38 @@ def run_merges(
     """
     parents_first = sorted(entities, key=ENTITIES.index)
 
-    def handle(changes: Changes, step: Step) -> None:
-        due = admit(warehouse, changes, options, step)
-        drafts = side_by_side(warehouse.spark, lambda entity: draft_merge(warehouse, entity, due, step), parents_first)
+    def handle(batch: Batch) -> None:
+        due = admit(warehouse, batch, options)
+        drafts = side_by_side(warehouse.spark, lambda entity: draft_merge(warehouse, entity, due, batch.step), due)
         for draft in drafts.values():
             draft.commit()
 
-    consume(warehouse, "merges", feed, parents_first, handle, every)
+    consume(Consumer(warehouse, "merges", parents_first), feed, handle, every)
 
 
-def admit(warehouse: Warehouse, changes: Changes, options: MergeOptions, step: Step) -> Changes:
+def admit(warehouse: Warehouse, batch: Batch, options: MergeOptions) -> Changes:
     """Log a batch, each change with the rules it breaks, and return those to merge, with the load they're ``due_at``.
 
-    A parent counts if silver holds it or if a valid change of this batch brings it in time. A replay gets the
-    logged verdicts, although silver may have moved on.
+    A parent counts if silver holds it or if a valid change of this batch brings it in time. A change is ``outdated``
+    if its id has already taken a later one. A replay gets the logged verdicts, although silver may have moved on.
     """
+    changes, step = dict(batch.changes), batch.step
+    holds_orphans = options.hold_orphans or _orphans_table(warehouse).has_taken(step)
+    if holds_orphans and EVENTS not in changes and _orphans_table(warehouse).exists():
+        changes[EVENTS] = change_log(warehouse, EVENTS).read().drop("failed_rules").limit(0)
     checked: dict[Entity, DataFrame] = {}
 
     def check(entity: Entity) -> DataFrame:
         log = change_log(warehouse, entity)
-        if others := log.writers().keys() - {step.writer}:
+        if others := log.writers() - {step.writer}:
             raise RuntimeError(f"{entity.name} are merged by {others}; a second stream would repeat its changes")
         rules, parents = merge.change_rules(entity, options.strict), _parents_of(changes[entity], warehouse, checked)
-        return log.append(quality.check_changes(changes[entity], rules, parents), step)
+        verdicts = quality.check_changes(changes[entity], rules, parents)
+        newest_load = datetime.fromisoformat(log.notes().get("newest_load", datetime.min.isoformat()))
+        if batch.first_load <= newest_load:
+            later = log.read().where(quality.is_valid() & (F.col("loaded_at") >= moment(batch.first_load)))
+            verdicts = merge.refuse_outdated(entity, verdicts, later)
+        return log.append(verdicts, step, newest_load=max(newest_load, batch.last_load).isoformat())
 
     for generation in _GENERATIONS:
         checked |= side_by_side(warehouse.spark, check, [entity for entity in generation if entity in changes])
@@ -73,7 +83,7 @@ def admit(warehouse: Warehouse, changes: Changes, options: MergeOptions, step: S
         entity: rows.where(quality.is_valid()).withColumn("due_at", F.col("loaded_at"))
         for entity, rows in checked.items()
     }
-    if EVENTS in checked and (options.hold_orphans or _orphans_table(warehouse).has_taken(step)):
+    if EVENTS in checked and holds_orphans:
         released = _retry_orphans(warehouse, checked, step)
         due[EVENTS] = union_all([due[EVENTS], released.withColumnRenamed("released_at", "due_at")])
     return due
@@ -93,9 +103,17 @@ def _parents_of(children: DataFrame, warehouse: Warehouse, checked: Changes) ->
 
 def draft_merge(warehouse: Warehouse, entity: Entity, due: Changes, step: Step) -> Draft:
     """The silver rows that the changes from ``admit`` insert or update."""
-    table = warehouse.silver(entity)
-    changed = merge.changed_rows(entity, table.read_matching(due[entity], entity.key), due[entity])
-    return table.draft_upsert(changed, [entity.key], step)
+    table, changes, index = warehouse.silver(entity), due[entity], event_orders(warehouse)
+
+    def draft(stored: DataFrame) -> Draft:
+        return table.draft_upsert(merge.changed_rows(entity, stored, changes), step, updates="is_update")
+
+    if entity != EVENTS or not index.exists():
+        return draft(table.read_matching(changes, entity.key))
+    merged = draft(table.read_matching(index.read_matching(changes, "event_id"), "order_id", "event_id"))
+    # The index may run ahead of silver, where a pair too many finds nothing.
+    index.append(merged.rows.where("NOT is_update").select("event_id", "order_id").dropna(), step)
+    return merged
 
 
 def _orphans_table(warehouse: Warehouse) -> Table:
@@ -119,7 +137,7 @@ def _retry_orphans(warehouse: Warehouse, checked: Changes, step: Step) -> DataFr
     )
     retried = merge.with_release_time(waiting, _parents_of(waiting, warehouse, checked))
     news = retried.where(is_released | F.col("is_new")).drop("is_new")
-    return _orphans_table(warehouse).upsert(news, merge.ARRIVAL_ORDER, step).where(is_released)
+    return _orphans_table(warehouse).upsert(news, step).where(is_released)
 
 
 def consumed_through(warehouse: Warehouse, entity: Entity) -> datetime:

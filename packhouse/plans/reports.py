@@ -4,13 +4,13 @@ Some list single customers without masks or row rule, so results are stored apar
 offered to SQL readers.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from packhouse.models import customer_value, forecast, outliers, shipping, themes
 from packhouse.operators import (
-    anomalies,
     conformance,
     history,
     identity,
@@ -21,6 +21,7 @@ from packhouse.operators import (
     stock,
     workforce,
 )
+from packhouse.plans.raw_stock import stock_mismatches
 from packhouse.plans.serving import (
     DIM_CUSTOMERS,
     DIM_EMPLOYEES,
@@ -28,7 +29,6 @@ from packhouse.plans.serving import (
     FACT_EVENTS,
     FACT_ORDERS,
     LIFECYCLE,
-    REJECTED_STOCK,
     Derived,
 )
 from packhouse.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ RECENT_PAST = timedelta(weeks=26)
 NEW_ORDER_AGE = timedelta(days=14)
 
 
-def reports(run_time: datetime) -> dict[str, Derived]:
+def reports(run_time: datetime) -> dict[str, Callable[[Warehouse], DataFrame]]:
     """Every report by name, as of ``run_time``."""
     today, this_hour = run_time.date(), run_time.replace(minute=0, second=0, microsecond=0)
     new_since = today - NEW_ORDER_AGE
@@ -61,7 +61,7 @@ def reports(run_time: datetime) -> dict[str, Derived]:
         "picker_error_rates": Derived(workforce.picker_error_rates, FACT_EVENTS),
         "work_by_role": Derived(history.work_by_role_of_the_day, FACT_EVENTS, DIM_EMPLOYEES),
         "reorder_list": Derived(stock.reorder_list, DIM_INVENTORY),
-        "overreserved_stock": Derived(anomalies.overreserved_stock, REJECTED_STOCK, detected_at=run_time),
+        "overreserved_stock": stock_mismatches,
         "orders_with_customer": Derived(history.orders_with_customer_of_the_day, FACT_ORDERS, DIM_CUSTOMERS),
         "segment_moves": Derived(history.segment_moves, DIM_CUSTOMERS),
         "identity_groups": Derived(identity.identity_groups, DIM_CUSTOMERS),
@@ -79,4 +79,4 @@ def reports(run_time: datetime) -> dict[str, Derived]:
 
 def run_report(warehouse: Warehouse, name: str, run_time: datetime) -> DataFrame:
     """Replace the table ``reports/<name>`` by that report on the present gold tables. Returns it as stored."""
-    return warehouse.report(name).replace(reports(run_time)[name].over(warehouse.read))
+    return warehouse.report(name).replace(reports(run_time)[name](warehouse))

@@ -1,132 +1,129 @@
-"""What dashboards read: gold tables by name, views over them, and stored aggregates."""
+"""The stored aggregates that dashboards read."""
 
 from collections.abc import Callable
-from functools import cache, partial
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from packhouse.functions.arithmetic import total
+from packhouse.functions.clock import moment
 from packhouse.operators import anomalies, dashboards, kpis, lifecycle, stock, workforce
-from packhouse.operators.governance import CUSTOMER_POLICY
+from packhouse.plans.gold import read_anomalies
+from packhouse.plans.views import offer_views
 from packhouse.session import side_by_side
+from packhouse.sources.tables import Step, Table
 from packhouse.sources.warehouse import Warehouse
 
-# The session setting that names the reader's role. A session without it is restricted.
-ROLE_SETTING = "spark.packhouse.role"
-
 FACT_ORDERS = "gold/fact_orders"
 FACT_EVENTS = "gold/fact_events"
 DIM_INVENTORY = "gold/dim_inventory"
 DIM_CUSTOMERS = "gold/dim_customers"
 DIM_EMPLOYEES = "gold/dim_employees"
-FINDINGS = "gold/anomalies"
-REJECTED_STOCK = "audit/inventory_rejects"
+
+_LOG_SCHEMA = (
+    "loaded_at timestamp_ntz, total_orders bigint, revenue decimal(20,2), sla_score double, "
+    "inventory_utilisation double, anomaly_rate double, trend_periods bigint, events bigint, buyers bigint, "
+    "below_reorder bigint, peak_events bigint, top_index double, shipped bigint, flagged bigint"
+)
 
 
 class Derived:
-    """An operator and its arguments, each the full name of a warehouse table or itself ``Derived``."""
+    """An operator and its arguments, each the full name of a table or a function that reads from a warehouse."""
 
-    def __init__(self, operator: Callable[..., DataFrame], *inputs: "str | Derived", **parameters: object):
+    def __init__(
+        self, operator: Callable[..., DataFrame], *inputs: str | Callable[[Warehouse], DataFrame], **parameters: object
+    ):
         self._operator = partial(operator, **parameters)
         self._inputs = inputs
 
-    def tables(self) -> set[str]:
-        return set().union(*({each} if isinstance(each, str) else each.tables() for each in self._inputs))
-
-    def over(self, read: Callable[[str], DataFrame]) -> DataFrame:
-        return self._operator(*(read(each) if isinstance(each, str) else each.over(read) for each in self._inputs))
+    def __call__(self, warehouse: Warehouse) -> DataFrame:
+        inputs = (warehouse.read(each) if isinstance(each, str) else each(warehouse) for each in self._inputs)
+        return self._operator(*inputs)
 
 
 LIFECYCLE = Derived(lifecycle.order_lifecycle, FACT_ORDERS, FACT_EVENTS)
-_THROUGHPUT = Derived(kpis.hourly_throughput, FACT_EVENTS)
 _PRODUCTIVITY = Derived(kpis.productivity, FACT_EVENTS, DIM_EMPLOYEES)
 
-# Computed whenever they are read.
-VIEWS = {
-    "order_lifecycle": LIFECYCLE,
-    "kpi_sla": Derived(kpis.sla_score, FACT_ORDERS, FACT_EVENTS),
-    "kpi_throughput": Derived(lambda hours: hours.orderBy("hour"), _THROUGHPUT),
-    "kpi_productivity": _PRODUCTIVITY,
-    "kpi_inventory": Derived(kpis.inventory_scores, DIM_INVENTORY, REJECTED_STOCK),
-    "kpi_anomaly_rate": Derived(kpis.anomaly_rates, FINDINGS, FACT_ORDERS),
-}
-
 # Computed when they are published, and stored as gold tables.
 DASHBOARDS = {
-    "executive_kpi_cards": Derived(kpis.headline_figures, FACT_ORDERS, FACT_EVENTS, DIM_INVENTORY, FINDINGS),
+    "executive_kpi_cards": Derived(kpis.headline_figures, FACT_ORDERS, FACT_EVENTS, DIM_INVENTORY, read_anomalies),
     "order_trend": Derived(dashboards.order_trend, FACT_ORDERS),
     "event_distribution": Derived(dashboards.event_distribution, FACT_EVENTS),
     "customer_segments": Derived(dashboards.customer_segments, DIM_CUSTOMERS, FACT_ORDERS),
     "inventory_insights": Derived(stock.inventory_insights, DIM_INVENTORY),
     "throughput_trend": Derived(dashboards.throughput_trend, FACT_EVENTS),
-    "hourly_throughput": _THROUGHPUT,
+    "hourly_throughput": Derived(kpis.hourly_throughput, FACT_EVENTS),
     "employee_productivity": _PRODUCTIVITY,
     "productivity_leaders": Derived(workforce.productivity_leaders, _PRODUCTIVITY),
     "order_funnel": Derived(dashboards.order_funnel, LIFECYCLE),
-    "anomaly_detail": Derived(anomalies.anomaly_detail, FINDINGS, FACT_ORDERS, DIM_EMPLOYEES),
+    "anomaly_detail": Derived(anomalies.anomaly_detail, read_anomalies, FACT_ORDERS, DIM_EMPLOYEES),
 }
 
 
-def offer_views(warehouse: Warehouse) -> list[str]:
-    """Name the gold tables, and the ``VIEWS`` over them, in the session's SQL. Returns the names.
-
-    From then on the names follow every write made through ``warehouse``. To catch up with the writes of
-    another application, call this again. ``dim_customers`` is offered as the session's role may see it.
-    """
-    warehouse.on_commit = lambda table: _offer(warehouse, {table})
-    return _offer(warehouse, {table.name for table in warehouse.tables("gold")})
-
-
-def _offer(warehouse: Warehouse, changed: set[str]) -> list[str]:
-    """Point the names that depend on the ``changed`` tables at their present rows."""
-    read = cache(warehouse.read)
-    offered = {table.removeprefix("gold/"): read(table) for table in changed if table.startswith("gold/")}
-    if DIM_CUSTOMERS in changed:
-        role = warehouse.spark.conf.get(ROLE_SETTING, None)
-        offered["dim_customers"] = CUSTOMER_POLICY.apply(read(DIM_CUSTOMERS), role)
-    for name, view in VIEWS.items():
-        if changed & view.tables() and all(warehouse.table(table).exists() for table in view.tables()):
-            offered[name] = view.over(read)
-    for name, rows in offered.items():
-        rows.createOrReplaceTempView(name)
-    return sorted(offered)
-
-
-def read_view(warehouse: Warehouse, name: str) -> DataFrame:
-    """Offer the views over the present gold tables, and read a view or gold table by its name."""
-    offered = offer_views(warehouse)
-    if name not in offered:
-        raise LookupError(f"the warehouse offers {offered}, not {name}")
-    return warehouse.spark.table(name)
-
-
 def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Store ``rows`` as the gold table ``name``, readable by that name. Returns them as stored."""
     stored = warehouse.gold(name).replace(rows)
-    stored.createOrReplaceTempView(name)
+    offer_views(warehouse, [name])
     return stored
 
 
 def publish_dashboard(warehouse: Warehouse, name: str) -> DataFrame:
     """Recompute one of the ``DASHBOARDS`` from the present gold tables. Returns it as stored."""
-    return publish(warehouse, name, DASHBOARDS[name].over(warehouse.read))
+    return publish(warehouse, name, DASHBOARDS[name](warehouse))
 
 
-def publish_dashboards(warehouse: Warehouse, catalog_schema: str | None = None) -> None:
-    """Recompute all ``DASHBOARDS``.
+def publish_dashboards(warehouse: Warehouse, catalog_schema: str | None = None, step: Step | None = None) -> None:
+    """Recompute all ``DASHBOARDS``, or those that ``step`` hasn't yet.
 
     Given an existing schema of the session's catalog, they also become tables of it, which any tool that
     shares the catalog can read without this library.
     """
 
     def refresh(name: str) -> None:
-        rows = publish_dashboard(warehouse, name)
+        table = warehouse.gold(name)
+        is_new = not table.exists()
+        rows = table.replace(DASHBOARDS[name](warehouse), step)
+        if is_new:
+            offer_views(warehouse, [name])
         if catalog_schema:
-            (folder,) = warehouse.gold(name).folders()
+            (folder,) = table.folders()
             _point_catalog_table(rows, f"{catalog_schema}.{name}", f"{warehouse.root.path}/{folder}")
 
     side_by_side(warehouse.spark, refresh, DASHBOARDS)
 
 
+def refresh_dashboards(warehouse: Warehouse, loaded_at: datetime, step: Step, catalog_schema: str | None) -> None:
+    """Publish the dashboards after a load, and add a row that describes the stored tables to ``dashboard_log``."""
+    publish_dashboards(warehouse, catalog_schema, step)
+    figures = {
+        "trend_periods": ("order_trend", F.count("*")),
+        "events": ("event_distribution", total("events")),
+        "buyers": ("customer_segments", total("buyers")),
+        "below_reorder": ("inventory_insights", total("below_reorder")),
+        "peak_events": ("throughput_trend", F.max("peak_events")),
+        "top_index": ("productivity_leaders", F.max("productivity_index")),
+        "shipped": ("order_funnel", total(F.when(F.col("stage") == "ship", F.col("reached")))),
+        "flagged": ("anomaly_detail", F.count("*")),
+    }
+    described = warehouse.gold("executive_kpi_cards").read().select(
+        moment(loaded_at).alias("loaded_at"),
+        "*",
+        *(warehouse.gold(table).read().agg(figure).scalar().alias(name) for name, (table, figure) in figures.items()),
+    )
+    _log(warehouse).append(described, step)
+
+
+def dashboard_log(warehouse: Warehouse) -> DataFrame:
+    """What the dashboards showed after each pass of the cycle."""
+    return _log(warehouse).read()
+
+
+def _log(warehouse: Warehouse) -> Table:
+    return warehouse.audit("dashboard_log", _LOG_SCHEMA)
+
+
 def _point_catalog_table(rows: DataFrame, name: str, path: str) -> None:
     """Moving an external table to a finished folder swaps its content in one step, and deletes nothing."""
     spark = rows.sparkSession

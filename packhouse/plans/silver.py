@@ -1,15 +1,16 @@
 """The first build of silver: distinct valid records on one side, rejects on the other."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.entities import ENTITIES, Entity
+from packhouse.entities import ENTITIES, EVENTS, Entity
 from packhouse.operators import quality
 from packhouse.operators.joins import union_all
 from packhouse.operators.quality import RowsOf
-from packhouse.session import side_by_side
+from packhouse.session import together
 from packhouse.sources.tables import Table
 from packhouse.sources.warehouse import Warehouse
 
@@ -24,29 +25,44 @@ def change_log(warehouse: Warehouse, entity: Entity) -> Table:
     return warehouse.audit(f"{entity.name}_changes", f"{entity.change_schema.toDDL()}, failed_rules array<string>")
 
 
+def event_orders(warehouse: Warehouse) -> Table:
+    """Every pair of ``event_id`` and ``order_id`` that silver may hold, to find an event among its order's."""
+    return warehouse.table("silver/event_orders")
+
+
 def read_silver(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """The business columns of a silver table."""
     return warehouse.silver(entity).read().select(*entity.columns)
 
 
-def build_silver(warehouse: Warehouse, raw: RowsOf, entities: Sequence[Entity] = ENTITIES) -> None:
+def build_silver(
+    warehouse: Warehouse, raw: RowsOf, entities: Sequence[Entity] = ENTITIES, for_small_loads: bool = True
+) -> None:
     """Replace the silver and reject tables of ``entities``, filling each pair in one pass.
 
-    Refuses to once changes have been merged: they wouldn't be delivered again, and so would be lost.
+    ``for_small_loads`` spends a shuffle on sorting them by id, so that a merge reads only what its load touches.
+    Refuses to build once changes have been merged: they wouldn't be delivered again, and so would be lost.
     """
     merged = [entity.name for entity in entities if change_log(warehouse, entity).exists()]
     if merged:
         raise RuntimeError(f"changes were already merged into {merged}; build into a new warehouse instead")
 
+    def index_events() -> None:
+        event_orders(warehouse).replace(raw(EVENTS).select("event_id", "order_id").dropna())
+
     def build(entity: Entity) -> None:
         checked = quality.check(entity, raw)
         targets = [
             (warehouse.silver(entity), entity.silver_schema),
             (rejects_table(warehouse, entity), checked.schema),
         ]
-        Table.replace_each(checked.withColumn("rejected", (~quality.is_valid()).cast("int")), "rejected", targets)
+        marked = checked.withColumn("rejected", (~quality.is_valid()).cast("int"))
+        Table.replace_each(marked, "rejected", targets, sort=for_small_loads)
 
-    side_by_side(warehouse.spark, build, entities)
+    jobs = [partial(build, entity) for entity in entities]
+    if EVENTS in entities and (for_small_loads or event_orders(warehouse).exists()):
+        jobs.append(index_events)
+    together(warehouse.spark, *jobs)
 
 
 def silver_report(warehouse: Warehouse, raw: RowsOf, entities: Sequence[Entity] = ENTITIES) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.entities import EVENTS, ORDERS
 from packhouse.operators import lifecycle, process, sketches
-from packhouse.plans.serving import read_view
+from packhouse.plans.views import read_view
 from packhouse.queries.inputs import FIRST_DAY, LAST_DAY, RUN_TIME, Inputs
 from packhouse.queries.silver import SILVER_EVENTS_SQL, SILVER_ORDERS_SQL
 

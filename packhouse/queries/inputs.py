@@ -23,11 +23,11 @@ RUN_TIME = datetime(2024, 7, 1)
 
 
 class Inputs(Extract):
-    """An extract with the tables derived from it. Those returned as DataFrames are computed on the fly."""
+    """A finished extract with the tables derived from it. Those returned as DataFrames are computed on the fly."""
 
     def __init__(self, spark: SparkSession, folder: str):
         fill_in_settings(spark, RUNTIME_SETTINGS)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, finished=True)
 
     def clean(self, entity: Entity) -> DataFrame:
         """The silver table of the full load."""
@@ -59,10 +59,10 @@ class Inputs(Extract):
         versions = history.with_surrogate_keys(dimension, self.all_versions(dimension))
         return warehouse.gold(dimension.table_name).replace(versions)
 
-    def built(self, *entities: Entity) -> Warehouse:
+    def built(self, *entities: Entity, for_small_loads: bool = False) -> Warehouse:
         """A temporary warehouse with the silver tables of ``entities`` and their gold snapshots."""
         warehouse = Warehouse.temporary(self.spark)
-        build_silver(warehouse, self.raw, entities)
+        build_silver(warehouse, self.raw, entities, for_small_loads)
         gold.publish_snapshots(warehouse, [entity for entity in entities if entity in gold.SNAPSHOTS])
         return warehouse
 

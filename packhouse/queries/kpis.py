@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.entities import EVENTS, INVENTORY, ORDERS
+from packhouse.functions.clock import moment
 from packhouse.operators.history import EMPLOYEE_HISTORY
 from packhouse.plans.gold import rebuild_anomalies
-from packhouse.plans.serving import read_view
+from packhouse.plans.raw_stock import add_scores
+from packhouse.plans.views import read_view
 from packhouse.queries.anomalies import ANOMALIES_REBUILD_SQL
 from packhouse.queries.dimensions import EMPLOYEE_VERSIONS_SQL
 from packhouse.queries.fulfilment import ORDER_LIFECYCLE_SQL
@@ -60,7 +62,10 @@ WHERE is_active
 
 def kpi_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The percentage of stock records that cover their reservations, after and before cleaning."""
-    return read_view(Inputs(spark, sf_dir).built(INVENTORY), "kpi_inventory")
+    inputs = Inputs(spark, sf_dir)
+    warehouse = inputs.built(INVENTORY)
+    add_scores(warehouse, inputs.raw(INVENTORY).distinct().withColumn("loaded_at", moment(RUN_TIME)))
+    return read_view(warehouse, "kpi_inventory")
 
 
 _COVERED_SQL = rounded_sql("100 * count(*) FILTER (reserved_qty <= on_hand_qty)", "count(*)")

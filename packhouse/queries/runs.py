@@ -12,7 +12,7 @@ from packhouse.plans import bronze, first_build, gold
 from packhouse.plans.cycle import Cycle, CycleStopped, cycle_log
 from packhouse.plans.feeds import BronzeFeed, ExtractFeed, loads_in
 from packhouse.plans.reports import run_report
-from packhouse.plans.serving import offer_views
+from packhouse.plans.views import offer_views
 from packhouse.queries.anomalies import ANOMALIES_REBUILD_SQL, anomalies_sql
 from packhouse.queries.bronze import good_files_sql, landing_path
 from packhouse.queries.changes import CURRENT_EVENTS_SQL, CURRENT_ORDERS_SQL, INVENTORY_MERGE_SQL
@@ -35,15 +35,15 @@ from packhouse.sources.warehouse import Warehouse
 INCREMENT_TIME = datetime(2024, 8, 1)
 
 
-def _star_schema(inputs: Inputs) -> Warehouse:
-    warehouse = inputs.built(*ENTITIES)
+def _star_schema(inputs: Inputs, for_small_loads: bool = True) -> Warehouse:
+    warehouse = inputs.built(*ENTITIES, for_small_loads=for_small_loads)
     gold.build_gold(warehouse, RUN_TIME.date())
     return warehouse
 
 
 def gold_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the star schema, readable by name, and describe each of its parts."""
-    warehouse = _star_schema(Inputs(spark, sf_dir))
+    warehouse = _star_schema(Inputs(spark, sf_dir), for_small_loads=False)
     offer_views(warehouse)
     return gold.gold_report(warehouse)
 
@@ -72,7 +72,7 @@ def full_build_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # Stands in for the full load's tables: the records of the master files that load.
-_MASTER_TABLES_SQL = ", ".join(
+MASTER_TABLES_SQL = ", ".join(
     f"""
     {entity.name}_raw AS (
         SELECT * EXCLUDE (file_name, line_no) FROM ({good_files_sql(entity)})
@@ -83,7 +83,7 @@ _MASTER_TABLES_SQL = ", ".join(
 )
 
 FULL_BUILD_FROM_FILES_SQL = f"""
-WITH {_MASTER_TABLES_SQL}
+WITH {MASTER_TABLES_SQL}
 SELECT count(*) AS orders,
        (SELECT count(*) FROM ({SILVER_EVENTS_SQL})) AS events,
        (SELECT count(*) FROM ({SILVER_INVENTORY_SQL})) AS inventory_rows,
@@ -102,9 +102,9 @@ def scheduled_cycle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the recurring job once over all waiting changes. Returns the anomaly table it leaves."""
     inputs = Inputs(spark, sf_dir)
     warehouse = _star_schema(inputs)
-    Cycle(warehouse, ExtractFeed(inputs)).run()
-    findings = warehouse.gold("anomalies")
-    return findings.read() if findings.exists() else gold.rebuild_anomalies(warehouse, RUN_TIME)
+    Cycle(warehouse, ExtractFeed(inputs), follow_ups=()).run()
+    had_loads = warehouse.gold("anomalies").exists()
+    return gold.read_anomalies(warehouse) if had_loads else gold.rebuild_anomalies(warehouse, RUN_TIME)
 
 
 LOADS_SQL = " UNION ".join(f"SELECT loaded_at FROM {entity.name}_inc" for entity in ENTITIES)
@@ -119,7 +119,7 @@ def gold_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """After a cycle: how many facts lack a parent or break a cleaning rule, and whether the histories are sound."""
     inputs = Inputs(spark, sf_dir)
     warehouse = _star_schema(inputs)
-    Cycle(warehouse, ExtractFeed(inputs)).run()
+    Cycle(warehouse, ExtractFeed(inputs), follow_ups=()).run()
     return run_report(warehouse, "integrity_audit", RUN_TIME)
 
 
@@ -177,7 +177,7 @@ def cycle_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     def is_halfway(phase: str, loaded_at: datetime) -> bool:
         return phase == "merge_events" and loaded_at == loads[len(loads) // 2]
 
-    cycle = Cycle(_star_schema(inputs), ExtractFeed(inputs), load_by_load=True)
+    cycle = Cycle(_star_schema(inputs), ExtractFeed(inputs), load_by_load=True, follow_ups=())
     with suppress(CycleStopped):
         replace(cycle, should_stop=is_halfway).run()
     cycle.run()
@@ -201,12 +201,12 @@ def cycle_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """After the first build from master files, take the increment files through bronze and one cycle to gold."""
     warehouse = first_build.build_from_files(spark, landing_path(sf_dir), scratch_folder(spark).path, RUN_TIME)
     bronze.load_files(warehouse, LineArchive(spark, landing_path(sf_dir)), [INCREMENT], clock=lambda: INCREMENT_TIME)
-    Cycle(warehouse, BronzeFeed(warehouse)).run()
+    Cycle(warehouse, BronzeFeed(warehouse), follow_ups=()).run()
     return gold.gold_summary(warehouse)
 
 
 # Stands in for the change feeds: the records of the increment files that load, by file name and line.
-_INCREMENT_TABLES_SQL = ", ".join(
+INCREMENT_TABLES_SQL = ", ".join(
     f"""
     {entity.name}_inc AS (
         SELECT row_number() OVER (ORDER BY file_name, line_no) AS change_id,
@@ -217,4 +217,4 @@ _INCREMENT_TABLES_SQL = ", ".join(
     for entity in ENTITIES
 )
 
-CYCLE_FROM_FILES_SQL = f"WITH {_MASTER_TABLES_SQL}, {_INCREMENT_TABLES_SQL} {GOLD_SUMMARY_SQL}"
+CYCLE_FROM_FILES_SQL = f"WITH {MASTER_TABLES_SQL}, {INCREMENT_TABLES_SQL} {GOLD_SUMMARY_SQL}"

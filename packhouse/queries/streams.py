@@ -3,22 +3,37 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from packhouse.entities import EVENTS, INVENTORY, ORDERS
-from packhouse.operators.history import EMPLOYEE_HISTORY
+from pyspark.sql import functions as F
+
+from packhouse.entities import EMPLOYEES
+from packhouse.operators import quality
+from packhouse.operators.csv_records import LOAD_KINDS, MASTER
+from packhouse.operators.history import EMPLOYEE_HISTORY, first_versions
+from packhouse.operators.joins import union_all
+from packhouse.plans import bronze
+from packhouse.plans.feeds import BronzeFeed, ExtractFeed
 from packhouse.queries.anomalies import FAILED_CHECK_SQL
+from packhouse.queries.bronze import landing_path
 from packhouse.queries.dimensions import FIRST_EMPLOYEE_VERSIONS_SQL
-from packhouse.queries.inputs import Inputs
+from packhouse.queries.inputs import RUN_TIME, Inputs
+from packhouse.queries.runs import INCREMENT_TABLES_SQL, INCREMENT_TIME, MASTER_TABLES_SQL
 from packhouse.queries.silver import SILVER_EVENTS_SQL, STAGES_SQL
+from packhouse.session import side_by_side
+from packhouse.sources.landing import LineArchive
 from packhouse.sources.warehouse import Warehouse
 from packhouse.streaming import alerts, dedup, lateness, progress, rates, sessions
+from packhouse.streaming.monitors import MONITORS, run_monitor
 
 _SCANS_SQL = f"SELECT DISTINCT * FROM events_raw WHERE event_time IS NOT NULL AND event_type IN {STAGES_SQL}"
 
 
+def _feed(spark: SparkSession, sf_dir: str) -> ExtractFeed:
+    return ExtractFeed(Inputs(spark, sf_dir))
+
+
 def stream_events_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct event of the full load and the change feed, passed on once."""
-    return dedup.keep_distinct_events(Warehouse.temporary(spark), Inputs(spark, sf_dir).record_stream(EVENTS))
+    return dedup.keep_distinct_events(Warehouse.temporary(spark), _feed(spark, sf_dir))
 
 
 STREAM_EVENTS_DEDUP_SQL = "SELECT * FROM events_raw UNION SELECT * EXCLUDE (change_id, loaded_at) FROM events_inc"
@@ -26,7 +41,7 @@ STREAM_EVENTS_DEDUP_SQL = "SELECT * FROM events_raw UNION SELECT * EXCLUDE (chan
 
 def stream_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct scans per hour and stage."""
-    return rates.track_throughput(Warehouse.temporary(spark), Inputs(spark, sf_dir).raw_stream(EVENTS))
+    return rates.track_throughput(Warehouse.temporary(spark), _feed(spark, sf_dir), [MASTER])
 
 
 STREAM_THROUGHPUT_SQL = f"""
@@ -39,7 +54,7 @@ def stream_mispick_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Failed checks per hub over a day that slides by six hours, with an alert where too many fail."""
     inputs = Inputs(spark, sf_dir)
     employees = partial(inputs.first_versions, EMPLOYEE_HISTORY)
-    return rates.track_mispick_rate(Warehouse.temporary(spark), inputs.raw_stream(EVENTS), employees)
+    return rates.track_mispick_rate(Warehouse.temporary(spark), ExtractFeed(inputs), employees, [MASTER])
 
 
 STREAM_MISPICK_RATE_SQL = f"""
@@ -54,7 +69,7 @@ GROUP BY hub_id, window_start
 
 def stream_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per load, how many event changes a two-hour watermark would have dropped."""
-    return lateness.track_late_events(Warehouse.temporary(spark), Inputs(spark, sf_dir).change_stream(EVENTS))
+    return lateness.track_late_events(Warehouse.temporary(spark), _feed(spark, sf_dir))
 
 
 STREAM_LATE_EVENTS_SQL = """
@@ -74,7 +89,7 @@ FROM events_inc JOIN marks USING (loaded_at) GROUP BY loaded_at, watermark
 def stream_order_lifecycle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each order's stage times and furthest stage, from validated events that arrive in any order."""
     inputs = Inputs(spark, sf_dir)
-    return progress.track_order_progress(Warehouse.temporary(spark), inputs.raw_stream(EVENTS), inputs.raw)
+    return progress.track_order_progress(Warehouse.temporary(spark), ExtractFeed(inputs), inputs.raw, [MASTER])
 
 
 STREAM_ORDER_LIFECYCLE_SQL = f"""
@@ -91,7 +106,7 @@ FROM ({SILVER_EVENTS_SQL}) GROUP BY order_id
 
 def stream_work_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each employee's stretches of work without a pause of more than 30 minutes."""
-    return sessions.track_work_sessions(Warehouse.temporary(spark), Inputs(spark, sf_dir).raw_stream(EVENTS))
+    return sessions.track_work_sessions(Warehouse.temporary(spark), _feed(spark, sf_dir), [MASTER])
 
 
 STREAM_WORK_SESSIONS_SQL = f"""
@@ -112,9 +127,7 @@ GROUP BY employee_id, session_no
 
 def stream_sla_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An alert for each late shipment that the order and event feeds together show."""
-    inputs = Inputs(spark, sf_dir)
-    orders, events = inputs.change_stream(ORDERS), inputs.change_stream(EVENTS)
-    return alerts.raise_sla_alerts(Warehouse.temporary(spark), orders, events)
+    return alerts.raise_sla_alerts(Warehouse.temporary(spark), _feed(spark, sf_dir))
 
 
 STREAM_SLA_ALERTS_SQL = """
@@ -127,7 +140,7 @@ WHERE event_type = 'ship' AND event_time > promised_ship_date AND event_time <=
 
 def stream_low_stock_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An alert each time a stock record falls below its reorder level."""
-    return alerts.raise_low_stock_alerts(Warehouse.temporary(spark), Inputs(spark, sf_dir).change_stream(INVENTORY))
+    return alerts.raise_low_stock_alerts(Warehouse.temporary(spark), _feed(spark, sf_dir))
 
 
 STREAM_LOW_STOCK_ALERTS_SQL = """
@@ -137,3 +150,73 @@ WHERE inventory_id IS NOT NULL AND on_hand_qty IS NOT NULL AND reorder_level IS
 QUALIFY on_hand_qty < reorder_level
     AND NOT lag(on_hand_qty < reorder_level, 1, false) OVER (PARTITION BY inventory_id ORDER BY loaded_at, change_id)
 """
+
+
+# Per monitor: the query that runs it alone, that query's SQL, and the aggregate that sums up its result.
+_SUMMARIES = {
+    "distinct_events": (stream_events_dedup, STREAM_EVENTS_DEDUP_SQL, "count(event_time)"),
+    "throughput": (stream_throughput, STREAM_THROUGHPUT_SQL, "sum(events)"),
+    "mispick_rate": (stream_mispick_rate, STREAM_MISPICK_RATE_SQL, "sum(failed_checks)"),
+    "late_events": (stream_late_events, STREAM_LATE_EVENTS_SQL, "sum(received)"),
+    "order_progress": (stream_order_lifecycle, STREAM_ORDER_LIFECYCLE_SQL, "count(ship_time)"),
+    "work_sessions": (stream_work_sessions, STREAM_WORK_SESSIONS_SQL, "sum(events)"),
+    "sla_alerts": (stream_sla_alerts, STREAM_SLA_ALERTS_SQL, "sum(hours_late)"),
+    "low_stock_alerts": (stream_low_stock_alerts, STREAM_LOW_STOCK_ALERTS_SQL, "sum(on_hand_qty)"),
+}
+
+
+def monitors_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run all monitors on bronze after the master files, resume them after the increment files, and sum each up."""
+    warehouse = Warehouse.temporary(spark)
+    feed, landing = BronzeFeed(warehouse), LineArchive(spark, landing_path(sf_dir))
+
+    def employees() -> DataFrame:
+        return first_versions(EMPLOYEE_HISTORY, quality.clean(EMPLOYEES, feed.raw), RUN_TIME.date())
+
+    def summary(phase: str, name: str) -> DataFrame:
+        query, _, aggregate = _SUMMARIES[name]
+        return run_monitor(name, warehouse, feed, employees).agg(
+            F.lit(phase).alias("phase"),
+            F.lit(query.__name__).alias("monitor"),
+            F.count("*").alias("result_rows"),
+            F.zeroifnull(F.expr(aggregate)).alias("total"),
+        )
+
+    summaries = []
+    for phase in LOAD_KINDS:
+        bronze.load_files(warehouse, landing, [phase], clock=lambda: INCREMENT_TIME)
+        summaries += side_by_side(spark, partial(summary, phase), MONITORS).values()
+    return union_all(summaries)
+
+
+def _phase_sql(phase: str) -> str:
+    """The monitors' own SQL over the tables as they stand after a phase. Only hubs stay those of the master files."""
+    has_increments = phase != MASTER
+
+    def tables(name: str) -> str:
+        continued = ["orders", "events", *(["employees"] if name == "order_progress" else [])]
+        return ", ".join(
+            f"""
+            {each}_raw AS (FROM master_{each} UNION ALL SELECT * EXCLUDE (change_id, loaded_at) FROM later_{each}
+                           WHERE {has_increments and each in continued}),
+            {each}_inc AS (FROM later_{each} WHERE {has_increments})"""
+            for each in _MONITORED
+        )
+
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{phase}' AS phase, '{query.__name__}' AS monitor, count(*) AS result_rows,
+               coalesce({aggregate}, 0)::BIGINT AS total
+        FROM (WITH {tables(name)} FROM ({sql}))"""
+        for name, (query, sql, aggregate) in _SUMMARIES.items()
+    )
+
+
+_MONITORED = ("employees", "inventory", "orders", "events")
+
+MONITORS_FROM_FILES_SQL = f"""
+WITH {MASTER_TABLES_SQL}, {INCREMENT_TABLES_SQL},
+{", ".join(f"master_{each} AS MATERIALIZED (FROM {each}_raw)" for each in _MONITORED)},
+{", ".join(f"later_{each} AS MATERIALIZED (FROM {each}_inc)" for each in _MONITORED)}
+{" UNION ALL ".join(map(_phase_sql, LOAD_KINDS))}
+"""

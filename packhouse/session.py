@@ -3,9 +3,8 @@
 No result depends on these settings; they decide how evenly and how fast the work runs.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,23 +43,11 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
-def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those of ``settings`` that the session's owner hasn't chosen. Returns their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
-
-
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """``fill_in_settings`` for the duration of the block."""
-    filled_in = fill_in_settings(spark, settings)
-    try:
-        yield
-    finally:
-        for name in filled_in:
-            spark.conf.unset(name)
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of ``settings`` that the session's owner hasn't chosen."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
@@ -71,3 +58,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor() as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """The results of different ``jobs``, run ``side_by_side``."""
+    return list(side_by_side(spark, lambda job: job(), jobs).values())

@@ -6,20 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from packhouse.entities import Entity
+from packhouse.entities import ENTITIES, Entity
 from packhouse.sources.folders import Folder
 
 # A full load is streamed in micro-batches of about this many bytes, so that a restart doesn't begin it anew.
-# Changes get no such limit, as it could part a load's children from their parents.
 RAW_BATCH_BYTES = 2**38
 
+_MANIFEST_SCHEMA = "loaded_at timestamp_ntz, " + ", ".join(f"{entity.name} bigint" for entity in ENTITIES)
+
 
 class Extract:
-    """A folder with ``<entity>_raw.parquet`` and ``<entity>_inc.parquet``, each a file or a folder of files."""
+    """A folder with ``<entity>_raw.parquet`` and ``<entity>_inc.parquet``, each a file or a folder of files.
+
+    The changes of one load may come in many files, in any order. So the exporter states each load's size in a file
+    under ``manifests/``, such as ``{"loaded_at": "2024-07-06T02:00:00", "orders": 120, "events": 480}``. No manifests
+    are needed if the extract is ``finished``: all its loads are whole, and nothing is added while a job reads it.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, finished: bool = False):
         self.spark = spark
         self.folder = folder
+        self.finished = finished
 
     def raw(self, entity: Entity) -> DataFrame:
         return self.spark.read.schema(entity.schema).parquet(self._path(entity, "raw"))
@@ -32,13 +39,16 @@ class Extract:
         return self.raw(entity).union(self.changes(entity).select(*entity.columns))
 
     def raw_stream(self, entity: Entity) -> DataFrame:
-        return parquet_stream(self.spark, self._path(entity, "raw"), entity.schema, maxBytesPerTrigger=RAW_BATCH_BYTES)
+        """The full load in the shape of changes, without number and time."""
+        path = self._path(entity, "raw")
+        return parquet_stream(self.spark, path, entity.change_schema, maxBytesPerTrigger=RAW_BATCH_BYTES)
 
     def change_stream(self, entity: Entity) -> DataFrame:
         return parquet_stream(self.spark, self._path(entity, "inc"), entity.change_schema)
 
-    def record_stream(self, entity: Entity) -> DataFrame:
-        return self.raw_stream(entity).union(self.change_stream(entity).select(*entity.columns))
+    def manifest_stream(self) -> DataFrame:
+        reader = arriving_files(self.spark).schema(_MANIFEST_SCHEMA)
+        return reader.json(f"{self.folder}/manifests/*.json", mode="FAILFAST")
 
     def _path(self, entity: Entity, kind: str) -> str:
         return f"{self.folder}/{entity.name}_{kind}.parquet"

@@ -1,5 +1,6 @@
 """The few file operations the DataFrame API lacks, on any file system that Spark can reach."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,7 +42,11 @@ class Folder:
         self.create(name, text.encode())
 
     def create(self, name: str, content: bytes) -> None:
-        """Create a small file that appears whole or not at all. An existing file is never replaced."""
+        """Create a small file that appears whole or not at all. An existing file is never replaced.
+
+        That holds against a job that tries the same at the same instant on local disks and wherever a rename is
+        atomic and refuses to overwrite, as on HDFS. On S3, run one writing job per table.
+        """
         target = self._locate(name)
         draft = self._hadoop_path(target.getParent(), f"_{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
@@ -49,8 +54,18 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        try:
+            if self.path.startswith("file:"):
+                # A local rename would replace the target, whereas a link fails if there is one.
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+            elif self._files.exists(target) or not self._files.rename(draft, target):
+                raise FileExistsError(f"{self.path}/{name} was written by another job")
+        finally:
+            self._files.delete(draft, False)
+
+    def discard(self, subfolder: str) -> None:
+        """Remove a subfolder that the caller itself has written in this run."""
+        self._files.delete(self._locate(subfolder), True)
 
 
 class TemporaryFolder(Folder):

@@ -1,13 +1,16 @@
 """Intermediate results, kept as Parquet on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.sources.folders import TemporaryFolder
 
+# Stores rows and reads them back: ``materialize``, or the ``keep`` of a ``Workspace``.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that setting unset."""

@@ -1,35 +1,72 @@
 """Parquet tables that change all at once or not at all, which Spark's own overwrite and append don't.
 
-Spark writes each change into a new folder. A small numbered JSON file, written afterwards, lists the
-folders that make up the table. Readers follow the highest number, so they never see half a write,
-and a job that dies leaves only a folder that no list mentions. Nothing is overwritten or deleted.
-A table has one writing job at a time.
+Spark writes each change into a new, numbered folder. A small numbered JSON file, written afterwards, lists the
+folders that make up the table. Readers follow the highest number, so they never see half a write, and a job
+that dies leaves only a folder that no list mentions. Of two jobs that write at once, the later fails.
+
+A table's rows can be sorted by an id. Lookups then filter on ``KeyRanges``, and Parquet skips the other pages.
 """
 
 import dataclasses
 import json
 import logging
-import uuid
+import posixpath
+import time
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from packhouse.operators.joins import having_key_in, lookup, sift
+from packhouse.operators.joins import in_ranges, lookup
 from packhouse.sources.folders import Folder
+from packhouse.sources.ranges import KeyRanges
 
-# Once a table has this many patches, the next upsert folds them into one. If they have grown to this share
-# of the table's size, it folds them into the table itself.
-MAX_PATCHES = 24
+# Once a table has this many plain folders, or patches, its next change first folds the small ones into one.
+# If the patches have then grown to this share of the table's size, it rewrites the whole table instead.
+MAX_FOLDERS = 24
 MAX_PATCH_SHARE = 0.25
 
-# A search in a table of more bytes than this sifts it first, so that the table isn't shuffled whole.
-MAX_UNSIFTED_BYTES = 2**30
+# The least that a lookup reads from a sorted file.
+_PAGE_ROWS = 2000
+
+# A folder of more bytes than this can't be a Parquet file without rows.
+_EMPTY_FOLDER_BYTES = 2**13
+
+# Folders are named like partitions, so that Spark can tell from which write a row is.
+_WRITE_NO = "write_no"
+
+# Spark resolves the paths in this order at every use, so it knows the files of any version it has seen. The
+# condition on the folder's number is a partition filter, which keeps it from reading the folders of other versions.
+_LIVE_FOLDERS = """
+WITH latest AS (
+    SELECT transform(map_keys(version.folders), name -> bigint(substring_index(name, '=', -1))) AS folders,
+           transform(map_keys(version.patches), name -> bigint(substring_index(name, '=', -1))) AS patches,
+           version.patched.spans, version.notes
+    FROM (
+        SELECT from_json(value, 'folders map<string, bigint>, patches map<string, bigint>,
+                                 patched struct<spans: array<array<bigint>>>, notes map<string, string>') AS version
+        FROM text.`{versions}/*.json` WHERE _metadata.file_name >= '{oldest}'
+        ORDER BY _metadata.file_name DESC LIMIT 1)),
+stored AS (
+    SELECT * FROM (
+        SELECT *, (SELECT struct(*, zeroifnull(array_max(patches)) AS last_patch) FROM latest) AS commit
+        FROM parquet.`{home}`)
+    WHERE array_contains(concat(commit.folders, commit.patches), write_no))
+"""
 
-_PATCH_NO = "_patch_no"
+# ``Table._read`` in SQL. Only rows older than the last patch can be superseded, and only within the patched ranges.
+_LIVE_ROWS = """
+SELECT {columns} FROM stored WHERE NOT ({at_risk})
+UNION ALL
+SELECT {columns} FROM (SELECT * FROM stored WHERE {at_risk}) old LEFT ANTI JOIN (
+    SELECT {key}, max(write_no) AS newest FROM stored
+    WHERE array_contains(commit.patches, write_no) AND {has_identity} GROUP BY {key}
+) new ON {same_key} AND old.write_no < new.newest
+"""
 
 _logger = logging.getLogger(__name__)
 
@@ -46,6 +83,14 @@ class Step:
         return Step(self.writer, (*self.position, number))
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The ``key`` that upserts go by, and the ids that rows are sorted by, which upserts must leave as they are."""
+
+    key: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written, but that their table shows only after ``commit``."""
@@ -58,12 +103,16 @@ class Draft:
 class _Version:
     number: int = 0
     schema: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    # Folders of upserted rows, which supersede older rows with the same key.
-    patches: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    # For each writer, the position of its latest step and the folder that step wrote.
+    key: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
+    # Each folder with its bytes. The rows of patches supersede older rows with the same key.
+    folders: dict[str, int] = field(default_factory=dict)
+    patches: dict[str, int] = field(default_factory=dict)
+    # In a sorted table, the KeyRanges outside of which no row is superseded.
+    patched: dict = field(default_factory=dict)
+    # For each writer's latest step: its position, its folder, the version before it and what it patched.
     steps: dict[str, dict] = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> StructType:
@@ -77,14 +126,20 @@ class _Version:
         latest = self.steps.get(step.writer) if step else None
         return latest is not None and tuple(latest["position"]) >= step.position
 
-    def steps_after(self, step: Step | None, folder: str) -> dict[str, dict]:
-        return self.steps | ({step.writer: {"position": step.position, "folder": folder}} if step else {})
+    def record_of(self, step: Step) -> dict:
+        latest = self.steps.get(step.writer)
+        return latest if latest and tuple(latest["position"]) == step.position else {}
+
+    def steps_after(self, step: Step | None, written: dict[str, int], patched: KeyRanges | None = None) -> dict:
+        record = {"folders": list(written), "before": self.number, "patched": patched}
+        return self.steps | ({step.writer: {"position": step.position} | record} if step else {})
 
 
 class Table:
-    """The table ``name`` under the folder ``root``. ``on_commit`` is told the name after every change.
+    """The table ``name`` under the folder ``root``. ``on_commit`` is told the name and the new folders of a change.
 
     With a declared ``schema`` it reads as empty until it is first written; without, that is an error.
+    Every change can set ``notes``: a few small values that belong to the table as a whole.
     """
 
     def __init__(
@@ -93,13 +148,16 @@ class Table:
         root: Folder,
         name: str,
         schema: StructType | str | None = None,
-        on_commit: Callable[[str], None] | None = None,
+        layout: Layout = Layout(),
+        on_commit: Callable[[str, list[str]], None] | None = None,
     ):
         self.name = name
         self._spark = spark
         self._root = root
         self._declared = schema
+        self._layout = layout
         self._on_commit = on_commit
+        self._uncommitted: list[str] = []
 
     def exists(self) -> bool:
         return self._root.holds(self._version_file(1))
@@ -107,134 +165,245 @@ class Table:
     def has_taken(self, step: Step) -> bool:
         return self._latest().has_taken(step)
 
-    def writers(self) -> dict[str, str]:
-        """The streams that have written to the table, each with the folder of its latest step."""
-        return {writer: step["folder"] for writer, step in self._latest().steps.items()}
+    def writers(self) -> set[str]:
+        """The streams that have written to the table."""
+        return set(self._latest().steps)
+
+    def notes(self) -> dict[str, str]:
+        return self._latest().notes
 
     def folders(self) -> list[str]:
         """The folders that hold the table's present rows, relative to the root."""
         return self._latest().all_folders
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't change the returned DataFrame."""
-        return self._read(self._latest_readable())
+    def needed_folders(self) -> set[str]:
+        """``folders``, and those that a replay of some stream's latest step would read."""
+        version = self._latest()
+        replays = ([*step["folders"], *self._version(step["before"]).all_folders] for step in version.steps.values())
+        return set(version.all_folders).union(*replays)
 
-    def read_matching(self, others: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` occurs in ``others``. Only these are checked against the patches.
+    def change_number(self, step: Step) -> int:
+        """Which of the table's changes ``step`` is or will be. A replay gets the same number."""
+        version = self._latest()
+        return version.record_of(step).get("before", version.number) + 1
 
-        ``column`` must be one that upserts leave as it is, such as the key.
-        """
-        version = self._latest_readable()
-        is_large = self._size(version.all_folders) > MAX_UNSIFTED_BYTES
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes don't change the returned DataFrame."""
+        return self._read(self._readable(self._latest()))
 
-        def narrow(rows: DataFrame) -> DataFrame:
-            return having_key_in(sift(rows, others, column) if is_large else rows, others, column)
+    def read_before(self, step: Step) -> DataFrame:
+        """The table as ``step`` found it, also in a replay."""
+        return self._read(self._readable(self._version(self.change_number(step) - 1)))
 
-        return self._read(version, narrow)
+    def read_matching(self, others: DataFrame, *columns: str) -> DataFrame:
+        """The rows whose ``columns`` occur together in ``others``. Nulls match only among several columns.
 
-    def read_with_superseded(self) -> DataFrame:
-        """The present rows and some earlier ones. A plain scan, which is enough to learn which keys there are."""
-        version = self._latest_readable()
-        return self._scan(version.all_folders, version.columns)
+        Upserts must leave these columns as they are. If the table is sorted by the first, little else is read.
+        """
+        version = self._readable(self._latest())
+        if not version.all_folders:
+            return self._scan([], version.columns)
+        ranges = KeyRanges.covering(others, columns[0]) if columns[0] in version.sorted_by[:1] else None
+        return self._read_matching(version, others, columns, ranges)
+
+    def written_by(self, step: Step) -> DataFrame:
+        """The rows that a stream's latest step wrote; none if it passed this table by."""
+        version = self._readable(self._latest())
+        return self._scan(version.record_of(step).get("folders", []), version.columns)
+
+    def superseded_by(self, step: Step) -> DataFrame:
+        """The rows of a sorted table that gave way to those ``written_by`` an upsert."""
+        version = self._readable(self._latest())
+        record = version.record_of(step)
+        if not record.get("patched"):
+            return self._scan([], version.columns)
+        before = self._version(record["before"])
+        return self._read_matching(before, self.written_by(step), version.key, KeyRanges(*record["patched"]))
 
     def last_written_by(self, writer: str) -> DataFrame:
-        """The rows that a stream's latest step wrote."""
+        """The rows that a stream wrote last."""
         version = self._latest()
-        return self._scan([version.steps[writer]["folder"]], version.columns)
-
-    def replace(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
+        return self._scan(version.steps[writer]["folders"], version.columns)
+
+    def live_sql(self, *notes: str) -> str:
+        """A SELECT that finds the table's latest version, and those ``notes`` as columns, whenever it is run."""
+        version = self._readable(self._latest())
+        noted = (f"commit.notes['{name}'] AS {name}" for name in notes)
+        columns = ", ".join([*version.columns.names, *noted])
+        stored = _LIVE_FOLDERS.format(
+            versions=f"{self._root.path}/{posixpath.dirname(self._version_file(0))}",
+            oldest=posixpath.basename(self._version_file(version.number)),
+            home=f"{self._root.path}/{posixpath.dirname(version.all_folders[0])}",
+        )
+        if not version.key:
+            return f"{stored} SELECT {columns} FROM stored"
+        at_risk = f"{_WRITE_NO} < commit.last_patch"
+        for column in version.sorted_by[:1]:
+            at_risk += f" AND ({column} IS NULL OR exists(commit.spans, span -> {column} >= span[0] AND {column} <= span[1]))"
+        same_key = (f"greatest(old.{name}, old.{name}) <=> greatest(new.{name}, new.{name})" for name in version.key)
+        return stored + _LIVE_ROWS.format(
+            columns=columns,
+            at_risk=at_risk,
+            key=", ".join(version.key),
+            has_identity=_has_identity(version.key),
+            same_key=" AND ".join(same_key),
+        )
+
+    def replace(self, rows: DataFrame, step: Step | None = None, **notes: str) -> DataFrame:
         """Make ``rows`` the table's whole content. Returns them as stored."""
         version = self._latest()
         if version.has_taken(step):
-            return self.last_written_by(step.writer)
-        folder = self._write(rows)
-        self._commit(version, rows.schema, folders=[folder], patches=[], steps=version.steps_after(step, folder))
-        return self._scan([folder], rows.schema)
+            return self.written_by(step)
+        written = self._write(rows, version, across_files=True)
+        steps = version.steps_after(step, written)
+        self._commit(version, rows.schema, notes, folders=written, patches={}, patched={}, steps=steps)
+        return self._scan(list(written), rows.schema)
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, step: Step | None = None, **notes: str) -> DataFrame:
         """Add ``rows``. Returns them as stored; a replayed step gets what its first attempt stored."""
-        version = self._latest()
-        if version.has_taken(step):
-            return self.last_written_by(step.writer)
-        if version.patches:
+        if self._latest().patches:
             raise ValueError(f"{self.name} is kept by upserts and can't be appended to")
-        self._check_columns(rows, version)
-        folder = self._write(rows)
-        self._commit(version, rows.schema, folders=[*version.folders, folder], steps=version.steps_after(step, folder))
-        return self._scan([folder], rows.schema)
+        return self.upsert(rows, step, updates=None, **notes)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], step: Step | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, step: Step | None = None, updates: str | None = "true", **notes: str) -> DataFrame:
         """Let ``rows`` supersede all stored rows with their keys. Returns them as stored.
 
-        Only ``rows`` are written, however large the table is. Rows whose key is entirely null
-        have no identity: they are added and never superseded.
+        Only ``rows`` are written, however large the table is. Rows whose key is entirely null have no identity:
+        they are added and never superseded. The SQL condition ``updates`` must hold for at least one row of each key
+        that is stored already. The fewer others it takes in, the less of the table readers have to check.
         """
-        if not self.exists():
-            return self.replace(rows, step)
-        draft = self.draft_upsert(rows, key, step)
+        draft = self.draft_upsert(rows, step, updates, **notes)
         draft.commit()
         return draft.rows
 
-    def draft_upsert(self, rows: DataFrame, key: Sequence[str], step: Step | None = None) -> Draft:
+    def draft_upsert(self, rows: DataFrame, step: Step | None = None, updates: str | None = "true", **notes: str) -> Draft:
         """The writing of an ``upsert``. Several tables can be drafted at once and then committed in order."""
-        version = self._latest_readable()
+        version = self._latest()
         if version.has_taken(step):
-            return Draft(self.last_written_by(step.writer), commit=lambda: None)
+            return Draft(self.written_by(step), commit=lambda: None)
+        if updates and not version.key:
+            raise ValueError(f"{self.name} has no key to upsert by")
         self._check_columns(rows, version)
-        if len(version.patches) >= MAX_PATCHES:
-            version = self._fold_patches(version)
-        folder = self._write(rows.withColumn(_PATCH_NO, F.lit(version.number + 1)))
-        changed = {"patches": [*version.patches, folder], "key": list(key), "steps": version.steps_after(step, folder)}
-        return Draft(self._scan([folder], rows.schema), lambda: self._commit(version, rows.schema, **changed))
+        version = self._folded(version)
+        written = self._write(rows, version, keep_empty=version.number == 0)
+        stored = self._scan(list(written), rows.schema)
+        is_patch, ranges = bool(updates and written and version.number), None
+        if is_patch and version.sorted_by:
+            ranges = KeyRanges.covering(stored.where(updates), version.sorted_by[0])
+            is_patch = not ranges.is_empty
+        changed = {"steps": version.steps_after(step, written, ranges if is_patch else None)}
+        if is_patch:
+            patched = KeyRanges(**version.patched).union(ranges or KeyRanges())
+            changed |= {"patches": version.patches | written, "patched": patched._asdict()}
+        else:
+            changed |= {"folders": version.folders | written}
+        return Draft(stored, lambda: self._commit(version, rows.schema, notes, **changed))
 
     def mirror(self, source: "Table", schema: StructType) -> None:
         """Show the present rows of ``source``, cut down to ``schema``, by sharing its files."""
-        shown = source._latest_readable()
-        self._commit(self._latest(), schema, folders=shown.folders, patches=shown.patches, key=shown.key)
+        own, shown = self._latest(), source._readable(source._latest())
+        if not own.number or own.all_folders != shown.all_folders:
+            shared = {name: getattr(shown, name) for name in ("key", "sorted_by", "folders", "patches", "patched")}
+            self._commit(own, schema, {}, **shared)
 
     def compact(self) -> None:
         """Rewrite a table that has grown by appends or upserts as one folder, to speed up reading."""
         version = self._latest()
         if len(version.all_folders) > 1:
-            self._commit(version, version.columns, folders=[self._write(self._read(version))], patches=[])
+            self._commit(self._rewritten(version), version.columns, {})
 
     @staticmethod
-    def replace_each(rows: DataFrame, column: str, targets: Sequence[tuple["Table", StructType]]) -> None:
-        """Replace several tables in one pass over ``rows``; ``column`` holds each row's index in ``targets``."""
-        folder = targets[0][0]._write(rows, column)
-        for index, (table, schema) in enumerate(targets):
-            part = f"{folder}/{column}={index}"
-            folders = [part] if table._root.holds(part) else []
-            table._commit(table._latest(), schema, folders=folders, patches=[])
+    def replace_each(rows: DataFrame, column: str, targets: Sequence[tuple["Table", StructType]], sort: bool) -> None:
+        """Replace several tables in one pass over ``rows``; ``column`` holds each row's index in ``targets``.
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{self.name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root.path}/{folder}", partitionBy=list(partition_by))
-        return folder
+        Without ``sort``, the first table's layout is skipped, which makes the write quicker and lookups slower.
+        """
+        host = targets[0][0]
+        version = host._latest()
+        first = _next_write_no(version)
+        numbered = rows.withColumn(_WRITE_NO, F.col(column) + F.lit(first)).drop(column)
+        if sort:
+            numbered = in_ranges(numbered, _WRITE_NO, *version.sorted_by)
+        host._writer(numbered, version).parquet(f"{host._root.path}/{host.name}", "append", [_WRITE_NO])
+        for index, (table, schema) in enumerate(targets):
+            folder = f"{host.name}/{_WRITE_NO}={first + index}"
+            if host._root.holds(folder):
+                table._uncommitted.append(folder)
+                written = {folder: host._root.size(folder)}
+                table._commit(table._latest(), schema, {}, folders=written, patches={}, patched={})
+            else:
+                table.replace(table._scan([], schema))
+
+    def _write(
+        self, rows: DataFrame, version: _Version, across_files: bool = False, keep_empty: bool = True
+    ) -> dict[str, int]:
+        """Write a new folder, in the table's order within each file or also ``across_files``."""
+        if version.sorted_by:
+            order = version.sorted_by
+            rows = in_ranges(rows, *order) if across_files else rows.sortWithinPartitions(*order)
+        folder = f"{self.name}/{_WRITE_NO}={_next_write_no(version)}"
+        self._writer(rows, version).parquet(f"{self._root.path}/{folder}")
+        size = self._root.size(folder)
+        if not keep_empty and size <= _EMPTY_FOLDER_BYTES and self._scan([folder], rows.schema).isEmpty():
+            self._root.discard(folder)
+            return {}
+        self._uncommitted.append(folder)
+        return {folder: size}
 
-    def _scan(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*[f"{self._root.path}/{name}" for name in folders])
+    @staticmethod
+    def _writer(rows: DataFrame, version: _Version):
+        return rows.write.options(**{"parquet.page.row.count.limit": _PAGE_ROWS} if version.sorted_by else {})
 
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(map(self._root.size, folders))
+    def _scan(self, folders: Sequence[str], schema: StructType | str, **options: str) -> DataFrame:
+        paths = [f"{self._root.path}/{name}" for name in folders]
+        rows = self._spark.read.schema(schema).options(**options).parquet(*paths)
+        # A filter that is always false lets Spark drop the branches of a plan that have no input.
+        return rows if paths else rows.where(F.lit(False))
 
     def _scan_numbered(self, folders: Sequence[str], version: _Version) -> DataFrame:
-        """Rows with the number of their patch, which is null outside patches."""
-        return self._scan(folders, version.columns.add(_PATCH_NO, "integer"))
+        home = f"{self._root.path}/{posixpath.dirname(folders[0])}"
+        return self._scan(folders, version.columns.add(_WRITE_NO, "long"), basePath=home)
+
+    def _read(self, version: _Version, folders: Sequence[str] | None = None) -> DataFrame:
+        """The present rows in some ``folders`` or all. Rows outside the patched ranges bypass the anti join."""
+        folders = version.all_folders if folders is None else folders
+        if not version.patches:
+            return self._scan(folders, version.columns)
+        rows, patches = (self._scan_numbered(each, version) for each in (folders, list(version.patches)))
+        at_risk = KeyRanges(**version.patched).contain(version.sorted_by[0]) if version.sorted_by else F.lit(True)
+        checked = _drop_superseded(rows.where(at_risk), patches.where(at_risk), version.key)
+        return rows.where(~at_risk).drop(_WRITE_NO).union(checked)
+
+    def _read_matching(
+        self, version: _Version, others: DataFrame, columns: Sequence[str], ranges: KeyRanges | None
+    ) -> DataFrame:
+        wanted = others.select(*columns).distinct()
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            near = rows if ranges is None else rows.where(ranges.contain(version.sorted_by[0]))
+            return lookup(near, wanted, columns, "left_semi", nulls_match=len(columns) > 1)
 
-    def _read(self, version: _Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         if not version.patches:
-            return narrow(self._scan(version.folders, version.columns))
-        rows = narrow(self._scan_numbered(version.all_folders, version))
-        patches = narrow(self._scan_numbered(version.patches, version))
-        return _drop_superseded(rows, patches, version.key).drop(_PATCH_NO)
-
-    def _fold_patches(self, version: _Version) -> _Version:
-        """The same rows as ``version`` in fewer folders."""
-        if self._size(version.patches) >= self._size(version.folders) * MAX_PATCH_SHARE:
-            return dataclasses.replace(version, folders=[self._write(self._read(version))], patches=[])
-        patches = self._scan_numbered(version.patches, version)
-        return dataclasses.replace(version, patches=[self._write(_drop_superseded(patches, patches, version.key))])
+            return narrow(self._scan(version.all_folders, version.columns))
+        rows, patches = (self._scan_numbered(each, version) for each in (version.all_folders, list(version.patches)))
+        return _drop_superseded(narrow(rows), narrow(patches), version.key)
+
+    def _folded(self, version: _Version) -> _Version:
+        """The same rows as ``version``, in fewer folders if there are too many."""
+        is_due = len(version.patches) >= MAX_FOLDERS
+        if is_due and sum(version.patches.values()) >= sum(version.folders.values()) * MAX_PATCH_SHARE:
+            return self._rewritten(version)
+        for kind in ("folders", "patches"):
+            if len(sizes := getattr(version, kind)) >= MAX_FOLDERS:
+                small = _worth_folding(sizes)
+                rest = {folder: size for folder, size in sizes.items() if folder not in small}
+                written = self._write(self._read(version, small), version, across_files=True)
+                version = dataclasses.replace(version, **{kind: rest | written})
+        return version
+
+    def _rewritten(self, version: _Version) -> _Version:
+        written = self._write(self._read(version), version, across_files=True)
+        return dataclasses.replace(version, folders=written, patches={}, patched={})
 
     def _check_columns(self, rows: DataFrame, version: _Version) -> None:
         if version.number == 0:
@@ -246,6 +415,11 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.name}/_versions/{number:010d}.json"
 
+    def _version(self, number: int) -> _Version:
+        if not number:
+            return _Version(key=self._layout.key, sorted_by=self._layout.sorted_by)
+        return _Version(**json.loads(self._root.read_text(self._version_file(number))))
+
     def _latest(self) -> _Version:
         """The newest version. Numbers have no gaps, so a few probes find it without listing them all."""
 
@@ -255,26 +429,43 @@ class Table:
         free = 1
         while not is_free(free):
             free *= 2
-        number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
-        return _Version(**json.loads(self._root.read_text(self._version_file(number)))) if number else _Version()
+        return self._version(bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1)
 
-    def _latest_readable(self) -> _Version:
-        version = self._latest()
+    def _readable(self, version: _Version) -> _Version:
         if version.number:
             return version
         if self._declared is None:
             raise FileNotFoundError(f"there is no table {self.name} in {self._root.path}")
-        return _Version(schema=self._scan([], self._declared).schema.jsonValue())
+        return dataclasses.replace(version, schema=self._scan([], self._declared).schema.jsonValue())
 
-    def _commit(self, previous: _Version, schema: StructType, **changed: list | dict) -> None:
-        version = dataclasses.replace(previous, number=previous.number + 1, schema=schema.jsonValue(), **changed)
-        self._root.create_text(self._version_file(version.number), json.dumps(dataclasses.asdict(version)))
+    def _commit(self, previous: _Version, schema: StructType, notes: dict[str, str], **changed: object) -> None:
+        changed |= {"number": previous.number + 1, "schema": schema.jsonValue(), "notes": previous.notes | notes}
+        version = dataclasses.replace(previous, **changed)
+        self._root.create_text(self._version_file(version.number), json.dumps(vars(version)))
         _logger.info("%s is at version %d", self.name, version.number)
+        written, self._uncommitted = self._uncommitted, []
         if self._on_commit:
-            self._on_commit(self.name)
+            self._on_commit(self.name, written)
+
+
+def _next_write_no(version: _Version) -> int:
+    """The microsecond, which differs from that of any failed attempt, unless a clock has run ahead."""
+    return max(time.time_ns() // 1000, *(int(folder.rpartition("=")[2]) + 1 for folder in version.all_folders), 0)
+
+
+def _worth_folding(sizes: dict[str, int]) -> list[str]:
+    """The smallest folders, up to the last that at least doubles by it. So a row is rewritten only a few times."""
+    ordered = sorted(sizes, key=sizes.get)
+    totals = accumulate(sizes[folder] for folder in ordered)
+    doubling = (count for count, (folder, total) in enumerate(zip(ordered, totals), 1) if total >= 2 * sizes[folder])
+    return ordered[: max(doubling, default=2)]
+
+
+def _has_identity(key: Sequence[str]) -> str:
+    return f"({' OR '.join(f'{name} IS NOT NULL' for name in key)})"
 
 
 def _drop_superseded(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
-    newest = patches.dropna(how="all", subset=list(key)).groupBy(*key).agg(F.max(_PATCH_NO).alias("_newest"))
-    is_older = F.expr(f"coalesce({_PATCH_NO}, 0) < _newest")
-    return lookup(rows, newest, key, "left_anti", condition=is_older, nulls_match=len(key) > 1)
+    newest = patches.where(_has_identity(key)).groupBy(*key).agg(F.max(_WRITE_NO).alias("_newest"))
+    is_older = F.col(_WRITE_NO) < F.col("_newest")
+    return lookup(rows, newest, key, "left_anti", condition=is_older, nulls_match=len(key) > 1).drop(_WRITE_NO)

@@ -1,37 +1,63 @@
 """The layout of a warehouse: which table lives where under its root folder."""
 
+import time
 from collections.abc import Callable
+from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from packhouse.entities import Entity
+from packhouse.entities import ENTITIES, Entity
 from packhouse.session import RUNTIME_SETTINGS, fill_in_settings
 from packhouse.sources.folders import Folder
 from packhouse.sources.scratch import scratch_folder
-from packhouse.sources.tables import Table
+from packhouse.sources.tables import Layout, Table
 
 LAYERS = ("bronze", "silver", "gold", "audit", "live", "reports")
 
+# How long a query may go on reading a version that has been replaced.
+RETENTION = timedelta(hours=6)
+
+# Events are sorted by order, as anomalies are judged by order; ``event_orders`` leads from an event's id there.
+_LAYOUTS = {
+    **{f"bronze/{entity.name}": Layout(sorted_by=["load_no"]) for entity in ENTITIES},
+    **{f"silver/{entity.name}": Layout([entity.key], [entity.key]) for entity in ENTITIES},
+    "silver/events": Layout(["event_id"], ["order_id"]),
+    "silver/event_orders": Layout(sorted_by=["event_id"]),
+    "gold/dim_customers": Layout(["customer_sk"], ["customer_id"]),
+    "gold/dim_employees": Layout(["employee_sk"], ["employee_id"]),
+    "gold/workloads": Layout(["employee_id"], ["employee_id"]),
+    "gold/anomalies": Layout(["subject_id", "subject"], ["subject_id"]),
+    "gold/anomaly_history": Layout(["subject_id", "issue_type", "id", "episode_no"], ["subject_id"]),
+    "gold/stock_mismatches": Layout(["digest"], ["inventory_id"]),
+    "audit/orphan_events": Layout(["loaded_at", "change_id"]),
+}
+
 
 class Warehouse:
-    """All tables and stream positions of one site. It keeps no state outside ``root``."""
+    """All tables and stream positions of one site. A job needs no state outside ``root`` to carry on."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, retention: timedelta = RETENTION):
         fill_in_settings(spark, RUNTIME_SETTINGS)
         self.spark = spark
         self.root = Folder(spark, root)
         # Told the full name of every table that changes through this object.
         self.on_commit: Callable[[str], None] | None = None
+        self._retention = retention
+        self._own_folders: set[str] = set()
+        self._expiring: set[str] = set()
+        self._last_sweep = time.monotonic()
+        self._sweeping = Lock()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse on shared storage that lasts as long as the application."""
         return cls(spark, scratch_folder(spark).path)
 
-    def table(self, name: str, schema: StructType | str | None = None) -> Table:
+    def table(self, name: str, schema: StructType | str | None = None, layout: Layout = Layout()) -> Table:
         """A table by its full name, such as ``silver/orders``."""
-        return Table(self.spark, self.root, name, schema, self.on_commit)
+        return Table(self.spark, self.root, name, schema, _LAYOUTS.get(name, layout), self._committed)
 
     def read(self, name: str) -> DataFrame:
         """The present rows of a table, by its full name."""
@@ -45,24 +71,24 @@ class Warehouse:
         """Valid records, with changes merged in."""
         return self.table(f"silver/{entity.name}")
 
-    def gold(self, name: str) -> Table:
+    def gold(self, name: str, schema: StructType | str | None = None) -> Table:
         """Facts, dimensions, anomalies and dashboard tables."""
-        return self.table(f"gold/{name}")
+        return self.table(f"gold/{name}", schema)
 
-    def audit(self, name: str, schema: str | None = None) -> Table:
+    def audit(self, name: str, schema: StructType | str | None = None) -> Table:
         """What was loaded, refused or held back, and why."""
         return self.table(f"audit/{name}", schema)
 
-    def live(self, name: str, schema: StructType | str) -> Table:
+    def live(self, name: str, schema: StructType | str, layout: Layout = Layout()) -> Table:
         """Tables that the streaming monitors keep current."""
-        return self.table(f"live/{name}", schema)
+        return self.table(f"live/{name}", schema, layout)
 
     def report(self, name: str) -> Table:
         """The latest result of an analysis or model."""
         return self.table(f"reports/{name}")
 
     def checkpoint(self, stream_name: str) -> str:
-        """The folder in which a stream keeps its position and state."""
+        """The folder in which a stream keeps its position."""
         return f"{self.root.path}/checkpoints/{stream_name}"
 
     def tables(self, *layers: str) -> list[Table]:
@@ -72,14 +98,28 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Data folders that no table needs any more. They can be removed while no job or reader runs."""
-        tables = self.tables()
-        needed = (folder for table in tables for folder in (*table.folders(), *table.writers().values()))
-        # A folder is ``layer/table/id``, and stays as long as any subfolder of it is needed.
-        in_use = {"/".join(folder.split("/")[:3]) for folder in needed}
-        stored = (
-            f"{table.name}/{name}"
-            for table in tables
-            for name in self.root.names(table.name)
-            if not name.startswith("_")
-        )
-        return [f"{self.root.path}/{folder}" for folder in stored if folder not in in_use]
+        needed = self._needed_folders()
+        stored = (f"{table.name}/{name}" for table in self.tables() for name in self.root.names(table.name))
+        return [f"{self.root.path}/{folder}" for folder in stored if "=" in folder and folder not in needed]
+
+    def remove_expired(self) -> None:
+        """Remove the folders written through this object that no table has needed for the retention period.
+
+        Streams call this after every batch, so one that keeps running cleans up after itself.
+        """
+        with self._sweeping:
+            if time.monotonic() - self._last_sweep < self._retention.total_seconds():
+                return
+            unused = self._own_folders.copy() - self._needed_folders()
+            for folder in unused & self._expiring:
+                self.root.discard(folder)
+                self._own_folders.remove(folder)
+            self._expiring, self._last_sweep = unused - self._expiring, time.monotonic()
+
+    def _needed_folders(self) -> set[str]:
+        return set().union(*(table.needed_folders() for table in self.tables()))
+
+    def _committed(self, table: str, new_folders: list[str]) -> None:
+        self._own_folders.update(new_folders)
+        if self.on_commit:
+            self.on_commit(table)

@@ -5,54 +5,51 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packhouse.entities import EVENTS, INVENTORY, ORDERS, Entity
 from packhouse.functions.clock import hour_boundaries, midnight
 from packhouse.functions.scans import is_stage
 from packhouse.operators.joins import lookup, union_all
 from packhouse.operators.lifecycle import shipped_late
 from packhouse.operators.merge import ARRIVAL_ORDER
 from packhouse.operators.sequences import with_previous
-from packhouse.sources.scratch import staged
-from packhouse.sources.tables import Step
+from packhouse.plans.feeds import Batch, Consumer, Feed, consume
+from packhouse.sources.scratch import Workspace
+from packhouse.sources.tables import Layout
 from packhouse.sources.warehouse import Warehouse
-from packhouse.streaming.dedup import without_copies
-from packhouse.streaming.runner import run_stream, store_batch
 
 # A shipment dated more days than this after its promise is taken for a clock error.
 MAX_DAYS_LATE = 30
 
 _SLA_ALERT_SCHEMA = "order_id bigint, promised_ship_date date, ship_time timestamp_ntz, hours_late bigint"
 _STOCK_STATE_SCHEMA = "inventory_id bigint, seen struct<loaded_at: timestamp_ntz, change_id: bigint>, was_low boolean"
-_STOCK_ALERT_COLUMNS = (
-    "change_id",
-    "loaded_at",
-    "inventory_id",
-    "sku_id",
-    "warehouse_id",
-    "on_hand_qty",
-    "reorder_level",
+_STOCK_ALERT_SCHEMA = (
+    "change_id bigint, loaded_at timestamp_ntz, inventory_id bigint, sku_id string, warehouse_id string, "
+    "on_hand_qty int, reorder_level int"
 )
+_FACT_SCHEMA = "order_id bigint, promised_ship_date date, ship_time timestamp_ntz"
 
 
-def raise_sla_alerts(
-    warehouse: Warehouse, orders: DataFrame, events: DataFrame, every: str | None = None
-) -> DataFrame:
-    """Append to ``live/sla_alerts`` each broken promise that the two streams show. Returns that table.
+def raise_sla_alerts(warehouse: Warehouse, feed: Feed, every: str | None = None) -> DataFrame:
+    """Append to ``live/sla_alerts`` each broken promise that order and event changes show. Returns that table.
 
     Either side may come first, however late. Both are reduced to their distinct promises and shipments,
     which are stored; a batch compares only its new ones with those stored, so no alert comes twice.
     """
-    promises = orders.select("order_id", "promised_ship_date").dropna()
-    shipments = events.where(is_stage("ship")).select("order_id", F.col("event_time").alias("ship_time")).dropna()
-    facts = without_copies(union_all([promises, shipments]))
-    seen = warehouse.live("promises_and_shipments", facts.schema)
+    seen = warehouse.live("promises_and_shipments", _FACT_SCHEMA, Layout(sorted_by=["order_id"]))
     alerts = warehouse.live("sla_alerts", _SLA_ALERT_SCHEMA)
 
-    def handle(batch: DataFrame, step: Step) -> None:
-        fresh = store_batch(seen, batch, step)
+    def facts_of(entity: Entity, changes: DataFrame) -> DataFrame:
+        if entity == ORDERS:
+            return changes.select("order_id", "promised_ship_date").dropna()
+        return changes.where(is_stage("ship")).select("order_id", F.col("event_time").alias("ship_time")).dropna()
+
+    def handle(batch: Batch) -> None:
+        facts = union_all(facts_of(*each) for each in batch.changes.items()).to(seen.read().schema)
+        fresh = seen.append(facts.subtract(seen.read_matching(facts, *facts.columns)), batch.step)
         known = seen.read_matching(fresh, "order_id")
-        alerts.append(_broken_promises(fresh, known).union(_broken_promises(known, fresh)).distinct(), step)
+        alerts.append(_broken_promises(fresh, known).union(_broken_promises(known, fresh)).distinct(), batch.step)
 
-    run_stream(warehouse, "sla_alerts", facts, handle, every=every)
+    consume(Consumer(warehouse, "sla_alerts", [ORDERS, EVENTS]), feed, handle, every)
     return alerts.read()
 
 
@@ -70,36 +67,39 @@ def _broken_promises(promises: DataFrame, shipments: DataFrame) -> DataFrame:
         "order_id", ship_time, period(ship_time.cast("date")).alias("period")
     )
     is_plausible = ship_time <= midnight(promised) + F.lit(timedelta(days=MAX_DAYS_LATE))
-    return lookup(shipped, due, ["order_id", "period"], "inner", condition=shipped_late() & is_plausible).select(
-        "order_id", promised, ship_time, hour_boundaries(midnight(promised), ship_time).alias("hours_late")
-    )
+    late = lookup(shipped, due, ["order_id", "period"], "inner", condition=shipped_late() & is_plausible)
+    hours_late = hour_boundaries("CAST(promised_ship_date AS timestamp_ntz)", "ship_time")
+    return late.select("order_id", promised, ship_time, hours_late.alias("hours_late"))
 
 
-def raise_low_stock_alerts(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> DataFrame:
+def raise_low_stock_alerts(warehouse: Warehouse, feed: Feed, every: str | None = None) -> DataFrame:
     """Append to ``live/low_stock_alerts`` each stock change that takes its record below the reorder level.
 
-    A record alerts again only after it has recovered. Its last state is stored, after the alerts so that a
-    replay still sees the state before; changes no newer than that state are passed over. Returns the alerts.
+    A record alerts again only after it has recovered. Its last state is stored, after the alerts so that a replay
+    still sees the state before. Changes of a belated load that are no newer than that state raise nothing, and are
+    kept in ``audit/outdated_stock_readings``. Returns the alerts.
     """
-    readings = changes.select(*_STOCK_ALERT_COLUMNS).dropna(subset=["inventory_id", "on_hand_qty", "reorder_level"])
-    states = warehouse.live("stock_states", _STOCK_STATE_SCHEMA)
-    alerts = warehouse.live("low_stock_alerts", readings.schema)
-    arrival = F.struct(*ARRIVAL_ORDER)
-
-    def handle(batch: DataFrame, step: Step) -> None:
-        with staged(warehouse.spark, batch) as arrived:
-            levels = (
-                lookup(arrived, states.read_matching(arrived, "inventory_id"), "inventory_id")
-                .where(F.col("seen").isNull() | (arrival > F.col("seen")))
-                .withColumn("is_low", F.col("on_hand_qty") < F.col("reorder_level"))
-            )
-            falls = F.col("is_low") & ~F.coalesce("previous", "was_low", F.lit(False))
-            raised = with_previous(levels, "inventory_id", ARRIVAL_ORDER, "is_low").where(falls)
-            alerts.append(raised.select(*_STOCK_ALERT_COLUMNS), step)
-            new_states = levels.groupBy("inventory_id").agg(
-                F.max(arrival).alias("seen"), F.max_by("is_low", arrival).alias("was_low")
-            )
-            states.upsert(new_states, ["inventory_id"], step)
-
-    run_stream(warehouse, "low_stock_alerts", readings, handle, every=every)
+    states = warehouse.live("stock_states", _STOCK_STATE_SCHEMA, Layout(["inventory_id"], ["inventory_id"]))
+    alerts = warehouse.live("low_stock_alerts", _STOCK_ALERT_SCHEMA)
+    columns, arrival = alerts.read().columns, F.struct(*ARRIVAL_ORDER)
+
+    def handle(batch: Batch) -> None:
+        readings = batch.changes[INVENTORY].dropna(subset=["inventory_id", "on_hand_qty", "reorder_level"])
+        compared = lookup(readings, states.read_matching(readings, "inventory_id"), "inventory_id")
+        is_news = F.col("seen").isNull() | (arrival > F.col("seen"))
+        newest_load = states.notes().get("newest_load", "")
+        if batch.first_load.isoformat() <= newest_load:
+            warehouse.audit("outdated_stock_readings").append(compared.where(~is_news).select(*columns), batch.step)
+
+        levels = compared.where(is_news).withColumn("is_low", F.col("on_hand_qty") < F.col("reorder_level"))
+        falls = F.col("is_low") & ~F.coalesce("previous", "was_low", F.lit(False))
+        with Workspace(warehouse.spark) as space:
+            raised = with_previous(levels, "inventory_id", ARRIVAL_ORDER, "is_low", keep=space.keep).where(falls)
+            alerts.append(raised.select(*columns), batch.step)
+        new_states = levels.groupBy("inventory_id").agg(
+            F.max(arrival).alias("seen"), F.max_by("is_low", arrival).alias("was_low")
+        )
+        states.upsert(new_states, batch.step, newest_load=max(newest_load, batch.last_load.isoformat()))
+
+    consume(Consumer(warehouse, "low_stock_alerts", [INVENTORY]), feed, handle, every)
     return alerts.read()

@@ -5,11 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from packhouse.operators.joins import lookup
-from packhouse.sources.scratch import staged
-from packhouse.sources.tables import Step
+from packhouse.entities import EVENTS
+from packhouse.plans.feeds import Batch, Consumer, Feed, consume
 from packhouse.sources.warehouse import Warehouse
-from packhouse.streaming.runner import run_stream
 
 _COUNTS = ("received", "untimed", "clock_errors", "late")
 _SCHEMA = "loaded_at timestamp_ntz, watermark timestamp_ntz, newest_event timestamp_ntz, " + ", ".join(
@@ -18,7 +16,7 @@ _SCHEMA = "loaded_at timestamp_ntz, watermark timestamp_ntz, newest_event timest
 
 
 def track_late_events(
-    warehouse: Warehouse, changes: DataFrame, wait: timedelta = timedelta(hours=2), every: str | None = None
+    warehouse: Warehouse, feed: Feed, wait: timedelta = timedelta(hours=2), every: str | None = None
 ) -> DataFrame:
     """Per load of a stream of event changes, count those that a watermark of ``wait`` would have dropped.
 
@@ -28,12 +26,11 @@ def track_late_events(
     """
     table = warehouse.live("late_events", _SCHEMA)
 
-    def handle(batch: DataFrame, step: Step) -> None:
-        with staged(warehouse.spark, batch) as arrivals:
-            table.append(_measure(arrivals, table.read(), wait), step)
+    def handle(batch: Batch) -> None:
+        table.append(_measure(batch.changes[EVENTS], table.read(), wait), batch.step)
 
-    run_stream(warehouse, "late_events", changes.select("loaded_at", "event_time"), handle, every=every)
-    # A load that was delivered in several batches has a stored row for each.
+    consume(Consumer(warehouse, "late_events", [EVENTS]), feed, handle, every)
+    # Stragglers of a load add a stored row of their own.
     return (
         table.read()
         .groupBy("loaded_at")
@@ -44,7 +41,7 @@ def track_late_events(
 def _measure(arrivals: DataFrame, measured: DataFrame, wait: timedelta) -> DataFrame:
     time = F.col("event_time")
     is_clock_error = time > F.col("loaded_at")
-    # One row per load.
+    # One small row per load, however many events there are, so it can be sorted in one task and broadcast.
     earlier_loads = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     loads = (
         arrivals.select("loaded_at", F.when(~is_clock_error, time).alias("newest_event"))
@@ -54,7 +51,7 @@ def _measure(arrivals: DataFrame, measured: DataFrame, wait: timedelta) -> DataF
         .withColumn("watermark", F.max("newest_event").over(earlier_loads) - F.lit(wait))
     )
     return (
-        lookup(arrivals, loads, "loaded_at", "inner")
+        arrivals.join(F.broadcast(loads), "loaded_at")
         .groupBy("loaded_at", "watermark", "newest_event")
         .agg(
             F.count("*").alias("received"),

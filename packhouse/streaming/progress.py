@@ -1,17 +1,19 @@
 """Each order's stage times, kept current as events arrive in any order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.entities import EVENTS, Entity
 from packhouse.functions.scans import STAGES, is_timed_scan
+from packhouse.operators.csv_records import LOAD_KINDS
 from packhouse.operators.joins import having_key_in
 from packhouse.operators.lifecycle import STAGE_TIMES, first_stage_times
 from packhouse.operators.quality import RULES, RowsOf, keep_valid
-from packhouse.sources.scratch import staged
-from packhouse.sources.tables import Step
+from packhouse.plans.feeds import Batch, Consumer, Feed, consume
+from packhouse.sources.tables import Layout
 from packhouse.sources.warehouse import Warehouse
-from packhouse.streaming.runner import run_stream
 
 _SCHEMA = (
     "order_id bigint, "
@@ -21,26 +23,25 @@ _SCHEMA = (
 
 
 def track_order_progress(
-    warehouse: Warehouse, events: DataFrame, parents: RowsOf, every: str | None = None
+    warehouse: Warehouse, feed: Feed, parents: RowsOf, kinds: Sequence[str] = LOAD_KINDS, every: str | None = None
 ) -> DataFrame:
     """Keep ``live/order_progress`` current with the events that pass the silver rules. Returns that table.
 
     An order can get another event at any time, so the table itself is the state: a batch combines its
     events with the stored rows of the orders it names, and writes only those.
     """
-    table = warehouse.live("order_progress", _SCHEMA)
+    table = warehouse.live("order_progress", _SCHEMA, Layout(["order_id"], ["order_id"]))
 
-    def handle(batch: DataFrame, step: Step) -> None:
-        with staged(warehouse.spark, batch) as scans:
+    def handle(batch: Batch) -> None:
+        scans = batch.changes[EVENTS].where(is_timed_scan())
 
-            def named_parents(parent: Entity) -> DataFrame:
-                return having_key_in(parents(parent), scans, parent.key)
+        def named_parents(parent: Entity) -> DataFrame:
+            return having_key_in(parents(parent), scans, parent.key)
 
-            stored = table.read_matching(scans, "order_id")
-            table.upsert(_advance(stored, keep_valid(scans, RULES[EVENTS], named_parents)), ["order_id"], step)
+        stored = table.read_matching(scans, "order_id")
+        table.upsert(_advance(stored, keep_valid(scans, RULES[EVENTS], named_parents)), batch.step)
 
-    scans = events.where(is_timed_scan()).select("order_id", "employee_id", "event_type", "event_time")
-    run_stream(warehouse, "order_progress", scans, handle, every=every)
+    consume(Consumer(warehouse, "order_progress", [EVENTS], kinds), feed, handle, every)
     return table.read()
 
 

@@ -4,7 +4,7 @@ Scanner clocks say 1970 or run a year ahead, so a watermark on event time would
 used: an event updates its window however late it comes, and a batch writes only the windows it touched.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from packhouse.entities import EVENTS
 from packhouse.functions.clock import full_hour
 from packhouse.functions.scans import is_failed_check, is_stage, is_timed_scan
+from packhouse.operators.csv_records import LOAD_KINDS
 from packhouse.operators.joins import lookup
-from packhouse.sources.scratch import staged
-from packhouse.sources.tables import Step
+from packhouse.plans.feeds import Batch, Consumer, Feed, consume
+from packhouse.sources.tables import Layout
 from packhouse.sources.warehouse import Warehouse
-from packhouse.streaming.dedup import without_copies
-from packhouse.streaming.runner import run_stream, store_batch
+from packhouse.streaming.dedup import first_sightings
 
 MISPICK_WINDOW = "24 hours"
 MISPICK_SLIDE = "6 hours"
@@ -26,47 +26,54 @@ MISPICK_SLIDE = "6 hours"
 ALERT_MIN_CHECKS = 5
 ALERT_FAIL_PERCENT = 10
 
+_THROUGHPUT_KEY = ("hour", "event_type")
+_THROUGHPUT_SCHEMA = "hour timestamp_ntz, event_type string, events bigint"
 _MISPICK_KEY = ("hub_id", "window_start")
 _MISPICK_SCHEMA = "hub_id string, window_start timestamp_ntz, checks bigint, failed_checks bigint, alert boolean"
 
 
-def track_throughput(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> DataFrame:
+def track_throughput(
+    warehouse: Warehouse, feed: Feed, kinds: Sequence[str] = LOAD_KINDS, every: str | None = None
+) -> DataFrame:
     """Keep ``live/throughput``, the distinct scans per hour and stage, current. Returns that table."""
-    counts = (
-        without_copies(events.select(*EVENTS.columns).where(is_timed_scan()))
-        .groupBy(full_hour(F.col("event_time")).alias("hour"), "event_type")
-        .agg(F.count("*").alias("events"))
-    )
-    table = warehouse.live("throughput", counts.schema)
+    table = warehouse.live("throughput", _THROUGHPUT_SCHEMA, Layout(_THROUGHPUT_KEY))
 
-    def handle(batch: DataFrame, step: Step) -> None:
-        store_batch(table, batch, step, key=("hour", "event_type"))
+    def handle(batch: Batch) -> None:
+        scans, hour = batch.changes[EVENTS].where(is_timed_scan()), full_hour("event_time").alias("hour")
+        fresh = first_sightings(warehouse, "throughput_seen", EVENTS, scans, batch.step, hour, "event_type")
+        added = fresh.groupBy(*_THROUGHPUT_KEY).count().join(table.read(), list(_THROUGHPUT_KEY), "left")
+        table.upsert(added.withColumn("events", F.zeroifnull("events") + F.col("count")).drop("count"), batch.step)
 
-    run_stream(warehouse, "throughput", counts, handle, every=every, output_mode="update")
+    consume(Consumer(warehouse, "throughput", [EVENTS], kinds), feed, handle, every)
     return table.read()
 
 
 def track_mispick_rate(
-    warehouse: Warehouse, events: DataFrame, employees: Callable[[], DataFrame], every: str | None = None
+    warehouse: Warehouse,
+    feed: Feed,
+    employees: Callable[[], DataFrame],
+    kinds: Sequence[str] = LOAD_KINDS,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep ``live/mispick_rate``, the failed checks per hub over a sliding day, current. Returns that table.
 
     A check belongs to the hub of its employee's active version; others are left out. ``employees`` reads that
     dimension anew for every batch, so a running monitor learns of new staff.
     """
-    table = warehouse.live("mispick_rate", _MISPICK_SCHEMA)
-
-    def handle(batch: DataFrame, step: Step) -> None:
-        hubs = employees().where("is_active").select("employee_id", "hub_id")
-        hourly = batch.groupBy("employee_id", full_hour(F.col("event_time")).alias("hour")).agg(
-            F.count("*").alias("checks"), F.count_if(is_failed_check()).alias("failed_checks")
+    table = warehouse.live("mispick_rate", _MISPICK_SCHEMA, Layout(_MISPICK_KEY))
+
+    def handle(batch: Batch) -> None:
+        checks = batch.changes[EVENTS].where(is_stage("qc") & is_timed_scan())
+        kept = "employee_id", full_hour("event_time").alias("hour"), is_failed_check().alias("failed")
+        hourly = (
+            first_sightings(warehouse, "mispick_rate_seen", EVENTS, checks, batch.step, *kept)
+            .groupBy("employee_id", "hour")
+            .agg(F.count("*").alias("checks"), F.count_if("failed").alias("failed_checks"))
         )
-        with staged(warehouse.spark, hourly) as fresh:
-            by_hub = lookup(fresh, hubs, "employee_id", "inner")
-            table.upsert(_add_to_windows(table.read(), by_hub), _MISPICK_KEY, step)
+        by_hub = lookup(hourly, employees().where("is_active").select("employee_id", "hub_id"), "employee_id", "inner")
+        table.upsert(_add_to_windows(table.read(), by_hub), batch.step)
 
-    checks = without_copies(events.select(*EVENTS.columns).where(is_stage("qc") & is_timed_scan()))
-    run_stream(warehouse, "mispick_rate", checks, handle, every=every)
+    consume(Consumer(warehouse, "mispick_rate", [EVENTS], kinds), feed, handle, every)
     return table.read()
 
 

@@ -2,25 +2,15 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import Future
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from packhouse.session import default_settings
-from packhouse.sources.tables import Step, Table
+from packhouse.sources.tables import Step
 from packhouse.sources.warehouse import Warehouse
 
-# No record is dropped for being late, so stream state isn't evicted and belongs on disk, not on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 _logger = logging.getLogger(__name__)
 
 
@@ -31,7 +21,6 @@ def run_stream(
     handle: Callable[[DataFrame, Step], object],
     *,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> None:
     """Pass each micro-batch of ``stream`` to ``handle``, resuming where the stream ``name`` last stopped.
 
@@ -46,15 +35,15 @@ def run_stream(
         started = time.monotonic()
         try:
             handle(batch, Step(stream_id.result(), (batch_id,)))
+            warehouse.remove_expired()
         except Exception as failure:
             failures.append(failure)
             raise
         _logger.info("%s finished batch %d in %.1f s", name, batch_id, time.monotonic() - started)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
-    with default_settings(warehouse.spark, STATE_ON_DISK):
-        query = writer.start(checkpointLocation=warehouse.checkpoint(name))
+    writer = stream.writeStream.trigger(**trigger).foreachBatch(on_batch)
+    query = writer.start(checkpointLocation=warehouse.checkpoint(name))
     stream_id.set_result(f"{name}:{query.id}")
     try:
         query.awaitTermination()
@@ -64,11 +53,3 @@ def run_stream(
         raise
     finally:
         query.stop()
-
-
-def store_batch(table: Table, batch: DataFrame, step: Step, key: Sequence[str] = ()) -> DataFrame:
-    """Append a stateful stream's micro-batch to ``table``, or upsert it by ``key``. Returns it as stored."""
-    if table.has_taken(step):
-        # The rows are there already, but the stream's state advances only if the batch is computed.
-        batch.write.format("noop").mode("append").save()
-    return table.upsert(batch, key, step) if key else table.append(batch, step)

@@ -1,5 +1,6 @@
 """Each employee's stretches of continuous work, kept current as events arrive in any order."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -9,12 +10,12 @@ from packhouse.entities import EVENTS
 from packhouse.functions.arithmetic import quotient
 from packhouse.functions.clock import whole_seconds
 from packhouse.functions.scans import is_timed_scan
+from packhouse.operators.csv_records import LOAD_KINDS
 from packhouse.operators.joins import lookup, union_all
-from packhouse.sources.scratch import staged
-from packhouse.sources.tables import Step
+from packhouse.plans.feeds import Batch, Consumer, Feed, consume
+from packhouse.sources.tables import Layout
 from packhouse.sources.warehouse import Warehouse
-from packhouse.streaming.dedup import without_copies
-from packhouse.streaming.runner import run_stream
+from packhouse.streaming.dedup import first_sightings
 
 _KEY = ("employee_id", "session_start")
 _SCHEMA = "employee_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, events bigint"
@@ -26,21 +27,26 @@ def work_sessions(warehouse: Warehouse) -> DataFrame:
 
 
 def track_work_sessions(
-    warehouse: Warehouse, events: DataFrame, max_gap: timedelta = timedelta(minutes=30), every: str | None = None
+    warehouse: Warehouse,
+    feed: Feed,
+    kinds: Sequence[str] = LOAD_KINDS,
+    max_gap: timedelta = timedelta(minutes=30),
+    every: str | None = None,
 ) -> DataFrame:
     """Keep ``work_sessions`` current and return them. A pause longer than ``max_gap`` ends a session.
 
     Spark's ``session_window`` needs a watermark, which would drop late events and withhold the last
     sessions. Here a late event still counts, and may join two stored sessions into one.
     """
+    table = warehouse.live("work_sessions", _SCHEMA, Layout(_KEY, sorted_by=["employee_id"]))
 
-    def handle(batch: DataFrame, step: Step) -> None:
-        with staged(warehouse.spark, _bursts(batch, max_gap)) as bursts:
-            changed = _changed_sessions(work_sessions(warehouse), bursts, max_gap)
-            warehouse.live("work_sessions", _SCHEMA).upsert(changed, _KEY, step)
+    def handle(batch: Batch) -> None:
+        scans = batch.changes[EVENTS].where(is_timed_scan() & F.col("employee_id").isNotNull())
+        fresh = first_sightings(warehouse, "work_sessions_seen", EVENTS, scans, batch.step, "employee_id", "event_time")
+        stored = table.read_matching(fresh, "employee_id").where(F.col("events") > 0)
+        table.upsert(_changed_sessions(stored, _bursts(fresh, max_gap), max_gap), batch.step)
 
-    scans = events.select(*EVENTS.columns).where(is_timed_scan() & F.col("employee_id").isNotNull())
-    run_stream(warehouse, "work_sessions", without_copies(scans), handle, every=every)
+    consume(Consumer(warehouse, "work_sessions", [EVENTS], kinds), feed, handle, every)
     return work_sessions(warehouse)
 
 

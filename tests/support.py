@@ -1,5 +1,6 @@
 """Builders for small inputs, and comparisons of results. All persons and contacts are made up for the tests."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -138,9 +139,24 @@ class Source:
 
     def copy_loads(self, folder: str, loads: Sequence[datetime]) -> None:
         """Deliver the given loads of all five feeds of another source."""
-        for entity in ENTITIES:
-            changes = records_of(folder, f"{entity.name}_inc")
-            self.add_changes(entity, [change for change in changes if change["loaded_at"] in loads])
+        feeds = {entity: records_of(folder, f"{entity.name}_inc") for entity in ENTITIES}
+        self.add_loads({entity: [each for each in feeds[entity] if each["loaded_at"] in loads] for entity in ENTITIES})
+
+    def add_loads(self, changes: Mapping[Entity, Sequence[dict]]) -> None:
+        """Deliver whole loads and their manifests."""
+        for entity, of_entity in changes.items():
+            self.add_changes(entity, of_entity)
+        self.announce(changes)
+
+    def announce(self, changes: Mapping[Entity, Sequence[dict]]) -> None:
+        """Deliver only the manifests of the loads that ``changes`` make up."""
+        sizes = {entity.name: Counter(each["loaded_at"] for each in changes[entity]) for entity in changes}
+        manifests = (
+            {"loaded_at": loaded_at.isoformat()} | {name: counts[loaded_at] for name, counts in sizes.items()}
+            for loaded_at in set().union(*sizes.values())
+        )
+        folder = deliver(Path(self.folder) / "manifests", {"_unfinished": list(map(json.dumps, manifests))})
+        (folder / "_unfinished").rename(folder / f"{next(self._file_numbers)}.json")
 
     def add_files(self, files: Mapping[str, Sequence[str]]) -> None:
         """Add CSV files, given by their lines, to the line archive."""
@@ -235,6 +251,11 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def plan_of(rows: DataFrame, capsys, mode: str = "simple") -> str:
+    rows.explain(mode)
+    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+
 class Crash(Exception):
     """Stands for the loss of the whole application."""
 

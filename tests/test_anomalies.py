@@ -10,7 +10,8 @@ from packhouse.entities import EMPLOYEES, EVENTS, INVENTORY, ORDERS
 from packhouse.functions.scans import STAGES
 from packhouse.operators import anomalies, history, kpis
 from packhouse.plans import gold
-from tests.support import at, day, employee, event, frame, order, stock, values
+from packhouse.sources.scratch import materialize
+from tests.support import at, day, employee, event, frame, order, plan_of, stock, values
 
 NOW = at("07-01 00:00")
 
@@ -90,7 +91,7 @@ def test_a_rebuild_runs_all_detectors_and_leaves_no_earlier_finding(spark, wareh
 
     gold.rebuild_anomalies(warehouse, NOW)
 
-    findings = warehouse.gold("anomalies").read()
+    findings = gold.read_anomalies(warehouse)
     assert values(findings, "issue_type", "id") == [
         ("INVENTORY", "2"),
         ("MIS_PICK", "1"),
@@ -100,3 +101,19 @@ def test_a_rebuild_runs_all_detectors_and_leaves_no_earlier_finding(spark, wareh
     ]
     rates = kpis.anomaly_rates(findings, gold.snapshot(warehouse, ORDERS).read())
     assert values(rates, "anomaly_rate", "by_type_rate") == [(200.0, 500.0)]
+
+
+def test_the_order_detectors_read_the_events_twice_and_never_sort_them(spark, warehouse, capsys, monkeypatch):
+    monkeypatch.setattr(anomalies, "_FINDINGS_PER_LOT", 2)
+    failed = [event(n, "qc", remarks="fail", order_id=order_id) for order_id in (1, 4, 5) for n in range(order_id)]
+    events, plans = warehouse.gold("scans").replace(frame(spark, EVENTS, failed)), []
+
+    def keep(rows):
+        plans.append(plan_of(rows, capsys, "formatted"))
+        return materialize(rows)
+
+    findings = keep(anomalies.order_findings(frame(spark, ORDERS, [order(1)]), events, NOW, keep))
+
+    assert values(findings.where("issue_type = 'MIS_PICK'"), "id") == [*"1", *"4" * 4, *"5" * 5]
+    assert [plan.count("gold/scans") for plan in plans] == [1, 1, 0]
+    assert not re.search("Sort|ObjectHash", plans[0]) and "SortAggregate" not in plans[1]

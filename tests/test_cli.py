@@ -7,7 +7,7 @@ import pytest
 from packhouse import cli
 from packhouse.entities import CUSTOMERS, EMPLOYEES, EVENTS, INVENTORY, ORDERS
 from packhouse.functions.scans import STAGES
-from packhouse.plans.serving import ROLE_SETTING
+from packhouse.plans.views import set_role
 from tests.support import at, csv_file, customer, deliver, employee, event, load, order, stock
 
 
@@ -21,7 +21,7 @@ def run(spark, tmp_path, capsys):
         return [[cell.strip() for cell in line.strip("|").split("|")] for line in printed[1:]]
 
     yield run_job
-    spark.conf.unset(ROLE_SETTING)
+    set_role(spark, None)
 
 
 @pytest.mark.parametrize(
@@ -43,15 +43,16 @@ def test_files_reach_gold_through_the_first_build_and_the_recurring_jobs(run, tm
     unpriced = order(3, order_value=None)
     increments = {
         "customers_inc.csv": csv_file(CUSTOMERS, customer(1, city="Southtown"), customer(3, state="ZN")),
+        "inventory_inc.csv": csv_file(INVENTORY, stock(1, on_hand_qty=3)),
         "orders_inc.csv": csv_file(ORDERS, order(2, customer_id=3), order(2, order_value=Decimal(5)), unpriced),
         "events_inc.csv": csv_file(EVENTS, event(3, "ship", at("03-04 10:00")), event(4, "pack", order_id=2)),
     }
     run("load", "--landing", deliver(inbox, increments))
-    assert [row[0] for row in run("pending")] == ["customers", "events", "orders"]
+    assert [row[0] for row in run("pending")] == ["customers", "events", "inventory", "orders"]
     for job in jobs:
         run(job)
     assert run("pending") == []
-    assert [(row[0], row[2]) for row in run("refusals")] == [("orders", "order_value")]
+    assert {(row[0], row[2]) for row in run("refusals")} == {("inventory", "reserved"), ("orders", "order_value")}
     run("compact")
 
     assert run("sql", "SELECT sum(order_value) FROM fact_orders") == [["15.00"]]
@@ -61,6 +62,10 @@ def test_files_reach_gold_through_the_first_build_and_the_recurring_jobs(run, tm
     cities = "SELECT city, phone FROM dim_customers WHERE customer_id < 3 ORDER BY customer_id, version_no"
     assert run("sql", cities) == [["Northtown", "XXXXXX"], ["Southtown", "XXXXXX"]]
     assert [phone for _, phone in run("sql", cities, "--role", "SYSADMIN")] == ["555-1", "555-1", "555-2"]
+    assert [row[2:] for row in run("watch", "low_stock_alerts")] == [["1", "SKU-1", "WH-1", "3", "10"]]
+    if jobs == ["cycle"]:
+        current = "SELECT total_orders, shortfall, kpi_inventory.* FROM executive_kpi_cards, stock_mismatches, kpi_inventory"
+        assert run("sql", current) == [["2", "2", "100.0", "50.0"]]
 
 
 @pytest.mark.thorough
@@ -68,7 +73,7 @@ def test_a_stop_file_ends_the_cycle_before_it_alters_silver(run, warehouse, sour
     run("build", "--extract", source.folder)
     source.add_changes(CUSTOMERS, load("07-06 02:00", customer(1)))
     (tmp_path / "warehouse" / cli.STOP_FILE).touch()
-    assert run("cycle", "--extract", source.folder) == []
+    assert run("cycle", "--extract", source.folder, "--finished") == []
     assert warehouse.silver(CUSTOMERS).read().isEmpty()
 
 
@@ -88,4 +93,5 @@ def test_profile_examines_the_full_load(run, source):
 
 def test_watch_prints_the_live_table(run, source):
     source.add_changes(INVENTORY, load("07-06 02:00", stock(1), stock(2, on_hand_qty=3)))
-    assert [row[2:] for row in run("watch", "low_stock_alerts", source.folder)] == [["2", "SKU-1", "WH-1", "3", "10"]]
+    alerts = run("watch", "low_stock_alerts", "--extract", source.folder, "--finished")
+    assert [row[2:] for row in alerts] == [["2", "SKU-1", "WH-1", "3", "10"]]

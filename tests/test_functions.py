@@ -25,9 +25,8 @@ def to_two_decimals(numerator: int, denominator: int) -> float | None:
 
 def test_ratios_round_exact_halves_away_from_zero(spark):
     pairs = product([0, 1, -1, 201, -201, 1005, 2675, 10**12 + 1], [0, 1, 3, 8, -8, 200, 1000, 20_000])
-    top, bottom = F.col("top"), F.col("bottom")
-    ratios = spark.createDataFrame(list(pairs), "top bigint, bottom bigint").select(
-        top, bottom, rounded_ratio(top, bottom), rounded_percent(top, bottom)
+    ratios = spark.createDataFrame(list(pairs), "top bigint, bottom bigint").selectExpr(
+        "top", "bottom", rounded_ratio("top", "bottom"), rounded_percent("top", "bottom")
     )
     for numerator, denominator, ratio, percent in ratios.collect():
         assert ratio == to_two_decimals(numerator, denominator)
@@ -38,7 +37,7 @@ def test_clock_arithmetic_ignores_the_session_time_zone(spark):
     start, end = F.col("start"), F.col("end")
     times = F.explode(F.array(*map(moment, TIMES)))
     spans = spark.range(1).withColumn("start", times).withColumn("end", times)
-    measured = spans.select(start, end, full_hour(start), hour_boundaries(start, end), seconds_between(start, end))
+    measured = spans.select(start, end, full_hour("start"), hour_boundaries("start", "end"), seconds_between(start, end))
 
     def hour_of(time: datetime) -> datetime:
         return time.replace(minute=0, second=0, microsecond=0)

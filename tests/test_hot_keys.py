@@ -11,10 +11,10 @@ from packhouse.entities import EMPLOYEES, EVENTS, ORDERS
 from packhouse.functions.scans import STAGES
 from packhouse.operators import conformance, kpis, quality, workforce
 from packhouse.operators.history import EMPLOYEE_HISTORY
-from packhouse.operators.joins import lookup, sift
+from packhouse.operators.joins import lookup
 from packhouse.queries.inputs import Inputs
-from packhouse.sources import tables
-from tests.support import Source, assert_same_rows, at, employee, event, order, records, settings, values
+from packhouse.sources.scratch import materialize
+from tests.support import Source, assert_same_rows, at, employee, event, order, plan_of, records, settings
 
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -24,8 +24,8 @@ LIKE_A_CLUSTER = {
     "spark.sql.files.minPartitionNum": "8",
 }
 
-# A join whose hot keys were split, and one between two tables that have a single row per key.
-SPLIT, PER_KEY = "SortMergeJoin(skew=true)", "SortMergeJoin"
+# A join whose hot keys were split.
+SPLIT = "SortMergeJoin(skew=true)"
 
 
 @pytest.fixture(scope="module")
@@ -46,11 +46,6 @@ def inputs(spark, tmp_path_factory) -> Inputs:
     return Inputs(spark, source.folder)
 
 
-def plan_of(rows: DataFrame, capsys, mode: str = "simple") -> str:
-    rows.explain(mode)
-    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
-
-
 def test_a_lookup_in_an_aggregate_spreads_the_hot_key_over_tasks(spark, inputs):
     events = inputs.raw(EVENTS)
     with settings(spark, LIKE_A_CLUSTER):
@@ -63,11 +58,18 @@ def hub_scorecard(inputs: Inputs) -> DataFrame:
     return workforce.hub_scorecard(inputs.raw(EVENTS), inputs.first_versions(EMPLOYEE_HISTORY))
 
 
+def undecided_scans(inputs: Inputs) -> DataFrame:
+    """The one step of the sequence check that joins all events."""
+    steps = []
+    conformance.broken_sequences(inputs.raw(EVENTS), lambda rows: steps.append(rows) or materialize(rows))
+    return steps[1].drop("position")
+
+
 @pytest.mark.parametrize(
     ("job", "joins"),
     [
         pytest.param(lambda inputs: quality.check(EVENTS, inputs.raw), [SPLIT, SPLIT], id="cleaning"),
-        pytest.param(lambda inputs: conformance.broken_sequences(inputs.raw(EVENTS)), [PER_KEY, SPLIT], id="sequences"),
+        pytest.param(undecided_scans, [SPLIT], id="sequences"),
         pytest.param(lambda inputs: conformance.unchecked_shipments(inputs.raw(EVENTS)), [SPLIT], id="shipments"),
         pytest.param(hub_scorecard, [SPLIT], id="hubs"),
     ],
@@ -80,24 +82,6 @@ def test_every_join_of_events_is_split_and_the_result_stays_whole(spark, inputs,
         assert re.findall(r"\w+Join\S*|CartesianProduct", plan_of(rows, capsys)) == joins
 
 
-def test_a_full_sieve_keeps_every_wanted_key_and_few_others(spark):
-    wanted = spark.range(-(2**62), -(2**62) + 7000)
-    kept = values(sift(wanted.union(spark.range(50_000)), wanted, "id", words=1000), "id")
-    assert kept[:7000] == values(wanted, "id")
-    assert len(kept) - 7000 < 0.05 * 50_000
-
-
-def test_a_large_table_is_sifted_before_its_first_shuffle(spark, warehouse, inputs, capsys, monkeypatch):
-    table = warehouse.silver(EVENTS)
-    stored = table.replace(inputs.raw(EVENTS))
-    monkeypatch.setattr(tables, "MAX_UNSIFTED_BYTES", 0)
-    with settings(spark, LIKE_A_CLUSTER):
-        found = table.read_matching(spark.range(5, 9).toDF("order_id"), "order_id")
-        assert_same_rows(found, stored.where("order_id BETWEEN 5 AND 8"))
-        from_the_top = re.findall(r"\w+Join|\bExchange|FileScan", plan_of(found, capsys))
-    assert from_the_top[:4] == ["SortMergeJoin", "Exchange", "BroadcastHashJoin", "FileScan"]
-
-
 def test_the_on_time_share_reads_only_the_shipments_and_three_of_their_columns(inputs, capsys):
     plan = plan_of(kpis.sla_score(inputs.raw(ORDERS), inputs.raw(EVENTS)), capsys, "formatted")
     assert "EqualTo(event_type,ship)" in plan

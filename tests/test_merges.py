@@ -8,7 +8,6 @@ from packhouse.entities import CUSTOMERS, EMPLOYEES, ENTITIES, EVENTS, ORDERS
 from packhouse.plans.feeds import ExtractFeed
 from packhouse.plans.merges import MergeOptions, consumed_through, held_events, merge_report, run_merges
 from packhouse.plans.silver import build_silver, change_log, read_silver
-from packhouse.sources import tables
 from packhouse.sources.extract import Extract
 from tests.odd_data import LOADS
 from tests.one_by_one import merge_all_changes
@@ -29,18 +28,15 @@ from tests.support import (
 
 @pytest.fixture
 def feed(spark, source) -> ExtractFeed:
-    return ExtractFeed(Extract(spark, source.folder))
+    return ExtractFeed(Extract(spark, source.folder, finished=True))
 
 
-@pytest.mark.parametrize("hold_orphans", [pytest.param(False, marks=pytest.mark.thorough), True])
-@pytest.mark.parametrize("as_if_large", [False, pytest.param(True, marks=pytest.mark.thorough)])
+@pytest.mark.parametrize(("hold_orphans", "for_small_loads"), [(False, False), (True, True)])
 def test_runs_with_a_crash_equal_applying_changes_one_by_one(
-    warehouse, source, feed, odd_dir, monkeypatch, hold_orphans, as_if_large
+    warehouse, source, feed, odd_dir, hold_orphans, for_small_loads
 ):
-    if as_if_large:
-        monkeypatch.setattr(tables, "MAX_UNSIFTED_BYTES", 0)
     source.copy_full_load(odd_dir)
-    build_silver(warehouse, feed.raw)
+    build_silver(warehouse, feed.raw, for_small_loads=for_small_loads)
     expected = {entity: records(read_silver(warehouse, entity)) for entity in ENTITIES}
     merge_all_changes(expected, odd_dir, hold_orphans)
     options = MergeOptions(hold_orphans=hold_orphans)

@@ -1,14 +1,17 @@
 """Every query against the SQL that states its result: on sample data, on odd data and on empty tables."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from itertools import groupby
 from pkgutil import iter_modules
 
 import pytest
 
 from packhouse import queries
-from packhouse.queries import dimensions, runs
+from packhouse.queries import anomalies, dimensions, live, runs
+from packhouse.queries.inputs import RUN_TIME
 from tests.support import assert_same_rows, records, run_sql
 
 MODULES = [import_module(f"{queries.__name__}.{found.name}") for found in iter_modules(queries.__path__)]
@@ -21,7 +24,7 @@ STATED = [
 ]
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", pytest.param("empty_dir", marks=pytest.mark.thorough)])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -35,21 +38,46 @@ def result_of(spark, folder, request) -> Iterator[Callable[[Callable], list[dict
     def run(query: Callable) -> list[dict]:
         return records(query(spark.newSession(), folder))
 
-    pool = ThreadPoolExecutor(max_workers=6)
+    pool = ThreadPoolExecutor(max_workers=8)
     futures = {query: pool.submit(run, query) for query in selected}
     yield lambda query: futures[query].result()
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", [runs.cycle_restart])
-def test_restarted_cycle_reports_gold_as_it_is_after_each_load(result_of, folder, query):
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (live.live_gold_views, live.VIEW_READINGS_SQL),
+        (live.dashboard_refresh_cycle, live.DASHBOARD_FIGURES_SQL),
+        (runs.cycle_restart, runs.GOLD_SUMMARY_SQL),
+    ],
+    ids=["views", "dashboards", "restart"],
+)
+def test_query_reports_gold_as_it_is_after_each_load(result_of, folder, query, sql):
     expected = [
-        load | run_sql(folder, runs.GOLD_SUMMARY_SQL, changes_up_to=load["loaded_at"])[0]
+        load | row
         for load in run_sql(folder, runs.LOADS_SQL)
+        for row in run_sql(folder, sql, changes_up_to=load["loaded_at"])
     ]
     assert_same_rows(result_of(query), expected)
 
 
+@pytest.mark.parametrize("query", [live.anomaly_history])
+def test_episodes_are_the_stretches_of_full_rebuilds_that_have_a_finding(result_of, folder, query):
+    loads = sorted(load["loaded_at"] for load in run_sql(folder, runs.LOADS_SQL))
+    tables = [run_sql(folder, anomalies.ANOMALIES_REBUILD_SQL)]
+    tables += [run_sql(folder, runs.SCHEDULED_CYCLE_SQL, changes_up_to=time) for time in loads]
+    counts, times = [Counter((row["issue_type"], row["id"]) for row in rows) for rows in tables], [RUN_TIME, *loads, None]
+    expected = []
+    for case in set().union(*counts):
+        stretches = groupby(range(len(counts)), lambda run: case in counts[run])
+        for number, stretch in enumerate((list(stretch) for is_found, stretch in stretches if is_found), 1):
+            peak = max(counts[run][case] for run in stretch)
+            expected.append((*case, number, times[stretch[0]], times[stretch[-1] + 1], peak))
+    columns = ("issue_type", "id", "episode_no", "opened_at", "cleared_at", "peak_findings")
+    assert_same_rows(result_of(query), [dict(zip(columns, episode)) for episode in expected])
+
+
 @pytest.mark.parametrize(("query", "sql"), STATED)
 def test_query_matches_its_sql(result_of, folder, query, sql):
     assert_same_rows(result_of(query), run_sql(folder, sql))

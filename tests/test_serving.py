@@ -4,38 +4,55 @@ import pytest
 
 from packhouse.entities import CUSTOMERS, EVENTS, ORDERS
 from packhouse.operators.history import CUSTOMER_HISTORY
-from packhouse.plans import first_build, gold, serving
+from packhouse.plans import first_build, gold, serving, views
 from packhouse.plans.dimensions import load_dimensions, read_dimension
 from packhouse.queries import dashboards
 from packhouse.queries.inputs import RUN_TIME
 from packhouse.sources.extract import Extract
+from packhouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, at, customer, day, event, frame, order, run_sql, settings, values
 
 
-def test_views_follow_the_gold_tables(spark, warehouse):
-    gold.snapshot(warehouse, ORDERS).replace(frame(spark, ORDERS, [order(1), order(2)]))
-    gold.snapshot(warehouse, EVENTS).replace(frame(spark, EVENTS, []))
-    serving.offer_views(warehouse)
-    assert values(spark.table("kpi_sla"), "sla_score") == [0.0]
+def test_views_offered_once_follow_what_another_session_writes(spark, warehouse):
+    def publish() -> None:
+        gold.publish_snapshots(warehouse, [ORDERS, EVENTS])
+
+    warehouse.silver(ORDERS).replace(frame(spark, ORDERS, [order(1), order(2)]))
+    warehouse.silver(EVENTS).replace(frame(spark, EVENTS, []))
+    publish()
+    reader = spark.newSession()
+    views.offer_views(Warehouse(reader, warehouse.root.path))
+    assert values(reader.table("kpi_sla"), "sla_score") == [0.0]
 
     scans = [event(2, "ship", at("03-02 10:30")), event(1, "pick", at("03-01 10:59"))]
-    gold.snapshot(warehouse, EVENTS).replace(frame(spark, EVENTS, scans))
-    assert values(spark.table("kpi_sla"), "sla_score") == [50.0]
-    assert [row.hour for row in spark.table("kpi_throughput").collect()] == [at("03-01 10:00"), at("03-02 10:00")]
+    warehouse.silver(EVENTS).replace(frame(spark, EVENTS, scans))
+    assert values(reader.table("kpi_sla"), "sla_score") == [0.0]
+    publish()
+    assert values(reader.table("kpi_sla"), "sla_score") == [50.0]
+    assert [row.hour for row in reader.table("kpi_throughput").collect()] == [at("03-01 10:00"), at("03-02 10:00")]
+
+    warehouse.silver(EVENTS).upsert(frame(spark, EVENTS, [event(2, "qc"), event(None)]))
+    for _ in range(2):
+        publish()
+        assert_same_rows(reader.sql("SELECT * FROM fact_events"), [scans[1], event(2, "qc"), event(None)])
+        warehouse.silver(EVENTS).compact()
 
 
 def test_a_view_whose_tables_are_missing_is_not_offered(warehouse):
     with pytest.raises(LookupError, match="kpi_sla"):
-        serving.read_view(warehouse, "kpi_sla")
+        views.read_view(warehouse, "kpi_sla")
 
 
-def test_any_role_but_the_administrator_sees_one_state_with_contacts_masked(spark, warehouse):
+def test_any_role_but_the_administrator_sees_one_state_with_contacts_masked_from_its_next_query(spark, warehouse):
     people = [customer(1, email=None), *(customer(n, state=state) for n, state in enumerate(["ap", "AP ", None], 2))]
     load_dimensions(warehouse, lambda _: frame(spark, CUSTOMERS, people), day("07-01"), [CUSTOMER_HISTORY])
     masked = [customer(1, email="****@masked.com", phone="XXXXXX")]
-    for role, visible in {None: masked, "ANALYST": masked, "sysadmin": masked, "SYSADMIN": people}.items():
-        with settings(spark, {serving.ROLE_SETTING: role} if role else {}):
-            assert_same_rows(serving.read_view(warehouse, "dim_customers").select(*CUSTOMERS.columns), visible)
+    reader = spark.newSession()
+    views.offer_views(Warehouse(reader, warehouse.root.path))
+    assert_same_rows(reader.table("dim_customers").select(*CUSTOMERS.columns), masked)
+    for role, visible in {"sysadmin": masked, "SYSADMIN": people, "ANALYST": masked, None: masked}.items():
+        views.set_role(reader, role)
+        assert_same_rows(reader.table("dim_customers").select(*CUSTOMERS.columns), visible)
     assert_same_rows(read_dimension(warehouse, CUSTOMER_HISTORY).select(*CUSTOMERS.columns), people)
 
 

@@ -3,11 +3,14 @@
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from queue import Queue
+from random import Random
 
 import pytest
 
 from packhouse.entities import EMPLOYEES, EVENTS, INVENTORY, ORDERS
+from packhouse.operators.csv_records import MASTER
 from packhouse.operators.history import EMPLOYEE_HISTORY
+from packhouse.plans.feeds import ExtractFeed
 from packhouse.queries import streams
 from packhouse.queries.inputs import Inputs
 from packhouse.sources import extract
@@ -15,44 +18,24 @@ from packhouse.streaming import alerts, dedup, lateness, progress, rates, sessio
 from tests.odd_data import LOADS
 from tests.support import assert_same_rows, at, crash_after_writing, event, load, records_of, run_sql, stock, values
 
-# Per live table: the SQL of its final content, its monitor, and the monitor's arguments.
+# Per live table: the SQL of its final content, its monitor, and the monitor's further arguments.
 MONITORS = {
-    "distinct_events": (
-        streams.STREAM_EVENTS_DEDUP_SQL,
-        dedup.keep_distinct_events,
-        lambda inputs: [inputs.record_stream(EVENTS)],
-    ),
-    "throughput": (streams.STREAM_THROUGHPUT_SQL, rates.track_throughput, lambda inputs: [inputs.raw_stream(EVENTS)]),
+    "distinct_events": (streams.STREAM_EVENTS_DEDUP_SQL, dedup.keep_distinct_events, lambda _: []),
+    "throughput": (streams.STREAM_THROUGHPUT_SQL, rates.track_throughput, lambda _: [[MASTER]]),
     "mispick_rate": (
         streams.STREAM_MISPICK_RATE_SQL,
         rates.track_mispick_rate,
-        lambda inputs: [inputs.raw_stream(EVENTS), partial(inputs.first_versions, EMPLOYEE_HISTORY)],
-    ),
-    "late_events": (
-        streams.STREAM_LATE_EVENTS_SQL,
-        lateness.track_late_events,
-        lambda inputs: [inputs.change_stream(EVENTS)],
+        lambda inputs: [partial(inputs.first_versions, EMPLOYEE_HISTORY), [MASTER]],
     ),
+    "late_events": (streams.STREAM_LATE_EVENTS_SQL, lateness.track_late_events, lambda _: []),
     "order_progress": (
         streams.STREAM_ORDER_LIFECYCLE_SQL,
         progress.track_order_progress,
-        lambda inputs: [inputs.raw_stream(EVENTS), inputs.raw],
-    ),
-    "work_sessions": (
-        streams.STREAM_WORK_SESSIONS_SQL,
-        sessions.track_work_sessions,
-        lambda inputs: [inputs.raw_stream(EVENTS)],
-    ),
-    "sla_alerts": (
-        streams.STREAM_SLA_ALERTS_SQL,
-        alerts.raise_sla_alerts,
-        lambda inputs: [inputs.change_stream(ORDERS), inputs.change_stream(EVENTS)],
-    ),
-    "low_stock_alerts": (
-        streams.STREAM_LOW_STOCK_ALERTS_SQL,
-        alerts.raise_low_stock_alerts,
-        lambda inputs: [inputs.change_stream(INVENTORY)],
+        lambda inputs: [inputs.raw, [MASTER]],
     ),
+    "work_sessions": (streams.STREAM_WORK_SESSIONS_SQL, sessions.track_work_sessions, lambda _: [[MASTER]]),
+    "sla_alerts": (streams.STREAM_SLA_ALERTS_SQL, alerts.raise_sla_alerts, lambda _: []),
+    "low_stock_alerts": (streams.STREAM_LOW_STOCK_ALERTS_SQL, alerts.raise_low_stock_alerts, lambda _: []),
 }
 
 
@@ -61,8 +44,13 @@ def inputs(spark, source) -> Inputs:
     return Inputs(spark, source.folder)
 
 
+@pytest.fixture
+def feed(spark, source) -> ExtractFeed:
+    return ExtractFeed(extract.Extract(spark, source.folder))
+
+
 @pytest.mark.parametrize("table", MONITORS)
-def test_three_deliveries_and_a_crash_give_the_result_of_one_delivery(warehouse, source, inputs, odd_dir, table):
+def test_three_deliveries_and_a_crash_give_the_result_of_one_delivery(warehouse, source, inputs, feed, odd_dir, table):
     sql, monitor, arguments = MONITORS[table]
     events = records_of(odd_dir, "events_raw")
     for parent in (ORDERS, EMPLOYEES):
@@ -71,7 +59,7 @@ def test_three_deliveries_and_a_crash_give_the_result_of_one_delivery(warehouse,
     def deliver_and_run(part: int):
         source.add_raw(EVENTS, events[part::3])
         source.copy_loads(odd_dir, LOADS[2 * part : 2 * part + 2])
-        return monitor(warehouse, *arguments(inputs))
+        return monitor(warehouse, feed, *arguments(inputs))
 
     deliver_and_run(0)
     with crash_after_writing(warehouse, f"live/{table}"):
@@ -81,41 +69,52 @@ def test_three_deliveries_and_a_crash_give_the_result_of_one_delivery(warehouse,
     assert_same_rows(deliver_and_run(2), expected)
 
 
-def test_a_late_event_joins_two_sessions_across_exactly_thirty_minutes(warehouse, source, inputs):
+def test_a_late_event_joins_two_sessions_across_exactly_thirty_minutes(warehouse, source, feed):
     def sessions_after(*times: str) -> list:
         source.add_raw(EVENTS, [event(1, event_time=at(f"03-01 {time}")) for time in times])
-        found = sessions.track_work_sessions(warehouse, inputs.raw_stream(EVENTS))
+        found = sessions.track_work_sessions(warehouse, feed)
         return [(f"{start:%H:%M}", events) for start, events in values(found, "session_start", "events")]
 
     assert sessions_after("10:00", "11:00", "11:30:00.000001") == [("10:00", 1), ("11:00", 1), ("11:30", 1)]
     assert sessions_after("10:30", "10:00") == [("10:00", 3), ("11:30", 1)]
 
 
-def test_a_flood_of_copies_passes_once_and_near_copies_stay_apart(warehouse, source, inputs):
+def test_a_flood_of_copies_passes_once_and_near_copies_stay_apart(warehouse, source, feed):
     distinct = [event(1, remarks=None), event(1, remarks=""), event(1, remarks=" "), dict.fromkeys(EVENTS.columns)]
+    distinct += [event(1, remarks="null"), event(1, event_time=at("03-01 10:00:00.000001"))]
     source.add_raw(EVENTS, distinct * 10_000)
-    assert_same_rows(dedup.keep_distinct_events(warehouse, inputs.raw_stream(EVENTS)), distinct)
+    assert_same_rows(dedup.keep_distinct_events(warehouse, feed), distinct)
+
+
+def test_what_a_monitor_remembers_does_not_grow_with_the_remarks(warehouse, source, feed):
+    random = Random(0)
+    for length in (1, 10_000):
+        source.add_raw(EVENTS, [event(number, remarks=random.randbytes(length).hex()) for number in range(200)])
+        counted = rates.track_throughput(warehouse, feed)
+    assert values(counted, "events") == [400]
+    with_short, with_long = map(warehouse.root.size, warehouse.table("live/throughput_seen").folders())
+    assert with_long == pytest.approx(with_short, rel=0.05)
 
 
-def test_a_large_full_load_is_taken_whole_in_several_batches(warehouse, source, inputs, monkeypatch):
+def test_a_large_full_load_is_taken_whole_in_several_batches(warehouse, source, feed, monkeypatch):
     monkeypatch.setattr(extract, "RAW_BATCH_BYTES", 1)
     written: list[str] = []
     warehouse.on_commit = written.append
     source.add_raw(EVENTS, [event(1), event(2)])
     source.add_raw(EVENTS, [event(2), event(3)])
-    assert values(rates.track_throughput(warehouse, inputs.raw_stream(EVENTS)), "events") == [3]
-    assert len(written) > 1
+    assert values(rates.track_throughput(warehouse, feed), "events") == [3]
+    assert written.count("live/throughput") > 1
 
 
-def test_a_monitor_with_an_interval_keeps_taking_deliveries_until_stopped(spark, warehouse, source, inputs):
+def test_a_monitor_with_an_interval_keeps_taking_deliveries_until_stopped(spark, warehouse, source, feed):
     written: Queue[str] = Queue()
     warehouse.on_commit = written.put
     with ThreadPoolExecutor() as pool:
-        source.add_changes(INVENTORY, load("07-01 00:00", stock(1, on_hand_qty=9)))
-        running = pool.submit(alerts.raise_low_stock_alerts, warehouse, inputs.change_stream(INVENTORY), "1 second")
+        source.add_loads({INVENTORY: load("07-01 00:00", stock(1, on_hand_qty=9))})
+        running = pool.submit(alerts.raise_low_stock_alerts, warehouse, feed, "1 second")
         try:
             assert [written.get(timeout=120) for _ in range(2)] == ["live/low_stock_alerts", "live/stock_states"]
-            source.add_changes(INVENTORY, load("07-02 00:00", *(stock(1, on_hand_qty=level) for level in (8, 10, 7))))
+            source.add_loads({INVENTORY: load("07-02 00:00", *(stock(1, on_hand_qty=level) for level in (8, 10, 7)))})
             assert [written.get(timeout=120) for _ in range(2)] == ["live/low_stock_alerts", "live/stock_states"]
         finally:
             for stream in spark.streams.active:

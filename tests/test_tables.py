@@ -1,5 +1,7 @@
 """Stored tables change wholly or not at all, and a repeated step changes nothing."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 from shutil import rmtree
@@ -8,15 +10,18 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from packhouse.operators.joins import union_all
 from packhouse.sources import tables
+from packhouse.sources.ranges import MAX_SPANS, KeyRanges
 from packhouse.sources.scratch import materialize, staged
-from packhouse.sources.tables import Step
+from packhouse.sources.tables import Layout, Step
+from packhouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, settings, values
 
 
 @pytest.fixture
 def table(warehouse):
-    return warehouse.gold("numbers")
+    return warehouse.table("gold/numbers", layout=Layout(["key"], sorted_by=["key"]))
 
 
 @pytest.fixture
@@ -34,7 +39,8 @@ def test_a_table_that_was_never_written_is_empty_only_if_its_schema_is_declared(
     assert warehouse.table(table.name, "key int").read().collect() == []
 
 
-def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
+def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, warehouse):
+    table = warehouse.gold("numbers")
     table.replace(spark.range(3))
     fails_late = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("disk full")))
     with pytest.raises(Exception, match="disk full"):
@@ -59,23 +65,51 @@ def test_a_replayed_step_gets_its_first_result_and_adds_nothing(table, rows):
     assert values(table.read(), "value") == [10, 20, 30]
 
 
-@pytest.mark.parametrize("max_patch_share", [0, 1000], ids=["into_the_table", "into_one_patch"])
-def test_upserts_supersede_by_key_also_when_folded(table, rows, monkeypatch, max_patch_share):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+@pytest.mark.parametrize(
+    ("max_patch_share", "sorted_by"), [(0, ["key"]), (1000, ["key"]), (1000, [])], ids=["rewritten", "folded", "unsorted"]
+)
+def test_upserts_supersede_by_key_also_when_folded(warehouse, rows, monkeypatch, max_patch_share, sorted_by):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     monkeypatch.setattr(tables, "MAX_PATCH_SHARE", max_patch_share)
+    table = warehouse.table("gold/numbers", layout=Layout(["key"], sorted_by))
     random, expected = Random(1), []
-    for number in range(6):
-        batch = [(random.choice([None, *range(7)]), number) for _ in range(4)]
-        table.upsert(rows(*batch), ["key"])
-        expected = [(key, value) for key, value in expected if key is None or key not in dict(batch)] + batch
-    assert_same_rows(table.read(), [{"key": key, "value": value} for key, value in expected])
-    assert len(table.folders()) <= 3
-    assert_same_rows(table.read_matching(rows((0, 0), (0, 0), (6, 0)), "key"), table.read().where("key IN (0, 6)"))
+    for number in range(9):
+        keys = [100 * number] if number % 3 == 1 else [random.choice([None, *range(0, 700, 100)]) for _ in range(4)]
+        known = ", ".join(str(key) for key, _ in [(-1, 0), *expected] if key is not None)
+        table.upsert(rows(*((key, number) for key in keys)), updates=f"key IN ({known})")
+        expected = [(key, value) for key, value in expected if key is None or key not in keys]
+        expected += [(key, number) for key in keys]
+    for found in (table.read(), warehouse.spark.sql(table.live_sql())):
+        assert_same_rows(found, [{"key": key, "value": value} for key, value in expected])
+    assert len(table.folders()) <= 4
+    assert_same_rows(table.read_matching(rows((0, 0), (0, 0), (600, 0)), "key"), table.read().where("key IN (0, 600)"))
+
+
+def test_a_long_run_keeps_few_folders_removes_only_its_own_and_can_be_replayed(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
+    warehouse.audit("log").append(rows((-1, 0)))
+    (of_an_earlier_run,) = warehouse.audit("log").folders()
+    running = Warehouse(spark, warehouse.root.path, retention=timedelta(0))
+    for number in range(30):
+        running.audit("log").append(rows((number, 0)).where("key % 3 > 0"), Step("loader", (number,)))
+        running.remove_expired()
+        assert len(running.root.names("audit/log")) <= 10
+    assert running.root.holds(of_an_earlier_run)
+    assert values(warehouse.audit("log").append(rows((99, 0)), Step("loader", (29,))), "key") == [29]
+    assert values(warehouse.read("audit/log"), "key") == [number for number in range(-1, 30) if number % 3]
+
+
+def test_ranges_cover_all_ids_and_leave_out_the_wide_gaps(spark):
+    clusters = [(-(2**63), -(2**63) + 1, 1), (0, 50_000_000, 999), (10**12, 10**12 + 5, 1), (2**63 - 2, 2**63 - 1, 1)]
+    ids = union_all([*(spark.range(*cluster) for cluster in clusters), spark.sql("SELECT bigint(NULL) AS id")])
+    ranges = KeyRanges.covering(ids, "id")
+    assert len(ranges.spans) <= MAX_SPANS and ids.where(~ranges.contain("id")).isEmpty()
+    assert sum(high - low for low, high in ranges.spans) < 50_000_010
 
 
 def test_of_two_jobs_that_write_at_once_the_later_fails(table, rows):
     table.replace(rows((1, 10)))
-    first, second = (table.draft_upsert(rows((1, value)), ["key"]) for value in (11, 12))
+    first, second = (table.draft_upsert(rows((1, value))) for value in (11, 12))
     assert values(table.read(), "value") == [10]
     first.commit()
     with pytest.raises(FileExistsError):
@@ -83,6 +117,13 @@ def test_of_two_jobs_that_write_at_once_the_later_fails(table, rows):
     assert values(table.read(), "value") == [11]
 
 
+def test_of_many_simultaneous_commits_exactly_one_succeeds(warehouse):
+    with ThreadPoolExecutor(8) as pool:
+        for name in map("versions/{}".format, range(20)):
+            tries = {text: pool.submit(warehouse.root.create_text, name, text) for text in "abcdefgh"}
+            assert [text for text, attempt in tries.items() if not attempt.exception()] == [warehouse.root.read_text(name)]
+
+
 def test_rows_with_other_columns_are_refused(table, rows):
     table.replace(rows((1, 10)))
     with pytest.raises(ValueError, match="has the columns"):
@@ -92,10 +133,10 @@ def test_rows_with_other_columns_are_refused(table, rows):
 def test_a_mirror_shows_its_source_as_it_was_even_after_a_clean_up(warehouse, table, rows):
     table.replace(rows((0, 0)))
     table.replace(rows((1, 10), (2, 20)))
-    table.upsert(rows((1, 11)), ["key"])
+    table.upsert(rows((1, 11)))
     mirror = warehouse.gold("mirror")
     mirror.mirror(table, table.read().schema)
-    table.upsert(rows((2, 21)), ["key"])
+    table.upsert(rows((2, 21)))
     table.compact()
 
     unused = warehouse.unused_folders()
