@@ -50,8 +50,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     """Match each entire text, and each entire paragraph and line of it, with ``catalog`` (``license``, ``text``).
 
     Adds ``licenses``, the sorted names of all that match, and ``is_license_text``: whether the document as a whole is
-    one. A text without letters or digits, a null one too, matches nothing. Catalog rows without a name are ignored,
-    and a wording under several names gives them all. The default is ``standard_catalog``.
+    one, in which case its parts add nothing. A text without letters or digits, a null one too, matches nothing.
+    Catalog rows without a name are ignored, and a wording under several names gives them all. The default is
+    ``standard_catalog``.
     """
     catalog = standard_catalog(docs.sparkSession) if catalog is None else catalog
     text = whole_text()
@@ -61,7 +62,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
         known = space.keep(license_digests(catalog))
         wordings = parts.select("key", "unit", digest(canonical(F.col("text"))).alias("wording"))
         matches = lookup(wordings, broadcast_if_few(known), "wording", "inner").groupBy("key")
-        names, whole = F.sort_array(F.collect_set("license")), F.min("unit") == 0
+        of_whole = F.collect_set(F.when(F.col("unit") == 0, F.col("license")))
+        whole = F.size(of_whole) > 0
+        names = F.sort_array(F.when(whole, of_whole).otherwise(F.collect_set("license")))
         found = materialize(matches.agg(names.alias("licenses"), whole.alias("is_license_text")))
     return join_findings(docs, digest(text), found).withColumns(
         {"licenses": F.coalesce("licenses", F.array()), "is_license_text": F.coalesce("is_license_text", F.lit(False))}
