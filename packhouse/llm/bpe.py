@@ -13,13 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import pre_tokenizers
 
 from packhouse.llm.batches import apply_in_slices, flat, slices
 from packhouse.llm.documents import with_fields
 from packhouse.llm.pieces import SLICE_BYTES, PieceMemo
 from packhouse.llm.text import whole_text
-from packhouse.llm.vocabulary import ID_BYTES, ID_TYPE, Vocabulary, per_worker
+from packhouse.llm.vocabulary import ID_BYTES, ID_TYPE, Vocabulary, byte_characters, per_worker
 
 # Maps the next character, or "" at the end of a word, to a further node or to the only word below.
 Trie = dict[str, "Trie | str"]
@@ -99,7 +98,7 @@ class Codec:
         # Per token: its number of symbols, the rank that makes it, its right half, and its merges by left partner.
         self._length, self._made_at, self._right_half = [1] * size, [-1] * size, [-1] * size
         self._partners: list[dict[int, int]] = [{} for _ in range(size)]
-        made = {ids[byte + end] for byte in pre_tokenizers.ByteLevel.alphabet() for end in ("", vocabulary.word_end)}
+        made = {ids[byte + end] for byte in byte_characters() for end in ("", vocabulary.word_end)}
         for pair, rank in vocabulary.ranks.items():
             left, right, merged = ids[pair[0]], ids[pair[1]], ids["".join(pair)]
             if left not in made or right not in made or merged in made:
@@ -179,11 +178,9 @@ def _spellings(vocabulary: Vocabulary) -> tuple[pa.Array, pa.Scalar]:
     """The bytes that each id decodes to, and what stands between two tokens."""
     if vocabulary.decoder not in (None, "ByteLevel"):
         raise ValueError(f"the decoder {vocabulary.decoder} is not supported")
-    # Printable bytes stand for themselves, and the others, in order, for the characters from U+0100 on.
-    printable = {ord(character) for character in pre_tokenizers.ByteLevel.alphabet()}
-    hidden = dict(enumerate((byte for byte in range(256) if byte not in printable), 256))
+    byte_of = {character: byte for byte, character in enumerate(byte_characters())}
     spelled = {
-        token: text.translate(hidden).encode("latin-1") if vocabulary.decoder else text.encode()
+        token: bytes(map(byte_of.get, text)) if vocabulary.decoder else text.encode()
         for text, token in vocabulary.ids.items()
     } | {token: text.encode() for text, token in vocabulary.added.items()}
     table = pa.array([spelled.get(token, b"") for token in range(max(spelled) + 1)], pa.binary())

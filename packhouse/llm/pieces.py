@@ -18,7 +18,7 @@ _GAP, _STOP = 1, 2
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xa0\xc2"
 
 # Per byte value, the kinds of cut that it allows just before it, just after it and one byte further on.
-_CUTS_BEFORE = bytes(_GAP if byte in b" \n" else _STOP if byte in b",." else 0 for byte in range(256))
+_CUTS_BEFORE = bytes(_GAP if byte in b" \n" else _STOP if byte in b"!#$%&*,.:;?" else 0 for byte in range(256))
 _CUTS_AFTER = bytes(_GAP | _STOP if chr(byte) in ascii_letters else _GAP if byte > 0x20 else 0 for byte in range(256))
 _CUTS_FURTHER = bytes(_STOP if byte in _WIDE_SPACE_BYTES else _GAP | _STOP for byte in range(256))
 
@@ -26,7 +26,7 @@ _CUTS_FURTHER = bytes(_STOP if byte in _WIDE_SPACE_BYTES else _GAP | _STOP for b
 def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts in order, and the offsets between the texts among them.
 
-    A piece begins at a blank or line feed that follows no white space, and at a comma or full stop after a letter.
+    A piece begins at a blank or line feed that follows no white space, and at common punctuation after a letter.
     """
     content, offsets = flat(texts)
     raw = content.tobytes()

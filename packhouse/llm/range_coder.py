@@ -16,7 +16,7 @@ A block is a header, the deflated list of the distinct ids in it, and the coder'
 import struct
 import zlib
 from collections.abc import Sequence
-from itertools import groupby, pairwise
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +41,7 @@ _PATTERNS = _OUTCOMES**2
 _FIRST_TALLIES = ((24, 1, 1, 1), (8, 1, 2, 2), (2, 0, 4, 8))
 
 # Order 0 and the weights are brought up to date after so many ids.
-_REFRESHES = frozenset({32, 128, 512, 1024, 2048})
+_REFRESHES = (32, 128, 512, 1024, 2048)
 
 # The coder moves on by one word whenever its interval gets this narrow.
 _NARROW = 2**30
@@ -57,15 +57,14 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Compress each array of 1 to ``BLOCK_IDS`` ids. Short ones are padded to the longest with their last id."""
     steps = max(map(len, blocks))
     alphabets = [_distinct(block) for block in blocks]
-    bounds = offsets_of([len(alphabet) for alphabet in alphabets])
-    symbol_of = np.empty(max(alphabet[-1] for alphabet in alphabets) + 1, np.int32)
-    symbols = np.empty((len(blocks), steps), np.int32)
-    for row, block, alphabet, span in zip(symbols, blocks, alphabets, pairwise(bounds)):
-        symbol_of[alphabet] = np.arange(*span)
+    symbol_of = np.empty(max(alphabet[-1] for alphabet in alphabets) + 1, np.int16)
+    symbols = np.empty((len(blocks), steps), np.int16)
+    for row, block, alphabet in zip(symbols, blocks, alphabets):
+        symbol_of[alphabet] = np.arange(len(alphabet))
         row[: len(block)] = symbol_of.take(block)
         row[len(block) :] = row[len(block) - 1]
     stored = []
-    for block, alphabet, words in zip(blocks, alphabets, _encode(symbols, _Model(bounds))):
+    for block, alphabet, words in zip(blocks, alphabets, _encode(symbols, _Model(alphabets))):
         listed = _deflate(alphabet)
         body = _HEADER.pack(len(block), steps, len(listed), zlib.crc32(block)) + listed + words.tobytes()
         stored.append(_CHECKSUM.pack(zlib.crc32(body)) + body)
@@ -77,10 +76,9 @@ def decode_blocks(stored: Sequence[bytes]) -> list[np.ndarray]:
     decoded = []
     for steps, run in groupby(map(_parse, stored), lambda block: block.steps):
         blocks = list(run)
-        alphabets = np.concatenate([block.alphabet for block in blocks])
-        model = _Model(offsets_of([len(block.alphabet) for block in blocks]))
+        model = _Model([block.alphabet for block in blocks])
         for block, symbols in zip(blocks, _decode([block.words for block in blocks], steps, model)):
-            decoded.append(alphabets.take(symbols[: block.n_ids]))
+            decoded.append(block.alphabet.take(symbols[: block.n_ids]))
             if zlib.crc32(decoded[-1]) != block.checksum:
                 raise CorruptBlock("a block decodes to other ids than were written")
     return decoded
@@ -124,20 +122,24 @@ def _inflate(listed: bytes) -> np.ndarray:
 class _Model:
     """The independent models of many blocks, with one element per block in every argument and result.
 
-    The distinct ids of block ``k`` are the symbols from ``bounds[k]`` up to ``bounds[k + 1]``. A symbol's frequency
-    is its count, plus the weight of each higher order that predicts it.
+    A symbol is an id's place in its block's alphabet. Its frequency is its count, plus the weight of each higher
+    order that predicts it. The time goes into cache misses, so all that is known of a symbol shares one small row.
     """
 
-    def __init__(self, bounds: np.ndarray):
-        blocks = np.arange(len(bounds) - 1, dtype=np.int32)
-        self._bounds = bounds
-        self._first = bounds[:-1].astype(np.int32)
-        self._counts = np.ones(bounds[-1], np.int32)
-        self._after_one = np.repeat(self._first, np.diff(bounds))
-        self._after_two = np.repeat(self._first, _ORDER_2_SLOTS)
+    _BELOW, _COUNT, _FOLLOWER, _HASH = range(4)
+
+    def __init__(self, alphabets: Sequence[np.ndarray]):
+        blocks = np.arange(len(alphabets))
+        self._sizes = np.array([len(alphabet) for alphabet in alphabets])
+        self._first_row = offsets_of(self._sizes)[:-1]
         self._first_slot, self._first_pattern = blocks * _ORDER_2_SLOTS, blocks * _PATTERNS
-        self._context_1, self._context_2 = self._first, self._first_slot
-        self._hashed_previous = np.zeros(len(blocks), np.int32)
+        self._rows = np.zeros((self._sizes.sum(), 4), np.int16)
+        self._rows[:, self._COUNT] = 1
+        self._rows[:, self._HASH] = (np.arange(len(self._rows)) - self._first_row.repeat(self._sizes)) * _ORDER_2_FACTOR
+        self._below, self._after_one = self._rows[:, self._BELOW], self._rows[:, self._FOLLOWER]
+        self._after_two = np.zeros(len(blocks) * _ORDER_2_SLOTS, np.int16)
+        self._context_1, self._context_2 = self._first_row, self._first_slot
+        self._guess_1 = self._guess_2 = self._hashed_previous = np.zeros(len(blocks), np.int16)
         self._outcomes = np.zeros(len(blocks), np.uint8)
         tallies = [_FIRST_TALLIES[(pattern & 0b1010).bit_count()] for pattern in range(_PATTERNS)]
         self._tallies = np.tile(tallies, (len(blocks), 1))
@@ -148,58 +150,61 @@ class _Model:
     def predict(self) -> np.ndarray:
         """Mix the distribution of the next symbol. Returns the sum of its frequencies."""
         pattern = self._first_pattern + (self._outcomes & (_PATTERNS - 1))
-        self._guess_1, self._weight_1 = self._after_one.take(self._context_1), self._weights_1.take(pattern)
-        self._guess_2, self._weight_2 = self._after_two.take(self._context_2), self._weights_2.take(pattern)
+        self._weight_1, self._weight_2 = self._weights.take(pattern, axis=1)
         return self._counted + self._weight_1 + self._weight_2
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose frequencies hold ``point``: takes out the weights again and looks up the counts."""
         if self._owners is None:
-            self._owners = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._counts)
-        point = point.astype(np.int32) + self._origin
-        start_2 = self._below.take(self._guess_2) + self._weight_1 * (self._guess_1 < self._guess_2)
+            symbols = np.arange(len(self._rows)) - self._first_row.repeat(self._sizes)
+            self._owners = symbols.astype(np.int16).repeat(self._rows[:, self._COUNT])
+        point = point.astype(np.int32)
+        start_2 = self._look_up(self._first_row + self._guess_2)[self._BELOW] + self._weight_1 * (self._guess_1 < self._guess_2)
         point = np.maximum(np.minimum(point, start_2), point - self._weight_2)
-        point = np.maximum(np.minimum(point, self._below.take(self._guess_1)), point - self._weight_1)
-        return self._owners.take(point)
+        point = np.maximum(np.minimum(point, self._look_up(self._first_row + self._guess_1)[self._BELOW]), point - self._weight_1)
+        return self._owners.take(self._first_owner + point)
 
     def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn ``symbol``. Returns the sum of the frequencies that were predicted below it, and its own."""
-        index = symbol.astype(np.intp)
+        self._after_one[self._context_1] = self._after_two[self._context_2] = symbol
+        self._context_1 = self._first_row + symbol
+        below, count, follower, hashed = self._look_up(self._context_1)
+
         hit_1, hit_2 = self._guess_1 == symbol, self._guess_2 == symbol
-        start = self._below.take(index) - self._origin
-        start += self._weight_1 * (self._guess_1 < symbol) + self._weight_2 * (self._guess_2 < symbol)
-        frequency = self._counts.take(index) + self._weight_1 * hit_1 + self._weight_2 * hit_2
+        start = below + self._weight_1 * (self._guess_1 < symbol) + self._weight_2 * (self._guess_2 < symbol)
+        frequency = count + self._weight_1 * hit_1 + self._weight_2 * hit_2
+        for hit in (hit_2, hit_1):
+            self._outcomes = self._outcomes + self._outcomes + hit.view(np.uint8)
 
-        self._after_one[self._context_1] = self._after_two[self._context_2] = symbol
-        own = symbol - self._first
-        slot = (self._hashed_previous + own) & (_ORDER_2_SLOTS - 1)
-        self._context_1, self._context_2 = index, (self._first_slot + slot).astype(np.intp)
-        self._hashed_previous = own * _ORDER_2_FACTOR
-        self._outcomes = (self._outcomes * 2 + hit_2.view(np.uint8)) * 2 + hit_1.view(np.uint8)
+        self._context_2 = self._first_slot + ((self._hashed_previous + symbol) & (_ORDER_2_SLOTS - 1))
+        self._guess_1, self._guess_2, self._hashed_previous = follower.copy(), self._after_two.take(self._context_2), hashed
         self._steps += 1
-        if self._steps <= max(_REFRESHES):
+        if self._steps <= _REFRESHES[-1]:
             self._unlearned.append((symbol, self._outcomes))
         if self._steps in _REFRESHES:
             self._count_recent()
             self._derive_frequencies()
         return start, frequency
 
+    def _look_up(self, rows: np.ndarray) -> np.ndarray:
+        """The four fields of these rows, each row fetched as one 64-bit word."""
+        return self._rows.view(np.int64).take(rows)[:, None].view(np.int16).T
+
     def _count_recent(self) -> None:
-        symbols, outcomes = map(np.array, zip(*self._unlearned))
+        symbols, outcomes = (_transposed(np.array(steps)) for steps in zip(*self._unlearned))
         self._unlearned.clear()
-        self._counts += np.bincount(symbols.ravel(), minlength=len(self._counts))
-        cells = self._first_pattern * _OUTCOMES + (outcomes & (_PATTERNS * _OUTCOMES - 1))
+        self._rows[:, self._COUNT] += np.bincount((self._first_row[:, None] + symbols).ravel(), minlength=len(self._rows))
+        cells = self._first_pattern[:, None] * _OUTCOMES + (outcomes & (_PATTERNS * _OUTCOMES - 1))
         self._tallies += np.bincount(cells.ravel(), minlength=self._tallies.size).reshape(-1, _OUTCOMES)
 
     def _derive_frequencies(self) -> None:
         """Give each higher order the odds against order 0 that it has earned; a common hit counts half for both."""
-        self._below = offsets_of(self._counts).astype(np.int32)
-        self._origin, self._counted = self._below[self._bounds[:-1]], np.diff(self._below[self._bounds])
-        self._owners = None
-        counted = np.repeat(self._counted, _PATTERNS)
-        neither, only_1, only_2, both = self._tallies.T
-        self._weights_1 = (counted * (2 * only_1 + both) // (2 * neither)).astype(np.int32)
-        self._weights_2 = (counted * (2 * only_2 + both) // (2 * neither)).astype(np.int32)
+        self._counted = (self._sizes + self._steps).astype(np.int32)
+        self._first_owner, self._owners = offsets_of(self._counted)[:-1], None
+        self._below[:] = offsets_of(self._rows[:, self._COUNT])[:-1] - self._first_owner.repeat(self._sizes)
+        neither, only, both = np.split(self._tallies, [1, 3], axis=1)
+        counted = self._counted.repeat(_PATTERNS)[:, None]
+        self._weights = (counted * (2 * only + both) // (2 * neither)).T.astype(np.int32, order="C")
 
 
 def _encode(symbols: np.ndarray, model: _Model) -> list[np.ndarray]:
@@ -245,7 +250,7 @@ def _decode(streams: list[np.ndarray], steps: int, model: _Model) -> np.ndarray:
     starts = offsets_of([len(stream) for stream in streams])[:-1]
     rest, width = words[starts].astype(np.int64) << _WORD_BITS | words[starts + 1], np.full(len(streams), _FULL_WIDTH)
     unread = starts + 2
-    symbols = np.empty((steps, len(streams)), np.int32)
+    symbols = np.empty((steps, len(streams)), np.int16)
     for symbol in symbols:
         unit = width // model.predict()
         symbol[:] = model.symbol_at(rest // unit)
@@ -260,7 +265,7 @@ def _decode(streams: list[np.ndarray], steps: int, model: _Model) -> np.ndarray:
     return _transposed(symbols)
 
 
-def _transposed(table: np.ndarray, rows_at_once: int = 16) -> np.ndarray:
+def _transposed(table: np.ndarray, rows_at_once: int = 32) -> np.ndarray:
     """A transposed copy, made in strips that fit the processor's cache."""
     result = np.empty(table.shape[::-1], table.dtype)
     for start in range(0, len(table), rows_at_once):

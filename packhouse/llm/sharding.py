@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from packhouse.llm.documents import join_findings, spare_name
 from packhouse.llm.text import bind
+from packhouse.operators.joins import in_ranges
 from packhouse.sources.scratch import materialize
 
 _FEISTEL_STEPS = 6
@@ -83,7 +84,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write the result of ``assign_shards`` as one folder per shard, whose files by name hold the slots in order."""
-    in_ranges(assigned, F.col("shard"), F.col("slot")).write.partitionBy("shard").parquet(path)
+    in_ranges(assigned, "shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def number_rows(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -93,7 +94,7 @@ def number_rows(docs: DataFrame) -> tuple[DataFrame, int]:
     """
     counter = spare_name(docs, "counter")
     hashed = docs.withColumn(counter, F.xxhash64(F.struct("*").cast("string")))
-    ordered = in_ranges(hashed, F.col("doc_id"), F.col(counter))
+    ordered = in_ranges(hashed, "doc_id", counter)
     stored = materialize(ordered.withColumn(counter, F.monotonically_increasing_id()))
     part = F.shiftright(counter, _COUNTER_BITS)
     # One row per shuffle partition.
@@ -102,10 +103,3 @@ def number_rows(docs: DataFrame) -> tuple[DataFrame, int]:
     placed = join_findings(stored, part, F.broadcast(firsts), "inner")
     number = F.col("row_number") + F.col(counter) % 2**_COUNTER_BITS
     return placed.withColumn("row_number", number).drop(counter), stored.count()
-
-
-def in_ranges(rows: DataFrame, *order: Column) -> DataFrame:
-    """Sort ``rows`` across partitions. Ties are parted by the partition they came from, so that none is too large."""
-    origin = spare_name(rows, "origin")
-    ranges = rows.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin)
-    return ranges.drop(origin).sortWithinPartitions(*order)

@@ -13,6 +13,8 @@ blocks     the compressed ids
 =========  ==========================================================
 """
 
+import re
+from codecs import charmap_decode
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple, TypeVar
@@ -21,13 +23,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from packhouse.llm.batches import flat, from_flat, offsets_of, ship_package, slices
 from packhouse.llm.pieces import SLICE_BYTES, PieceMemo
 from packhouse.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
-from packhouse.llm.sharding import in_ranges
 from packhouse.llm.text import whole_text
-from packhouse.llm.vocabulary import ID_BYTES, ID_TYPE, load_tokenizer, per_worker
+from packhouse.llm.vocabulary import ID_BYTES, ID_TYPE, byte_characters, load_tokenizer, per_worker
+from packhouse.operators.joins import in_ranges
 
 Item = TypeVar("Item")
 
@@ -35,7 +38,9 @@ FRAME_IDS = 2**18
 
 # A task codes frames of about this many ids side by side.
 _IDS_AT_ONCE = 2**23
-_PIECES_AT_ONCE = 256
+
+# Latin letters after an optional blank, which the usual byte-level splitting leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 _FRAME_COLUMNS = "offset long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 _FRAME_SCHEMA = pa.schema(
@@ -60,7 +65,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id:
     A null or empty text is the end id alone. Null ids come first, rows with equal ids follow a hash of their texts,
     and repeated rows are all written. Other columns are not stored. An empty table gives a folder without frames.
     """
-    encoder = per_worker(_piece_encoder, vocabulary_path)
+    encoder = per_worker(piece_encoder, vocabulary_path)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
         for batch in batches:
@@ -72,7 +77,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id:
 
     ship_package()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    ordered = in_ranges(texts, F.col("doc_id"), F.xxhash64("text"))
+    ordered = in_ranges(texts, "doc_id", F.xxhash64("text"))
     frames = ordered.mapInArrow(lambda batches: _compress(tokenize(batches)), _FRAME_COLUMNS)
     # Frames are large, so Parquet must look at its buffers after each one, not after each hundred.
     options = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
@@ -93,17 +98,24 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return placed.mapInArrow(_expand, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _piece_encoder(definition: str) -> PieceMemo:
-    tokenizer = load_tokenizer(definition)
+def piece_encoder(definition: str) -> PieceMemo:
+    """The library's encoder. Where its first steps can't alter a plain word, that goes straight to its BPE model."""
+    tokenizer, characters = load_tokenizer(definition), byte_characters()
+    splitter, merge = tokenizer.pre_tokenizer, tokenizer.model.tokenize
+    only_splits = tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and not splitter.add_prefix_space
+    has_added_words = any(_PLAIN_WORD.fullmatch(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+
+    def ids_of(piece: str) -> list[int]:
+        if only_splits and not has_added_words and _PLAIN_WORD.fullmatch(piece):
+            return [token.id for token in merge(charmap_decode(piece.encode(), "strict", characters)[0])]
+        return tokenizer.encode(piece, add_special_tokens=False).ids
 
     def encode(pieces: list[str]) -> pa.Array:
-        encoded = [pa.array([], pa.binary())]
-        for start in range(0, len(pieces), _PIECES_AT_ONCE):
-            some = pieces[start : start + _PIECES_AT_ONCE]
-            tokens = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(tokens.word_ids, np.arange(len(some) + 1))
-            encoded.append(from_flat(np.array(tokens.ids, ID_TYPE), offsets))
-        return pa.concat_arrays(encoded)
+        ids, offsets = [], [0]
+        for piece in pieces:
+            ids += ids_of(piece)
+            offsets.append(len(ids))
+        return from_flat(np.array(ids, ID_TYPE), np.array(offsets))
 
     return PieceMemo(encode)
 

@@ -56,6 +56,13 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def byte_characters() -> str:
+    """The character for each byte in a token: a printable byte's own, and for the others those from U+0100 on."""
+    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+    stand_ins = (character for character in alphabet if ord(character) > 255)
+    return "".join(chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256))
+
+
 def _require_safe_cuts(tokenizer: Tokenizer, path: str) -> None:
     probe = _PROBE + "".join(f"a{token.content} b " for token in tokenizer.get_added_tokens_decoder().values())
     pieces = cut(pa.array([probe]))[0].to_pylist()
@@ -75,7 +82,7 @@ class Vocabulary:
             raise ValueError(f"only plain BPE is supported, not {model['type']} with {unsupported}")
         self.ids: dict[str, int] = model["vocab"]
         self.word_end: str = model.get("end_of_word_suffix") or ""
-        if any(byte + end not in self.ids for byte in pre_tokenizers.ByteLevel.alphabet() for end in ("", self.word_end)):
+        if any(byte + end not in self.ids for byte in byte_characters() for end in ("", self.word_end)):
             raise ValueError("the vocabulary must have a token for every byte")
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.ranks: dict[tuple[str, str], int] = {(left, right): rank for rank, (left, right) in enumerate(pairs)}
