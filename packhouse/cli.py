@@ -47,7 +47,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "hold changes to all rules of the full load"},
     "--hold-orphans": {"action": "store_true", "help": "keep events until their order and employee arrive"},
     "--load-by-load": {"action": "store_true", "help": "store the tables after each waiting load"},
-    "--no-dashboards": {"action": "store_true", "help": "leave the dashboards, which read all of gold, to their own job"},
+    "--no-dashboards": {"action": "store_true", "help": "leave the dashboards, which read all of gold, to their job"},
     "--catalog-schema": {"help": "also register the tables in this schema of the Spark catalog"},
     "--role": {"help": "the reader's role (default: a restricted one)"},
     "statement": {"help": "a SELECT statement"},
@@ -105,7 +105,8 @@ def cycle(warehouse: Warehouse, given: Namespace) -> DataFrame:
         return warehouse.root.holds(STOP_FILE)
 
     try:
-        Cycle(warehouse, feed, options, given.load_by_load, should_stop, follow_ups, given.catalog_schema).run(given.every)
+        job = Cycle(warehouse, feed, options, given.load_by_load, should_stop, follow_ups, given.catalog_schema)
+        job.run(given.every)
     except CycleStopped as stop:
         _logger.warning("%s; remove the file %s to carry on", stop, STOP_FILE)
     return cycle_log(warehouse).orderBy("loaded_at", ascending=False)

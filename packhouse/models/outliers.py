@@ -44,7 +44,8 @@ def employee_outliers(events: DataFrame, employees: DataFrame) -> DataFrame:
     )
     group_norms = behaviour.groupBy(*_PEER_GROUP).agg(norms.alias("of_group"))
     role_norms = behaviour.groupBy("role").agg(norms.alias("of_role"))
-    compared = lookup(behaviour, lookup(group_norms, role_norms, "role", nulls_match=True), _PEER_GROUP, nulls_match=True)
+    both_norms = lookup(group_norms, role_norms, "role", nulls_match=True)
+    compared = lookup(behaviour, both_norms, _PEER_GROUP, nulls_match=True)
     own_share = F.col("of_group.peers") / (F.col("of_group.peers") + ROLE_WEIGHT)
 
     def deviation(signal: str) -> Column:

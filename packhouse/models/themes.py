@@ -66,6 +66,7 @@ def _rated_pairs(stemmed: DataFrame) -> DataFrame:
     """Each ``pair`` of nearby stems with its ``strength``: squared normalised mutual information by log frequency.
 
     A stem also pairs with itself, more weakly, which gathers the remarks that share only one telling word.
+    Very short words count less, as they are the filler in most languages.
     """
     stems = F.col("stems")
 
@@ -83,7 +84,8 @@ def _rated_pairs(stemmed: DataFrame) -> DataFrame:
     association = F.log(all_checks * F.col("both") / F.col("with_0") / F.col("with_1")) / rarity
     is_single = F.col("pair")[0] == F.col("pair")[1]
     weight = F.when(is_single, rarity / F.log(F.lit(all_checks)) / 2).otherwise(association * F.abs(association))
-    return pairs.select("pair", F.round(weight * F.log("both"), 9).alias("strength"))
+    fullness = F.length(F.array_join("pair", "")) / (2 * _STEM_LETTERS)
+    return pairs.select("pair", F.round(weight * fullness * F.log("both"), 9).alias("strength"))
 
 
 def _words(text: Column) -> Column:

@@ -115,7 +115,8 @@ def site_findings(workloads: DataFrame, inventory: DataFrame, detected_at: datet
 def with_subject(findings: DataFrame) -> DataFrame:
     """Add what is examined as one, and whose findings are renewed together: an order, a stock id or the workforce."""
     is_workforce = F.col("issue_type") == "PRODUCTIVITY"
-    subject = F.when(F.col("issue_type").isin(*ORDER_ISSUES), "order").when(is_workforce, "workforce").otherwise("stock")
+    is_order = F.col("issue_type").isin(*ORDER_ISSUES)
+    subject = F.when(is_order, "order").when(is_workforce, "workforce").otherwise("stock")
     return findings.withColumns({"subject": subject, "subject_id": F.when(~is_workforce, F.col("id").cast("bigint"))})
 
 

@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -26,7 +25,8 @@ class AccessPolicy:
         """
         sees_all = f"{role} <=> '{self.privileged_role}'"
         shown = (
-            f"if({sees_all}, {name}, '{self.masks[name]}') AS {name}" if name in self.masks else name for name in columns
+            f"if({sees_all}, {name}, '{self.masks[name]}') AS {name}" if name in self.masks else name
+            for name in columns
         )
         return f"SELECT {', '.join(shown)} FROM {rows} WHERE {sees_all} OR ({self.visible_rows})"
 

@@ -115,7 +115,8 @@ def revise(dimension: Dimension, versions: DataFrame, changes: DataFrame, revisi
     revised = extend(dimension, versions.where("is_active"), changes).where(is_altered)
     serial = _serial(dimension)
     checked = F.when(serial < KEYS_PER_REVISION, serial).otherwise(F.raise_error("too many versions for one revision"))
-    return revised.withColumn(dimension.surrogate_key, F.coalesce(surrogate_key, revision * KEYS_PER_REVISION + checked))
+    new_key = revision * KEYS_PER_REVISION + checked
+    return revised.withColumn(dimension.surrogate_key, F.coalesce(surrogate_key, new_key))
 
 
 def with_surrogate_keys(dimension: Dimension, versions: DataFrame) -> DataFrame:

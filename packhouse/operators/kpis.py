@@ -14,7 +14,9 @@ SLA_SCORE = f"""
 SELECT {rounded_percent(f"count_if(NOT {SHIPPED_LATE})", "count(*)")} AS sla_score FROM ({lifecycle_sql("ship")})
 """
 
-HOURLY_THROUGHPUT = f"SELECT {full_hour_sql('event_time')} AS hour, count(*) AS events_per_hour FROM {{events}} GROUP BY 1"
+HOURLY_THROUGHPUT = f"""
+SELECT {full_hour_sql("event_time")} AS hour, count(*) AS events_per_hour FROM {{events}} GROUP BY 1
+"""
 
 PRODUCTIVITY = f"""
 SELECT employee_id, role, total_events, shift_hours,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packhouse.functions.arithmetic import percent, total
-from packhouse.functions.clock import midnight, moment, seconds_between
+from packhouse.functions.clock import moment, seconds_between
 from packhouse.functions.scans import STAGES, is_stage
 from packhouse.operators.joins import lookup, union_all
 

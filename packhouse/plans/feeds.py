@@ -91,7 +91,10 @@ class ExtractFeed:
     def unpack(self, consumer: Consumer, batch: DataFrame, step: Step) -> Iterator[Changes]:
         with staged(self._extract.spark, batch, "entity") as arrived:
             rows = self._whole_loads(consumer, arrived, step) if INCREMENT in consumer.kinds else arrived
-            yield {each: rows.where(F.col("entity") == each.name).select(f"{each.name}.*") for each in consumer.entities}
+            yield {
+                entity: rows.where(F.col("entity") == entity.name).select(f"{entity.name}.*")
+                for entity in consumer.entities
+            }
 
     def _whole_loads(self, consumer: Consumer, arrived: DataFrame, step: Step) -> DataFrame:
         """The waiting and the ``arrived`` rows up to the first load that is incomplete. The others wait on.
@@ -144,10 +147,10 @@ def consume(consumer: Consumer, feed: Feed, handle: Callable[[Batch], object], e
 
     def on_batch(rows: DataFrame, step: Step) -> None:
         with feed.unpack(consumer, rows, step) as changes:
-            loads = union_all(each.select(F.lit(entity.name).alias("entity"), "loaded_at") for entity, each in changes.items())
+            loads = union_all(changes[each].select(F.lit(each.name).alias("entity"), "loaded_at") for each in changes)
             present, first, last = loads.agg(F.collect_set("entity"), F.min("loaded_at"), F.max("loaded_at")).first()
             if present:
-                handle(Batch({entity: changes[entity] for entity in changes if entity.name in present}, step, first, last))
+                handle(Batch({each: changes[each] for each in changes if each.name in present}, step, first, last))
 
     run_stream(consumer.warehouse, consumer.name, feed.stream(consumer), on_batch, every=every)
 

@@ -239,7 +239,8 @@ class Table:
             return f"{stored} SELECT {columns} FROM stored"
         at_risk = f"{_WRITE_NO} < commit.last_patch"
         for column in version.sorted_by[:1]:
-            at_risk += f" AND ({column} IS NULL OR exists(commit.spans, span -> {column} >= span[0] AND {column} <= span[1]))"
+            in_span = f"exists(commit.spans, span -> {column} >= span[0] AND {column} <= span[1])"
+            at_risk += f" AND ({column} IS NULL OR {in_span})"
         same_key = (f"greatest(old.{name}, old.{name}) <=> greatest(new.{name}, new.{name})" for name in version.key)
         return stored + _LIVE_ROWS.format(
             columns=columns,
@@ -265,7 +266,9 @@ class Table:
             raise ValueError(f"{self.name} is kept by upserts and can't be appended to")
         return self.upsert(rows, step, updates=None, **notes)
 
-    def upsert(self, rows: DataFrame, step: Step | None = None, updates: str | None = "true", **notes: str) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, step: Step | None = None, updates: str | None = "true", **notes: str
+    ) -> DataFrame:
         """Let ``rows`` supersede all stored rows with their keys. Returns them as stored.
 
         Only ``rows`` are written, however large the table is. Rows whose key is entirely null have no identity:
@@ -276,7 +279,9 @@ class Table:
         draft.commit()
         return draft.rows
 
-    def draft_upsert(self, rows: DataFrame, step: Step | None = None, updates: str | None = "true", **notes: str) -> Draft:
+    def draft_upsert(
+        self, rows: DataFrame, step: Step | None = None, updates: str | None = "true", **notes: str
+    ) -> Draft:
         """The writing of an ``upsert``. Several tables can be drafted at once and then committed in order."""
         version = self._latest()
         if version.has_taken(step):

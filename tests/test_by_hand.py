@@ -75,7 +75,11 @@ EXPECTED = {
         "from_segment to_segment moves first_move",
         [("consumer", "premium", 1, day("07-06"))],
     ),
-    dimensions.dim_customers_drift: ("true", "customer_id effective_date stale_columns", [(3, day("07-01"), ["phone"])]),
+    dimensions.dim_customers_drift: (
+        "true",
+        "customer_id effective_date stale_columns",
+        [(3, day("07-01"), ["phone"])],
+    ),
     customers.governed_revenue: ("true", "city customers orders revenue distinct_emails", [("Northtown", 2, 2, 30, 1)]),
 }
 
@@ -87,8 +91,10 @@ def results(spark, tmp_path_factory) -> dict:
     source.add_changes(CUSTOMERS, load("07-06 02:00", customer(1, segment="premium"), customer(3, phone="555-0")))
     source.add_raw(EMPLOYEES, [employee(1), employee(2), employee(3, role="packer")])
     shelves = {"WH-1": (6, 0), "WH-2": (20, 5), "WH-3": (20, 15)}
-    source.add_raw(INVENTORY, [stock(1, warehouse_id=w, on_hand_qty=q, reserved_qty=r) for w, (q, r) in shelves.items()])
-    source.add_raw(ORDERS, [order(1), order(2, order_value=Decimal(20)), order(3, customer_id=2, order_value=Decimal(40))])
+    for name, (on_hand, reserved) in shelves.items():
+        source.add_raw(INVENTORY, [stock(1, warehouse_id=name, on_hand_qty=on_hand, reserved_qty=reserved)])
+    orders = [order(1), order(2, order_value=Decimal(20)), order(3, customer_id=2, order_value=Decimal(40))]
+    source.add_raw(ORDERS, orders)
     source.add_raw(
         EVENTS,
         [

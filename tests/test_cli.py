@@ -64,7 +64,8 @@ def test_files_reach_gold_through_the_first_build_and_the_recurring_jobs(run, tm
     assert [phone for _, phone in run("sql", cities, "--role", "SYSADMIN")] == ["555-1", "555-1", "555-2"]
     assert [row[2:] for row in run("watch", "low_stock_alerts")] == [["1", "SKU-1", "WH-1", "3", "10"]]
     if jobs == ["cycle"]:
-        current = "SELECT total_orders, shortfall, kpi_inventory.* FROM executive_kpi_cards, stock_mismatches, kpi_inventory"
+        tables = "executive_kpi_cards, stock_mismatches, kpi_inventory"
+        current = f"SELECT total_orders, shortfall, kpi_inventory.* FROM {tables}"
         assert run("sql", current) == [["2", "2", "100.0", "50.0"]]
 
 

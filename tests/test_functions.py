@@ -37,7 +37,8 @@ def test_clock_arithmetic_ignores_the_session_time_zone(spark):
     start, end = F.col("start"), F.col("end")
     times = F.explode(F.array(*map(moment, TIMES)))
     spans = spark.range(1).withColumn("start", times).withColumn("end", times)
-    measured = spans.select(start, end, full_hour("start"), hour_boundaries("start", "end"), seconds_between(start, end))
+    measured = spans.select("*", full_hour("start"), hour_boundaries("start", "end"), seconds_between(start, end))
+    measured = measured.drop("id")
 
     def hour_of(time: datetime) -> datetime:
         return time.replace(minute=0, second=0, microsecond=0)

@@ -59,12 +59,15 @@ def test_predicted_hours_beat_the_median(spark, sample_dir):
     assert np.mean(abs(predicted - actual)) <= 0.92 * np.mean(abs(usual - actual))
 
 
-@pytest.mark.parametrize(("leads", "channels"), [(range(8, 21), 1), (range(12, 17), 200)], ids=["long_leads", "many_channels"])
+@pytest.mark.parametrize(
+    ("leads", "channels"), [(range(8, 21), 1), (range(12, 17), 200)], ids=["long_leads", "many_channels"]
+)
 def test_the_models_keep_their_quality_with_long_leads_and_many_channels(spark, leads, channels):
     random, orders, shipments, past = Random(0), [], [], []
     usual_hours = [330 * random.lognormvariate(0, 0.3 * (channels > 1)) for _ in range(channels)]
     for number in range(4000):
-        placed, channel, lead = at("01-01") + timedelta(days=number % 180), random.randrange(channels), random.choice(leads)
+        placed = at("01-01") + timedelta(days=number % 180)
+        channel, lead = random.randrange(channels), random.choice(leads)
         hours = usual_hours[channel] * random.lognormvariate(0, 0.1)
         dates = {"order_date": placed.date(), "promised_ship_date": placed.date() + timedelta(days=lead)}
         orders.append(order(number, order_channel=f"shop {channel}", **dates))
@@ -202,9 +205,22 @@ def test_outlier_ranks_follow_the_scores(spark, request, data):
 def test_paraphrases_of_a_cause_become_one_theme_in_any_words(spark):
     # The remarks are made up for the test.
     paraphrases = {
-        "gasket split": ["FAIL - gasket split", "Gasket  split (fail)", "qc failed: the gasket is split!", "split gaskets; fail"],
-        "smells of smoke": ["failed: smells of smoke"] * 2 + ["the smell is smoky, fail", "." * 30_000 + "fail: smoke smell"],
-        "deckel verbeult": ["fail: Deckel verbeult"] * 2 + ["fail: verbeulter Deckel", "der Deckel ist verbeult (fail)"],
+        "gasket split": [
+            "FAIL - gasket split",
+            "Gasket  split (fail)",
+            "qc failed: the gasket is split!",
+            "split gaskets; fail",
+        ],
+        "smells of smoke": [
+            *["failed: smells of smoke"] * 2,
+            "the smell is smoky, fail",
+            "." * 30_000 + "fail: smoke smell",
+        ],
+        "deckel verbeult": [
+            *["fail: Deckel verbeult"] * 2,
+            "fail: verbeulter Deckel",
+            "der Deckel ist verbeult (fail)",
+        ],
         "mouldy": ["fail: mouldy", "fail: mould on the lining", "fail: it is mouldy"],
         "no failure found": ["no failure found"] * 3,
         themes.NO_CAUSE: ["FAIL"],

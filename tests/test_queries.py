@@ -67,7 +67,8 @@ def test_episodes_are_the_stretches_of_full_rebuilds_that_have_a_finding(result_
     loads = sorted(load["loaded_at"] for load in run_sql(folder, runs.LOADS_SQL))
     tables = [run_sql(folder, anomalies.ANOMALIES_REBUILD_SQL)]
     tables += [run_sql(folder, runs.SCHEDULED_CYCLE_SQL, changes_up_to=time) for time in loads]
-    counts, times = [Counter((row["issue_type"], row["id"]) for row in rows) for rows in tables], [RUN_TIME, *loads, None]
+    counts = [Counter((row["issue_type"], row["id"]) for row in rows) for rows in tables]
+    times = [RUN_TIME, *loads, None]
     expected = []
     for case in set().union(*counts):
         stretches = groupby(range(len(counts)), lambda run: case in counts[run])

@@ -10,7 +10,7 @@ from packhouse.queries import dashboards
 from packhouse.queries.inputs import RUN_TIME
 from packhouse.sources.extract import Extract
 from packhouse.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, at, customer, day, event, frame, order, run_sql, settings, values
+from tests.support import assert_same_rows, at, customer, day, event, frame, order, run_sql, values
 
 
 def test_views_offered_once_follow_what_another_session_writes(spark, warehouse):

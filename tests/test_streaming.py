@@ -108,7 +108,7 @@ def test_a_large_full_load_is_taken_whole_in_several_batches(warehouse, source,
 
 def test_a_monitor_with_an_interval_keeps_taking_deliveries_until_stopped(spark, warehouse, source, feed):
     written: Queue[str] = Queue()
-    warehouse.on_commit = written.put
+    warehouse.on_commit = lambda table: written.put(table) if table.startswith("live/") else None
     with ThreadPoolExecutor() as pool:
         source.add_loads({INVENTORY: load("07-01 00:00", stock(1, on_hand_qty=9))})
         running = pool.submit(alerts.raise_low_stock_alerts, warehouse, feed, "1 second")

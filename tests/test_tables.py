@@ -66,7 +66,9 @@ def test_a_replayed_step_gets_its_first_result_and_adds_nothing(table, rows):
 
 
 @pytest.mark.parametrize(
-    ("max_patch_share", "sorted_by"), [(0, ["key"]), (1000, ["key"]), (1000, [])], ids=["rewritten", "folded", "unsorted"]
+    ("max_patch_share", "sorted_by"),
+    [(0, ["key"]), (1000, ["key"]), (1000, [])],
+    ids=["rewritten", "folded", "unsorted"],
 )
 def test_upserts_supersede_by_key_also_when_folded(warehouse, rows, monkeypatch, max_patch_share, sorted_by):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
@@ -121,7 +123,8 @@ def test_of_many_simultaneous_commits_exactly_one_succeeds(warehouse):
     with ThreadPoolExecutor(8) as pool:
         for name in map("versions/{}".format, range(20)):
             tries = {text: pool.submit(warehouse.root.create_text, name, text) for text in "abcdefgh"}
-            assert [text for text, attempt in tries.items() if not attempt.exception()] == [warehouse.root.read_text(name)]
+            succeeded = [text for text, attempt in tries.items() if not attempt.exception()]
+            assert succeeded == [warehouse.root.read_text(name)]
 
 
 def test_rows_with_other_columns_are_refused(table, rows):
