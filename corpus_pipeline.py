@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and freed once the next is written."""
+    """Apply the stages to the folder's documents. Each result is stored as Parquet until the next is written."""
     *filters, (_, last) = STAGES
     docs = source = read_table(spark, sf_dir, "documents")
     with Workspace(spark) as space:
