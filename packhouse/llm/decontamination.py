@@ -65,7 +65,8 @@ def remove_spans(examined: DataFrame) -> DataFrame:
         kept = F.zip_with(firsts, lasts, lambda first, last: F.slice(parts, first, last - first + 1))
         return F.concat_ws("", F.flatten(kept))
 
-    pairs = F.zip_with(F.split(whole_text(), _WORD), words_of(whole_text(), _WORD), lambda gap, word: F.array(gap, word))
+    gaps, words = F.split(whole_text(), _WORD), words_of(whole_text(), _WORD)
+    pairs = F.zip_with(gaps, words, lambda gap, word: F.array(gap, word))
     return examined.withColumn("text", F.when(F.size(spans) > 0, bind(F.flatten(pairs), rest)).otherwise(F.col("text")))
 
 
@@ -84,7 +85,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int, space: W
         space.keep(_hits(docs, windows.where(F.pmod(F.xxhash64("window"), shares) == share), window_words))
         for share in range(shares)
     )
-    per_text = hits.groupBy("key", "n_words").agg(_union("positions").alias("positions"), _union("items").alias("items"))
+    per_text = hits.groupBy("key", "n_words").agg(*(_union(name).alias(name) for name in ("positions", "items")))
     n_hit = F.size("positions").cast("long")
     return per_text.select(
         "key",

@@ -43,7 +43,8 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
     """64-bit hashes of all shingles, and the offsets between the texts among them. Fewer words are one shingle."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     is_word = pc.binary_length(split.flatten()).to_numpy() > 0
-    words, owners = split.flatten().filter(is_word).dictionary_encode(), split.value_parent_indices().to_numpy()[is_word]
+    words = split.flatten().filter(is_word).dictionary_encode()
+    owners = split.value_parent_indices().to_numpy()[is_word]
     spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[words.indices.to_numpy()]
     # Zeros after each text fill up a shingle that has too few words.

@@ -53,7 +53,7 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """Exactly one row, of the least ``doc_id``, from each group of ``group_near_duplicates``, with unchanged columns."""
+    """Exactly one unchanged row, of the least ``doc_id``, from each group of ``group_near_duplicates``."""
     with Workspace(docs.sparkSession) as space:
         texts = _Search(docs, shingle_words, min_percent, space).grouped_texts()
         in_groups = broadcast_if_few(materialize(texts.where("n_rows > 1").select("key", "group", "component_id")))
@@ -68,7 +68,7 @@ def shingle_set(text: Column, shingle_words: int) -> Column:
 
 
 class _Search:
-    """The steps of one run. A ``node`` is a number for a distinct text, and a ``group`` the least node of a component."""
+    """The steps of one run. A ``node`` numbers a distinct text, and a ``group`` is the least node of a component."""
 
     def __init__(self, docs: DataFrame, shingle_words: int, min_percent: int, space: Workspace):
         if shingle_words < 1 or not MIN_PERCENT <= min_percent <= 100:
@@ -79,7 +79,7 @@ class _Search:
         self._space = space
 
     def grouped_texts(self) -> DataFrame:
-        """Per distinct text with words: ``key``, ``n_shingles``, and the ``group``'s ``component_id`` and ``n_rows``."""
+        """Per distinct text with words: ``key``, ``n_shingles``, ``group``, its ``component_id`` and ``n_rows``."""
         keep = self._space.keep
         texts = keep(self._sketched_texts())
         members = keep(self._with_pivots(keep(self._shared_buckets(texts))))
@@ -124,7 +124,7 @@ class _Search:
 
     @staticmethod
     def _with_pivots(members: DataFrame) -> DataFrame:
-        """Add each bucket's ``pivot``. The original of many edited copies shares the fullest buckets, so it is chosen."""
+        """Add each bucket's ``pivot``. The original of many edited copies shares the fullest buckets, so it wins."""
         centrality = members.groupBy("node").agg(F.sum("crowd").alias("centrality"))
         rated = lookup(members, centrality, "node", "inner").groupBy("band")
         pivots = rated.agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"))

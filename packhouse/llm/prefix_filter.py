@@ -42,7 +42,8 @@ def _prefixes(sets: DataFrame, min_percent: int, space: Workspace) -> DataFrame:
     shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     per_set = lookup(entries, shared, "shingle", "inner").groupBy("node", "group", "size")
     # Shingles that no other set has are the rarest, so they only shorten what is left.
-    ranked = per_set.agg(F.sort_array(F.collect_list(F.struct("sets", "shingle")), asc=False)["shingle"].alias("ranked"))
+    commonest_first = F.sort_array(F.collect_list(F.struct("sets", "shingle")), asc=False)
+    ranked = per_set.agg(commonest_first["shingle"].alias("ranked"))
     placed = ranked.select("node", "group", "size", F.posexplode("ranked").alias("commoner", "shingle"))
     left = F.col("commoner").cast("long") + 1
     reach = F.call_function("div", left * (100 + min_percent), F.lit(min_percent)) - F.col("size")

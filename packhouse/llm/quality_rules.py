@@ -1,4 +1,4 @@
-"""Readable quality rules: two fixed ones, then a decision list learned from labelled documents. No Python runs per row."""
+"""Readable quality rules: two fixed ones, then a decision list learned from labels. No Python runs per row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -88,7 +88,8 @@ windows AS (
 shingles AS (SELECT DISTINCT doc_id, shingle FROM windows WHERE place <= greatest(n - 3, 1)),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 common AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * common.n >= 80 * (a.n + b.n - common.n)),
@@ -182,14 +183,16 @@ WITH split AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)),
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)),
 windows AS (
     SELECT id::VARCHAR AS item, least(len(words), 13) AS n,
         unnest(list_transform(generate_series(1, len(words) - n + 1), lambda i: words[i : i + n - 1])) AS phrase
     FROM split WHERE is_item AND len(words) > 0),
 placed AS (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split WHERE NOT is_item),
 ahead AS (
-    SELECT id, place, list(word) OVER (PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    SELECT id, place,
+        list(word) OVER (PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
     FROM placed),
 seen AS (SELECT id, place, n, words[1 : n] AS phrase FROM ahead, (SELECT DISTINCT n FROM windows)),
 hits AS (SELECT id, item, unnest(range(place, place + n)) AS hit FROM seen JOIN windows USING (n, phrase)),

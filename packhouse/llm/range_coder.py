@@ -159,9 +159,11 @@ class _Model:
             symbols = np.arange(len(self._rows)) - self._first_row.repeat(self._sizes)
             self._owners = symbols.astype(np.int16).repeat(self._rows[:, self._COUNT])
         point = point.astype(np.int32)
-        start_2 = self._look_up(self._first_row + self._guess_2)[self._BELOW] + self._weight_1 * (self._guess_1 < self._guess_2)
+        start_1 = self._look_up(self._first_row + self._guess_1)[self._BELOW]
+        start_2 = self._look_up(self._first_row + self._guess_2)[self._BELOW]
+        start_2 = start_2 + self._weight_1 * (self._guess_1 < self._guess_2)
         point = np.maximum(np.minimum(point, start_2), point - self._weight_2)
-        point = np.maximum(np.minimum(point, self._look_up(self._first_row + self._guess_1)[self._BELOW]), point - self._weight_1)
+        point = np.maximum(np.minimum(point, start_1), point - self._weight_1)
         return self._owners.take(self._first_owner + point)
 
     def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +179,8 @@ class _Model:
             self._outcomes = self._outcomes + self._outcomes + hit.view(np.uint8)
 
         self._context_2 = self._first_slot + ((self._hashed_previous + symbol) & (_ORDER_2_SLOTS - 1))
-        self._guess_1, self._guess_2, self._hashed_previous = follower.copy(), self._after_two.take(self._context_2), hashed
+        self._guess_1, self._guess_2 = follower.copy(), self._after_two.take(self._context_2)
+        self._hashed_previous = hashed
         self._steps += 1
         if self._steps <= _REFRESHES[-1]:
             self._unlearned.append((symbol, self._outcomes))
@@ -193,7 +196,8 @@ class _Model:
     def _count_recent(self) -> None:
         symbols, outcomes = (_transposed(np.array(steps)) for steps in zip(*self._unlearned))
         self._unlearned.clear()
-        self._rows[:, self._COUNT] += np.bincount((self._first_row[:, None] + symbols).ravel(), minlength=len(self._rows))
+        rows = self._first_row[:, None] + symbols
+        self._rows[:, self._COUNT] += np.bincount(rows.ravel(), minlength=len(self._rows))
         cells = self._first_pattern[:, None] * _OUTCOMES + (outcomes & (_PATTERNS * _OUTCOMES - 1))
         self._tallies += np.bincount(cells.ravel(), minlength=self._tallies.size).reshape(-1, _OUTCOMES)
 

@@ -70,7 +70,7 @@ class Permutation:
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Add ``row_number``, ``shard`` and ``slot``. Shards differ by one row at most, and slots count from 0 without gaps.
+    """Add ``row_number``, ``shard`` and ``slot``. Shards differ by one row at most; slots run from 0 without gaps.
 
     The shuffled position of a row is ``slot * shards + shard``. It depends only on the rows and the ``seed``, not on
     how they are stored or partitioned. Equal texts and repeated rows are dealt out like any others.

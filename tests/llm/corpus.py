@@ -55,7 +55,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def odd_documents(spark: SparkSession, *clashing: str) -> DataFrame:
-    """``ODD_TEXTS`` and a long text, with null, repeated and extreme ids, a repeated row and awkward further columns."""
+    """``ODD_TEXTS`` and a long text, with null, repeated and extreme ids, a repeated row and awkward columns."""
     copied = prose("copied", 60)
     rows = [*enumerate(ODD_TEXTS), (100, prose("long", 30_000)), (None, copied), (None, None), (-(2**63), "least")]
     rows += [(101, copied), (101, copied), (101, prose("same id", 60)), (2**63 - 1, "greatest")]

@@ -13,12 +13,15 @@ from packhouse.session import side_by_side
 from tests.llm.test_tokenization import loaded
 from tests.support import assert_same_rows, records, records_of, run_sql
 
-QUERIES = [each for each in vars(queries).values() if list(getattr(each, "__annotations__", ()))[:2] == ["spark", "sf_dir"]]
+QUERIES = [each for each in vars(queries).values() if "sf_dir" in getattr(each, "__annotations__", ())]
 
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir) -> dict:
-    return side_by_side(spark, lambda query: sorted(records(query(spark, sample_dir)), key=lambda row: row["doc_id"]), QUERIES)
+    def by_id(query) -> list[dict]:
+        return sorted(records(query(spark, sample_dir)), key=lambda row: row["doc_id"])
+
+    return side_by_side(spark, by_id, QUERIES)
 
 
 @pytest.fixture(scope="module")

@@ -34,12 +34,14 @@ def test_hits_are_those_of_trying_every_position(spark, monkeypatch, max_broadca
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     random = Random(0)
     items = [(number, prose(f"item {number}", length)) for number, length in enumerate([2, 5, 12, 13, 14, 40], start=7)]
-    items += [(8, "ONE"), (30, items[5][1]), (None, "Straße ﬁn"), (31, None), (32, "?!"), items[0], (33, "one two three")]
+    items += [(8, "ONE"), (30, items[5][1]), (None, "Straße ﬁn"), (31, None), (32, "?!"), items[0]]
+    items += [(33, "one two three")]
     items += [(34, " ".join(prose("long", 30_000).split()[200:600]))]
 
     def quoting(seed: int) -> str:
         quoted = random.choice(items[:6])[1].split()[random.choice([0, 0, 1]) : random.choice([None, None, -1, 20])]
-        return f"{prose(seed, random.choice([0, 9, 250]))} {random.choice([' ', '_', ',\n']).join(quoted)} {prose(-seed, seed % 3)}"
+        quotation = random.choice([" ", "_", ",\n"]).join(quoted)
+        return f"{prose(seed, random.choice([0, 9, 250]))} {quotation} {prose(-seed, seed % 3)}"
 
     docs = odd_documents(spark, "N_Hit", "n_words", "item_ids", "window", "item_id")
     docs = docs.unionByName(documents(spark, map(quoting, range(120))), allowMissingColumns=True)

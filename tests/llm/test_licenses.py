@@ -1,4 +1,4 @@
-"""Licences are recognised in any layout, and only in their own words. The copyright holders are made up for the tests."""
+"""Licences are recognised in any layout, but only in their own words. Copyright holders are made up for the tests."""
 
 from textwrap import fill
 
@@ -15,10 +15,12 @@ def scanned(spark, texts: list[str], catalog=None) -> list[tuple]:
 
 def test_layout_case_copyright_lines_and_spellings_do_not_matter(spark):
     def disguised(text: str) -> str:
-        respelled = text.replace("icense", "icence").replace(" and ", " & ").replace('"', "“").replace("http:", "https:")
+        respelled = text.replace("icense", "icence").replace(" and ", " & ")
+        respelled = respelled.replace('"', "“").replace("http:", "https:")
         bulleted = respelled.replace("\n1. ", "\n* ").replace("\n2. ", "\n* ").replace("\n3. ", "\n* ")
         notice = "// Copyright (c) 2001-2024 A. Nobody\n// All rights reserved.\n// © Example Ltd\n"
-        return notice + fill(bulleted.swapcase(), 37, initial_indent="// ", subsequent_indent="// ").replace("\n", "\r\n")
+        commented = fill(bulleted.swapcase(), 37, initial_indent="// ", subsequent_indent="// ")
+        return notice + commented.replace("\n", "\r\n")
 
     titled = f"The MIT License\n\nCopyright 2020 A. Nobody\n\n{TEXTS['MIT']}"
     assert scanned(spark, [*map(disguised, TEXTS.values()), titled]) == [([name], True) for name in [*TEXTS, "MIT"]]
@@ -26,7 +28,7 @@ def test_layout_case_copyright_lines_and_spellings_do_not_matter(spark):
 
 def test_only_entire_lines_and_paragraphs_match(spark):
     expected = {
-        f"{prose(1, 30)}\nReleased under the MIT Licence!\n# SPDX-License-Identifier: ISC\n{prose(2, 9)}": ["ISC", "MIT"],
+        f"{prose(1, 30)}\nReleased under the MIT Licence!\n# SPDX-License-Identifier: ISC\nThe end": ["ISC", "MIT"],
         f"{prose(1, 30)}\n\n{TEXTS['MPL-2.0']}\n \n{prose(2, 9)}": ["MPL-2.0"],
         "Not released under the MIT License.": [],
         "Licensed under the Apache License, Version 3.0.": [],
@@ -43,7 +45,8 @@ def test_no_standard_wording_stands_for_two_licences(spark):
 def test_odd_rows_meet_an_odd_catalog(spark):
     entries = [("B", "One!"), ("A", "one"), ("A", "one"), (None, "least"), ("Blank", "..."), ("Null", None)]
     docs = odd_documents(spark, "Licenses", "license", "wording", "unit")
-    rows = assert_carries_input(scan_licenses(docs, table(spark, "license string, text string", entries)), docs, "licenses")
+    catalog = table(spark, "license string, text string", entries)
+    rows = assert_carries_input(scan_licenses(docs, catalog), docs, "licenses")
     assert [(row.text, row.licenses) for row in rows if row.licenses or row.is_license_text] == [("one", ["A", "B"])]
 
 

@@ -63,4 +63,5 @@ def test_planted_documents_leave_at_their_stage_and_clean_ones_are_encoded(spark
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, table(spark, DOCUMENTS, []), [], [])).collect() == []
+    folder = write_corpus(spark, tmp_path, table(spark, DOCUMENTS, []), [], [])
+    assert corpus_pipeline.run(spark, folder).collect() == []

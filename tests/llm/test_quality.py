@@ -49,7 +49,7 @@ def model(docs, labels):
 def test_statistics_of_odd_and_repetitive_texts(spark):
     random = Random(0)
     repetitive = ["".join(random.choices(["a ", "b ", "A ", "\n", "#\r\n", "😀 "], k=length)) for length in range(150)]
-    at_the_limits = [" ".join(map(str, range(words))) + " x" * repeats for words, repeats in ((49, 0), (25, 25), (25, 26))]
+    at_the_limits = [" ".join(map(str, range(n))) + " x" * repeats for n, repeats in ((49, 0), (25, 25), (25, 26))]
     docs = odd_documents(spark, "N_Words", "kept", "digit_share", "words")
     docs = docs.unionByName(documents(spark, [*repetitive, *at_the_limits]), allowMissingColumns=True)
     for row in assert_carries_input(apply_quality_rules(docs, DecisionList()), docs, "n_words", "kept", "digit_share"):
@@ -72,7 +72,8 @@ def test_covering_recovers_a_planted_list_despite_noise(spark):
 
 
 def test_the_first_rule_that_holds_is_named(spark):
-    rules = DecisionList((Rule((Threshold("id", True, 1.5), Threshold("id", False, 2.0))), Rule((Threshold("id", True, 0.5),))))
+    only_two = Rule((Threshold("id", True, 1.5), Threshold("id", False, 2.0)))
+    rules = DecisionList((only_two, Rule((Threshold("id", True, 0.5),))))
     named = spark.range(4).withColumn("rule", rules.first_match())
     assert values(named, "id", "rule") == [(0, None), (1, "id > 0.5"), (2, "id > 1.5 AND id <= 2.0"), (3, "id > 0.5")]
 
@@ -83,8 +84,10 @@ def test_learned_rules_reject_the_held_out_junk(docs, labels):
 
 
 def test_examples_are_bounded_and_leave_out_unusable_labels(spark):
-    docs = table(spark, "doc_id long, text string", [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, None), (5, "a"), (None, "e")])
-    labels = table(spark, LABELS, [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (3, 7), (4, 0), (5, 1), (6, 1), (None, 1)])
+    texts = [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, None), (5, "a"), (None, "e")]
+    docs = table(spark, "doc_id long, text string", texts)
+    verdicts = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (3, 7), (4, 0), (5, 1), (6, 1), (None, 1)]
+    labels = table(spark, LABELS, verdicts)
     assert values(labelled_texts(docs, labels, "quality", 10), "text", "label") == [("", False), ("a", True)]
     assert labelled_texts(docs, labels, "quality", 1).count() <= 1
 
@@ -105,14 +108,16 @@ def test_the_classifier_rejects_the_held_out_junk(docs, model):
 
 
 def test_a_doubtful_text_follows_its_site_and_sparse_sites_follow_their_parent(spark, model):
-    good_shares = {(f"host{n}", path): 0.9 if n % 2 else 0.1 for n in range(8) for path in "abc"} | {("host1", "c"): 0.1}
+    good_shares = {(f"host{n}", path): 0.9 if n % 2 else 0.1 for n in range(8) for path in "abc"}
+    good_shares["host1", "c"] = 0.1
     rows = [
         (*site, (prose if number < 30 * share else junk)(number + 100 * index, 80))
         for index, (site, share) in enumerate(good_shares.items())
         for number in range(30)
     ]
     doubtful = f"{prose(1, 60)} {junk(0, 20)}"
-    places = [("host0", "a"), ("host1", "a"), ("host1", "c"), ("host3", "new"), ("host3", None), ("new", "a"), (None, None)]
+    places = [("host0", "a"), ("host1", "a"), ("host1", "c"), ("host3", "new"), ("host3", None)]
+    places += [("new", "a"), (None, None)]
     rows += [("sparse", "a", prose(2, 80)), *((*place, doubtful) for place in [*places, ("sparse", "b")])]
     undecided = model._replace(bias=-float(model.weights @ text_profile(doubtful)))
     sharp = undecided._replace(weights=undecided.weights * 9, bias=undecided.bias * 9)
@@ -129,7 +134,8 @@ def test_a_doubtful_text_follows_its_site_and_sparse_sites_follow_their_parent(s
 
 def test_odd_rows_each_get_a_score(spark, model):
     docs = odd_documents(spark, "Evidence", "kept", "score", "n", *SITE)
-    for row in assert_carries_input(score_quality(docs, model, F.col("host"), F.col("doc_id")), docs, "evidence", "kept"):
+    scored = score_quality(docs, model, F.col("host"), F.col("doc_id"))
+    for row in assert_carries_input(scored, docs, "evidence", "kept"):
         assert 0 <= row.quality_score <= 1
         assert (row.evidence is None) == (not statistics(row.text)[0]) == (row.quality_score == 0)
         assert row.kept or row.doc_id not in (100, 101)

@@ -46,7 +46,8 @@ def test_the_shuffle_follows_the_seed_and_not_the_partitioning(spark):
 
 def test_odd_rows_and_a_flood_of_repeated_ones_each_get_a_place(spark):
     odd = odd_documents(spark, "SHARD", "slot", "row_number", "count")
-    docs = odd.union(odd.where("doc_id = 3").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(99)))).drop("copy"))
+    flood = odd.where("doc_id = 3").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(99))))
+    docs = odd.union(flood.drop("copy"))
     with settings(spark, MANY_RANGES):
         rows = assert_carries_input(assign_shards(docs.repartition(4), 7), docs, "shard", "slot", "row_number")
     assert sorted(row.slot * 7 + row.shard for row in rows) == list(range(len(rows)))

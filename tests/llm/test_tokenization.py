@@ -19,7 +19,8 @@ from packhouse.llm.vocabulary import ID_TYPE, tokenizer_file
 from tests.llm.corpus import assert_carries_input, documents, odd_documents
 
 FRAGMENTS = [*"aaeinst AZ'.,!?#|<1é\n\t ́ ßİ語", "  ", "ing", "'s", "'ll", "<|endoftext|>", "the "]
-TEXTS = strategies.lists(strategies.sampled_from(FRAGMENTS) | strategies.characters(codec="utf-8"), max_size=40).map("".join)
+FRAGMENT = strategies.sampled_from(FRAGMENTS) | strategies.characters(codec="utf-8")
+TEXTS = strategies.lists(FRAGMENT, max_size=40).map("".join)
 
 
 @cache
@@ -47,7 +48,8 @@ def test_any_texts_get_the_ids_counts_and_decodings_of_the_library(name, texts):
 
 
 def test_words_share_the_nodes_of_their_common_beginning():
-    assert bpe.build_trie(["then", "the", "they", "a"]) == {"t": {"h": {"e": {"n": "then", "": "the", "y": "they"}}}, "a": "a"}
+    trie = bpe.build_trie(["then", "the", "they", "a"])
+    assert trie == {"t": {"h": {"e": {"n": "then", "": "the", "y": "they"}}}, "a": "a"}
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():

@@ -37,7 +37,8 @@ def model(docs, labels):
 
 
 def test_held_out_documents_are_told_apart(docs, model):
-    assert values(score_toxicity(docs, model).where("doc_id >= 300 AND toxicity >= 0.3"), "doc_id") == [*range(300, 500, 5)]
+    flagged = score_toxicity(docs, model).where("doc_id >= 300 AND toxicity >= 0.3")
+    assert values(flagged, "doc_id") == [*range(300, 500, 5)]
 
 
 def test_inflected_insults_and_those_at_the_end_of_a_long_text_count(spark, model):
