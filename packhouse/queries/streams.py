@@ -190,14 +190,21 @@ def monitors_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _phase_sql(phase: str) -> str:
-    """The monitors' own SQL over the tables as they stand after a phase. Only hubs stay those of the master files."""
+    """The monitors' own SQL over the tables as they stand after a phase.
+
+    Hubs stay those of the master files, and progress never counts a master event whose parents came only later.
+    """
     has_increments = phase != MASTER
 
     def tables(name: str) -> str:
-        continued = ["orders", "events", *(["employees"] if name == "order_progress" else [])]
+        masters, continued = {each: f"master_{each}" for each in _MONITORED}, ["orders", "events"]
+        if name == "order_progress":
+            masters["events"] += " SEMI JOIN master_orders USING (order_id)"
+            masters["events"] += " SEMI JOIN master_employees USING (employee_id)"
+            continued.append("employees")
         return ", ".join(
             f"""
-            {each}_raw AS (FROM master_{each} UNION ALL SELECT * EXCLUDE (change_id, loaded_at) FROM later_{each}
+            {each}_raw AS (FROM {masters[each]} UNION ALL SELECT * EXCLUDE (change_id, loaded_at) FROM later_{each}
                            WHERE {has_increments and each in continued}),
             {each}_inc AS (FROM later_{each} WHERE {has_increments})"""
             for each in _MONITORED

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from packhouse.operators.joins import in_ranges, lookup
+from packhouse.sources import live_sql
 from packhouse.sources.folders import Folder
 from packhouse.sources.ranges import KeyRanges
 
@@ -39,35 +40,6 @@ _EMPTY_FOLDER_BYTES = 2**13
 # Folders are named like partitions, so that Spark can tell from which write a row is.
 _WRITE_NO = "write_no"
 
-# Spark resolves the paths in this order at every use, so it knows the files of any version it has seen. The
-# condition on the folder's number is a partition filter, which keeps it from reading the folders of other versions.
-_LIVE_FOLDERS = """
-WITH latest AS (
-    SELECT transform(map_keys(version.folders), name -> bigint(substring_index(name, '=', -1))) AS folders,
-           transform(map_keys(version.patches), name -> bigint(substring_index(name, '=', -1))) AS patches,
-           version.patched.spans, version.notes
-    FROM (
-        SELECT from_json(value, 'folders map<string, bigint>, patches map<string, bigint>,
-                                 patched struct<spans: array<array<bigint>>>, notes map<string, string>') AS version
-        FROM text.`{versions}/*.json` WHERE _metadata.file_name >= '{oldest}'
-        ORDER BY _metadata.file_name DESC LIMIT 1)),
-stored AS (
-    SELECT * FROM (
-        SELECT *, (SELECT struct(*, zeroifnull(array_max(patches)) AS last_patch) FROM latest) AS commit
-        FROM parquet.`{home}`)
-    WHERE array_contains(concat(commit.folders, commit.patches), write_no))
-"""
-
-# ``Table._read`` in SQL. Only rows older than the last patch can be superseded, and only within the patched ranges.
-_LIVE_ROWS = """
-SELECT {columns} FROM stored WHERE NOT ({at_risk})
-UNION ALL
-SELECT {columns} FROM (SELECT * FROM stored WHERE {at_risk}) old LEFT ANTI JOIN (
-    SELECT {key}, max(write_no) AS newest FROM stored
-    WHERE array_contains(commit.patches, write_no) AND {has_identity} GROUP BY {key}
-) new ON {same_key} AND old.write_no < new.newest
-"""
-
 _logger = logging.getLogger(__name__)
 
 
@@ -114,6 +86,15 @@ class _Version:
     steps: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> "_Version":
+        return cls(**json.loads(text)["version"])
+
+    def to_json(self) -> str:
+        folders, patches = (list(map(_write_no, each)) for each in (self.folders, self.patches))
+        summary = live_sql.summary(self.number, folders, patches, KeyRanges(**self.patched), self.notes)
+        return json.dumps({"summary": summary, "version": vars(self)})
+
     @property
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
@@ -228,27 +209,9 @@ class Table:
     def live_sql(self, *notes: str) -> str:
         """A SELECT that finds the table's latest version, and those ``notes`` as columns, whenever it is run."""
         version = self._readable(self._latest())
-        noted = (f"commit.notes['{name}'] AS {name}" for name in notes)
-        columns = ", ".join([*version.columns.names, *noted])
-        stored = _LIVE_FOLDERS.format(
-            versions=f"{self._root.path}/{posixpath.dirname(self._version_file(0))}",
-            oldest=posixpath.basename(self._version_file(version.number)),
-            home=f"{self._root.path}/{posixpath.dirname(version.all_folders[0])}",
-        )
-        if not version.key:
-            return f"{stored} SELECT {columns} FROM stored"
-        at_risk = f"{_WRITE_NO} < commit.last_patch"
-        for column in version.sorted_by[:1]:
-            in_span = f"exists(commit.spans, span -> {column} >= span[0] AND {column} <= span[1])"
-            at_risk += f" AND ({column} IS NULL OR {in_span})"
-        same_key = (f"greatest(old.{name}, old.{name}) <=> greatest(new.{name}, new.{name})" for name in version.key)
-        return stored + _LIVE_ROWS.format(
-            columns=columns,
-            at_risk=at_risk,
-            key=", ".join(version.key),
-            has_identity=_has_identity(version.key),
-            same_key=" AND ".join(same_key),
-        )
+        version_file = f"{self._root.path}/{self._version_file(version.number)}"
+        home = f"{self._root.path}/{posixpath.dirname(version.all_folders[0])}"
+        return live_sql.statement(version_file, home, version.columns.names, notes, version.key, version.sorted_by)
 
     def replace(self, rows: DataFrame, step: Step | None = None, **notes: str) -> DataFrame:
         """Make ``rows`` the table's whole content. Returns them as stored."""
@@ -423,7 +386,7 @@ class Table:
     def _version(self, number: int) -> _Version:
         if not number:
             return _Version(key=self._layout.key, sorted_by=self._layout.sorted_by)
-        return _Version(**json.loads(self._root.read_text(self._version_file(number))))
+        return _Version.from_json(self._root.read_text(self._version_file(number)))
 
     def _latest(self) -> _Version:
         """The newest version. Numbers have no gaps, so a few probes find it without listing them all."""
@@ -446,16 +409,20 @@ class Table:
     def _commit(self, previous: _Version, schema: StructType, notes: dict[str, str], **changed: object) -> None:
         changed |= {"number": previous.number + 1, "schema": schema.jsonValue(), "notes": previous.notes | notes}
         version = dataclasses.replace(previous, **changed)
-        self._root.create_text(self._version_file(version.number), json.dumps(vars(version)))
+        self._root.create_text(self._version_file(version.number), version.to_json())
         _logger.info("%s is at version %d", self.name, version.number)
         written, self._uncommitted = self._uncommitted, []
         if self._on_commit:
             self._on_commit(self.name, written)
 
 
+def _write_no(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _next_write_no(version: _Version) -> int:
     """The microsecond, which differs from that of any failed attempt, unless a clock has run ahead."""
-    return max(time.time_ns() // 1000, *(int(folder.rpartition("=")[2]) + 1 for folder in version.all_folders), 0)
+    return max(time.time_ns() // 1000, *(_write_no(folder) + 1 for folder in version.all_folders), 0)
 
 
 def _worth_folding(sizes: dict[str, int]) -> list[str]:
