@@ -12,12 +12,18 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from packhouse.session import fill_in_settings
 from packhouse.sources.scratch import scratch_folder
 
+# A batch of texts is held outside the heap on its way to a worker, and once more by the worker.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
 
-def ship_package() -> None:
-    """Make this package importable on the executors, where it needn't be installed."""
-    _ship_once(SparkSession.active().sparkContext.applicationId)
+
+def prepare_workers() -> None:
+    """Make this package importable on the executors, where it needn't be installed, and keep their batches small."""
+    spark = SparkSession.active()
+    fill_in_settings(spark, _BATCH_SETTINGS)
+    _ship_once(spark.sparkContext.applicationId)
 
 
 @cache
@@ -42,9 +48,11 @@ def apply_in_slices(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, slices(batch, slice_bytes))
+            for some in slices(batch, slice_bytes):
+                yield function(some)
+                pa.default_memory_pool().release_unused()
 
-    ship_package()
+    prepare_workers()
     return F.arrow_udf(apply, return_type)(values)
 
 

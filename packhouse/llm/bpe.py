@@ -55,7 +55,7 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         ids = codec().encode(texts)
         return pa.StructArray.from_arrays([ids, codec().decode(ids)], ["ids", "decoded"])
 
-    record = apply_in_slices(both, whole_text(), "ids binary, decoded string", SLICE_BYTES // 2)
+    record = apply_in_slices(both, whole_text(), "ids binary, decoded string")
     return _with_length(with_fields(docs, record))
 
 

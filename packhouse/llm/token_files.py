@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from packhouse.llm.batches import flat, from_flat, offsets_of, ship_package, slices
+from packhouse.llm.batches import flat, from_flat, offsets_of, prepare_workers, slices
 from packhouse.llm.pieces import SLICE_BYTES, PieceMemo
 from packhouse.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
 from packhouse.llm.text import whole_text
@@ -75,7 +75,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id:
                 for ids in np.split(content.view(ID_TYPE), offsets[1:-1] // ID_BYTES):
                     yield _Document(next(doc_ids), np.append(ids, np.uint32(end_id)))
 
-    ship_package()
+    prepare_workers()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     ordered = in_ranges(texts, "doc_id", F.xxhash64("text"))
     frames = ordered.mapInArrow(lambda batches: _compress(tokenize(batches)), _FRAME_COLUMNS)
@@ -94,7 +94,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = frames.groupBy("part").agg(F.sum("n_ids").alias("size"))
     starts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("part_start"))
     placed = frames.join(F.broadcast(starts), "part").withColumn("offset", F.col("part_start") + F.col("offset"))
-    ship_package()
+    prepare_workers()
     return placed.mapInArrow(_expand, "doc_id long, start long, n_tokens long, ids binary")
 
 
@@ -103,7 +103,8 @@ def piece_encoder(definition: str) -> PieceMemo:
     tokenizer, characters = load_tokenizer(definition), byte_characters()
     splitter, merge = tokenizer.pre_tokenizer, tokenizer.model.tokenize
     only_splits = tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and not splitter.add_prefix_space
-    has_added_words = any(_PLAIN_WORD.fullmatch(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    added_tokens = tokenizer.get_added_tokens_decoder().values()
+    has_added_words = any(_PLAIN_WORD.fullmatch(token.content) for token in added_tokens)
 
     def ids_of(piece: str) -> list[int]:
         if only_splits and not has_added_words and _PLAIN_WORD.fullmatch(piece):

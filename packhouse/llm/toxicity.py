@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.llm.batches import apply_in_slices, ship_package
+from packhouse.llm.batches import apply_in_slices, prepare_workers
 from packhouse.llm.documents import MAX_EXAMPLES, labelled_texts
 from packhouse.llm.logistic import fit_logistic, sigmoid
 from packhouse.llm.text import whole_text
@@ -47,7 +47,7 @@ def train_toxicity_model(
     Their weights are fitted on one bit per example and feature. Without examples of both classes the model has no
     features and gives every text the smoothed share of toxic examples, or 0.5 if there is no example at all.
     """
-    ship_package()
+    prepare_workers()
     with Workspace(docs.sparkSession) as space:
         examples = space.keep(labelled_texts(docs, labels, "toxic", max_examples))
         per_task = examples.mapInArrow(_count_ngrams, "bucket long, toxic long, clean long").groupBy("bucket")
