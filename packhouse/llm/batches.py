@@ -1,44 +1,46 @@
 """Running this package's array code in Spark's Python workers, on bounded slices of Arrow batches."""
 
-import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.session import fill_in_settings
-from packhouse.sources.scratch import scratch_folder
 
 # A batch of texts is held outside the heap on its way to a worker, and once more by the worker.
 _BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
 
+_shipping = Lock()
+
 
 def prepare_workers() -> None:
     """Make this package importable on the executors, where it needn't be installed, and keep their batches small."""
     spark = SparkSession.active()
     fill_in_settings(spark, _BATCH_SETTINGS)
-    _ship_once(spark.sparkContext.applicationId)
+    with _shipping:
+        _ship_once(spark.sparkContext)
 
 
 @cache
-def _ship_once(application: str) -> None:
+def _ship_once(context: SparkContext) -> None:
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return  # It was imported from an archive, which Spark already hands out.
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as sources:
+    # Spark serves the files in this folder to every executor, also to one that replaces a lost one.
+    archive = Path(SparkFiles.getRootDirectory()) / f"{package.name}-{uuid.uuid4().hex}.zip"
+    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
         for source in package.rglob("*.py"):
-            sources.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    spark = SparkSession.active()
-    folder = scratch_folder(spark)
-    folder.create(f"packhouse-{application}.zip", archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/packhouse-{application}.zip")
+            sources.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
 
 
 def apply_in_slices(
