@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from packhouse.llm.batches import flat, from_flat, slices
+from packhouse.llm.batches import flat, from_flat
 
 # Texts are tokenized this many bytes at a time, and a worker remembers as many bytes of recent pieces.
 SLICE_BYTES = 2**24
 
+_SLOTS = 2**22
+
 _GAP, _STOP = 1, 2
 
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
@@ -41,13 +43,15 @@ def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class PieceMemo:
     """Applies ``compute`` to the pieces of texts, but only to those it hasn't met recently.
 
-    What is remembered saves time and never changes a result.
+    Pieces and values are kept in Arrow arrays, which take a fraction of a dictionary's memory. A table of slots
+    leads from a piece's hash to its place. What is remembered saves time and never changes a result.
     """
 
     def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = SLICE_BYTES):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._recent = pa.array([], pa.string()), compute([])
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._pieces, self._values = pa.array([""]), compute([""])
 
     def per_piece(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Like ``cut``, with each piece replaced by its value."""
@@ -62,16 +66,15 @@ class PieceMemo:
         return from_flat(content, piece_offsets[text_offsets])
 
     def _values_of(self, distinct: pa.Array) -> pa.Array:
-        known, known_values = self._recent
-        places = pc.index_in(known, value_set=distinct).fill_null(-1).to_numpy()
-        met, unmet = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-        sources = np.full(len(distinct), -1)
-        sources[places[met]] = met
-        new = np.flatnonzero(sources < 0)
-        sources[new] = len(known) + np.arange(len(new))
-        computed = self._compute(distinct.take(new).to_numpy(zero_copy_only=False).tolist())
-        values = pa.concat_arrays([known_values, computed]).take(sources)
-        newest_first = pa.concat_arrays([distinct, known.take(unmet)])
-        remembered = next(slices(newest_first, self._max_bytes), known)
-        self._recent = remembered, pa.concat_arrays([values, known_values.take(unmet)]).slice(0, len(remembered))
-        return values
+        spelled = distinct.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, spelled), np.int64, len(spelled)) & (_SLOTS - 1)
+        places = self._slots[slots]
+        new = pc.indices_nonzero(pc.not_equal(self._pieces.take(places), distinct)).to_numpy()
+        places[new] = len(self._pieces) + np.arange(len(new))
+        values = pa.concat_arrays([self._values, self._compute(spelled[new].tolist())])
+        pieces, wanted = pa.concat_arrays([self._pieces, distinct.take(new)]), values.take(places)
+        if len(new) and pieces.nbytes > self._max_bytes:
+            pieces, values, places = distinct, wanted, np.arange(len(distinct))
+            self._slots[:] = 0
+        self._pieces, self._values, self._slots[slots] = pieces, values, places
+        return wanted

@@ -6,45 +6,41 @@ Three predictions are mixed into one distribution for each id:
 * order 1: the id that last followed the previous id;
 * order 2: the id that last followed the previous two.
 
-Their weights are learned as the block goes on, separately for each pattern of recent hits and misses, so that the
-higher orders take over inside a repeated passage. Every block starts from a fresh model and can be decoded alone.
-That also lets many blocks advance in step, one array element each. All arithmetic is on integers.
+Their weights are learned as the block goes on, separately for each previous id and by how sure the higher orders
+look. Every block starts from a fresh model and can be decoded alone. All arithmetic is on integers.
 
-A block is a header, the deflated list of the distinct ids in it, and the coder's output in 32-bit words.
+A block is cut into lanes of consecutive ids. They share the model and advance in step, one array element each, and
+each has a coder of its own. A stored block is a header, the deflated list of its distinct ids and of the lanes' sizes,
+and the lanes' 32-bit words.
 """
 
 import struct
 import zlib
-from collections.abc import Sequence
-from itertools import groupby
-from typing import NamedTuple
+from math import isqrt
 
 import numpy as np
 
 from packhouse.llm.batches import offsets_of
-from packhouse.llm.vocabulary import ID_BYTES, ID_TYPE
+from packhouse.llm.vocabulary import ID_TYPE
 
-BLOCK_IDS = 4096
+MAX_BLOCK_IDS = 2**23
 
-# After the CRC-32 of all that follows: ids, ids with padding, bytes of the alphabet, CRC-32 of the ids.
+# After the CRC-32 of all that follows: the number of ids, their CRC-32, and the bytes of the deflated lists.
 _CHECKSUM = struct.Struct("<I")
-_HEADER = struct.Struct("<HHHI")
+_HEADER = struct.Struct("<III")
 
-_ORDER_2_SLOTS = 2048
-_ORDER_2_FACTOR = 1237
+_ORDER_2_SLOTS = 2**19
+_ORDER_2_FACTOR = 40_503
 
-# An outcome is two bits: 1 if order 1 was right, plus 2 if order 2 was. The last two outcomes choose the weights.
-_OUTCOMES = 4
-_PATTERNS = _OUTCOMES**2
+# The counts of order 0 are scaled to so many units per distinct id.
+_UNITS_PER_ID = 32
 
-# The tallies of the next outcome that a block starts with, by how often order 2 was right in the last two steps.
-_FIRST_TALLIES = ((24, 1, 1, 1), (8, 1, 2, 2), (2, 0, 4, 8))
+# Before any is seen, how often neither higher order counts as right, only order 1, only order 2, and both.
+_FIRST_TALLIES = (8, 0, 0, 1)
 
-# Order 0 and the weights are brought up to date after so many ids.
-_REFRESHES = (32, 128, 512, 1024, 2048)
-
-# The coder moves on by one word whenever its interval gets this narrow.
+# A coder moves on by one word whenever its interval gets this narrow. All frequencies together stay below that.
 _NARROW = 2**30
+_MAX_WEIGHT = _NARROW // 4
 _WORD_BITS = 32
 _FULL_WIDTH = _NARROW << _WORD_BITS
 
@@ -53,173 +49,115 @@ class CorruptBlock(ValueError):
     """A block doesn't match one of its checksums."""
 
 
-def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
-    """Compress each array of 1 to ``BLOCK_IDS`` ids. Short ones are padded to the longest with their last id."""
-    steps = max(map(len, blocks))
-    alphabets = [_distinct(block) for block in blocks]
-    symbol_of = np.empty(max(alphabet[-1] for alphabet in alphabets) + 1, np.int16)
-    symbols = np.empty((len(blocks), steps), np.int16)
-    for row, block, alphabet in zip(symbols, blocks, alphabets):
-        symbol_of[alphabet] = np.arange(len(alphabet))
-        row[: len(block)] = symbol_of.take(block)
-        row[len(block) :] = row[len(block) - 1]
-    stored = []
-    for block, alphabet, words in zip(blocks, alphabets, _encode(symbols, _Model(alphabets))):
-        listed = _deflate(alphabet)
-        body = _HEADER.pack(len(block), steps, len(listed), zlib.crc32(block)) + listed + words.tobytes()
-        stored.append(_CHECKSUM.pack(zlib.crc32(body)) + body)
-    return stored
-
-
-def decode_blocks(stored: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of any selection of blocks. Raises ``CorruptBlock`` rather than return a wrong id."""
-    decoded = []
-    for steps, run in groupby(map(_parse, stored), lambda block: block.steps):
-        blocks = list(run)
-        model = _Model([block.alphabet for block in blocks])
-        for block, symbols in zip(blocks, _decode([block.words for block in blocks], steps, model)):
-            decoded.append(block.alphabet.take(symbols[: block.n_ids]))
-            if zlib.crc32(decoded[-1]) != block.checksum:
-                raise CorruptBlock("a block decodes to other ids than were written")
-    return decoded
-
-
-class _Block(NamedTuple):
-    n_ids: int
-    steps: int
-    checksum: int
-    alphabet: np.ndarray
-    words: np.ndarray
-
-
-def _parse(stored: bytes) -> _Block:
+def encode_block(ids: np.ndarray) -> bytes:
+    """Compress 1 to ``MAX_BLOCK_IDS`` ids."""
+    occurs = np.zeros(int(ids.max()) + 1, bool)
+    occurs[ids] = True
+    alphabet, (lanes, steps) = np.flatnonzero(occurs), _shape(len(ids))
+    symbols = (np.cumsum(occurs, dtype=np.int32) - 1).take(np.pad(ids, (0, lanes * steps - len(ids)), "edge"))
+    words, lane_sizes = _encode(symbols.reshape(lanes, steps), _Model(len(alphabet), lanes))
+    lists = zlib.compress(np.concatenate([np.diff(alphabet, prepend=0), lane_sizes]).astype("<u4"))
+    body = _HEADER.pack(len(ids), zlib.crc32(ids), len(lists)) + lists + words.tobytes()
+    return _CHECKSUM.pack(zlib.crc32(body)) + body
+
+
+def decode_block(stored: bytes) -> np.ndarray:
+    """The ids of a block. Raises ``CorruptBlock`` rather than return a wrong id."""
     body = stored[_CHECKSUM.size :]
     if len(body) < _HEADER.size or _CHECKSUM.unpack_from(stored) != (zlib.crc32(body),):
         raise CorruptBlock("a stored block is damaged")
-    n_ids, steps, listed, checksum = _HEADER.unpack_from(body)
-    alphabet = _inflate(body[_HEADER.size : _HEADER.size + listed])
-    return _Block(n_ids, steps, checksum, alphabet, np.frombuffer(body, "<u4", offset=_HEADER.size + listed))
-
-
-def _distinct(ids: np.ndarray) -> np.ndarray:
-    ordered = np.sort(ids)
-    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
+    n_ids, checksum, listed = _HEADER.unpack_from(body)
+    lanes, steps = _shape(n_ids)
+    gaps, lane_sizes = np.split(np.frombuffer(zlib.decompress(body[_HEADER.size :][:listed]), "<u4"), [-lanes])
+    words = np.frombuffer(body[_HEADER.size + listed :], "<u4")
+    symbols = _decode(words, lane_sizes, steps, _Model(len(gaps), lanes))
+    ids = gaps.cumsum(dtype=ID_TYPE).take(symbols.ravel()[:n_ids])
+    if zlib.crc32(ids) != checksum:
+        raise CorruptBlock("a block decodes to other ids than were written")
+    return ids
 
 
-def _deflate(alphabet: np.ndarray) -> bytes:
-    """The gaps between ascending ids, all lowest bytes first, as the others are nearly all zero."""
-    gaps = alphabet.copy()
-    gaps[1:] -= alphabet[:-1]
-    packer = zlib.compressobj(wbits=-9, memLevel=4, strategy=zlib.Z_RLE)
-    return packer.compress(gaps.view(np.uint8).reshape(-1, ID_BYTES).T.tobytes()) + packer.flush()
-
-
-def _inflate(listed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(listed, wbits=-9), np.uint8).reshape(ID_BYTES, -1)
-    return np.frombuffer(planes.T.tobytes(), ID_TYPE).cumsum(dtype=ID_TYPE)
+def _shape(n_ids: int) -> tuple[int, int]:
+    """A block's lanes and steps. More lanes are quicker, but each costs some eight bytes."""
+    lanes = isqrt(n_ids)
+    return lanes, -(-n_ids // lanes)
 
 
 class _Model:
-    """The independent models of many blocks, with one element per block in every argument and result.
+    """The model of one block, with one element per lane in every argument and result.
 
-    A symbol is an id's place in its block's alphabet. Its frequency is its count, plus the weight of each higher
-    order that predicts it. The time goes into cache misses, so all that is known of a symbol shares one small row.
+    A symbol is an id's place among the block's distinct ids. Its frequency is its scaled count, plus the weight of
+    each higher order that predicts it. Counts and weights are brought up to date whenever the steps have doubled.
     """
 
-    _BELOW, _COUNT, _FOLLOWER, _HASH = range(4)
-
-    def __init__(self, alphabets: Sequence[np.ndarray]):
-        blocks = np.arange(len(alphabets))
-        self._sizes = np.array([len(alphabet) for alphabet in alphabets])
-        self._first_row = offsets_of(self._sizes)[:-1]
-        self._first_slot, self._first_pattern = blocks * _ORDER_2_SLOTS, blocks * _PATTERNS
-        self._rows = np.zeros((self._sizes.sum(), 4), np.int16)
-        self._rows[:, self._COUNT] = 1
-        self._rows[:, self._HASH] = (np.arange(len(self._rows)) - self._first_row.repeat(self._sizes)) * _ORDER_2_FACTOR
-        self._below, self._after_one = self._rows[:, self._BELOW], self._rows[:, self._FOLLOWER]
-        self._after_two = np.zeros(len(blocks) * _ORDER_2_SLOTS, np.int16)
-        self._context_1, self._context_2 = self._first_row, self._first_slot
-        self._guess_1 = self._guess_2 = self._hashed_previous = np.zeros(len(blocks), np.int16)
-        self._outcomes = np.zeros(len(blocks), np.uint8)
-        tallies = [_FIRST_TALLIES[(pattern & 0b1010).bit_count()] for pattern in range(_PATTERNS)]
-        self._tallies = np.tile(tallies, (len(blocks), 1))
-        self._unlearned: list[tuple[np.ndarray, np.ndarray]] = []
+    def __init__(self, symbols: int, lanes: int):
+        self._counts = np.zeros(symbols, np.int64)
+        self._after_one, self._after_two = np.zeros(symbols, np.int32), np.zeros(_ORDER_2_SLOTS, np.int32)
+        self._context_1 = self._context_2 = np.zeros(lanes, np.int64)
+        self._was_right = np.zeros(lanes, np.uint8)
+        # Four rows per previous symbol: whether order 2 was right about it, and whether both orders now agree.
+        self._tallies = np.tile(_FIRST_TALLIES, (4 * symbols, 1))
         self._steps = 0
         self._derive_frequencies()
 
     def predict(self) -> np.ndarray:
         """Mix the distribution of the next symbol. Returns the sum of its frequencies."""
-        pattern = self._first_pattern + (self._outcomes & (_PATTERNS - 1))
-        self._weight_1, self._weight_2 = self._weights.take(pattern, axis=1)
-        return self._counted + self._weight_1 + self._weight_2
+        self._guess_1, self._guess_2 = self._after_one.take(self._context_1), self._after_two.take(self._context_2)
+        confidence = self._was_right + self._was_right + (self._guess_1 == self._guess_2).view(np.uint8)
+        self._row = (self._context_1 << 2) + confidence
+        self._weight_1, self._weight_2 = self._weights_1.take(self._row), self._weights_2.take(self._row)
+        return self._weight_1 + self._weight_2 + self._below[-1]
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose frequencies hold ``point``: takes out the weights again and looks up the counts."""
-        if self._owners is None:
-            symbols = np.arange(len(self._rows)) - self._first_row.repeat(self._sizes)
-            self._owners = symbols.astype(np.int16).repeat(self._rows[:, self._COUNT])
         point = point.astype(np.int32)
-        start_1 = self._look_up(self._first_row + self._guess_1)[self._BELOW]
-        start_2 = self._look_up(self._first_row + self._guess_2)[self._BELOW]
-        start_2 = start_2 + self._weight_1 * (self._guess_1 < self._guess_2)
+        start_2 = self._below.take(self._guess_2) + self._weight_1 * (self._guess_1 < self._guess_2)
         point = np.maximum(np.minimum(point, start_2), point - self._weight_2)
-        point = np.maximum(np.minimum(point, start_1), point - self._weight_1)
-        return self._owners.take(self._first_owner + point)
+        point = np.maximum(np.minimum(point, self._below.take(self._guess_1)), point - self._weight_1)
+        return self._owners.take(point)
 
     def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn ``symbol``. Returns the sum of the frequencies that were predicted below it, and its own."""
-        self._after_one[self._context_1] = self._after_two[self._context_2] = symbol
-        self._context_1 = self._first_row + symbol
-        below, count, follower, hashed = self._look_up(self._context_1)
-
+        index = symbol.astype(np.int64)
         hit_1, hit_2 = self._guess_1 == symbol, self._guess_2 == symbol
-        start = below + self._weight_1 * (self._guess_1 < symbol) + self._weight_2 * (self._guess_2 < symbol)
-        frequency = count + self._weight_1 * hit_1 + self._weight_2 * hit_2
-        for hit in (hit_2, hit_1):
-            self._outcomes = self._outcomes + self._outcomes + hit.view(np.uint8)
-
-        self._context_2 = self._first_slot + ((self._hashed_previous + symbol) & (_ORDER_2_SLOTS - 1))
-        self._guess_1, self._guess_2 = follower.copy(), self._after_two.take(self._context_2)
-        self._hashed_previous = hashed
+        weights_below = self._weight_1 * (self._guess_1 < symbol) + self._weight_2 * (self._guess_2 < symbol)
+        start = self._below.take(index) + weights_below
+        frequency = self._frequencies.take(index) + self._weight_1 * hit_1 + self._weight_2 * hit_2
+
+        # Of several lanes in the same context, the last one stays.
+        self._after_one.put(self._context_1, symbol)
+        self._after_two.put(self._context_2, symbol)
+        self._context_1, self._context_2 = index, (self._context_1 * _ORDER_2_FACTOR + index) & (_ORDER_2_SLOTS - 1)
+        self._was_right = hit_2.view(np.uint8)
+        np.add.at(self._counts, index, 1)
+        outcome = self._was_right + self._was_right + hit_1.view(np.uint8)
+        np.add.at(self._tallies.ravel(), (self._row << 2) + outcome, 1)
         self._steps += 1
-        if self._steps <= _REFRESHES[-1]:
-            self._unlearned.append((symbol, self._outcomes))
-        if self._steps in _REFRESHES:
-            self._count_recent()
+        if self._steps.bit_count() == 1:
             self._derive_frequencies()
         return start, frequency
 
-    def _look_up(self, rows: np.ndarray) -> np.ndarray:
-        """The four fields of these rows, each row fetched as one 64-bit word."""
-        return self._rows.view(np.int64).take(rows)[:, None].view(np.int16).T
-
-    def _count_recent(self) -> None:
-        symbols, outcomes = (_transposed(np.array(steps)) for steps in zip(*self._unlearned))
-        self._unlearned.clear()
-        rows = self._first_row[:, None] + symbols
-        self._rows[:, self._COUNT] += np.bincount(rows.ravel(), minlength=len(self._rows))
-        cells = self._first_pattern[:, None] * _OUTCOMES + (outcomes & (_PATTERNS * _OUTCOMES - 1))
-        self._tallies += np.bincount(cells.ravel(), minlength=self._tallies.size).reshape(-1, _OUTCOMES)
-
     def _derive_frequencies(self) -> None:
         """Give each higher order the odds against order 0 that it has earned; a common hit counts half for both."""
-        self._counted = (self._sizes + self._steps).astype(np.int32)
-        self._first_owner, self._owners = offsets_of(self._counted)[:-1], None
-        self._below[:] = offsets_of(self._rows[:, self._COUNT])[:-1] - self._first_owner.repeat(self._sizes)
-        neither, only, both = np.split(self._tallies, [1, 3], axis=1)
-        counted = self._counted.repeat(_PATTERNS)[:, None]
-        self._weights = (counted * (2 * only + both) // (2 * neither)).T.astype(np.int32, order="C")
+        symbols = len(self._counts)
+        scaled = self._counts * _UNITS_PER_ID * symbols // (self._counts.sum() + symbols)
+        self._frequencies = (1 + scaled).astype(np.int32)
+        self._below = offsets_of(self._frequencies).astype(np.int32)
+        self._owners = np.arange(symbols, dtype=np.int32).repeat(self._frequencies)
+        neither, *only, both = self._tallies.T
+        weights = self._below[-1] * (2 * np.array(only) + both) // (2 * neither)
+        self._weights_1, self._weights_2 = np.minimum(weights, _MAX_WEIGHT).astype(np.int32)
 
 
-def _encode(symbols: np.ndarray, model: _Model) -> list[np.ndarray]:
-    """The words of each row of ``symbols``.
+def _encode(symbols: np.ndarray, model: _Model) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all rows of ``symbols``, and how many each has.
 
-    The coded number is a sum of terms two words wide, each one word further down. They are added up at the end.
+    A coded number is a sum of terms two words wide, each one word further down. They are added up at the end.
     """
-    blocks, steps = symbols.shape
-    low, width = np.zeros(blocks, np.int64), np.full(blocks, _FULL_WIDTH)
-    terms = np.empty(blocks * (steps + 2), np.int64)
-    starts = np.arange(blocks) * (steps + 2)
+    lanes, steps = symbols.shape
+    low, width = np.zeros(lanes, np.int64), np.full(lanes, _FULL_WIDTH)
+    terms = np.empty(lanes * (steps + 2), np.int64)
+    starts = np.arange(lanes) * (steps + 2)
     ends = starts.copy()
 
     def shift_out(due: np.ndarray) -> None:
@@ -235,26 +173,25 @@ def _encode(symbols: np.ndarray, model: _Model) -> list[np.ndarray]:
         shift_out(due)
         width[due] <<= _WORD_BITS
     for _ in range(2):
-        shift_out(np.arange(blocks))
+        shift_out(np.arange(lanes))
 
     terms = np.concatenate([terms[start:end] for start, end in zip(starts, ends)])
-    written = terms >> _WORD_BITS
-    written[1:] += terms[:-1].astype(np.uint32)
-    carrying = np.flatnonzero(written >> _WORD_BITS)
+    words = terms >> _WORD_BITS
+    words[1:] += terms[:-1].astype(np.uint32)
+    carrying = np.flatnonzero(words >> _WORD_BITS)
     while len(carrying):
-        written[carrying] -= 1 << _WORD_BITS
-        written[carrying - 1] += 1
-        carrying = carrying[written[carrying - 1] >> _WORD_BITS > 0] - 1
-    return np.split(written.astype("<u4"), np.cumsum(ends - starts)[:-1])
+        words[carrying] -= 1 << _WORD_BITS
+        words[carrying - 1] += 1
+        carrying = carrying[words[carrying - 1] >> _WORD_BITS > 0] - 1
+    return words.astype("<u4"), ends - starts
 
 
-def _decode(streams: list[np.ndarray], steps: int, model: _Model) -> np.ndarray:
-    """The reverse of ``_encode``. ``rest`` is how far the coded number lies above the interval's lower end."""
-    words = np.concatenate(streams)
-    starts = offsets_of([len(stream) for stream in streams])[:-1]
-    rest, width = words[starts].astype(np.int64) << _WORD_BITS | words[starts + 1], np.full(len(streams), _FULL_WIDTH)
+def _decode(words: np.ndarray, lane_sizes: np.ndarray, steps: int, model: _Model) -> np.ndarray:
+    """The reverse of ``_encode``. ``rest`` is how far a coded number lies above the lower end of its interval."""
+    starts = offsets_of(lane_sizes)[:-1]
+    rest, width = words[starts].astype(np.int64) << _WORD_BITS | words[starts + 1], np.full(len(starts), _FULL_WIDTH)
     unread = starts + 2
-    symbols = np.empty((steps, len(streams)), np.int16)
+    symbols = np.empty((steps, len(starts)), np.int32)
     for symbol in symbols:
         unit = width // model.predict()
         symbol[:] = model.symbol_at(rest // unit)
@@ -269,7 +206,7 @@ def _decode(streams: list[np.ndarray], steps: int, model: _Model) -> np.ndarray:
     return _transposed(symbols)
 
 
-def _transposed(table: np.ndarray, rows_at_once: int = 32) -> np.ndarray:
+def _transposed(table: np.ndarray, rows_at_once: int = 16) -> np.ndarray:
     """A transposed copy, made in strips that fit the processor's cache."""
     result = np.empty(table.shape[::-1], table.dtype)
     for start in range(0, len(table), rows_at_once):

@@ -1,7 +1,7 @@
 """A corpus as range-coded token ids, in ascending order of ``doc_id``.
 
-The files are Parquet, which gives atomic writes on any file system and splittable reads. Each row is a frame: whole
-documents of about ``FRAME_IDS`` ids together, cut into the independent blocks of ``range_coder``.
+The files are Parquet, which gives atomic writes on any file system and splittable reads. Each row is a frame of whole
+documents. It is one independent block of ``range_coder``, or several if a document is very long.
 
 =========  ==========================================================
 part       the range of ``doc_id`` that one task wrote, from 0
@@ -15,9 +15,8 @@ blocks     the compressed ids
 
 import re
 from codecs import charmap_decode
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
-from typing import NamedTuple, TypeVar
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +26,18 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from packhouse.llm.batches import flat, from_flat, offsets_of, prepare_workers, slices
 from packhouse.llm.pieces import SLICE_BYTES, PieceMemo
-from packhouse.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
+from packhouse.llm.range_coder import MAX_BLOCK_IDS, CorruptBlock, decode_block, encode_block
 from packhouse.llm.text import whole_text
 from packhouse.llm.vocabulary import ID_BYTES, ID_TYPE, byte_characters, load_tokenizer, per_worker
 from packhouse.operators.joins import in_ranges
 
-Item = TypeVar("Item")
-
-FRAME_IDS = 2**18
-
-# A task codes frames of about this many ids side by side.
-_IDS_AT_ONCE = 2**23
+# Frames are large, so Parquet must look at its buffers after each one, and a reader should get only a few at once.
+_PARQUET_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.block.size": 2**24,
+}
 
 # Latin letters after an optional blank, which the usual byte-level splitting leaves in one piece.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
@@ -59,12 +59,17 @@ class _Document(NamedTuple):
     ids: np.ndarray
 
 
-def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id: int) -> None:
+def write_token_files(
+    docs: DataFrame, path: str, vocabulary_path: str, end_id: int, block_ids: int = MAX_BLOCK_IDS // 2
+) -> None:
     """Encode each whole text with the ``tokenizers`` library, append ``end_id`` and write the new folder ``path``.
 
     A null or empty text is the end id alone. Null ids come first, rows with equal ids follow a hash of their texts,
     and repeated rows are all written. Other columns are not stored. An empty table gives a folder without frames.
+    A block ends with the document that brings it to ``block_ids``; smaller ones are quicker to seek and compress less.
     """
+    if not 0 < 2 * block_ids <= MAX_BLOCK_IDS:
+        raise ValueError(f"block_ids must be from 1 to {MAX_BLOCK_IDS // 2}")
     encoder = per_worker(piece_encoder, vocabulary_path)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
@@ -78,10 +83,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id:
     prepare_workers()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     ordered = in_ranges(texts, "doc_id", F.xxhash64("text"))
-    frames = ordered.mapInArrow(lambda batches: _compress(tokenize(batches)), _FRAME_COLUMNS)
-    # Frames are large, so Parquet must look at its buffers after each one, not after each hundred.
-    options = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
-    frames.withColumn("part", F.spark_partition_id()).write.options(**options).parquet(path, compression="none")
+    frames = ordered.mapInArrow(lambda batches: _compress(tokenize(batches), block_ids), _FRAME_COLUMNS)
+    frames.withColumn("part", F.spark_partition_id()).write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -121,54 +124,44 @@ def piece_encoder(definition: str) -> PieceMemo:
     return PieceMemo(encode)
 
 
-def _compress(documents: Iterable[_Document]) -> Iterator[pa.RecordBatch]:
+def _compress(documents: Iterable[_Document], block_ids: int) -> Iterator[pa.RecordBatch]:
     """The frames of one part."""
     offset = 0
-    frames = map(_joined, _runs(documents, lambda document: len(document.ids), FRAME_IDS))
-    for run in _runs(frames, lambda frame: frame["n_ids"], _IDS_AT_ONCE):
-        coded = iter(encode_blocks([block for frame in run for block in frame["blocks"]]))
-        for frame in run:
-            frame.update(offset=offset, blocks=list(islice(coded, len(frame["blocks"]))))
-            offset += frame["n_ids"]
-        yield pa.RecordBatch.from_pylist(run, _FRAME_SCHEMA)
-
-
-def _joined(documents: list[_Document]) -> dict:
-    """A frame whose blocks are not yet compressed."""
-    ids = np.concatenate([document.ids for document in documents])
-    return {
-        "n_ids": len(ids),
-        "doc_ids": [document.doc_id for document in documents],
-        "lengths": [len(document.ids) for document in documents],
-        "blocks": [ids[start : start + BLOCK_IDS] for start in range(0, len(ids), BLOCK_IDS)],
-    }
+    for run in _runs(documents, block_ids):
+        ids = np.concatenate([document.ids for document in run])
+        frame = {
+            "offset": offset,
+            "n_ids": len(ids),
+            "doc_ids": [document.doc_id for document in run],
+            "lengths": [len(document.ids) for document in run],
+            "blocks": [encode_block(block) for block in np.array_split(ids, max(1, len(ids) // block_ids))],
+        }
+        yield pa.RecordBatch.from_pylist([frame], _FRAME_SCHEMA)
+        offset += len(ids)
 
 
 def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents of any frames, whose ``offset`` counts from the start of the corpus."""
-    frames = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-    for run in _runs(frames, lambda frame: frame["n_ids"], _IDS_AT_ONCE):
-        decoded = iter(decode_blocks([block for frame in run for block in frame["blocks"]]))
-        for frame in run:
-            ids, offsets = np.concatenate(list(islice(decoded, len(frame["blocks"])))), offsets_of(frame["lengths"])
-            if not len(ids) == offsets[-1] == frame["n_ids"]:
-                raise CorruptBlock("the blocks of a frame don't add up to its documents")
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(frame["doc_ids"], pa.int64()),
-                    "start": frame["offset"] + offsets[:-1],
-                    "n_tokens": np.diff(offsets),
-                    "ids": from_flat(ids, offsets),
-                }
-            )
-
-
-def _runs(items: Iterable[Item], size: Callable[[Item], int], enough: int) -> Iterator[list[Item]]:
-    """Consecutive items, each run ending as soon as its sizes reach ``enough``."""
+    for frame in (frame for batch in batches for frame in batch.to_pylist()):
+        ids, offsets = np.concatenate([decode_block(block) for block in frame["blocks"]]), offsets_of(frame["lengths"])
+        if not len(ids) == offsets[-1] == frame["n_ids"]:
+            raise CorruptBlock("the blocks of a frame don't add up to its documents")
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(frame["doc_ids"], pa.int64()),
+                "start": frame["offset"] + offsets[:-1],
+                "n_tokens": np.diff(offsets),
+                "ids": from_flat(ids, offsets),
+            }
+        )
+
+
+def _runs(documents: Iterable[_Document], enough: int) -> Iterator[list[_Document]]:
+    """Consecutive documents, each run ending as soon as it has ``enough`` ids."""
     run, total = [], 0
-    for item in items:
-        run.append(item)
-        total += size(item)
+    for document in documents:
+        run.append(document)
+        total += len(document.ids)
         if total >= enough:
             yield run
             run, total = [], 0

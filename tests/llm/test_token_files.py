@@ -6,11 +6,10 @@ from itertools import accumulate
 import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
-from pyspark.sql import functions as F
 
 from packhouse.llm.queries import BYTE_VOCABULARY
-from packhouse.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
-from packhouse.llm.token_files import FRAME_IDS, read_token_files, write_token_files
+from packhouse.llm.range_coder import CorruptBlock, decode_block, encode_block
+from packhouse.llm.token_files import read_token_files, write_token_files
 from packhouse.llm.vocabulary import ID_TYPE, tokenizer_file
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.llm.test_tokenization import loaded, unpacked
@@ -20,35 +19,31 @@ IDS = strategies.integers(0, 3) | strategies.integers(0, 250_000)
 
 
 def block(ids) -> np.ndarray:
-    return np.resize(np.array(ids, ID_TYPE), BLOCK_IDS)
+    return np.resize(np.array(ids, ID_TYPE), 250_001)
 
 
 def bits_per_id(ids: np.ndarray) -> float:
-    return 8 * len(encode_blocks([ids])[0]) / len(ids)
+    return 8 * len(encode_block(ids)) / len(ids)
 
 
-@settings(max_examples=60, deadline=None, database=None, derandomize=True)
-@given(strategies.lists(strategies.lists(IDS, min_size=1, max_size=150), min_size=1, max_size=5))
-def test_any_short_blocks_come_back(blocks):
-    stored = encode_blocks([np.array(ids, ID_TYPE) for ids in blocks])
-    assert [ids.tolist() for ids in decode_blocks(stored)] == blocks
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
+@given(strategies.lists(IDS, min_size=1, max_size=300))
+def test_any_short_block_comes_back(ids):
+    assert decode_block(encode_block(np.array(ids, ID_TYPE))).tolist() == ids
 
 
-def test_full_blocks_of_extreme_kinds_come_back_in_any_selection():
+def test_long_blocks_of_extreme_kinds_come_back():
     random = np.random.default_rng(0)
-    surprise = np.append(np.full(BLOCK_IDS - 1, 9), 1)
-    kinds = [[7], [0, *[9] * BLOCK_IDS], surprise, random.permutation(BLOCK_IDS) * 60, [1, 2, 1, 3]]
-    blocks = [*map(block, kinds), *(block(random.zipf(1.2, BLOCK_IDS) % 50_000) for _ in range(40))]
-    stored = encode_blocks(blocks)
-    assert np.array_equal(decode_blocks(stored), blocks)
-    assert np.array_equal(decode_blocks(stored[:2:-7]), blocks[:2:-7])
-    assert encode_blocks(blocks[9:10]) == stored[9:10]
+    surprises = [*[9] * 99_999, 0], [*[0] * 99_999, 9]
+    varied = random.permutation(250_001), random.zipf(1.2, 10**5) % 50_000
+    for ids in map(block, [[7], [1, 2, 1, 3], *surprises, *varied]):
+        assert np.array_equal(decode_block(encode_block(ids)), ids)
 
 
 def test_each_order_of_context_shortens_what_it_can_predict():
     random = np.random.default_rng(0)
-    evenly = bits_per_id(block(random.integers(64, size=BLOCK_IDS)))
-    mostly_one_id = bits_per_id(block(random.integers(64, size=BLOCK_IDS) * (random.random(BLOCK_IDS) < 0.2)))
+    evenly = bits_per_id(block(random.integers(64, size=250_001)))
+    mostly_one_id = bits_per_id(block(random.integers(64, size=250_001) * (random.random(250_001) < 0.2)))
     told_by_one_id = bits_per_id(block(random.permutation(64)))
     told_by_two_ids = bits_per_id(block(np.concatenate([random.permutation(64) for _ in range(3)])))
     assert 6 < evenly < 6.3
@@ -57,24 +52,25 @@ def test_each_order_of_context_shortens_what_it_can_predict():
     assert told_by_two_ids < 1.8
 
 
-def test_prose_gets_shorter_than_by_deflate():
-    ids = block(loaded(BYTE_VOCABULARY)[0].encode(prose(0, 3000)).ids)
+def test_prose_gets_shorter_than_by_deflate_or_any_code_of_order_zero():
+    ids = np.array(loaded(BYTE_VOCABULARY)[0].encode(prose(0, 100_000)).ids, ID_TYPE)
+    shares = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert bits_per_id(ids) < -shares @ np.log2(shares)
     assert bits_per_id(ids) < 8 * len(zlib.compress(ids.astype("<u2").tobytes(), 9)) / len(ids)
 
 
 def test_every_damaged_byte_and_a_cut_block_are_noticed():
-    (stored,) = encode_blocks([np.arange(40, dtype=ID_TYPE)])
+    stored = encode_block(np.arange(40, dtype=ID_TYPE))
     flipped = (stored[:place] + bytes([stored[place] ^ 4]) + stored[place + 1 :] for place in range(len(stored)))
     for damaged in (*flipped, stored[:-4], b""):
         with pytest.raises(CorruptBlock):
-            decode_blocks([damaged])
+            decode_block(damaged)
 
 
 def test_files_hold_all_odd_rows_in_order_of_their_ids(spark, tmp_path):
-    longer_than_a_frame = documents(spark, ["1 2 " * (FRAME_IDS // 2 + 9)]).withColumn("doc_id", F.lit(50))
-    docs = odd_documents(spark, "part", "offset").unionByName(longer_than_a_frame, allowMissingColumns=True)
+    docs = odd_documents(spark, "part", "offset").repartition(3)
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(docs.repartition(3), str(tmp_path / "tokens"), tokenizer_file(BYTE_VOCABULARY), end_id=2)
+        write_token_files(docs, str(tmp_path / "tokens"), tokenizer_file(BYTE_VOCABULARY), end_id=2, block_ids=1000)
     rows = read_token_files(spark, str(tmp_path / "tokens")).orderBy("start").collect()
 
     library = loaded(BYTE_VOCABULARY)[0]

@@ -64,10 +64,10 @@ def test_a_memo_computes_a_piece_again_only_after_forgetting_it():
         computed.extend(pieces)
         return pa.array(map(len, pieces), pa.int32())
 
-    memo = PieceMemo(lengths, max_bytes=6)
-    for text in ("aa bb bb", "aa cc", "aa cc bb"):
+    memo = PieceMemo(lengths, max_bytes=20)
+    for text in ("aa bb bb", "aa bb", "aa cc", "", "aa cc bb"):
         assert memo.per_piece(pa.array([text]))[0].to_pylist() == list(map(len, cut(pa.array([text]))[0].to_pylist()))
-    assert computed == ["aa", " bb", " cc", " bb"]
+    assert computed == ["", "aa", " bb", " cc", " bb"]
 
 
 def test_odd_rows_are_encoded_decoded_and_counted(spark):
