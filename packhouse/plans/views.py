@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.operators import anomalies, kpis, lifecycle
 from packhouse.operators.governance import CUSTOMER_POLICY
+from packhouse.plans.gold import read_anomalies
 from packhouse.session import side_by_side
 from packhouse.sources.warehouse import Warehouse
 
@@ -57,10 +58,20 @@ def offer_views(warehouse: Warehouse, only: Iterable[str] | None = None) -> list
     return names
 
 
-def read_view(warehouse: Warehouse, name: str) -> DataFrame:
-    """Offer a view or gold table, and read it by its name."""
+def offer_and_compute(warehouse: Warehouse, name: str) -> DataFrame:
+    """Offer one of the ``VIEWS`` for later queries, and return what it shows now."""
     offer_views(warehouse, [name])
-    return warehouse.spark.table(name)
+    return compute(warehouse, name)
+
+
+def compute(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows that one of the ``VIEWS`` shows now."""
+    statement, inputs = VIEWS[name]
+
+    def read(table: str) -> DataFrame:
+        return read_anomalies(warehouse) if table == "anomalies" else warehouse.gold(table).read()
+
+    return warehouse.spark.sql(statement, **{role: read(table) for role, table in inputs.items()})
 
 
 def _table_sql(warehouse: Warehouse, name: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.entities import EVENTS, ORDERS
 from packhouse.operators import lifecycle, process, sketches
-from packhouse.plans.views import read_view
+from packhouse.plans.views import offer_and_compute
 from packhouse.queries.inputs import FIRST_DAY, LAST_DAY, RUN_TIME, Inputs
 from packhouse.queries.silver import SILVER_EVENTS_SQL, SILVER_ORDERS_SQL
 
@@ -14,7 +14,7 @@ SCAN_ORDER_SQL = f"event_time NULLS LAST, event_id NULLS LAST, {_STAGE_NO_SQL}"
 
 def order_lifecycle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The view of when each order was first picked, packed, checked and shipped."""
-    return read_view(Inputs(spark, sf_dir).built(ORDERS, EVENTS), "order_lifecycle")
+    return offer_and_compute(Inputs(spark, sf_dir).built(ORDERS, EVENTS), "order_lifecycle")
 
 
 def lifecycle_sql(orders: str, events: str) -> str:

@@ -1,4 +1,4 @@
-"""The indicator views, each read by name over freshly published gold tables."""
+"""The indicator views, each offered by name over freshly published gold tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,7 @@ from packhouse.functions.clock import moment
 from packhouse.operators.history import EMPLOYEE_HISTORY
 from packhouse.plans.gold import rebuild_anomalies
 from packhouse.plans.raw_stock import add_scores
-from packhouse.plans.views import read_view
+from packhouse.plans.views import offer_and_compute
 from packhouse.queries.anomalies import ANOMALIES_REBUILD_SQL
 from packhouse.queries.dimensions import EMPLOYEE_VERSIONS_SQL
 from packhouse.queries.fulfilment import ORDER_LIFECYCLE_SQL
@@ -23,7 +23,7 @@ def rounded_sql(numerator: str, denominator: str) -> str:
 
 def kpi_sla(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The percentage of orders shipped by their promised date."""
-    return read_view(Inputs(spark, sf_dir).built(ORDERS, EVENTS), "kpi_sla")
+    return offer_and_compute(Inputs(spark, sf_dir).built(ORDERS, EVENTS), "kpi_sla")
 
 
 KPI_SLA_SQL = f"""
@@ -34,7 +34,7 @@ FROM ({ORDER_LIFECYCLE_SQL})
 
 def kpi_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Events per hour, in ascending order of the hours."""
-    return read_view(Inputs(spark, sf_dir).built(EVENTS), "kpi_throughput")
+    return offer_and_compute(Inputs(spark, sf_dir).built(EVENTS), "kpi_throughput")
 
 
 KPI_THROUGHPUT_SQL = f"""
@@ -48,7 +48,7 @@ def kpi_productivity(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
     warehouse = inputs.built(EVENTS)
     inputs.store_all_versions(warehouse, EMPLOYEE_HISTORY)
-    return read_view(warehouse, "kpi_productivity")
+    return offer_and_compute(warehouse, "kpi_productivity")
 
 
 KPI_PRODUCTIVITY_SQL = f"""
@@ -65,7 +65,7 @@ def kpi_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
     warehouse = inputs.built(INVENTORY)
     add_scores(warehouse, inputs.raw(INVENTORY).distinct().withColumn("loaded_at", moment(RUN_TIME)))
-    return read_view(warehouse, "kpi_inventory")
+    return offer_and_compute(warehouse, "kpi_inventory")
 
 
 _COVERED_SQL = rounded_sql("100 * count(*) FILTER (reserved_qty <= on_hand_qty)", "count(*)")
@@ -80,7 +80,7 @@ def kpi_anomaly_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct flagged ids per hundred orders, across issue types and within them."""
     warehouse = Inputs(spark, sf_dir).built(ORDERS, EVENTS, INVENTORY)
     rebuild_anomalies(warehouse, RUN_TIME)
-    return read_view(warehouse, "kpi_anomaly_rate")
+    return offer_and_compute(warehouse, "kpi_anomaly_rate")
 
 
 _ORDER_COUNT_SQL = f"(SELECT count(*) FROM ({SILVER_ORDERS_SQL}))"

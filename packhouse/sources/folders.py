@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Options for writing a folder whose completeness is known otherwise, which needs no ``_SUCCESS`` file.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names passed to its methods are relative to it."""

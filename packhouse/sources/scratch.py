@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packhouse.sources.folders import TemporaryFolder
+from packhouse.sources.folders import WITHOUT_MARKER, TemporaryFolder
 
 # Stores rows and reads them back: ``materialize``, or the ``keep`` of a ``Workspace``.
 Keep = Callable[[DataFrame], DataFrame]
@@ -70,5 +70,5 @@ def staged(spark: SparkSession, batch: DataFrame, *partition_by: str) -> Iterato
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: TemporaryFolder, *partition_by: str) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.options(**WITHOUT_MARKER).parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)

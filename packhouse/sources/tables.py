@@ -17,13 +17,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from packhouse.operators.joins import in_ranges, lookup
 from packhouse.sources import live_sql
-from packhouse.sources.folders import Folder
+from packhouse.sources.folders import WITHOUT_MARKER, Folder
 from packhouse.sources.ranges import KeyRanges
 
 # Once a table has this many plain folders, or patches, its next change first folds the small ones into one.
@@ -319,8 +319,9 @@ class Table:
         return {folder: size}
 
     @staticmethod
-    def _writer(rows: DataFrame, version: _Version):
-        return rows.write.options(**{"parquet.page.row.count.limit": _PAGE_ROWS} if version.sorted_by else {})
+    def _writer(rows: DataFrame, version: _Version) -> DataFrameWriter:
+        small_pages = {"parquet.page.row.count.limit": _PAGE_ROWS} if version.sorted_by else {}
+        return rows.write.options(**WITHOUT_MARKER, **small_pages)
 
     def _scan(self, folders: Sequence[str], schema: StructType | str, **options: str) -> DataFrame:
         paths = [f"{self._root.path}/{name}" for name in folders]

@@ -9,6 +9,11 @@ from tests.odd_data import write_odd_source
 from tests.support import Source
 
 
+def pytest_itemcollected(item):
+    if item.get_closest_marker("load_by_load") and item.callspec.params["folder"] == "sample_dir":
+        item.add_marker("thorough")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = start_session(

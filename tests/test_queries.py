@@ -33,7 +33,8 @@ def folder(request) -> str:
 def result_of(spark, folder, request) -> Iterator[Callable[[Callable], list[dict]]]:
     """Runs the queries of all selected tests side by side, since on small data one alone leaves most cores idle."""
     tests = (test for test in request.session.items if "result_of" in test.fixturenames)
-    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    of_folder = (test for test in tests if request.getfixturevalue(test.callspec.params["folder"]) == folder)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in of_folder)
 
     def run(query: Callable) -> list[dict]:
         return records(query(spark.newSession(), folder))
@@ -44,6 +45,7 @@ def result_of(spark, folder, request) -> Iterator[Callable[[Callable], list[dict
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.load_by_load
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -62,6 +64,7 @@ def test_query_reports_gold_as_it_is_after_each_load(result_of, folder, query, s
     assert_same_rows(result_of(query), expected)
 
 
+@pytest.mark.load_by_load
 @pytest.mark.parametrize("query", [live.anomaly_history])
 def test_episodes_are_the_stretches_of_full_rebuilds_that_have_a_finding(result_of, folder, query):
     loads = sorted(load["loaded_at"] for load in run_sql(folder, runs.LOADS_SQL))

@@ -40,7 +40,7 @@ def test_views_offered_once_follow_what_another_session_writes(spark, warehouse)
 
 def test_a_view_whose_tables_are_missing_is_not_offered(warehouse):
     with pytest.raises(LookupError, match="kpi_sla"):
-        views.read_view(warehouse, "kpi_sla")
+        views.offer_views(warehouse, ["kpi_sla"])
 
 
 def test_any_role_but_the_administrator_sees_one_state_with_contacts_masked_from_its_next_query(spark, warehouse):
@@ -56,8 +56,10 @@ def test_any_role_but_the_administrator_sees_one_state_with_contacts_masked_from
     assert_same_rows(read_dimension(warehouse, CUSTOMER_HISTORY).select(*CUSTOMERS.columns), people)
 
 
-def test_dashboards_become_catalog_tables_that_follow_each_publication(spark, warehouse, odd_dir):
+def test_a_build_offers_the_views_and_its_dashboards_become_catalog_tables(spark, warehouse, odd_dir):
     first_build.build(warehouse, Extract(spark, odd_dir).raw, RUN_TIME)
+    for name in views.VIEWS:
+        assert_same_rows(spark.table(name), views.compute(warehouse, name))
     spark.sql("CREATE SCHEMA boards")
     serving.publish_dashboards(warehouse, "boards")
     for name in ("executive_kpi_cards", "order_trend", "order_funnel", "inventory_insights", "anomaly_detail"):
