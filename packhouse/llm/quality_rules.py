@@ -1,5 +1,7 @@
 """Readable quality rules: two fixed ones, then a decision list learned from labels. No Python runs per row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """
     text = whole_text()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = F.struct(text.alias("text"), words_of(text).alias("words"), lines.alias("lines"))
+    # The few characters that any count looks for, so that only one pass reads them all.
+    marks = F.regexp_replace(text, "[a-z ]+", "")
+    parts = F.struct(marks.alias("marks"), words_of(text).alias("words"), lines.alias("lines"))
     return with_fields(docs, bind(bind(parts, _counts), _with_ratios))
 
 
@@ -71,7 +75,7 @@ def _base_failed() -> Column:
 
 def _counts(parts: Column) -> Column:
     def characters(pattern: str) -> Column:
-        return F.length(parts["text"]) - F.length(F.regexp_replace(parts["text"], f"{pattern}+", ""))
+        return F.length(parts["marks"]) - F.length(F.regexp_replace(parts["marks"], f"{pattern}+", ""))
 
     counts = {
         "n_words": F.size(parts["words"]),
@@ -88,18 +92,35 @@ def _counts(parts: Column) -> Column:
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together, so a text of ``n`` words takes ``n log n`` steps."""
+    """Sorting brings equal windows together, so a text of ``n`` words takes ``n log n`` steps.
+
+    Numbers sort faster than texts. So each window's hash and place make one number, and only the windows that share a
+    hash are then compared themselves.
+    """
+
+    def numbered(window: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(window).cast("long"), 32) + start
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(windows[start].alias("window"), start.alias("start"))
+
+    suspects = _with_twin(F.transform(windows, numbered), lambda number: F.shiftright(number, 32))
+    starts = _with_twin(F.transform(suspects, spelled), lambda entry: entry["window"])["start"]
+    positions = F.transform(starts, lambda start: F.array(*(start + step for step in range(_REPEAT_WINDOW))))
+    return F.size(F.array_distinct(F.flatten(positions)))
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key``, which must lead their order, with another."""
 
-    def covered(ordered: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+            return (key(entry) == key(F.get(ordered, place - 1))) | (key(entry) == key(F.get(ordered, place + 1)))
 
-        starts = F.filter(ordered, has_twin)["start"]
-        positions = F.transform(starts, lambda start: F.array(*(start + step for step in range(_REPEAT_WINDOW))))
-        return F.size(F.array_distinct(F.flatten(positions)))
+        return F.filter(ordered, has_twin)
 
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    return bind(F.sort_array(placed), covered)
+    return bind(F.sort_array(entries), twins)
 
 
 def _with_ratios(counts: Column) -> Column:
