@@ -94,6 +94,24 @@ TEXTS = {
     "Zlib": _ZLIB,
 }
 
+# The digests that ``licenses.license_digests`` gives the long licences, from the texts in Debian's common-licenses.
+# A second one is of the text without its appendix on how to apply it. A GNU text alone grants no later version.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": ("cb3fccef5e9104de44a4776a1ba44a6c", "e801bfaaebbeff6ff08c7523eb45f938"),
+    "Artistic-1.0-Perl": ("072bf4c90ccc93c1f11a7e3286c57d8c",),
+    "CC0-1.0": ("6732d34039e50913eef13669b48f1056",),
+    "GFDL-1.2-only": ("addb910c36e51ff5cf47135e4af33f21",),
+    "GFDL-1.3-only": ("01ec3873ddc8f40c2b3117d3ffe2de0c",),
+    "GPL-1.0-only": ("7bcde6b4c99e14054e8d660732134ac3", "54520098962033896ae516b4d511dbd8"),
+    "GPL-2.0-only": ("ce867f196563ad7c8342bdb451929c25", "144d29944d707ad79bc9efea892320d9"),
+    "GPL-3.0-only": ("bac22b410cfd942127e30ec304a8aef5", "46ef9575858d34d876c539071de62db2"),
+    "LGPL-2.0-only": ("23ea9e4eaaf4fc7e9f4e487ec5e40db4", "d8cff56dd89207baf11140eb411994d3"),
+    "LGPL-2.1-only": ("e5e2e5cd67ccf54320313a1f38925193", "f1a17f49391f81a345d7b732a3fd4288"),
+    "LGPL-3.0-only": ("b71725bbf49d51a998bd1759e9bc8c23",),
+    "MPL-1.1": ("2e2d83d9361f8e3afecfe6dbf0c4ea6e",),
+    "MPL-2.0": ("9acd3336f8eda2e6fe9edb9608192525",),
+}
+
 # What a licence is called in a title or a notice.
 NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),

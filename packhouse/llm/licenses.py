@@ -1,8 +1,8 @@
 """Recognising licences by the digest of their canonical form. No Python runs per row.
 
 Two wordings are the same licence if they differ only in case, punctuation, white space, list numbers, copyright
-lines and equivalent spellings, much as in the SPDX matching guidelines. Any other difference, such as an added "not",
-is no match.
+lines, equivalent spellings and the holder's name in the BSD clause against endorsement, much as in the SPDX matching
+guidelines. Any other difference, such as an added "not", is no match.
 """
 
 import json
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.llm.documents import broadcast_if_few, join_findings
-from packhouse.llm.license_texts import known_wordings
+from packhouse.llm.license_texts import FULL_TEXT_DIGESTS, known_wordings
 from packhouse.llm.text import digest, whole_text
 from packhouse.operators.joins import lookup
 from packhouse.sources.scratch import Workspace, materialize
@@ -42,8 +42,11 @@ EQUIVALENT_SPELLINGS = {
 
 # A copyright line needs a sign, a year or a placeholder, as a wrapped line of a licence may also begin "copyright".
 _COPYRIGHT = r"(?:copyright[ :]*+(?:\(c\)|[©<\[]|\d{4})|©|\(c\) *+\d{4}).*+(?:\W++all rights reserved\.?)?"
-_LIST_NUMBER = r"\d{1,2}[.)] "
-_IGNORED_AT_LINE_START = rf"(?im)^[ \t#*/;-]*+(?:{_COPYRIGHT}|{_LIST_NUMBER})"
+_MARGIN = r"[ \t#*/;-]*+"
+# A number that carries on the sentence of the line before, as in "section" and "7. This", numbers no list.
+_LIST_NUMBER = rf"(?<![a-z,]\r?\n){_MARGIN}\d{{1,2}}[.)] "
+_IGNORED_AT_LINE_START = rf"(?m)^(?:{_MARGIN}(?i:{_COPYRIGHT})|{_LIST_NUMBER})"
+_NAMED_HOLDER = "neitherthenameof.{1,80}?northenames"
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -51,16 +54,17 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
     Adds ``licenses``, the sorted names of all that match, and ``is_license_text``: whether the document as a whole is
     one, in which case its parts add nothing. A text without letters or digits, a null one too, matches nothing.
-    Catalog rows without a name are ignored, and a wording under several names gives them all. The default is
-    ``standard_catalog``.
+    Catalog rows without a name are ignored, and a wording under several names gives them all. A row may give the
+    hexadecimal ``digest`` from ``license_digests`` in place of its text. The default is ``standard_catalog``.
     """
     catalog = standard_catalog(docs.sparkSession) if catalog is None else catalog
     text = whole_text()
-    units = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n")))
-    parts = docs.select(digest(text).alias("key"), "text").select("key", F.posexplode(units).alias("unit", "text"))
+    bare = docs.select(digest(text).alias("key"), _bare_lines(text).alias("lines"))
+    units = F.array_distinct(F.concat(F.array("lines"), F.split("lines", "\n\n"), F.split("lines", "\n")))
+    parts = bare.select("key", F.posexplode(units).alias("unit", "lines"))
     with Workspace(docs.sparkSession) as space:
         known = space.keep(license_digests(catalog))
-        wordings = parts.select("key", "unit", digest(canonical(F.col("text"))).alias("wording"))
+        wordings = parts.select("key", "unit", digest(_one_spelling(F.col("lines"))).alias("wording"))
         matches = lookup(wordings, broadcast_if_few(known), "wording", "inner").groupBy("key")
         of_whole = F.collect_set(F.when(F.col("unit") == 0, F.col("license")))
         whole = F.size(of_whole) > 0
@@ -73,19 +77,32 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
 def license_digests(catalog: DataFrame) -> DataFrame:
     """The distinct pairs of ``license`` and the digest of a ``wording``."""
-    forms = catalog.select("license", canonical(whole_text()).alias("form")).where("license IS NOT NULL AND form != ''")
-    return forms.select("license", digest(F.col("form")).alias("wording")).distinct()
+    computed = digest(F.nullif(canonical(whole_text()), F.lit("")))
+    wording = F.coalesce(computed, F.unhex("digest")) if "digest" in catalog.columns else computed
+    return catalog.select("license", wording.alias("wording")).dropna().distinct()
 
 
 def standard_catalog(spark: SparkSession) -> DataFrame:
-    """The full texts of common short licences, and the usual notices of these and of the long ones."""
-    entries = json.dumps([{"license": name, "text": text} for name, text in known_wordings()])
-    parsed = F.from_json(F.lit(entries), "array<struct<license: string, text: string>>")
+    """The texts of common short licences, the digests of the long ones, and the usual notices of both."""
+    entries = [{"license": name, "text": text} for name, text in known_wordings()]
+    entries += [{"license": name, "digest": each} for name, digests in FULL_TEXT_DIGESTS.items() for each in digests]
+    parsed = F.from_json(F.lit(json.dumps(entries)), "array<struct<license: string, text: string, digest: string>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def canonical(text: Column) -> Column:
     """The lower-case letters and digits of a text without its copyright lines, in one spelling."""
+    return _one_spelling(_bare_lines(text))
+
+
+def _bare_lines(text: Column) -> Column:
+    """Lower-case letters, digits and line feeds. A text is cut up only after this, as a copyright may span lines."""
     bare = F.replace(F.regexp_replace(text, _IGNORED_AT_LINE_START, ""), F.lit("&"), F.lit("and"))
-    letters = F.lower(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", ""))
-    return reduce(lambda form, pair: F.replace(form, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), letters)
+    return F.lower(F.regexp_replace(bare, r"[^\p{L}\p{N}\n]+", ""))
+
+
+def _one_spelling(lines: Column) -> Column:
+    joined = F.regexp_replace(F.replace(lines, F.lit("\n")), _NAMED_HOLDER, "neitherthenamenorthenames")
+    # Whether a capital sigma becomes a final one depends on where its line ends.
+    spellings = [("ς", "σ"), *EQUIVALENT_SPELLINGS.items()]
+    return reduce(lambda form, pair: F.replace(form, *map(F.lit, pair)), spellings, joined)

@@ -1,12 +1,17 @@
 """Licences are recognised in any layout, but only in their own words. Copyright holders are made up for the tests."""
 
+from pathlib import Path
 from textwrap import fill
 
+import pytest
+
 from packhouse.llm.license_texts import TEXTS
 from packhouse.llm.licenses import license_digests, scan_licenses, standard_catalog
 from tests.llm.corpus import assert_carries_input, documents, odd_documents, prose, table
 from tests.support import values
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def scanned(spark, texts: list[str], catalog=None) -> list[tuple]:
     found = values(scan_licenses(documents(spark, texts), catalog), "doc_id", "licenses", "is_license_text")
@@ -38,6 +43,32 @@ def test_only_entire_lines_and_paragraphs_match(spark):
     assert scanned(spark, list(expected)) == [(names, False) for names in expected.values()]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system doesn't carry the common licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    texts = [(SYSTEM_LICENSES / file).read_text() for file in names]
+    without_appendix = ["".join(text.partition("END OF TERMS AND CONDITIONS")[:2]) for text in texts]
+    respelled = [text.replace("icense", "icence").replace("section ", "section\n") for text in texts]
+    altered = [text.replace(" may ", " may not ", 1) for text in texts]
+    found = scanned(spark, texts + without_appendix + respelled + altered)
+    # The Mozilla licence quotes its own notice, which stays a match when the text around it is altered.
+    assert found == [([name], True) for name in names.values()] * 3 + [([], False)] * 3 + [(["MPL-2.0"], False)]
+
+
+def test_a_catalog_can_give_digests_in_place_of_texts(spark):
+    spelled_out = table(spark, "license string, text string", [("Own", "Do as in section 7. Then rest.")])
+    catalog = license_digests(spelled_out).selectExpr("license", "string(NULL) AS text", "hex(wording) AS digest")
+    texts = ["1. Do as in section\n7. Then rest.", "Do as in section\n8. Then rest."]
+    assert scanned(spark, texts, catalog) == [(["Own"], True), ([], False)]
+
+
+def test_a_bsd_licence_may_name_its_holder_and_reserve_rights(spark):
+    notice = "Copyright 2020 Example Ltd\nAll rights reserved.\n\n"
+    named = TEXTS["BSD-3-Clause"].replace("name of the copyright holder", "name of Example\nLtd.")
+    texts = [notice + named, notice + named + " No commercial use.", f"{prose(1, 30)}\nAll rights reserved."]
+    assert scanned(spark, texts) == [(["BSD-3-Clause"], True), ([], False), (["LicenseRef-All-Rights-Reserved"], False)]
+
+
 def test_no_standard_wording_stands_for_two_licences(spark):
     assert license_digests(standard_catalog(spark)).groupBy("wording").count().where("count > 1").isEmpty()
 
