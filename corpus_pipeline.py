@@ -8,6 +8,10 @@ Null and empty texts fail the first stage. Null ids, sources and languages rejec
 the third stage. An empty table passes through as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.llm import bpe
@@ -17,7 +21,10 @@ from packhouse.llm.quality_classifier import drop_low_quality, train_quality_mod
 from packhouse.llm.quality_rules import drop_rule_breakers, learn_quality_rules
 from packhouse.llm.queries import WORD_VOCABULARY, document_site, read_table, round_trip_digests
 from packhouse.llm.vocabulary import tokenizer_file
+from packhouse.session import start_session
+from packhouse.sources.folders import Folder
 from packhouse.sources.scratch import Workspace, materialize
+from packhouse.sources.tables import Table
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +74,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             if before is not source:
                 space.release(before)
         return materialize(last(spark, docs, sf_dir))
+
+
+def run_resumable(spark: SparkSession, corpus: str, output: str) -> dict[str, Table]:
+    """Like ``run``, but every stage's result stays in the folder ``output``. Returns them by the stages' names.
+
+    A result counts only once it is whole, so after a crash the same call goes on with the first unfinished stage.
+    Results that came from other input files are refused. A file that was rewritten under its old name isn't noticed.
+    """
+    tables = {name: read_table(spark, corpus, name) for name in ("documents", "labels", "benchmark")}
+    files = sorted(file for table in tables.values() for file in table.inputFiles())
+    origin = sha256("\n".join(files).encode()).hexdigest()
+    docs, results = tables["documents"], {}
+    for name, stage in STAGES:
+        result = results[name] = Table(spark, Folder(spark, output), name)
+        if not result.exists():
+            result.replace(stage(spark, docs, corpus), origin=origin)
+        elif result.notes().get("origin") != origin:
+            raise ValueError(f"{output} holds the results of other input files; choose a new folder")
+        docs = result.read()
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept and in which Parquet folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; give it again to resume")
+    options = parser.parse_args(arguments)
+    for name, result in run_resumable(start_session(), options.corpus, options.output).items():
+        (folder,) = result.folders()
+        print(name, result.read().count(), f"{options.output.rstrip('/')}/{folder}", sep="\t")
+
+
+if __name__ == "__main__":
+    main()
