@@ -6,6 +6,7 @@ import corpus_pipeline
 from packhouse.llm.queries import WORD_VOCABULARY
 from tests.llm.corpus import junk, odd_documents, prose, table
 from tests.llm.test_tokenization import loaded, unpacked
+from tests.support import values
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
@@ -65,3 +66,28 @@ def test_planted_documents_leave_at_their_stage_and_clean_ones_are_encoded(spark
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, table(spark, DOCUMENTS, []), [], [])
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_run_resumes_at_the_stage_that_failed_and_only_for_the_same_input(spark, tmp_path, monkeypatch, capsys):
+    docs = table(spark, DOCUMENTS, ((number, prose(number, 9), "en", "site") for number in range(4)))
+    corpus, other = (write_corpus(spark, tmp_path / name, docs, [], []) for name in ("corpus", "other"))
+    output, started = str(tmp_path / "output"), []
+
+    def filter_by(**conditions: str) -> None:
+        def stage(name: str):
+            return lambda spark, docs, sf_dir: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(name)) for name in conditions])
+
+    filter_by(first="doc_id > 0", second="if(doc_id < 3, true, raise_error('made-up failure'))")
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.run_resumable(spark, corpus, output)
+    filter_by(first="doc_id > 0", second="doc_id < 3")
+    corpus_pipeline.main([corpus, output])
+
+    assert started == ["first", "second", "second"]
+    names, counts, folders = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+    assert (names, counts) == (("first", "second"), ("3", "2"))
+    assert values(spark.read.parquet(folders[-1]), "doc_id") == [1, 2]
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run_resumable(spark, other, output)
