@@ -69,12 +69,7 @@ def admit(warehouse: Warehouse, batch: Batch, options: MergeOptions) -> Changes:
         if others := log.writers() - {step.writer}:
             raise RuntimeError(f"{entity.name} are merged by {others}; a second stream would repeat its changes")
         rules, parents = merge.change_rules(entity, options.strict), _parents_of(changes[entity], warehouse, checked)
-        verdicts = quality.check_changes(changes[entity], rules, parents)
-        newest_load = datetime.fromisoformat(log.notes().get("newest_load", datetime.min.isoformat()))
-        if batch.first_load <= newest_load:
-            later = log.read().where(quality.is_valid() & (F.col("loaded_at") >= moment(batch.first_load)))
-            verdicts = merge.refuse_outdated(entity, verdicts, later)
-        return log.append(verdicts, step, newest_load=max(newest_load, batch.last_load).isoformat())
+        return log_verdicts(log, entity, quality.check_changes(changes[entity], rules, parents), batch)
 
     for generation in _GENERATIONS:
         checked |= side_by_side(warehouse.spark, check, [entity for entity in generation if entity in changes])
@@ -89,6 +84,15 @@ def admit(warehouse: Warehouse, batch: Batch, options: MergeOptions) -> Changes:
     return due
 
 
+def log_verdicts(log: Table, entity: Entity, verdicts: DataFrame, batch: Batch) -> DataFrame:
+    """Append a batch's checked changes to ``log``, as ``outdated`` where it holds a later valid one. Returns them."""
+    newest_load = datetime.fromisoformat(log.notes().get("newest_load", datetime.min.isoformat()))
+    if batch.first_load <= newest_load:
+        later = log.read().where(quality.is_valid() & (F.col("loaded_at") >= moment(batch.first_load)))
+        verdicts = merge.refuse_outdated(entity, verdicts, later)
+    return log.append(verdicts, batch.step, newest_load=max(newest_load, batch.last_load).isoformat())
+
+
 def _parents_of(children: DataFrame, warehouse: Warehouse, checked: Changes) -> quality.RowsOf:
     """Parents' ids with ``known_since``: those in silver that ``children`` name, and the valid ``checked`` ones."""
 

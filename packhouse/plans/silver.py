@@ -20,9 +20,10 @@ def rejects_table(warehouse: Warehouse, entity: Entity) -> Table:
     return warehouse.audit(f"{entity.name}_rejects")
 
 
-def change_log(warehouse: Warehouse, entity: Entity) -> Table:
-    """Every change that was offered to silver, with ``failed_rules``."""
-    return warehouse.audit(f"{entity.name}_changes", f"{entity.change_schema.toDDL()}, failed_rules array<string>")
+def change_log(warehouse: Warehouse, entity: Entity, target: str | None = None) -> Table:
+    """Every change that was offered to silver, or to another ``target`` table, with ``failed_rules``."""
+    schema = f"{entity.change_schema.toDDL()}, failed_rules array<string>"
+    return warehouse.audit(f"{target or entity.name}_changes", schema)
 
 
 def event_orders(warehouse: Warehouse) -> Table:
