@@ -1,7 +1,7 @@
 """The few file operations the DataFrame API lacks, on any file system that Spark can reach."""
 
-import os
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -50,18 +50,18 @@ class Folder:
         That holds against a job that tries the same at the same instant on local disks and wherever a rename is
         atomic and refuses to overwrite, as on HDFS. On S3, run one writing job per table.
         """
-        target = self._locate(name)
-        draft = self._hadoop_path(target.getParent(), f"_{uuid.uuid4().hex}.draft")
+        target, draft_name = self._locate(name), f"_{uuid.uuid4().hex}.draft"
+        if self.path.startswith("file:"):
+            _create_locally(Path(target.toUri().getPath()), draft_name, content)
+            return
+        draft = self._hadoop_path(target.getParent(), draft_name)
         stream = self._files.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
         try:
-            if self.path.startswith("file:"):
-                # A local rename would replace the target, whereas a link fails if there is one.
-                os.link(draft.toUri().getPath(), target.toUri().getPath())
-            elif self._files.exists(target) or not self._files.rename(draft, target):
+            if self._files.exists(target) or not self._files.rename(draft, target):
                 raise FileExistsError(f"{self.path}/{name} was written by another job")
         finally:
             self._files.delete(draft, False)
@@ -89,3 +89,14 @@ class TemporaryFolder(Folder):
 
     def __exit__(self, *failure: object) -> None:
         self.remove()
+
+
+def _create_locally(target: Path, draft_name: str, content: bytes) -> None:
+    """A local rename would replace the target, whereas a link fails if there is one."""
+    target.parent.mkdir(parents=True, exist_ok=True)
+    draft = target.with_name(draft_name)
+    try:
+        draft.write_bytes(content)
+        target.hardlink_to(draft)
+    finally:
+        draft.unlink(missing_ok=True)
