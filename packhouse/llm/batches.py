@@ -1,11 +1,13 @@
 """Running this package's array code in Spark's Python workers, on bounded slices of Arrow batches."""
 
+import gc
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 
 from packhouse.session import fill_in_settings
 
+Built = TypeVar("Built")
+
 # A batch of texts is held outside the heap on its way to a worker, and once more by the worker.
 _BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
 
@@ -43,16 +47,31 @@ def _ship_once(context: SparkContext) -> None:
     context.addPyFile(str(archive))
 
 
+@lru_cache(maxsize=2)
+def built_once(build: Callable[[str], Built], definition: str) -> Built:
+    """``build(definition)``, which a worker keeps from task to task."""
+    return build(definition)
+
+
 def apply_in_slices(
     function: Callable[[pa.Array], pa.Array], values: Column, return_type: str, slice_bytes: int = 2**22
 ) -> Column:
-    """``function`` as an Arrow UDF on non-null text or binary ``values``, called on ``slices`` of each batch."""
+    """``function`` as an Arrow UDF on non-null text or binary ``values``, called on ``slices`` of each batch.
+
+    Workers outlive their tasks and count towards their executor's memory. So they hand back what they have freed,
+    and forget what was ``built_once`` for earlier tasks if ``function`` has no use for it.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        earlier_uses = built_once.cache_info()
         for batch in batches:
             for some in slices(batch, slice_bytes):
                 yield function(some)
+                if earlier_uses.currsize and built_once.cache_info() == earlier_uses:
+                    built_once.cache_clear()
+                    gc.collect()
                 pa.default_memory_pool().release_unused()
+                pa.system_memory_pool().release_unused()
 
     prepare_workers()
     return F.arrow_udf(apply, return_type)(values)

@@ -9,6 +9,8 @@
 Each pair is first judged by the collision-corrected estimate of its sketches, and then verified on its words.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,6 +31,9 @@ MIN_PERCENT = 80
 # A pair is verified unless its estimate lies more standard errors than this below the threshold.
 _ESTIMATE_MARGIN = 6
 
+# Sketching needs some twenty times the memory of the texts at hand.
+_SKETCH_BYTES = 2**20
+
 
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
@@ -97,10 +102,8 @@ class _Search:
         return lookup(grouped, groups, "group", "inner")
 
     def _sketched_texts(self) -> DataFrame:
-        shingle_words = self._shingle_words
-        sketch = apply_in_slices(
-            lambda texts: hyperminhash.sketch(texts, shingle_words), F.col("text"), "n_shingles long, registers binary"
-        )
+        sketch_of = partial(hyperminhash.sketch, shingle_words=self._shingle_words)
+        sketch = apply_in_slices(sketch_of, F.col("text"), "n_shingles long, registers binary", _SKETCH_BYTES)
         per_text = self._docs.withColumn("sketch", sketch).select("key", "doc_id", "sketch.*")
         return (
             per_text.groupBy("key", "n_shingles", "registers")

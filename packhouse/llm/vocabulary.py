@@ -5,18 +5,15 @@ import os
 import posixpath
 import re
 from collections.abc import Callable
-from functools import lru_cache
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
+from packhouse.llm.batches import Built, built_once
 from packhouse.llm.pieces import cut
 from packhouse.sources.folders import Folder
 
-Built = TypeVar("Built")
-
 # Token ids travel as binary values: little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = "<u4"
 ID_BYTES = 4
@@ -41,12 +38,7 @@ def per_worker(build: Callable[[str], Built], path: str) -> Callable[[], Built]:
     definition = folder.read_text(name)
     _require_safe_cuts(load_tokenizer(definition), path)
     shared = spark.sparkContext.broadcast(definition)
-    return lambda: _built(build, shared.value)
-
-
-@lru_cache(maxsize=2)
-def _built(build: Callable[[str], Built], definition: str) -> Built:
-    return build(definition)
+    return lambda: built_once(build, shared.value)
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
