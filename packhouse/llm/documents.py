@@ -40,7 +40,7 @@ def join_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str =
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Spare the texts a shuffle where that is safe. ``rows`` must be stored and of a small, fixed width."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:

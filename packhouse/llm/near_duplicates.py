@@ -22,7 +22,7 @@ from packhouse.llm.documents import broadcast_if_few, join_findings
 from packhouse.llm.prefix_filter import pairs_across_groups
 from packhouse.llm.text import ascii_lower, bind, digest, whole_text, word_windows, words_of
 from packhouse.operators.components import connected_groups
-from packhouse.operators.joins import having_key_in, lookup
+from packhouse.operators.joins import lookup, shuffled_lookup
 from packhouse.sources.scratch import Workspace, materialize
 
 SHINGLE_WORDS = 5
@@ -92,14 +92,14 @@ class _Search:
 
         with_pivot = members.where("node != pivot").select("node", "pivot")
         stars = connected_groups(self._confirmed(with_pivot, candidates), self._space)
-        unsettled = having_key_in(candidates, self._unsettled(_with_group(members, stars)), "node")
+        unsettled = _among(candidates, self._unsettled(_with_group(members, stars)))
         sets = _with_group(unsettled, stars).select("node", "group", self._set("text").alias("shingles"))
         further = self._confirmed(pairs_across_groups(sets, self._min_percent, self._space), candidates)
         stars = connected_groups(stars.union(further), self._space)
 
         grouped = keep(_with_group(texts.drop("registers"), stars))
         groups = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("n_rows"))
-        return lookup(grouped, groups, "group", "inner")
+        return shuffled_lookup(grouped, groups, "group", "inner")
 
     def _sketched_texts(self) -> DataFrame:
         sketch_of = partial(hyperminhash.sketch, shingle_words=self._shingle_words)
@@ -123,28 +123,28 @@ class _Search:
         bands = apply_in_slices(keys, F.col("registers"), "array<long>")
         entries = texts.select("node", F.explode_outer(bands).alias("band"))
         crowds = entries.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
-        return lookup(entries, crowds, "band", "inner")
+        return shuffled_lookup(entries, crowds, "band", "inner")
 
     @staticmethod
     def _with_pivots(members: DataFrame) -> DataFrame:
         """Add each bucket's ``pivot``. The original of many edited copies shares the fullest buckets, so it wins."""
         centrality = members.groupBy("node").agg(F.sum("crowd").alias("centrality"))
-        rated = lookup(members, centrality, "node", "inner").groupBy("band")
+        rated = shuffled_lookup(members, centrality, "node", "inner").groupBy("band")
         pivots = rated.agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"))
-        return lookup(members.drop("crowd"), pivots, "band", "inner")
+        return shuffled_lookup(members.drop("crowd"), pivots, "band", "inner")
 
     def _with_words(self, texts: DataFrame, members: DataFrame) -> DataFrame:
         """The sketch and the ``text`` of each node that shares a bucket. No other text is needed again."""
-        sketches = self._space.keep(having_key_in(texts, members, "node").drop("first_id", "copies"))
+        sketches = self._space.keep(_among(texts, members).drop("first_id", "copies"))
         wanted = lookup(self._docs, broadcast_if_few(sketches.select("key")), "key", "left_semi")
-        return wanted.select("key", "text").distinct().join(sketches, "key")
+        return wanted.select("key", "text").distinct().join(sketches.hint("merge"), "key")
 
     @staticmethod
     def _unsettled(members: DataFrame) -> DataFrame:
         """The members, pivots aside, of the buckets in which these lie in more than one group."""
         others = members.where("node != pivot")
         spans = others.groupBy("band").agg((F.min("group") < F.max("group")).alias("mixed"))
-        return lookup(others, spans.where("mixed"), "band", "left_semi")
+        return shuffled_lookup(others, spans.where("mixed"), "band", "left_semi")
 
     def _confirmed(self, pairs: DataFrame, candidates: DataFrame) -> DataFrame:
         """The links, as ``high`` and ``low``, among ``pairs`` of nodes."""
@@ -173,9 +173,14 @@ class _Search:
 def _at_both_ends(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     for end in ("high", "low"):
         named = nodes.select(F.col("node").alias(end), *(F.col(name).alias(f"{end}_{name}") for name in columns))
-        pairs = lookup(pairs, named, end, "inner")
+        pairs = shuffled_lookup(pairs, named, end, "inner")
     return pairs
 
 
 def _with_group(nodes: DataFrame, stars: DataFrame) -> DataFrame:
-    return lookup(nodes, stars.toDF("node", "group"), "node").withColumn("group", F.coalesce("group", "node"))
+    placed = shuffled_lookup(nodes, stars.toDF("node", "group"), "node")
+    return placed.withColumn("group", F.coalesce("group", "node"))
+
+
+def _among(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    return shuffled_lookup(nodes, members.select("node").distinct(), "node", "left_semi")

@@ -9,7 +9,7 @@ texts share, being common, is not among them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.operators.joins import lookup
+from packhouse.operators.joins import shuffled_lookup
 from packhouse.sources.scratch import Workspace
 
 
@@ -29,8 +29,8 @@ def pairs_across_groups(sets: DataFrame, min_percent: int, space: Workspace) ->
     larger = F.struct("size", "group") > F.struct("other_size", "other_group")
     in_reach = (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("best_reach"))
     promising = larger & in_reach & (F.col("group") != F.col("other_group"))
-    probes = lookup(prefixes, cells, "shingle", "inner", condition=promising)
-    pairs = lookup(probes, smaller, cell, "inner", condition=F.col("size") <= F.col("other_reach"))
+    probes = shuffled_lookup(prefixes, cells, "shingle", "inner", condition=promising)
+    pairs = shuffled_lookup(probes, smaller, cell, "inner", condition=F.col("size") <= F.col("other_reach"))
     return pairs.select("node", "other_node")
 
 
@@ -40,7 +40,7 @@ def _prefixes(sets: DataFrame, min_percent: int, space: Workspace) -> DataFrame:
     stored = space.keep(sets.withColumn("shingles", hashes))
     entries = stored.select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    per_set = lookup(entries, shared, "shingle", "inner").groupBy("node", "group", "size")
+    per_set = shuffled_lookup(entries, shared, "shingle", "inner").groupBy("node", "group", "size")
     # Shingles that no other set has are the rarest, so they only shorten what is left.
     commonest_first = F.sort_array(F.collect_list(F.struct("sets", "shingle")), asc=False)
     ranked = per_set.agg(commonest_first["shingle"].alias("ranked"))

@@ -31,6 +31,17 @@ def lookup(
     return rows.join(entries.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def shuffled_lookup(
+    rows: DataFrame, entries: DataFrame, on: str | Sequence[str], how: str = "left", *, condition: Column | None = None
+) -> DataFrame:
+    """A ``lookup`` of which neither side passes through the driver.
+
+    Spark judges a side by its compressed bytes, and takes any text for 20 bytes and any array for one element.
+    So it would broadcast texts and exploded arrays that take many times its threshold in memory.
+    """
+    return lookup(rows, entries.hint("merge"), on, how, condition=condition)
+
+
 def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``others``, where it may repeat any number of times."""
     return lookup(rows, others.select(key).distinct(), key, "left_semi")

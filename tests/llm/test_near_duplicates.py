@@ -12,6 +12,7 @@ from packhouse.llm.near_duplicates import drop_near_duplicates, group_near_dupli
 from packhouse.llm.prefix_filter import pairs_across_groups
 from packhouse.sources.scratch import Workspace
 from tests.llm.corpus import ODD_TEXTS, assert_carries_input, documents, odd_documents, prose, table
+from tests.support import plan_of, values
 
 
 def shingles(text: str | None, length: int) -> set[tuple]:
@@ -82,6 +83,15 @@ def test_dropping_leaves_one_of_repeated_rows_and_every_text_without_words(spark
     assert len(rows) == docs.count() - 2
 
 
+def test_only_counted_keys_are_broadcast_however_small_the_texts_look(spark, monkeypatch, capsys):
+    plans, keep = [], Workspace.keep
+    monkeypatch.setattr(Workspace, "keep", lambda space, rows: plans.append(plan_of(rows, capsys)) or keep(space, rows))
+    docs = documents(spark, [f"{prose('copied', 200)} {number}" for number in range(20)])
+    assert values(drop_near_duplicates(docs), "doc_id") == [0]
+    (broadcast,) = (line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line)
+    assert "key#" in broadcast and "LeftSemi" in broadcast
+
+
 def test_an_empty_table_has_no_groups_and_a_low_threshold_is_refused(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="thresholds from 80"):
