@@ -70,3 +70,9 @@ def test_inserts_kept_apart_are_superseded_folded_and_replayed_like_others(spark
     assert_same_rows(table.read(), expected)
     assert_same_rows(spark.sql(table.live_sql()), expected)
     assert values(table.read_matching(spark.sql("SELECT 4L AS key"), "key"), "key") == [4, 4]
+
+
+def test_a_view_after_scattered_updates_shuffles_little_more_than_those(spark, patched, shuffled):
+    found, moved = shuffled(lambda: size_and_sum(spark.sql(patched.live_sql())))
+    assert found == (ROWS + ROWS // 10, 100)
+    assert moved < 1000
