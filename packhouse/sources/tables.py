@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from packhouse.operators.joins import in_ranges, lookup
-from packhouse.operators.sieve import passes_sql, sieve_of
+from packhouse.operators.sieve import passes_sql, sieve_of, sift
 from packhouse.sources import live_sql
 from packhouse.sources.folders import WITHOUT_MARKER, Folder
 from packhouse.sources.ranges import KeyRanges
@@ -392,7 +392,8 @@ class Table:
 
         def narrow(rows: DataFrame) -> DataFrame:
             near = rows if ranges is None else rows.where(ranges.contain(version.sorted_by[0]))
-            return lookup(near, wanted, columns, "left_semi", nulls_match=len(columns) > 1)
+            likely = sift(near, wanted, columns) if version.is_large else near
+            return lookup(likely, wanted, columns, "left_semi", nulls_match=len(columns) > 1)
 
         if not version.patches:
             return narrow(self._scan(version.all_folders, version.columns))

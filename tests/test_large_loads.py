@@ -76,3 +76,10 @@ def test_a_view_after_scattered_updates_shuffles_little_more_than_those(spark, p
     found, moved = shuffled(lambda: size_and_sum(spark.sql(patched.live_sql())))
     assert found == (ROWS + ROWS // 10, 100)
     assert moved < 1000
+
+
+def test_looking_up_scattered_ids_shuffles_little_more_than_their_rows(spark, patched, shuffled):
+    wanted = spark.range(0, ROWS, ROWS // 200).toDF("key")
+    found, moved = shuffled(lambda: size_and_sum(patched.read_matching(wanted, "key")))
+    assert found == (200, 100)
+    assert moved < 3000
