@@ -118,7 +118,7 @@ def refresh_anomalies(warehouse: Warehouse, detected_at: datetime, step: Step) -
 
     def examine_orders() -> DataFrame:
         orders, events = (snapshot(warehouse, each).read_matching(changed, "order_id") for each in (ORDERS, EVENTS))
-        return anomalies.order_findings(orders, events, detected_at, space.keep)
+        return anomalies.order_findings(orders, space.keep(events.drop("employee_id")), detected_at, space.keep)
 
     def find_outdated() -> DataFrame:
         subjects = [

@@ -5,9 +5,12 @@ from random import Random
 
 import pytest
 
+from packhouse.entities import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
+from packhouse.operators import anomalies
+from packhouse.queries import live
 from packhouse.sources import tables
 from packhouse.sources.tables import Layout, Step, Table
-from tests.support import assert_same_rows, settings, values
+from tests.support import assert_same_rows, at, customer, employee, event, load, order, settings, values
 from tests.test_cycle_cost import rows_moved
 
 ROWS = 200_000
@@ -83,3 +86,20 @@ def test_looking_up_scattered_ids_shuffles_little_more_than_their_rows(spark, pa
     found, moved = shuffled(lambda: size_and_sum(patched.read_matching(wanted, "key")))
     assert found == (200, 100)
     assert moved < 3000
+
+
+def test_the_detectors_of_a_later_load_share_one_lookup_of_its_events(spark, source, monkeypatch):
+    read_from_silver, order_findings = [], anomalies.order_findings
+
+    def watched(orders, events, *further):
+        read_from_silver.append(any("/silver/" in file for file in events.inputFiles()))
+        return order_findings(orders, events, *further)
+
+    monkeypatch.setattr(anomalies, "order_findings", watched)
+    for entity, record in {CUSTOMERS: customer(1), EMPLOYEES: employee(1), ORDERS: order(1)}.items():
+        source.add_raw(entity, [record])
+    source.add_raw(EVENTS, [event(1), event(2, "pack"), event(3, "qc")])
+    source.add_changes(EVENTS, [*load("07-02 00:00", event(4, "ship")), *load("07-03 00:00", event(3, "pick"))])
+    episodes = values(live.anomaly_history(spark, source.folder), "issue_type", "episode_no", "cleared_at")
+    assert episodes == [("SEQUENCE_ERROR", 1, at("07-02 00:00")), ("SEQUENCE_ERROR", 2, None)]
+    assert read_from_silver == [True, True, False]
