@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from packhouse.entities import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
 from packhouse.operators.history import DIMENSIONS, Dimension
 from packhouse.operators.joins import lookup, union_all
-from packhouse.operators.quality import RULES, ValueRule, check_rows, rule_report
+from packhouse.operators.quality import RULES, ValueRule, check_in_place, rule_report
+from packhouse.sources.scratch import materialize
 
 HISTORY_RULES = (
     ValueRule("surrogate_key", "key_holders = 1"),
@@ -26,10 +27,11 @@ def audit(orders: DataFrame, events: DataFrame, customers: DataFrame, employees:
     gold = {ORDERS: orders, EVENTS: events, CUSTOMERS: customers, EMPLOYEES: employees}
     examined = {fact: (gold[fact], RULES[fact]) for fact in (ORDERS, EVENTS)}
     examined |= {each.entity: (_in_context(each, gold[each.entity]), HISTORY_RULES) for each in DIMENSIONS}
-    return union_all(
-        rule_report(check_rows(rows, rules, gold.get), rules).select(F.lit(entity.name).alias("entity"), "*")
+    reports = {
+        entity: rule_report(check_in_place(rows, rules, gold.get, materialize), rules)
         for entity, (rows, rules) in examined.items()
-    )
+    }
+    return union_all(report.select(F.lit(entity.name).alias("entity"), "*") for entity, report in reports.items())
 
 
 def _in_context(dimension: Dimension, versions: DataFrame) -> DataFrame:

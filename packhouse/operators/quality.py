@@ -12,6 +12,7 @@ from packhouse.functions.clock import moment
 from packhouse.functions.labels import names_where
 from packhouse.functions.scans import STAGES
 from packhouse.operators.joins import having_key_in, lookup
+from packhouse.sources.scratch import Keep
 
 # Gives the rows of any entity, for example ``Extract.raw``.
 RowsOf = Callable[[Entity], DataFrame]
@@ -96,6 +97,20 @@ def check_rows(rows: DataFrame, rules: Sequence[Rule], parents: RowsOf) -> DataF
     return _with_failed_rules(rows, rules, parent_ids, lambda found: found)
 
 
+def check_in_place(rows: DataFrame, rules: Sequence[Rule], parents: RowsOf, keep: Keep) -> DataFrame:
+    """``check_rows`` for stored rows, of which it shuffles only the distinct ids that they name.
+
+    The ids without a parent are kept, so that Spark knows their size. Unless they are very many, it broadcasts them.
+    """
+
+    def unknown_ids(parent: Entity, column: str) -> DataFrame:
+        named = rows.select(parent.key, F.lit(True).alias(column))
+        ids = named.union(parents(parent).select(parent.key, F.lit(False)))
+        return keep(ids.groupBy(parent.key).agg(F.bool_and(column).alias(column)).where(column))
+
+    return _with_failed_rules(rows, rules, unknown_ids, lambda is_unknown: f"{is_unknown} IS NULL")
+
+
 def check_changes(changes: DataFrame, rules: Sequence[Rule], parents: RowsOf) -> DataFrame:
     """``changes`` with ``failed_rules``, judging each by the parents that had arrived by its own load.
 
@@ -127,7 +142,7 @@ def _with_failed_rules(
         if isinstance(rule, ParentRule):
             evidence = f"_{rule.name}"
             joined = lookup(joined, parent_ids(rule.parent, evidence), rule.parent.key)
-            condition = parent_condition(evidence)
+            condition = f"{rule.parent.key} IS NOT NULL AND {parent_condition(evidence)}"
         else:
             condition = rule.condition
         broken[rule.name] = f"({condition}) IS NOT TRUE"

@@ -6,14 +6,17 @@ from random import Random
 import pytest
 
 from packhouse.entities import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
-from packhouse.operators import anomalies
+from packhouse.operators import anomalies, integrity
+from packhouse.operators.history import DIMENSIONS, with_surrogate_keys
 from packhouse.queries import live
+from packhouse.queries.inputs import Inputs
 from packhouse.sources import tables
 from packhouse.sources.tables import Layout, Step, Table
-from tests.support import assert_same_rows, at, customer, employee, event, load, order, settings, values
+from tests.support import Source, assert_same_rows, at, customer, employee, event, load, order, settings, values
 from tests.test_cycle_cost import rows_moved
 
 ROWS = 200_000
+SCANS = 20_000
 
 
 @pytest.fixture(autouse=True)
@@ -103,3 +106,23 @@ def test_the_detectors_of_a_later_load_share_one_lookup_of_its_events(spark, sou
     episodes = values(live.anomaly_history(spark, source.folder), "issue_type", "episode_no", "cleared_at")
     assert episodes == [("SEQUENCE_ERROR", 1, at("07-02 00:00")), ("SEQUENCE_ERROR", 2, None)]
     assert read_from_silver == [True, True, False]
+
+
+@pytest.fixture(scope="module")
+def busy_site(spark, tmp_path_factory) -> Inputs:
+    """Many events on a hundred orders, of which one is unknown, and twice the same event without an order."""
+    source = Source(tmp_path_factory.mktemp("busy"))
+    source.add_raw(CUSTOMERS, [customer(1)])
+    source.add_raw(EMPLOYEES, [employee(1)])
+    for first in range(1, 100, 11):
+        source.add_raw(ORDERS, map(order, range(first, first + 11)))
+    source.add_raw(EVENTS, [*(event(n, order_id=n % 100) for n in range(SCANS)), *[event(-1, order_id=None)] * 2])
+    return Inputs(spark, source.folder)
+
+
+def test_the_audit_finds_orphans_without_shuffling_the_events(busy_site, shuffled):
+    dimensions = (with_surrogate_keys(each, busy_site.first_versions(each)) for each in DIMENSIONS)
+    gold = [busy_site.raw(ORDERS), busy_site.raw(EVENTS), *dimensions]
+    report, moved = shuffled(lambda: values(integrity.audit(*gold), "entity", "rule_name", "failed_rows"), "4k")
+    assert [row for row in report if row[2]] == [("events", "order", SCANS // 100 + 2)]
+    assert moved < SCANS / 10
