@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,6 +54,20 @@ def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     return ranges.drop(origin).sortWithinPartitions(*order)
 
 
+def without_copies(rows: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows, if asked also ``sorted_by`` some columns across partitions, for one shuffle in all.
+
+    Unlike ``distinct`` it doesn't first hold each input partition in memory, which gains little where most rows differ.
+    Whole rows decide the task, so a hot id is spread; only the exact copies of a row must meet.
+    """
+    columns = [*sorted_by, *(name for name in rows.columns if name not in sorted_by)]
+    spread = rows.repartitionByRange(*columns) if sorted_by else rows.repartition(*columns)
+    copy_no = "_copy_no" + "_" * max(map(len, columns))
+    numbered = spread.withColumn(copy_no, F.row_number().over(Window.partitionBy(*columns).orderBy(columns[0])))
+    firsts = numbered.where(F.col(copy_no) == 1).drop(copy_no)
+    return firsts.sortWithinPartitions(*sorted_by) if sorted_by else firsts
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -11,6 +11,7 @@ from packhouse.operators import quality
 from packhouse.operators.joins import union_all
 from packhouse.operators.quality import RowsOf
 from packhouse.session import together
+from packhouse.sources.scratch import Workspace
 from packhouse.sources.tables import Table
 from packhouse.sources.warehouse import Warehouse
 
@@ -41,7 +42,7 @@ def build_silver(
 ) -> None:
     """Replace the silver and reject tables of ``entities``, filling each pair in one pass.
 
-    ``for_small_loads`` spends a shuffle on sorting them by id, so that a merge reads only what its load touches.
+    ``for_small_loads`` sorts them by id and indexes the events, so that a merge reads only what its load touches.
     Refuses to build once changes have been merged: they wouldn't be delivered again, and so would be lost.
     """
     merged = [entity.name for entity in entities if change_log(warehouse, entity).exists()]
@@ -52,13 +53,14 @@ def build_silver(
         event_orders(warehouse).replace(raw(EVENTS).select("event_id", "order_id").dropna())
 
     def build(entity: Entity) -> None:
-        checked = quality.check(entity, raw)
-        targets = [
-            (warehouse.silver(entity), entity.silver_schema),
-            (rejects_table(warehouse, entity), checked.schema),
-        ]
-        marked = checked.withColumn("rejected", (~quality.is_valid()).cast("int"))
-        Table.replace_each(marked, "rejected", targets, sort=for_small_loads)
+        with Workspace(warehouse.spark) as space:
+            checked = quality.check_in_place(raw(entity), quality.RULES[entity], raw, space.keep)
+            targets = [
+                (warehouse.silver(entity), entity.silver_schema),
+                (rejects_table(warehouse, entity), checked.schema),
+            ]
+            marked = checked.withColumn("rejected", (~quality.is_valid()).cast("int"))
+            Table.replace_each(marked, "rejected", targets, sort=for_small_loads)
 
     jobs = [partial(build, entity) for entity in entities]
     if EVENTS in entities and (for_small_loads or event_orders(warehouse).exists()):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from packhouse.operators.joins import in_ranges, lookup
+from packhouse.operators.joins import in_ranges, lookup, without_copies
 from packhouse.operators.sieve import passes_sql, sieve_of, sift
 from packhouse.sources import live_sql
 from packhouse.sources.folders import WITHOUT_MARKER, Folder
@@ -304,7 +304,7 @@ class Table:
 
     @staticmethod
     def replace_each(rows: DataFrame, column: str, targets: Sequence[tuple["Table", StructType]], sort: bool) -> None:
-        """Replace several tables in one pass over ``rows``; ``column`` holds each row's index in ``targets``.
+        """Replace several tables by the distinct ``rows``; ``column`` holds each row's index in ``targets``.
 
         Without ``sort``, the first table's layout is skipped, which makes the write quicker and lookups slower.
         """
@@ -312,8 +312,7 @@ class Table:
         version = host._latest()
         first = _next_write_no(version.all_folders)
         numbered = rows.withColumn(_WRITE_NO, F.col(column) + F.lit(first)).drop(column)
-        if sort:
-            numbered = in_ranges(numbered, _WRITE_NO, *version.sorted_by)
+        numbered = without_copies(numbered, version.sorted_by if sort else ())
         host._writer(numbered, version).parquet(f"{host._root.path}/{host.name}", "append", [_WRITE_NO])
         for index, (table, schema) in enumerate(targets):
             folder = f"{host.name}/{_WRITE_NO}={first + index}"

@@ -8,11 +8,12 @@ import pytest
 from packhouse.entities import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
 from packhouse.operators import anomalies, integrity
 from packhouse.operators.history import DIMENSIONS, with_surrogate_keys
-from packhouse.queries import live
+from packhouse.plans.silver import build_silver, read_silver, rejects_table
+from packhouse.queries import live, runs
 from packhouse.queries.inputs import Inputs
 from packhouse.sources import tables
 from packhouse.sources.tables import Layout, Step, Table
-from tests.support import Source, assert_same_rows, at, customer, employee, event, load, order, settings, values
+from tests.support import Source, assert_same_rows, at, customer, employee, event, load, order, run_sql, settings, values
 from tests.test_cycle_cost import rows_moved
 
 ROWS = 200_000
@@ -126,3 +127,14 @@ def test_the_audit_finds_orphans_without_shuffling_the_events(busy_site, shuffle
     report, moved = shuffled(lambda: values(integrity.audit(*gold), "entity", "rule_name", "failed_rows"), "4k")
     assert [row for row in report if row[2]] == [("events", "order", SCANS // 100 + 2)]
     assert moved < SCANS / 10
+
+
+def test_a_sorted_build_shuffles_the_events_once_and_their_index_once(warehouse, busy_site, shuffled):
+    _, moved = shuffled(lambda: build_silver(warehouse, busy_site.raw, [EVENTS]), "4k")
+    assert read_silver(warehouse, EVENTS).count() == SCANS - SCANS // 100
+    assert rejects_table(warehouse, EVENTS).read().count() == SCANS // 100 + 1
+    assert moved < 2.1 * SCANS
+
+
+def test_a_cycle_over_sifted_tables_matches_its_sql(spark, odd_dir):
+    assert_same_rows(runs.scheduled_cycle(spark, odd_dir), run_sql(odd_dir, runs.SCHEDULED_CYCLE_SQL))
