@@ -12,6 +12,8 @@ from packhouse.functions.arithmetic import total
 from packhouse.functions.clock import moment
 from packhouse.operators.joins import lookup, union_all
 from packhouse.operators.quality import RULES, RowsOf, Rule, ValueRule, known_ids
+from packhouse.operators.sieve import sift
+from packhouse.sources.scratch import Keep, materialize
 
 ARRIVAL_ORDER = ("loaded_at", "change_id")
 
@@ -43,7 +45,7 @@ def change_rules(entity: Entity, strict: bool = False) -> tuple[Rule, ...]:
     return (*policy.extra_rules, *kept)
 
 
-def changed_rows(entity: Entity, stored: DataFrame, changes: DataFrame) -> DataFrame:
+def changed_rows(entity: Entity, stored: DataFrame, changes: DataFrame, keep: Keep = materialize) -> DataFrame:
     """The new rows of every id that the valid ``changes`` touch, as if applied one by one as they fall due.
 
     ``stored`` holds the present silver rows of just those ids. A change that had to wait takes its turn at
@@ -53,6 +55,9 @@ def changed_rows(entity: Entity, stored: DataFrame, changes: DataFrame) -> DataF
     the updated values. Both come from an aggregation, so a much-changed id is reduced before the shuffle.
     """
     key, updated_columns = entity.key, POLICIES[entity].updated_columns
+    if updated_columns is not None:
+        # These rows are then needed several times, and finding them may take a scan of the table.
+        stored = keep(stored)
     overwritten = updated_columns or entity.attributes
     kept = [column for column in entity.attributes if column not in overwritten]
     keyless = changes.where(F.isnull(key)).withColumns({"known_since": F.col("loaded_at"), "is_update": F.lit(False)})
@@ -75,7 +80,7 @@ def changed_rows(entity: Entity, stored: DataFrame, changes: DataFrame) -> DataF
     if updated_columns is None:
         parts = [records, keyless]
     else:
-        updates = keyed.groupBy(key).agg(last).select(key, "last.*")
+        updates = sift(keyed, stored, [key]).groupBy(key).agg(last).select(key, "last.*")
         updated = lookup(stored.drop(*overwritten), updates, key, "inner").withColumn("is_update", F.lit(True))
         parts = [records.where("NOT is_update"), updated, keyless]
     return union_all(part.to(entity.silver_schema) for part in parts)

@@ -15,6 +15,7 @@ from packhouse.operators.joins import union_all
 from packhouse.plans.feeds import Batch, Changes, Consumer, Feed, consume
 from packhouse.plans.silver import change_log, event_orders
 from packhouse.session import side_by_side
+from packhouse.sources.scratch import Workspace
 from packhouse.sources.tables import Draft, Step, Table
 from packhouse.sources.warehouse import Warehouse
 
@@ -110,12 +111,14 @@ def draft_merge(warehouse: Warehouse, entity: Entity, due: Changes, step: Step)
     table, changes, index = warehouse.silver(entity), due[entity], event_orders(warehouse)
 
     def draft(stored: DataFrame) -> Draft:
-        rows = merge.changed_rows(entity, stored, changes)
+        rows = merge.changed_rows(entity, stored, changes, space.keep)
         return table.draft_upsert(rows, step, updates="is_update", inserts_apart=True)
 
-    if entity != EVENTS or not index.exists():
-        return draft(table.read_matching(changes, entity.key))
-    merged = draft(table.read_matching(index.read_matching(changes, "event_id"), "order_id", "event_id"))
+    with Workspace(warehouse.spark) as space:
+        if entity != EVENTS or not index.exists():
+            return draft(table.read_matching(changes, entity.key))
+        pairs = space.keep(index.read_matching(changes, "event_id"))
+        merged = draft(table.read_matching(pairs, "order_id", "event_id"))
     # The index may run ahead of silver, where a pair too many finds nothing.
     index.append(merged.rows.where("NOT is_update").select("event_id", "order_id").dropna(), step)
     return merged

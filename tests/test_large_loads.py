@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from packhouse.entities import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
-from packhouse.operators import anomalies, integrity
+from packhouse.operators import anomalies, integrity, merge
 from packhouse.operators.history import DIMENSIONS, with_surrogate_keys
 from packhouse.plans.silver import build_silver, read_silver, rejects_table
 from packhouse.queries import live, runs
@@ -138,3 +138,12 @@ def test_a_sorted_build_shuffles_the_events_once_and_their_index_once(warehouse,
 
 def test_a_cycle_over_sifted_tables_matches_its_sql(spark, odd_dir):
     assert_same_rows(runs.scheduled_cycle(spark, odd_dir), run_sql(odd_dir, runs.SCHEDULED_CYCLE_SQL))
+
+
+def test_a_merge_shuffles_changes_that_only_insert_once(busy_site, shuffled):
+    events = busy_site.raw(EVENTS).where("event_id >= 0")
+    changes = events.selectExpr("*", "event_id AS change_id", "event_time AS loaded_at", "event_time AS due_at")
+    stored = events.where("event_id < 10").selectExpr("*", "event_time AS known_since", "false AS is_update")
+    found, moved = shuffled(lambda: values(merge.changed_rows(EVENTS, stored, changes), "event_id", "is_update"))
+    assert found == [(number, number < 10) for number in range(SCANS)]
+    assert moved < 1.1 * SCANS
