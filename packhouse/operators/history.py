@@ -16,6 +16,7 @@ from packhouse.functions.arithmetic import total
 from packhouse.functions.labels import empty_as_null, names_where
 from packhouse.operators.joins import lookup, union_all
 from packhouse.operators.quality import RULES, meets_value_rules
+from packhouse.sources.scratch import materialize
 
 # Surrogate keys are handed out in this many independent, interleaved series.
 KEY_SERIES = 65_536
@@ -166,8 +167,10 @@ def work_by_role_of_the_day(events: DataFrame, employees: DataFrame) -> DataFram
         .groupBy("employee_id", F.col("event_time").cast("date").alias("event_date"), "event_type")
         .agg(F.count("*").alias("events"))
     )
+    # Stored, the roles show their true size, so Spark can broadcast them instead of shuffling the work again.
+    roles = materialize(employees.select("employee_id", "role", "version_no", "effective_date", "end_date"))
     return (
-        as_of(daily, employees, "employee_id", "event_date", ["role"])
+        as_of(daily, roles, "employee_id", "event_date", ["role"])
         .groupBy("event_date", "role", "event_type")
         .agg(F.sum("events").alias("events"), F.count("employee_id").alias("employees"))
     )

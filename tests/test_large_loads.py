@@ -7,7 +7,7 @@ import pytest
 
 from packhouse.entities import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
 from packhouse.operators import anomalies, integrity, merge
-from packhouse.operators.history import DIMENSIONS, with_surrogate_keys
+from packhouse.operators.history import DIMENSIONS, with_surrogate_keys, work_by_role_of_the_day
 from packhouse.plans.silver import build_silver, read_silver, rejects_table
 from packhouse.queries import live, runs
 from packhouse.queries.inputs import Inputs
@@ -147,3 +147,13 @@ def test_a_merge_shuffles_changes_that_only_insert_once(busy_site, shuffled):
     found, moved = shuffled(lambda: values(merge.changed_rows(EVENTS, stored, changes), "event_id", "is_update"))
     assert found == [(number, number < 10) for number in range(SCANS)]
     assert moved < 1.1 * SCANS
+
+
+def test_work_is_not_shuffled_again_for_few_roles_that_come_from_many_records(spark, shuffled):
+    time = "timestampadd(DAY, int(id DIV 100), TIMESTAMP_NTZ '2024-01-01 00:00:00') AS event_time"
+    events = spark.range(SCANS).selectExpr("id % 100 AS employee_id", "'pick' AS event_type", time)
+    version = ("'picker' AS role", "1 AS version_no", "DATE '2024-01-01' AS effective_date", "date(NULL) AS end_date")
+    employees = spark.range(ROWS).selectExpr("id % 100 AS employee_id").distinct().selectExpr("*", *version)
+    found, moved = shuffled(lambda: values(work_by_role_of_the_day(events, employees), "role", "employees"), "16k")
+    assert found == [("picker", 100)] * (SCANS // 100)
+    assert moved < 1.5 * SCANS
