@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.operators.joins import lookup
+from packhouse.operators.joins import shuffled_lookup
 from packhouse.sources.scratch import Workspace
 
 
@@ -27,14 +27,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that end's own least neighbour."""
-    onward = lookup(links, _least_neighbours(links).withColumnRenamed("high", "low"), "low")
+    onward = shuffled_lookup(links, _least_neighbours(links).withColumnRenamed("high", "low"), "low")
     return onward.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its lower neighbours, to the least of these."""
     rewired = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = lookup(links, _least_neighbours(links), "high", "inner")
+    joined = shuffled_lookup(links, _least_neighbours(links), "high", "inner")
     return joined.select(rewired.alias("high"), F.col("least").alias("low")).distinct()
 
 
