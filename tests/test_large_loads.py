@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from packhouse.entities import CUSTOMERS, EMPLOYEES, EVENTS, ORDERS
-from packhouse.operators import anomalies, integrity, merge
+from packhouse.operators import anomalies, dashboards, integrity, merge
 from packhouse.operators.history import DIMENSIONS, with_surrogate_keys, work_by_role_of_the_day
 from packhouse.plans.silver import build_silver, read_silver, rejects_table
 from packhouse.queries import live, runs
@@ -157,3 +157,12 @@ def test_work_is_not_shuffled_again_for_few_roles_that_come_from_many_records(sp
     found, moved = shuffled(lambda: values(work_by_role_of_the_day(events, employees), "role", "employees"), "16k")
     assert found == [("picker", 100)] * (SCANS // 100)
     assert moved < 1.5 * SCANS
+
+
+def test_neighbouring_ids_are_counted_together_and_exactly(spark, shuffled):
+    extremes = spark.sql(f"SELECT explode(array(NULL, 0, -1, {-(2**63)}L, {2**63 - 1}L)) AS id")
+    ids = spark.range(-SCANS, SCANS).union(extremes)
+    events = ids.selectExpr("'pick' AS event_type", "id AS order_id", "bigint(NULL) AS employee_id")
+    found, moved = shuffled(lambda: values(dashboards.event_distribution(events), "events", "orders", "employees"))
+    assert found == [(2 * SCANS + 5, 2 * SCANS + 2, 0)]
+    assert moved < SCANS / 10
