@@ -21,7 +21,9 @@ MIN_HIT_PERCENT = 5
 # A benchmark whose windows take more than this is broadcast in shares, at one scan of the texts for each.
 MAX_BROADCAST_BYTES = 2**27
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks single characters up in one table, whereas it tries ranges one after another, at several times the cost.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _ROW_OVERHEAD_BYTES = 96
 
 # A text is scanned in stretches of so many positions, so that no row carries all words of a long one.

@@ -68,3 +68,11 @@ def test_empty_tables_give_no_hits(spark):
     assert find_contamination(documents(spark, []), table(spark, ITEMS, [(1, "a")])).collect() == []
     examined = find_contamination(documents(spark, ["a b"]), table(spark, ITEMS, []))
     assert values(examined, "n_words", "n_hit", "contaminated") == [(2, 0, False)]
+
+
+def test_separators_are_listed_without_ranges_and_part_the_same_words(spark):
+    assert "-" not in decontamination._WORD
+    texts = [f"a{chr(code)}b" for code in (*range(300), 0x2028, 0x1F600)]
+    examined = find_contamination(documents(spark, texts), table(spark, ITEMS, [(1, "a b")]))
+    expected = [(number, len(words(text)), len(words(text)) == 2) for number, text in enumerate(texts)]
+    assert values(examined, "doc_id", "n_words", "contaminated") == expected
